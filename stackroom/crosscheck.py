@@ -9,13 +9,17 @@ from __future__ import annotations
 from importlib.resources import files
 
 
+def with_common_tables(query: str) -> str:
+    """A statement that runs `query` with the common tables defined."""
+    common = files("stackroom").joinpath("crosscheck.sql").read_text("utf-8")
+    return f"{common}SELECT * FROM (\n{query})"
+
+
 def statements() -> dict[str, str]:
     """A complete statement per query name."""
-    root = files("stackroom")
-    common = root.joinpath("crosscheck.sql").read_text("utf-8")
-    folders = (package.joinpath("sql") for package in root.iterdir() if package.is_dir())
+    folders = (package.joinpath("sql") for package in files("stackroom").iterdir() if package.is_dir())
     return {
-        file.name.removesuffix(".sql"): f"{common}SELECT * FROM (\n{file.read_text('utf-8')})"
+        file.name.removesuffix(".sql"): with_common_tables(file.read_text("utf-8"))
         for folder in folders
         if folder.is_dir()
         for file in folder.iterdir()

@@ -35,7 +35,7 @@ class ProcessedZone:
     def transform(self, entity: Entity, delivered: DataFrame) -> TransformReport:
         """Replace the entity's output with the newest, cleaned versions. Counting rides along with the write."""
         before, after = Observation(), Observation()
-        texts = " + ".join(["0", *(f"count_if({name} != '')" for name in entity.date_columns)])
+        texts = " + ".join(["0", *(f"count_if(octet_length({name}) > 0)" for name in entity.date_columns)])
         times = " + ".join(["0", *(f"count({name})" for name in entity.date_columns)])
         newest = newest_versions(delivered, entity.key).observe(before, F.expr(f"{texts} AS dates"))
         cleaned = clean(newest, entity).observe(after, F.expr(f"{times} AS dates"), F.count("*").alias("rows"))

@@ -7,8 +7,11 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from stackroom.crosscheck import with_common_tables
+
 ARCHIVE_TABLES = ("raw_authors", "raw_reviews", "raw_books", "raw_users", "review_feed", "landing_files")
 
 
@@ -21,6 +24,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def current_reviews(data_dir: str) -> pd.DataFrame:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(with_common_tables("FROM current_reviews")).df()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Repeats count, order does not, and floats may differ by rounding."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
