@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from stackroom.functions.text import WHITE_SPACE
 
 # English month abbreviations, in calendar order.
-MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+
+_USUAL_DATE = r"\A\w{3} [A-Za-z]{3} \d\d \d\d:\d\d:\d\d [-+]\d{4} [1-9]\d{3}\z"
 
 _GAP = f"[{WHITE_SPACE}]"
 _ANY_WORD = f"[^{WHITE_SPACE}]++"
@@ -23,18 +25,25 @@ _DATE_WORDS = (
     _ANY_WORD,
     r"(?<year>(?!0000)\d{4})",
 )
-_REVIEW_DATE = rf"(?s)\A{_GAP}*+" + f"{_GAP}++".join(_DATE_WORDS) + rf"(?:{_GAP}.*)?\z"
+_ANY_DATE = rf"\A{_GAP}*+" + f"{_GAP}++".join(_DATE_WORDS) + rf"(?:{_GAP}|\z)"
 
 
 def parse_review_date(text: Column | str) -> Column:
     """Read text like `Mon Mar 04 09:15:00 -0700 2024` as a wall-clock time.
 
     The weekday, the offset and any trailing words are ignored. Text that is unreadable or names an
-    impossible time gives null.
+    impossible time gives null. Nearly all dates have exactly the form above and are cut by position,
+    which is several times faster than finding the words of a sloppy one.
     """
-    month = F.array_position(F.lit(MONTHS), F.lower(F.regexp_extract(text, _REVIEW_DATE, 1)))
-    iso_template = F.concat(F.lit("${year}-"), F.nullifzero(month).cast("string"), F.lit("-${day} ${time}"))
-    return F.regexp_replace(text, F.lit(_REVIEW_DATE), iso_template).try_cast("timestamp_ntz")
+    by_position = _iso_text(*(F.substring(text, start, size) for start, size in ((5, 3), (9, 2), (12, 8), (27, 4))))
+    by_words = _iso_text(*(F.regexp_extract(text, _ANY_DATE, group) for group in range(1, 5)))
+    return F.when(F.rlike(text, F.lit(_USUAL_DATE)), by_position).otherwise(by_words).try_cast("timestamp_ntz")
+
+
+def _iso_text(month: Column, day: Column, time: Column, year: Column) -> Column:
+    """An unknown month gets the number 0, which no date has."""
+    month_no = F.find_in_set(F.lower(month), F.lit(MONTHS)).cast("string")
+    return F.concat_ws(" ", F.concat_ws("-", year, month_no, day), time)
 
 
 def wall_clock(moment: datetime) -> Column:

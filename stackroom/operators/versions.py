@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackroom.entities import RECORD_TIME
-from stackroom.operators.joins import spread_join
+
+# One salt per bit of a BIGINT.
+_SALTS = 64
 
 
 def usable_versions(rows: DataFrame, *keys: str, time: str = RECORD_TIME) -> DataFrame:
@@ -14,15 +16,26 @@ def usable_versions(rows: DataFrame, *keys: str, time: str = RECORD_TIME) -> Dat
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in (*keys, time)))
 
 
-def newest_versions(rows: DataFrame, *keys: str, time: str = RECORD_TIME) -> DataFrame:
+def newest_versions(rows: DataFrame, key: str, time: str = RECORD_TIME) -> DataFrame:
     """Per non-null key, every row at its greatest non-null time. Ties and repeats all stay.
 
-    The newest time comes from a narrow, pre-aggregated scan, and rows are matched on key and time
-    together. Unlike a ranking window, that spreads the versions of a hot key over all tasks and
-    lets a mass of identical copies be split too. Filters on the result still reach the scan.
+    A narrow, pre-aggregated scan finds the keys that were ever revised, and an anti join drops their
+    older rows. The join is salted by time, which spreads the versions of a hot key. Unlike a ranking
+    window, it also lets adaptive execution split a mass of identical copies.
     """
-    newest = usable_versions(rows, *keys, time=time).groupBy(*keys).agg(F.max(time).alias(time))
-    return spread_join(rows, newest, [*keys, time], "semi")
+    usable = usable_versions(rows, key, time=time)
+    salt = f"pmod(hash(`{time}`), {_SALTS})"
+    spans = usable.groupBy(F.expr(f"`{key}` AS _key")).agg(
+        F.expr(f"min(`{time}`) AS _oldest"),
+        F.expr(f"max(`{time}`) AS _newest"),
+        F.expr(f"bit_or(shiftleft(1L, {salt})) AS _used_salts"),
+    )
+    revised = (
+        spans.where("_oldest < _newest")
+        .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+        .where("bit_get(_used_salts, _salt) = 1")
+    )
+    return usable.join(revised, F.expr(f"`{key}` = _key AND {salt} = _salt AND `{time}` < _newest"), "anti")
 
 
 def newest_version_sizes(rows: DataFrame, *keys: str, time: str = RECORD_TIME) -> DataFrame:
