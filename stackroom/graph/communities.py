@@ -53,9 +53,11 @@ def _respond(graph: ReaderGraph, side: str, fixed: DataFrame, count: int) -> tup
     volumes = F.expr(f"array({', '.join(f'sum(links[{label}])' for label in labels)}) AS volumes")
     tallies = graph.workspace.table(tallies.observe(totals, volumes, F.sum("received").alias("surplus")))
 
-    chance = [volume / graph.link_count for volume in totals.get["volumes"]]
-    surpluses = f"array({', '.join(f'links[{label}] / degree - {chance[label]!r}D' for label in labels)})"
+    observed = totals.get
+    chances = ", ".join(f"{volume / graph.link_count!r}D" for volume in observed["volumes"])
+    surpluses = f"zip_with(links, array({chances}), (inside, chance) -> inside / degree - chance)"
+    best = "array_max(surpluses)"
     moved = tallies.selectExpr(other, "degree", f"{surpluses} AS surpluses").selectExpr(
-        other, "degree", "array_position(surpluses, array_max(surpluses)) - 1 AS community", "array_max(surpluses) AS surplus"
+        other, "degree", f"array_position(surpluses, {best}) - 1 AS community", f"{best} AS surplus"
     )
-    return moved, totals.get["surplus"] / graph.link_count
+    return moved, observed["surplus"] / graph.link_count

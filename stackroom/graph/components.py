@@ -3,6 +3,9 @@
 In each round every node merges into its neighbour with the least hash, or stays if its own is
 least. That removes a constant share of the nodes, so the rounds grow with the logarithm of the
 graph's size and not with the length of its longest chain. A hub only ever meets an aggregate.
+
+One hash order serves several rounds. A hub takes on the least hash around it in the first, and so
+absorbs all its neighbours in the second.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from stackroom.graph.links import BOOK, USER, as_nodes
 from stackroom.operators.joins import spread_join
 from stackroom.scratch import Workspace
 
+ROUNDS_PER_ORDER = 4
+
 
 def components(workspace: Workspace, links: DataFrame) -> DataFrame:
     """Every node with its component's smallest book id and its numbers of books and readers."""
@@ -24,7 +29,7 @@ def components(workspace: Workspace, links: DataFrame) -> DataFrame:
 
     merges = []
     while not edges.isEmpty():
-        merge = workspace.table(_choose_leaders(edges, seed=len(merges)))
+        merge = workspace.table(_choose_leaders(edges, seed=len(merges) // ROUNDS_PER_ORDER))
         merges.append(merge)
         edges = workspace.table(_simple_edges(_follow(_follow(edges, "a", merge), "b", merge), "a", "b"))
 
@@ -46,7 +51,8 @@ def _simple_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    offers = edges.selectExpr(f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS offer", "explode(array(a, b)) AS node")
+    lesser_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    offers = edges.selectExpr(f"{lesser_end} AS offer", "explode(array(a, b)) AS node")
     return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader"))
 
 

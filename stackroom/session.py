@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_open_preferences: Counter[tuple[SparkSession, str]] = Counter()
+_preferences_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies.
@@ -28,3 +34,31 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in those `settings` that the session's owner has left unset.
+
+    Jobs that run side by side share a setting, and the last one to finish takes it back.
+    """
+    with _preferences_lock:
+        filled = [key for key in settings if _open_preferences[spark, key] or spark.conf.get(key, None) is None]
+        for key in filled:
+            spark.conf.set(key, settings[key])
+            _open_preferences[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _preferences_lock:
+            for key in filled:
+                _open_preferences[spark, key] -= 1
+                if not _open_preferences[spark, key]:
+                    del _open_preferences[spark, key]
+                    spark.conf.unset(key)
+
+
+def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark list input folders with one task per core, rather than one per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

@@ -33,9 +33,9 @@ WRITE_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, **options: str) -> None:
-    """Write `rows` to a new folder of CSV files."""
-    rows.write.options(**{**WRITE_OPTIONS, **options}).csv(path)
+def write_csv(rows: DataFrame, path: str, append: bool = False, **options: str) -> None:
+    """Write `rows` as CSV files to a new folder, or with `append` to one that may exist."""
+    rows.write.mode("append" if append else "error").options(**{**WRITE_OPTIONS, **options}).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType, null_marker: str = "") -> DataFrame:

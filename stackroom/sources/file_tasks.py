@@ -19,19 +19,25 @@ from pyarrow import fs
 
 Batches = Iterable[pa.RecordBatch]
 
-INCOMING = "_incoming"
 _CHUNK_BYTES = 1 << 20
 
 
 def list_folders(zone: str, batches: Batches) -> Batches:
-    """For rows of `folder`, the `path` and `size_bytes` of every file below it."""
+    """For rows of `folder`, every file below it: its `path`, its `size_bytes` and the UTC day it was `written_on`.
+
+    The empty name stands for the files that lie directly in the zone.
+    """
     system, root = _connect(zone)
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            entries = system.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=True))
-            files = [entry for entry in entries if entry.is_file]
-            paths = pa.array([posixpath.relpath(file.path, root) for file in files], pa.string())
-            yield pa.record_batch({"path": paths, "size_bytes": pa.array([file.size for file in files], pa.int64())})
+            selector = fs.FileSelector(f"{root}/{folder}", recursive=True) if folder else fs.FileSelector(root)
+            files = [entry for entry in system.get_file_info(selector) if entry.is_file]
+            columns = {
+                "path": pa.array([posixpath.relpath(file.path, root) for file in files], pa.string()),
+                "size_bytes": pa.array([file.size for file in files], pa.int64()),
+                "written_on": pa.array([file.mtime.date() for file in files], pa.date32()),
+            }
+            yield pa.record_batch(columns)
 
 
 def write_files(zone: str, batches: Batches) -> Batches:
@@ -45,14 +51,14 @@ def write_files(zone: str, batches: Batches) -> Batches:
 
 
 def copy_files(source_zone: str, target_zone: str, batches: Batches) -> Batches:
-    """For rows of `path`, copy the file to the same place in the other zone."""
+    """Copy the file at each row's `path` to its `target_path` in the other zone."""
     source_system, source_root = _connect(source_zone)
     target_system, target_root = _connect(target_zone)
     for batch in batches:
-        for path in batch["path"].to_pylist():
+        for path, target_path in zip(batch["path"].to_pylist(), batch["target_path"].to_pylist()):
             with (
                 source_system.open_input_stream(f"{source_root}/{path}", compression=None) as source,
-                _new_file(target_system, target_root, path) as target,
+                _new_file(target_system, target_root, target_path) as target,
             ):
                 shutil.copyfileobj(source, target, _CHUNK_BYTES)
         yield batch
@@ -79,7 +85,7 @@ def _connect(zone: str) -> tuple[fs.FileSystem, str]:
 @contextmanager
 def _new_file(system: fs.FileSystem, root: str, path: str) -> Iterator[pa.NativeFile]:
     """Write under a private name and then rename, so that a lost or repeated task leaves no torn file."""
-    draft, final = f"{root}/{INCOMING}/{uuid.uuid4().hex}", f"{root}/{path}"
+    draft, final = f"{root}/_incoming/{uuid.uuid4().hex}", f"{root}/{path}"
     system.create_dir(posixpath.dirname(draft))
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream

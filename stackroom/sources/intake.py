@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackroom.entities import BATCH_DATE, Entity
+from stackroom.entities import Entity
 from stackroom.scratch import materialize
-from stackroom.sources.landing import FileZone
+from stackroom.sources.landing import FileZone, landed_since
 from stackroom.sources.records import QUARANTINE_SCHEMA, check_records, read_records, rejected
 from stackroom.storage.table import Table
 
@@ -33,7 +33,7 @@ def take_in(
     The CSV text is parsed once, into Parquet at `checked_path` or in scratch. The quarantine's rows
     for the days read are replaced, so a rerun does not double them.
     """
-    is_read = F.col(BATCH_DATE) >= F.lit(since) if since else F.lit(True)
+    is_read = landed_since(since)
     records = read_records(zone.spark, zone.path, entity).where(is_read)
     checked = materialize(check_records(records, entity, allow_non_finite), checked_path)
     table = quarantine_table(zone.spark, quarantine, entity)

@@ -1,13 +1,17 @@
 """Zones of delivered files: the landing zone and its working copy.
 
-A file lies at `batch_date=<day>/file_id=<number>/<name>`. That keeps files of one name apart, and
-Spark reads the day and the number as partition columns. Names are URL-encoded, which leaves
+A file's full path is `batch_date=<day>/file_id=<number>/<name>`. That keeps files of one name apart,
+and Spark reads the day and the number as partition columns. Names are URL-encoded, which leaves
 ordinary ones as they are.
+
+A supplier may leave out either folder, down to a plain `reviews.csv` at the top of the landing zone.
+The day is then the one on which the file was written, and the number is derived from its path.
+`<name>` may also be a folder of `part-*.csv` files, as Spark writes them. Working copies always have
+the full path.
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 from functools import partial
 
@@ -24,10 +28,18 @@ from stackroom.storage.snapshots import WHOLE, Snapshot, VersionedFolder
 # Ship the task code with each job, so that executors do not need this package installed.
 cloudpickle.register_pickle_by_value(file_tasks)
 
-_FILE_PATH = r"(?s)\Abatch_date=([^/]+)/file_id=([^/]+)/(.+)\z"
+_FILE_PATH = r"(?s)\A(?:batch_date=([^/]+)/)?(?:file_id=([^/]+)/)?(.+?)(/part-[^/]+\.csv)?\z"
+_LISTED = "path string, size_bytes bigint, written_on date"
+
+
+def landed_since(day: date | None) -> Column:
+    """Whether a row's batch is of `day` or later. Without a day, all are."""
+    return F.col(BATCH_DATE) >= F.lit(day) if day else F.lit(True)
 
 
 class FileZone:
+    """A folder of delivered files. Listing, copying and hashing all run in tasks."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -36,43 +48,28 @@ class FileZone:
     def restore(self, files: DataFrame) -> int:
         """Lay archived files (`file_id`, `batch_date`, `file_name`, `content`) out. Returns their number."""
         self.folder.create()
-        path = F.format_string(
-            "batch_date=%s/file_id=%s/%s", F.col(BATCH_DATE).cast("string"), "file_id", _encoded("file_name")
-        )
-        contents = files.select(path.alias("path"), F.col("content").cast("binary"))
+        contents = files.select(_full_path().alias("path"), F.col("content").cast("binary"))
         return contents.mapInArrow(partial(file_tasks.write_files, self.folder.uri), "path string").count()
 
     def deliver(self, rows: DataFrame, entity: Entity, batch_date: date) -> None:
-        """Land `rows` as headed CSV files of the entity, one or more per partition of `rows`."""
-        parts = f"{file_tasks.INCOMING}/{uuid.uuid4().hex}"
-        write_csv(rows.select(*entity.columns), self.folder.child(parts))
-        for part in self.folder.names(parts):
-            if part.endswith(".csv"):
-                file_id = uuid.uuid4().int % 2**62
-                self.folder.move(f"{parts}/{part}", f"batch_date={batch_date}/file_id={file_id}/{entity.file_name}")
+        """Add `rows` to a day's delivery, as headed CSV files of the entity."""
+        path = self.folder.child(f"{BATCH_DATE}={batch_date}/{entity.file_name}")
+        write_csv(rows.select(*entity.columns), path, append=True)
 
     def listing(self, since: date | None = None) -> DataFrame:
         """One row per file, empty ones included, with the `entity` whose job it would start."""
-        if not self.folder.exists():
-            raise FileNotFoundError(f"there is no zone at {self.path}")
-        first_day = f"{BATCH_DATE}={since or ''}"
-        days = [name for name in self.folder.names() if name.startswith(f"{BATCH_DATE}=") and name >= first_day]
-        day = F.get(F.lit(days).cast("array<string>"), F.col("id").cast("int"))
-        files = (
-            self.spark.range(len(days))
-            .select(day.alias("folder"))
-            .mapInArrow(partial(file_tasks.list_folders, self.folder.uri), "path string, size_bytes bigint")
-        )
-        name = _decoded(F.regexp_extract("path", _FILE_PATH, 3))
+        files = self._folders(since).mapInArrow(partial(file_tasks.list_folders, self.folder.uri), _LISTED)
+        day, number, name, part = (F.regexp_extract("path", _FILE_PATH, group) for group in range(1, 5))
+        stated_id = F.when(part == "", number.try_cast("bigint"))
         entities = F.create_map(*(F.lit(text) for entity in ENTITIES for text in (entity.file_name, entity.name)))
         return files.select(
-            F.regexp_extract("path", _FILE_PATH, 2).try_cast("bigint").alias("file_id"),
-            F.regexp_extract("path", _FILE_PATH, 1).try_cast("date").alias(BATCH_DATE),
-            name.alias("file_name"),
+            F.coalesce(stated_id, F.xxhash64("path", "written_on")).alias("file_id"),
+            F.when(day == "", F.col("written_on")).otherwise(day.cast("date")).alias(BATCH_DATE),
+            _decoded(name).alias("file_name"),
             "size_bytes",
-            F.try_element_at(entities, name).alias("entity"),
+            F.try_element_at(entities, _decoded(name)).alias("entity"),
             "path",
-        )
+        ).where(landed_since(since))
 
     def checksums(self) -> DataFrame:
         """The listing, with the `sha256` of each file."""
@@ -80,11 +77,20 @@ class FileZone:
         return files.mapInArrow(partial(file_tasks.hash_files, self.folder.uri), extended(files.schema, sha256=STRING))
 
     def copy_known_files(self, target: FileZone, since: date | None = None) -> int:
-        """Copy the entities' files, byte for byte. Returns their number."""
-        known = self._spread(self.listing(since).where("entity IS NOT NULL").select("path"))
+        """Copy the entities' files, byte for byte, to their full paths in `target`. Returns their number."""
+        known = self.listing(since).where("entity IS NOT NULL").select("path", _full_path().alias("target_path"))
         target.folder.create()
         copy = partial(file_tasks.copy_files, self.folder.uri, target.folder.uri)
-        return known.mapInArrow(copy, known.schema).count()
+        return self._spread(known).mapInArrow(copy, known.schema).count()
+
+    def _folders(self, since: date | None) -> DataFrame:
+        """The top of the zone and its days from `since` on, spread over the cores."""
+        if not self.folder.exists():
+            raise FileNotFoundError(f"there is no zone at {self.path}")
+        first_day = f"{BATCH_DATE}={since or ''}"
+        days = [name for name in self.folder.names() if name.startswith(f"{BATCH_DATE}=") and name >= first_day]
+        folders = F.split(F.lit("/".join(["", *days])), "/")
+        return self.spark.range(len(days) + 1).select(folders[F.col("id").cast("int")].alias("folder"))
 
     def _spread(self, files: DataFrame) -> DataFrame:
         """Deal files out to all cores, whichever day they came on."""
@@ -104,6 +110,11 @@ def refill_working_zone(landing: FileZone, path: str, since: date | None = None)
     return working
 
 
+def _full_path() -> Column:
+    day = F.col(BATCH_DATE).cast("string")
+    return F.format_string("batch_date=%s/file_id=%s/%s", day, "file_id", _encoded("file_name"))
+
+
 def _encoded(name: str) -> Column:
     """A name that is empty or all dots cannot name a file, so it gets a leading percent sign."""
     return F.regexp_replace(F.url_encode(name), r"\A(\.*)\z", "%$1")

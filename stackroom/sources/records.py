@@ -26,6 +26,7 @@ from stackroom.entities import (
     schema_of,
 )
 from stackroom.operators.sequences import SLICE, running_total, scan_slices
+from stackroom.session import listing_in_one_wave
 from stackroom.sources.csv_files import FIELD_OPTIONS, READ_OPTIONS
 
 WRONG_WIDTH = "wrong_width"
@@ -55,7 +56,8 @@ def read_records(spark: SparkSession, zone: str, entity: Entity, split_above: in
     A file is parsed by one task unless it is larger than `split_above` bytes.
     """
     is_large = F.col("_metadata.file_size") > split_above
-    records = _parse_whole_files(spark.read, zone, entity)
+    with listing_in_one_wave(spark):
+        records = _parse_whole_files(spark.read, zone, entity)
     if records.where(is_large).select("file_id").isEmpty():
         return records
     lines = spark.read.schema(schema_of(value=STRING, **_ORIGIN)).text(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -45,8 +46,8 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.root = Folder(spark, path)
-        commits = self.root.names("commits")
-        self.snapshot = self._load(commits[-1]) if commits else Snapshot()
+        newest = self._newest_version()
+        self.snapshot = self._load(newest) if newest else Snapshot()
 
     @property
     def is_written(self) -> bool:
@@ -71,7 +72,7 @@ class VersionedFolder:
 
     def commit(self, draft: Snapshot) -> None:
         try:
-            self.root.publish_line(f"commits/{draft.version:012d}.json", json.dumps(asdict(draft)))
+            self.root.publish_line(_commit_file(draft.version), json.dumps(asdict(draft)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root.path} already has a version {draft.version}") from error
         self.snapshot = draft
@@ -81,11 +82,26 @@ class VersionedFolder:
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
         used = [
-            {name for names in self._load(commit).folders.values() for name in names}
-            for commit in self.root.names("commits")
+            {name for names in self._load(version).folders.values() for name in names}
+            for version in range(1, self.snapshot.version + 1)
         ]
         retired = set().union(*used[:-keep_versions]).difference(*used[-keep_versions:])
         return [self.root.child(name) for name in sorted(retired)]
 
-    def _load(self, commit: str) -> Snapshot:
-        return Snapshot(**json.loads(self.root.read_line(f"commits/{commit}")))
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a search finds the last one without listing a stream's long history."""
+
+        def is_missing(version: int) -> bool:
+            return not self.root.exists(_commit_file(version))
+
+        missing = 1
+        while not is_missing(missing):
+            missing *= 2
+        return bisect(range(missing), False, lo=missing // 2 + 1, key=is_missing) - 1
+
+    def _load(self, version: int) -> Snapshot:
+        return Snapshot(**json.loads(self.root.read_line(_commit_file(version))))
+
+
+def _commit_file(version: int) -> str:
+    return f"commits/{version:012d}.json"

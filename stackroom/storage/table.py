@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stackroom.frames import empty_frame
+from stackroom.session import listing_in_one_wave
 from stackroom.storage import catalog
 from stackroom.storage.catalog import PARTITION
 from stackroom.storage.snapshots import WHOLE, Snapshot, VersionedFolder
@@ -79,7 +80,10 @@ class Table(VersionedFolder):
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The committed rows. Later commits do not change what the result reads."""
         paths = self.paths(partitions)
-        return self._scan(paths) if paths else empty_frame(self.spark, self.schema)
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        with listing_in_one_wave(self.spark):
+            return self._scan(paths)
 
     def overwrite(self, rows: DataFrame, **details: Any) -> None:
         self.commit(self.prepare(rows, self.partitions, **details))

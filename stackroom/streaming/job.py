@@ -3,11 +3,25 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stackroom.session import listing_in_one_wave, preferring
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State outgrows the heap, so it is kept in RocksDB: one store per join partition, with only changes
+# uploaded at a trigger. No output waits for the watermark, so triggers without data are of no use.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 class StreamJob(ABC):
     """A job whose outputs and checkpoints lie together under `path`, because neither is valid alone."""
@@ -26,24 +40,34 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str = "1 minute") -> list[StreamingQuery]:
         """Keep running, with a trigger at the given interval."""
-        return [sink.trigger(processingTime=every).start() for sink in self.sinks(*streams)]
+        return self._start(streams, processingTime=every)
 
     def run_available(self, *streams: DataFrame) -> None:
         """Resume from the checkpoints, process all that has arrived, and stop."""
-        queries = []
-        try:
-            for sink in self.sinks(*streams):
-                queries.append(sink.trigger(availableNow=True).start())
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        with listing_in_one_wave(self.spark):
+            queries = self._start(streams, availableNow=True)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
 
     def appended(self, name: str) -> DataFrame:
         """The committed rows of an output written by `_append`."""
         return self.spark.read.parquet(self._output(name))
 
+    def _start(self, streams: Sequence[DataFrame], **trigger: str | bool) -> list[StreamingQuery]:
+        """Start all writers or none. A session that names its own state store keeps all its settings."""
+        has_own_store = self.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) not in (None, ROCKSDB)
+        queries = []
+        with preferring(self.spark, {} if has_own_store else STREAM_SETTINGS), ExitStack() as on_failure:
+            for sink in self.sinks(*streams):
+                queries.append(sink.trigger(**trigger).start())
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
+        return queries
+
     def _output(self, name: str) -> str:
         return f"{self.path}/{name}"
 

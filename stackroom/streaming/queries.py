@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stackroom.entities import AUTHORS, BOOKS, RECORD_TIME, REVIEWS, USERS
+from stackroom.entities import AUTHORS, BATCH_DATE, BOOKS, RECORD_TIME, REVIEWS, USERS
 from stackroom.functions.dates import ReportWindow
 from stackroom.scratch import scratch_path
 from stackroom.sources.archive import REPORT_WINDOW, Archive
@@ -16,6 +16,7 @@ from stackroom.streaming.replay import STEPS, replay, replay_step
 from stackroom.streaming.reviews import CurrentReviews, FirstDeliveries, PopularBooks
 
 _REVIEW_FACTS = ("user_id", "book_id", "author_id", "review_rating", "review_votes")
+_TIMES = (RECORD_TIME, BATCH_DATE)
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
@@ -55,7 +56,7 @@ def stream_popular_books(
 ) -> DataFrame:
     """The live list of a window's ten most reviewed books, corrected as reviews are revised."""
     job = PopularBooks(spark, scratch_path(spark, "popular_books"), window)
-    return replay(job, Archive(spark, data_dir).raw(REVIEWS), steps=steps)
+    return replay(job, _ratings(Archive(spark, data_dir)), steps=steps)
 
 
 def stream_high_rated_reviews(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
@@ -63,17 +64,23 @@ def stream_high_rated_reviews(spark: SparkSession, data_dir: str, steps: int = S
     archive = Archive(spark, data_dir)
     path = scratch_path(spark, "high_rated_reviews")
     job = HighRatedReviews(spark, path, archive.current(BOOKS), archive.current(AUTHORS))
-    return replay(job, archive.raw(REVIEWS), steps=steps)
+    return replay(job, _ratings(archive), steps=steps)
 
 
 def stream_review_user_match(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """Each review paired with its reader's profile records of the same hour, from two separate streams."""
     archive = Archive(spark, data_dir)
-    job = ReviewUserMatch(spark, scratch_path(spark, "review_user_match"))
-    return replay(job, archive.raw(REVIEWS), archive.raw(USERS), steps=steps)
+    reviews = archive.raw(REVIEWS).select("review_id", "user_id", *_TIMES)
+    users = archive.raw(USERS).select("user_id", "location", *_TIMES)
+    return replay(ReviewUserMatch(spark, scratch_path(spark, "review_user_match")), reviews, users, steps=steps)
 
 
 def stream_review_sessions(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """Each reader's review activity, grouped into sessions that end after thirty idle minutes."""
-    job = ReviewSessions(spark, scratch_path(spark, "review_sessions"))
-    return replay(job, Archive(spark, data_dir).raw(REVIEWS), steps=steps)
+    events = Archive(spark, data_dir).raw(REVIEWS).select("user_id", "spoiler_flag", *_TIMES)
+    return replay(ReviewSessions(spark, scratch_path(spark, "review_sessions")), events, steps=steps)
+
+
+def _ratings(archive: Archive) -> DataFrame:
+    """A replay copies its input, so jobs that keep no full rows are given only the columns that they read."""
+    return archive.raw(REVIEWS).select("review_id", "book_id", "review_rating", *_TIMES)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import os
+from datetime import datetime, timezone
 from pathlib import Path
 
-from tests.rows import may_day
+from tests.rows import may, may_day
 
 
 def land(zone: str | Path, day: int, file_id: int, name: str, *lines: str) -> None:
@@ -15,6 +16,14 @@ def land(zone: str | Path, day: int, file_id: int, name: str, *lines: str) -> No
     (folder / name).write_bytes("\n".join(lines).encode())
 
 
+def drop(zone: str | Path, day: int, path: str, *lines: str) -> None:
+    """Put a file at any path of the zone, as if it had been written on a day of May."""
+    file = Path(zone, path)
+    file.write_bytes("\n".join(lines).encode())
+    written = may(day, 12).replace(tzinfo=timezone.utc).timestamp()
+    os.utime(file, (written, written))
+
+
 def author_line(author_id: int, name: str, time: datetime) -> str:
     return f"{author_id},{name},writer,,4.5,1,1,{time}"
 

@@ -16,7 +16,7 @@ from stackroom.sources.landing import FileZone, refill_working_zone
 from stackroom.sources.records import accepted, check_records, read_records
 from tests.awkward import TEXTS
 from tests.comparison import assert_same_rows
-from tests.landed import author_line, land
+from tests.landed import author_line, drop, land
 from tests.rows import frame, may, may_day, versions
 
 
@@ -64,11 +64,24 @@ def test_a_missing_landing_zone_is_an_error(spark, zones):
 
 def test_delivered_rows_read_back(spark, zones):
     rows = versions(spark, USERS, "user_id location has_image", [(id, text, True) for id, text in enumerate(TEXTS[1:])])
-    FileZone(spark, zones.landing).deliver(rows, USERS, may_day(3))
-    read = accepted(check_records(read_records(spark, zones.landing, USERS), USERS))
+    landing = FileZone(spark, zones.landing)
+    for delivery in (rows.where("user_id < 5"), rows.where("user_id >= 5")):
+        landing.deliver(delivery, USERS, may_day(3))
+    read = accepted(check_records(read_records(spark, refill_working_zone(landing, zones.working).path, USERS), USERS))
     assert_same_rows(read.where("batch_date = '2024-05-03'").select(*USERS.columns), rows.drop("batch_date"))
 
 
+def test_a_plain_file_counts_as_delivered_on_the_day_it_was_written(spark, zones):
+    Path(zones.landing, "batch_date=2024-05-01").mkdir(parents=True)
+    for path, day in (("author.csv", 3), ("user.csv", 2), ("notes.txt", 3), ("batch_date=2024-05-01/book.csv", 9)):
+        drop(zones.landing, day, path, "header")
+    landing = FileZone(spark, zones.landing)
+    expected = [(may_day(3), "author.csv"), (may_day(2), "user.csv"), (may_day(1), "book.csv")]
+    for since, files in ((None, expected), (may_day(3), expected[:1])):
+        copies = refill_working_zone(landing, zones.working, since).listing()
+        assert_same_rows(copies.select("batch_date", "file_name"), files)
+
+
 def test_the_quarantine_says_where_and_why_and_survives_reruns(spark, zones):
     short = '7,"' + "long\n" * 20_000 + '"'
     unfit = '8," a, b ",,,four,1,3000000000,2024-05-01 00:00:00'
