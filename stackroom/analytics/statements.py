@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from string import Formatter
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +35,7 @@ def run_statements(
     results = dict(inputs or {})
     for number, statement in enumerate(statements, 1):
         log.info("statement %d of %d: %s", number, len(statements), statement.name)
-        tables = {name: results[name] for _, name, _, _ in Formatter().parse(statement.sql) if name in results}
+        tables = {name: rows for name, rows in results.items() if f"{{{name}}}" in statement.sql}
         rows = spark.sql(statement.sql, dict(parameters or {}), **tables)
         results[statement.name] = store(statement.name, rows) if store else rows
     return results

@@ -3,27 +3,39 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from stackroom.analytics.statements import Statement, run_statements
 from stackroom.analytics.tables import Analytics
+from stackroom.entities import AUTHORS, BOOKS, ENTITIES
 from stackroom.functions.dates import ReportWindow
 from stackroom.plans.daily import refresh_analytics, run_daily
 from stackroom.plans.load import LoadOptions, load_warehouse
+from stackroom.plans.retention import retired_paths
 from stackroom.quality.gate import require_rows, row_count_report
 from stackroom.queries import all_queries
+from stackroom.recommend.high_rated import high_rated_pairs, high_rated_pairs_in
 from stackroom.session import build_session
 from stackroom.sources.archive import Archive
+from stackroom.sources.csv_files import export_gzip
+from stackroom.sources.jdbc import Database
 from stackroom.storage.table import MIN_BUCKETS
 from stackroom.streaming.landing import LandingIngest, landing_streams
+from stackroom.transform.feed import FeedFiles
+from stackroom.transform.processed import ProcessedZone
 from stackroom.warehouse.batches import catch_up
 from stackroom.warehouse.staging import Staging
 from stackroom.warehouse.tables import Warehouse
 from stackroom.zones import Zones
 
+_ENTITIES = {entity.name: entity for entity in ENTITIES}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -87,13 +99,55 @@ def _ingest(arguments: argparse.Namespace) -> None:
         job.run_available(*streams)
 
 
+def _split_feed(arguments: argparse.Namespace) -> None:
+    """Split a delivery of wide source records, and append it to the four entity outputs."""
+    spark = _spark(arguments)
+    FeedFiles(spark, arguments.output).append(spark.read.parquet(arguments.feed), arguments.number)
+
+
+def _high_rated(arguments: argparse.Namespace) -> None:
+    """List the high-rated books of high-rated authors, from the warehouse or an external database."""
+    spark = _spark(arguments)
+    if arguments.database:
+        pairs = high_rated_pairs_in(spark, arguments.database)
+    else:
+        warehouse = Warehouse(spark, Zones.under(arguments.root, prefix=arguments.prefix).warehouse)
+        pairs = high_rated_pairs(warehouse.read(BOOKS), warehouse.read(AUTHORS))
+    _show_or_save(pairs, arguments.output)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    """Run SQL files of one statement each over the stored tables, and show or save the last one's result."""
+    spark, zones = _spark(arguments), _zones(arguments)
+    Warehouse(spark, zones.warehouse).publish()
+    Analytics(spark, zones.analytics).publish()
+    statements = [Statement(file.stem, file.read_text("utf-8")) for file in arguments.files]
+    results = run_statements(spark, statements, dict(arguments.set))
+    _show_or_save(results[statements[-1].name], arguments.output)
+
+
+def _export(arguments: argparse.Namespace) -> None:
+    """Export a warehouse table as gzip CSV files, and print the folder that holds them."""
+    rows = Warehouse(_spark(arguments), _zones(arguments).warehouse).read(_ENTITIES[arguments.table])
+    print(*export_gzip(rows, arguments.output, arguments.files).paths())
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    """Upsert the records of the last load into the four tables of an external database."""
+    processed = ProcessedZone(_spark(arguments), _zones(arguments).processed)
+    for entity in ENTITIES:
+        arguments.database.upsert(processed.read(entity), entity.name, entity.key)
+
+
+def _retired(arguments: argparse.Namespace) -> None:
+    """Print the folders that only old versions use, for the storage's retention job to delete."""
+    for path in retired_paths(_spark(arguments), _zones(arguments), arguments.keep):
+        print(path)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """Run a named query over an archive, and show or save its result."""
-    result = all_queries()[arguments.name](_spark(arguments), arguments.archive)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    _show_or_save(all_queries()[arguments.name](_spark(arguments), arguments.archive), arguments.output)
 
 
 def _list(_arguments: argparse.Namespace) -> None:
@@ -114,11 +168,25 @@ def _load_options(arguments: argparse.Namespace) -> LoadOptions:
     return LoadOptions(arguments.since, arguments.allow_non_finite, arguments.buckets)
 
 
+def _show_or_save(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
+def _database(file: str) -> Database:
+    """Settings come from a file, which keeps passwords off the command line."""
+    return Database(**json.loads(Path(file).read_text("utf-8")))
+
+
 def _parser() -> argparse.ArgumentParser:
-    zones, layout, loading, window, archive = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    zones.add_argument("--root", required=True, help="folder of all zones and tables")
+    naming, layout, loading, window, archive, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    naming.add_argument("--prefix", default="stackroom", help="start of the catalog's namespace names")
+    zones = argparse.ArgumentParser(add_help=False, parents=[naming])
+    root = {"help": "folder of all zones and tables"}
+    zones.add_argument("--root", required=True, **root)
     zones.add_argument("--landing", help="landing zone, if it is not <root>/landing")
-    zones.add_argument("--prefix", default="stackroom", help="start of the catalog's namespace names")
     layout.add_argument("--buckets", type=int, default=MIN_BUCKETS, help="author buckets of new or rebuilt tables")
     loading.add_argument("--since", type=date.fromisoformat, help="skip files that landed before this day")
     loading.add_argument("--allow-non-finite", action="store_true", help="accept NaN and Infinity as ratings")
@@ -126,6 +194,8 @@ def _parser() -> argparse.ArgumentParser:
         "--window", nargs=2, required=True, type=datetime.fromisoformat, metavar=("START", "END"), help="both excluded"
     )
     archive.add_argument("--archive", required=True, help="folder of the raw Parquet tables")
+    result.add_argument("--output", help="new folder for the result as Parquet")
+    database = {"type": _database, "metavar": "FILE", "help": "JSON with the JDBC url, options and connections"}
 
     parser = argparse.ArgumentParser(prog="stackroom", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not give one")
@@ -143,8 +213,28 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, zones, layout, archive)
     command("rebuild", _rebuild, zones, layout, archive)
     command("ingest", _ingest, zones).add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    query = command("query", _query, archive)
+    command("publish", _publish, zones).add_argument("--database", required=True, **database)
+    command("retired", _retired, zones).add_argument("--keep", type=int, default=2, help="versions to keep per table")
+
+    feed = command("split-feed", _split_feed)
+    feed.add_argument("--feed", required=True, help="the delivery, as Parquet")
+    feed.add_argument("--number", required=True, type=int, help="the delivery's number, which must rise")
+    feed.add_argument("--output", required=True, help="folder of the four outputs")
+
+    source = command("high-rated", _high_rated, naming, result).add_mutually_exclusive_group(required=True)
+    source.add_argument("--root", **root)
+    source.add_argument("--database", **database)
+
+    sql = command("sql", _sql, zones, result)
+    sql.add_argument("files", nargs="+", type=Path, help="a later file reads the result of <name>.sql as {<name>}")
+    sql.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="value of :NAME")
+
+    export = command("export", _export, zones)
+    export.add_argument("table", choices=_ENTITIES)
+    export.add_argument("--files", required=True, type=int, help="number of files")
+    export.add_argument("--output", required=True, help="folder of the export")
+
+    query = command("query", _query, archive, result)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    query.add_argument("--output", help="new folder for the result as Parquet")
     command("list", _list)
     return parser

@@ -45,9 +45,8 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, tracked: Sequen
     and not their product. Events are neither multiplied nor lost; without a version both are null.
     """
     moment = [key, RECORD_TIME]
-    known = states(versions, key, tracked).select(
-        *moment, F.lit(False).alias("is_event"), F.struct(F.col(RECORD_TIME).alias("state_time"), "state").alias("known")
-    )
+    timed_state = F.struct(F.col(RECORD_TIME).alias("state_time"), "state")
+    known = states(versions, key, tracked).select(*moment, F.lit(False).alias("is_event"), timed_state.alias("known"))
     asked = usable_versions(events, key).select(*moment).distinct().withColumn("is_event", F.lit(True))
     timeline = known.unionByName(asked, allowMissingColumns=True)
     answered = scan_groups(timeline, [key], [RECORD_TIME, "is_event"], answer=previous(F.col("known")))

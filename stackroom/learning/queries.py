@@ -15,7 +15,7 @@ from stackroom.learning import review_text
 from stackroom.learning.bias import BiasModel, train_bias_model, usable_ratings
 from stackroom.learning.segments import segment_centres, segment_readers
 from stackroom.learning.tastes import TasteModel, train_taste_model
-from stackroom.learning.topics import topic_mixes
+from stackroom.learning.topics import topic_mixes, unreviewed_books_for
 from stackroom.scratch import materialize, scratch_path
 from stackroom.sources.archive import TRAIN_BEFORE, Archive
 from stackroom.storage.table import save_table
@@ -74,5 +74,12 @@ def book_description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_mixes(Archive(spark, data_dir).current(BOOKS))
 
 
+def recommend_unreviewed_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reader, five books that nobody has reviewed yet, on the topics of the books that they read."""
+    archive = Archive(spark, data_dir)
+    mixes = materialize(topic_mixes(archive.current(BOOKS)))
+    return unreviewed_books_for(materialize(reading_links(archive.current(REVIEWS))), mixes)
+
+
 def _is_before(moment: datetime) -> Column:
     return F.col(RECORD_TIME) < wall_clock(moment)

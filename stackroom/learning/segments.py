@@ -36,7 +36,8 @@ def segment_readers(reviews: DataFrame, segments: int = 5, seed: int = 1) -> Dat
 
 def segment_centres(readers: DataFrame) -> DataFrame:
     """Each segment's size and the means of its traits, in their own units."""
-    return readers.groupBy("segment").agg(F.count("*").alias("readers"), *(F.avg(trait).alias(trait) for trait in TRAITS))
+    means = (F.avg(trait).alias(trait) for trait in TRAITS)
+    return readers.groupBy("segment").agg(F.count("*").alias("readers"), *means)
 
 
 def _moments(trait: str) -> Column:

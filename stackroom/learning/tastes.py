@@ -38,7 +38,9 @@ class TasteModel:
         return best_unseen(follows, self.scores.withColumnRenamed("community", "list_id"), read, size)
 
 
-def train_taste_model(links: DataFrame, path: str, groups: int = 16, rounds: int = 4, group_weight: float = 0.7) -> None:
+def train_taste_model(
+    links: DataFrame, path: str, groups: int = 16, rounds: int = 4, group_weight: float = 0.7
+) -> None:
     """Learn from distinct (`user_id`, `book_id`) pairs, and save the model to the new folder `path`."""
     with Workspace(links.sparkSession) as workspace:
         graph = ReaderGraph(workspace, links)

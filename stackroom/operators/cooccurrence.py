@@ -88,7 +88,7 @@ def _count_in_tiles(links: DataFrame) -> DataFrame:
         "explode(sequence(0, chunks - 1)) AS other",
     )
     tile = ["member", "low", "high"]
-    placed = chunked.selectExpr("member", "entry", "chunk", "least(chunk, other) AS low", "greatest(chunk, other) AS high")
+    placed = chunked.selectExpr("*", "least(chunk, other) AS low", "greatest(chunk, other) AS high")
     # A tile emits far more than it holds, so the partitions are fixed rather than merged by input size.
     tiles = (
         placed.repartition(shuffle_partitions(links.sparkSession), *tile)

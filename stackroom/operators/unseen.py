@@ -38,4 +38,5 @@ def best_unseen(follows: DataFrame, entries: DataFrame, seen: DataFrame, size: i
     )
     candidates = spread_join(places, placed, ["list_id", "place"])
     scored = candidates.groupBy("user_id", "book_id").agg(F.max("score").alias("score"))
-    return top_per_group(scored.join(seen, ["user_id", "book_id"], "anti"), "user_id", [F.desc("score"), "book_id"], size)
+    unseen = scored.join(seen, ["user_id", "book_id"], "anti")
+    return top_per_group(unseen, "user_id", [F.desc("score"), "book_id"], size)

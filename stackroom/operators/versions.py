@@ -20,8 +20,11 @@ def newest_versions(rows: DataFrame, key: str, time: str = RECORD_TIME) -> DataF
     """Per non-null key, every row at its greatest non-null time. Ties and repeats all stay.
 
     A narrow, pre-aggregated scan finds the keys that were ever revised, and an anti join drops their
-    older rows. The join is salted by time, which spreads the versions of a hot key. Unlike a ranking
-    window, it also lets adaptive execution split a mass of identical copies.
+    older rows. Most keys never are, so that side of the join is small.
+
+    The join is salted by time, which spreads the versions of a hot key over many tasks. Each key notes
+    in a bit mask which salts its rows have, and is copied to just those. Unlike a ranking window, a
+    join also lets adaptive execution split a mass of identical copies.
     """
     usable = usable_versions(rows, key, time=time)
     salt = f"pmod(hash(`{time}`), {_SALTS})"

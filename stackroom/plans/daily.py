@@ -25,7 +25,9 @@ def refresh_analytics(warehouse: Warehouse, analytics: Analytics, window: Report
     require_rows(analytics.spark, analytics.names_of(POPULAR_LISTS), is_of_window(window))
 
 
-def run_daily(spark: SparkSession, zones: Zones, window: ReportWindow, options: LoadOptions = LoadOptions()) -> DataFrame:
+def run_daily(
+    spark: SparkSession, zones: Zones, window: ReportWindow, options: LoadOptions = LoadOptions()
+) -> DataFrame:
     """Run the whole day and summarize the ten tables. Any failed step or check raises."""
     warehouse = load_warehouse(spark, zones, options)
     require_rows(spark, warehouse.table_names)

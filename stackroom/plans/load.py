@@ -52,7 +52,7 @@ def load_warehouse(spark: SparkSession, zones: Zones, options: LoadOptions = Loa
                 allow_non_finite=options.allow_non_finite,
                 checked_path=workspace.new_path(),
             )
-            processed.transform(entity, claim_batches(warehouse, entity, accepted(checked)))
+            processed.write(entity, claim_batches(warehouse, entity, accepted(checked)))
         upsert(warehouse.table(entity), staging.bulk_load(entity, processed), entity.key)
 
     side_by_side(spark, load_entity, ENTITIES)

@@ -75,6 +75,19 @@ def missing_references(versions: Mapping[Entity, DataFrame]) -> DataFrame:
     return counts.join(stack(known, "link").distinct(), ["link", "missing_id"], "anti")
 
 
+def misattributed_reviews(reviews: DataFrame, books: DataFrame) -> DataFrame:
+    """Per book and author, the current reviews that name an author whom none of the book's current rows names.
+
+    Author rankings follow the review's author, so these count for the wrong person. `book_author_id`
+    is the book's own author, the smallest if its rows disagree. Books without one are not judged.
+    """
+    credited = books.where("authors IS NOT NULL").selectExpr("book_id", "authors AS author_id").distinct()
+    named = reviews.dropna(subset=["book_id", "author_id"]).groupBy("book_id", "author_id")
+    counts = named.agg(F.count("*").alias("row_count"), F.min(RECORD_TIME).alias("first_seen"))
+    own_authors = credited.groupBy("book_id").agg(F.min("author_id").alias("book_author_id"))
+    return spread_join(counts.join(credited, ["book_id", "author_id"], "anti"), own_authors, "book_id")
+
+
 def out_of_range(rows: DataFrame, entity: Entity) -> DataFrame:
     """Per id and column, the rows whose value lies outside the column's domain. Nulls break no rule."""
     breaches = {column: f"NOT ({column} {DOMAINS[column]})" for column in entity.columns if column in DOMAINS}
@@ -93,7 +106,7 @@ def too_long(rows: DataFrame, entity: Entity) -> DataFrame:
         if column.dataType == STRING
     }
     suspects = rows.where(" OR ".join(f"octet_length(`{column}`) > {limit}" for column, limit in limits.items()))
-    sizes = ", ".join(f"'{column}', {limit}, CAST(octet_length(`{column}`) AS BIGINT)" for column, limit in limits.items())
+    sizes = ", ".join(f"'{name}', {limit}, CAST(octet_length(`{name}`) AS BIGINT)" for name, limit in limits.items())
     cells = suspects.selectExpr(
         f"{entity.key} AS id", f"stack({len(limits)}, {sizes}) AS (column_name, byte_limit, bytes)"
     )

@@ -11,6 +11,8 @@ from stackroom.frames import union_all
 
 
 class EmptyTableError(ValueError):
+    """A table that must have rows has none."""
+
     def __init__(self, table: str) -> None:
         super().__init__(f"the table {table} is empty")
         self.table = table

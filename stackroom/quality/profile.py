@@ -13,13 +13,13 @@ from stackroom.frames import stack
 
 def column_sizes(rows: DataFrame) -> DataFrame:
     """Per column: its `position` from 1, the rows, the nulls, and the UTF-8 bytes of its strings."""
-    measures = [
-        f"""named_struct(
-            'column_name', '{column.name}', 'position', {position}, 'row_count', count(*),
-            'null_count', count(*) - count(`{column.name}`),
-            'total_bytes', {f"coalesce(sum(octet_length(`{column.name}`)), 0)" if column.dataType == STRING else "0L"})"""
-        for position, column in enumerate(rows.schema, 1)
-    ]
+    measures = []
+    for position, column in enumerate(rows.schema, 1):
+        total_bytes = f"coalesce(sum(octet_length(`{column.name}`)), 0)" if column.dataType == STRING else "0L"
+        measures.append(
+            f"struct('{column.name}' AS column_name, {position} AS position, count(*) AS row_count, "
+            f"count(*) - count(`{column.name}`) AS null_count, {total_bytes} AS total_bytes)"
+        )
     return rows.selectExpr(f"array({', '.join(measures)}) AS measures").select(F.inline("measures"))
 
 

@@ -46,6 +46,12 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.missing_references(Archive(spark, data_dir).all_raw())
 
 
+def review_author_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reviews that credit another author than their book does, counted per book and author."""
+    archive = Archive(spark, data_dir)
+    return constraints.misattributed_reviews(archive.current(REVIEWS), archive.current(BOOKS))
+
+
 def value_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current records whose ratings, counts or publication dates lie outside their domains."""
     archive = Archive(spark, data_dir)
@@ -79,6 +85,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lateness(deliveries.arrivals(Archive(spark, data_dir).all_raw()))
 
 
+def delivery_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's daily volume beside that of the week before, with missing, thin and swollen days marked."""
+    return deliveries.volume_anomalies(deliveries.arrivals(Archive(spark, data_dir).all_raw()))
+
+
 def review_date_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, the review dates that are missing, readable or rejected."""
     return deliveries.date_readability(Archive(spark, data_dir).raw(REVIEWS))

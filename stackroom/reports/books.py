@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackroom.entities import RECORD_TIME
@@ -51,7 +51,31 @@ def trending(reviews: DataFrame, size: int = 10) -> DataFrame:
     return leaders.join(daily.select("day").distinct(), "day", "semi")
 
 
-def best_by_weighted_rating(reviews: DataFrame, books: DataFrame, size: int = 100, prior_ratings: int = 10) -> DataFrame:
+def rating_swings(reviews: DataFrame, min_readers: int = 3, min_swing: float = 1.0) -> DataFrame:
+    """Days on which a book was rated at least `min_swing` stars away from all its other days, as in a campaign.
+
+    A reader counts once per book and day, with their mean rating. The day needs `min_readers` readers,
+    and the other days as many together. The window holds one row per day, however popular the book.
+    """
+    rated = reviews.where(is_valid_rating()).dropna(subset=["book_id", "user_id"])
+    voices = rated.groupBy("book_id", day_of(RECORD_TIME).alias("day"), "user_id")
+    days = voices.agg(F.avg("review_rating").alias("rating")).groupBy("book_id", "day")
+    readers, total, book = F.col("reader_count"), F.col("total"), Window.partitionBy("book_id")
+    other_readers = F.sum(readers).over(book) - readers
+    compared = days.agg(F.count("*").alias("reader_count"), F.sum("rating").alias("total")).withColumns(
+        {
+            "is_judged": F.least(readers, other_readers) >= min_readers,
+            "mean_rating": total / readers,
+            "usual_rating": F.try_divide(F.sum(total).over(book) - total, other_readers),
+        }
+    )
+    swings = compared.where("is_judged").withColumn("swing", F.col("mean_rating") - F.col("usual_rating"))
+    return swings.where(comparable(F.abs("swing")) >= min_swing).drop("total", "is_judged")
+
+
+def best_by_weighted_rating(
+    reviews: DataFrame, books: DataFrame, size: int = 100, prior_ratings: int = 10
+) -> DataFrame:
     """The best rated books, each credited with `prior_ratings` extra ratings at the overall mean."""
     totals = (
         reviews.where(is_valid_rating())
@@ -78,6 +102,6 @@ def most_read_by_region(reviews: DataFrame, users: DataFrame, size: int = 10) ->
 def featured_reviews(reviews: DataFrame, size: int = 3) -> DataFrame:
     """Each book's most voted reviews that have a text and are not flagged as spoilers."""
     showable = reviews.where("book_id IS NOT NULL AND review_text != '' AND spoiler_flag IS NOT TRUE")
-    best_rows = showable.groupBy("book_id", "review_id").agg(F.max(F.struct("review_votes", "review_text")).alias("row"))
-    single = best_rows.select("book_id", "review_id", "row.*")
+    best_row = F.max(F.struct("review_votes", "review_text")).alias("row")
+    single = showable.groupBy("book_id", "review_id").agg(best_row).select("book_id", "review_id", "row.*")
     return top_per_group(single, "book_id", [F.desc_nulls_last("review_votes"), "review_id"], size)

@@ -60,6 +60,11 @@ def trending_books_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.trending(Archive(spark, data_dir).current(REVIEWS))
 
 
+def book_rating_swings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which several readers rated a book far above or below its usual rating."""
+    return books.rating_swings(Archive(spark, data_dir).current(REVIEWS))
+
+
 def top_books_weighted_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred best rated books, weighted so that one glowing review cannot beat a widely loved book."""
     archive = Archive(spark, data_dir)

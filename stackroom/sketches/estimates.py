@@ -26,7 +26,9 @@ def readers_per_author(reviews: DataFrame) -> DataFrame:
     return authors.agg(F.count("*").alias("row_count"), F.hll_sketch_estimate(sketch).alias("reader_estimate"))
 
 
-def rating_quantiles(reviews: DataFrame, percents: Sequence[int] = (10, 50, 90), rank_error: float = 0.001) -> DataFrame:
+def rating_quantiles(
+    reviews: DataFrame, percents: Sequence[int] = (10, 50, 90), rank_error: float = 0.001
+) -> DataFrame:
     """Per author, ratings `p10`, `p50` and so on whose rank is off by at most `rank_error` of the count."""
     quantiles = F.percentile_approx("review_rating", [percent / 100 for percent in percents], round(1 / rank_error))
     authors = reviews.where(F.col("author_id").isNotNull() & is_valid_rating()).groupBy("author_id")
@@ -75,4 +77,5 @@ class DailyReaders:
             for span in spans
         )
         periods = ages.groupBy(F.date_add("day", F.col("age")).alias("day"))
-        return periods.agg(F.expr("sum(row_count) FILTER (WHERE age = 0) AS row_count"), *estimates).where("row_count > 0")
+        own_rows = F.expr("sum(row_count) FILTER (WHERE age = 0) AS row_count")
+        return periods.agg(own_rows, *estimates).where("row_count > 0")

@@ -23,6 +23,8 @@ TRAIN_BEFORE = datetime(2024, 6, 15)
 
 
 class Archive:
+    """A folder with `raw_<entity>.parquet` for each entity, `review_feed.parquet` and `landing_files.parquet`."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path

@@ -12,6 +12,7 @@ the full path.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -23,7 +24,9 @@ from stackroom.entities import BATCH_DATE, ENTITIES, STRING, Entity, extended
 from stackroom.sources import file_tasks
 from stackroom.sources.csv_files import write_csv
 from stackroom.storage.files import Folder
-from stackroom.storage.snapshots import WHOLE, Snapshot, VersionedFolder
+from stackroom.storage.snapshots import VersionedFolder
+
+log = logging.getLogger(__name__)
 
 # Ship the task code with each job, so that executors do not need this package installed.
 cloudpickle.register_pickle_by_value(file_tasks)
@@ -102,11 +105,10 @@ def refill_working_zone(landing: FileZone, path: str, since: date | None = None)
 
     The copies go to a new, empty folder that takes the earlier run's place once it is complete.
     """
-    versions = VersionedFolder(landing.spark, path)
-    folder = versions.new_folder()
-    working = FileZone(landing.spark, versions.root.child(folder))
-    copied = landing.copy_known_files(working, since)
-    versions.commit(Snapshot(versions.snapshot.version + 1, {WHOLE: [folder]}, notes={"files": copied}))
+    with VersionedFolder(landing.spark, path).refilling() as folder:
+        working = FileZone(landing.spark, folder)
+        copied = landing.copy_known_files(working, since)
+    log.info("copied %d files to %s", copied, working.path)
     return working
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -77,6 +78,13 @@ class VersionedFolder:
             raise ConcurrentWriteError(f"{self.root.path} already has a version {draft.version}") from error
         self.snapshot = draft
 
+    @contextmanager
+    def refilling(self) -> Iterator[str]:
+        """The path of an empty folder, which replaces all contents if the block ends without an error."""
+        folder = self.new_folder()
+        yield self.root.child(folder)
+        self.commit(Snapshot(self.snapshot.version + 1, {WHOLE: [folder]}))
+
     def retired_paths(self, keep_versions: int = 2) -> list[str]:
         """Folders that only older versions use. Removing them is left to the storage's retention job."""
         if keep_versions < 1:

@@ -13,14 +13,13 @@ from pyspark.sql.types import StructType
 
 from stackroom.entities import RECORD_TIME, REVIEWS
 from stackroom.functions.dates import ReportWindow, wall_clock
-from stackroom.operators.joins import spread_join
 from stackroom.operators.ranking import top_overall
-from stackroom.operators.versions import newest_versions
+from stackroom.scratch import Workspace
 from stackroom.storage.table import Layout, Table, by_month
 from stackroom.streaming.job import StreamJob
 from stackroom.streaming.lateness import EVENT_TIME, is_on_time, watermarked
+from stackroom.warehouse.merge import merge_newest, plan_merge
 from stackroom.warehouse.totals import ReviewTotals
-from stackroom.warehouse.upsert import merge_newest
 
 
 class CurrentReviews(StreamJob):
@@ -74,11 +73,12 @@ class PopularBooks(StreamJob):
         """The totals commit first, while the versions that the batch supersedes can still be read."""
         versions = Table(self.spark, self._output("versions"), self._TRACKED, Layout(by_month(RECORD_TIME)))
         totals = ReviewTotals(self.spark, self._output("totals"), "book_id")
-        before = spread_join(versions.read(), batch.select(REVIEWS.key).distinct(), REVIEWS.key, "semi")
-        after = newest_versions(before.unionByName(batch), REVIEWS.key)
-        counts = self.window.contains(RECORD_TIME)
-        totals.apply(before.where(counts), after.where(counts), batch_no)
-        merge_newest(versions, batch, REVIEWS.key, keep_repeats=True, sequence=batch_no)
+        if not versions.has_applied(batch_no):
+            with Workspace(self.spark) as workspace:
+                merge = plan_merge(workspace, versions, batch, REVIEWS.key, keep_repeats=True)
+                counts = self.window.contains(RECORD_TIME)
+                totals.apply(merge.removed.where(counts), merge.added.where(counts), batch_no)
+                merge.commit(batch_no)
         self._list().overwrite(top_overall(totals.read(), [F.desc("review_count"), "book_id"], self.size))
 
     def _list(self) -> Table:

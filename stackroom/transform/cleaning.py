@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from stackroom.entities import Entity
 from stackroom.functions.dates import parse_review_date
@@ -10,13 +10,16 @@ from stackroom.functions.text import clean_name, empty_to_null
 from stackroom.operators.versions import newest_versions
 
 
-def clean(rows: DataFrame, entity: Entity) -> DataFrame:
-    """The entity's columns with tidy names, parsed dates and null for empty text. Cleaning twice is harmless."""
+def cleaned_columns(rows: DataFrame, entity: Entity) -> list[Column | str]:
+    """The entity's columns with tidy names, parsed dates and null for empty text."""
     rules = {**dict.fromkeys(entity.name_columns, clean_name), **dict.fromkeys(entity.date_columns, parse_review_date)}
     texts = {name for name, kind in rows.dtypes if kind == "string"}
-    return rows.select(
-        *(rules.get(name, empty_to_null)(name).alias(name) if name in texts else name for name in entity.columns)
-    )
+    return [rules.get(name, empty_to_null)(name).alias(name) if name in texts else name for name in entity.columns]
+
+
+def clean(rows: DataFrame, entity: Entity) -> DataFrame:
+    """`rows` as the warehouse stores them. Cleaning twice is harmless."""
+    return rows.select(cleaned_columns(rows, entity))
 
 
 def current_records(rows: DataFrame, entity: Entity) -> DataFrame:

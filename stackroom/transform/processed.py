@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from stackroom.entities import Entity
 from stackroom.operators.versions import newest_versions
-from stackroom.sources.csv_files import CsvTable
-from stackroom.transform.cleaning import clean
+from stackroom.sources.csv_files import CsvTable, read_csv
+from stackroom.transform.cleaning import cleaned_columns
 
 log = logging.getLogger(__name__)
 
+# Besides an empty field, a bulk load takes a lone NUL for null.
+NULL_MARKER = "\0"
+
 
 @dataclass(frozen=True)
 class TransformReport:
@@ -25,6 +28,8 @@ class TransformReport:
 
 
 class ProcessedZone:
+    """One CSV output per entity. A run replaces an output whole or not at all."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
@@ -32,14 +37,26 @@ class ProcessedZone:
     def table(self, entity: Entity) -> CsvTable:
         return CsvTable(self.spark, f"{self.path}/{entity.name}", entity.stored_schema)
 
+    def read(self, entity: Entity) -> DataFrame:
+        """The entity's output as a bulk load reads it. A missing output is an error, not an empty one."""
+        output = self.table(entity)
+        if not output.is_written:
+            raise FileNotFoundError(f"{self.path} has no processed output for {entity.name}")
+        return read_csv(self.spark, output.paths(), entity.stored_schema, NULL_MARKER)
+
     def transform(self, entity: Entity, delivered: DataFrame) -> TransformReport:
-        """Replace the entity's output with the newest, cleaned versions. Counting rides along with the write."""
-        before, after = Observation(), Observation()
-        texts = " + ".join(["0", *(f"count_if(octet_length({name}) > 0)" for name in entity.date_columns)])
-        times = " + ".join(["0", *(f"count({name})" for name in entity.date_columns)])
-        newest = newest_versions(delivered, entity.key).observe(before, F.expr(f"{texts} AS dates"))
-        cleaned = clean(newest, entity).observe(after, F.expr(f"{times} AS dates"), F.count("*").alias("rows"))
-        self.table(entity).overwrite(cleaned)
-        report = TransformReport(after.get["rows"], before.get["dates"] - after.get["dates"])
+        """Replace the entity's output with the newest delivered version of each record, cleaned."""
+        return self.write(entity, newest_versions(delivered, entity.key))
+
+    def write(self, entity: Entity, current: DataFrame) -> TransformReport:
+        """Replace the entity's output with the `current` rows, cleaned. Counting rides along with the write."""
+        texts = " + ".join(["0", *(f"IF(octet_length({name}) > 0, 1, 0)" for name in entity.date_columns)])
+        unreadable = " - ".join(["coalesce(sum(date_texts), 0)", *(f"count({name})" for name in entity.date_columns)])
+        cleaned = current.select(*cleaned_columns(current, entity), F.expr(texts).alias("date_texts"))
+        counts = Observation()
+        self.table(entity).overwrite(
+            cleaned.observe(counts, F.count("*").alias("rows"), F.expr(unreadable).alias("unreadable_dates"))
+        )
+        report = TransformReport(**counts.get)
         log.info("processed %s: %d rows, %d unreadable dates", entity.name, report.rows, report.unreadable_dates)
         return report

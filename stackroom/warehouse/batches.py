@@ -18,25 +18,27 @@ from stackroom.entities import BATCH_DATE, ENTITIES, RECORD_TIME, Entity
 from stackroom.frames import stack
 from stackroom.operators.joins import spread_join
 from stackroom.operators.versions import usable_versions
-from stackroom.transform.cleaning import current_records
+from stackroom.transform.cleaning import clean
 from stackroom.warehouse.staging import Staging
 from stackroom.warehouse.tables import Warehouse
 from stackroom.warehouse.upsert import upsert
 
 
 def claim_batches(warehouse: Warehouse, entity: Entity, delivered: DataFrame) -> DataFrame:
-    """Enter delivered rows in the lineage table, and return those from the last batch of their id.
+    """Enter delivered rows in the lineage table, and return the newest ones from the last batch of their id.
 
     The lineage also knows earlier runs, so a batch that turns up after a later one was applied
     changes only what it would have changed in its turn. Entering a batch twice is harmless.
     """
     lineage = warehouse.lineage(entity)
-    usable = usable_versions(delivered, entity.key)
-    seen = usable.selectExpr(entity.key, f"{BATCH_DATE} AS first_batch", f"{BATCH_DATE} AS last_batch")
-    spans = lineage.read().unionByName(seen).groupBy(entity.key)
-    lineage.overwrite(spans.agg(F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")))
-    last_batches = lineage.read().selectExpr(entity.key, f"last_batch AS {BATCH_DATE}")
-    return spread_join(usable, last_batches, [entity.key, BATCH_DATE], "semi")
+    seen = usable_versions(delivered, entity.key).selectExpr(
+        entity.key, f"{BATCH_DATE} AS first_batch", f"{BATCH_DATE} AS last_batch", RECORD_TIME
+    )
+    ids = lineage.read().unionByName(seen).groupBy(entity.key)
+    spans = ids.agg(F.min("first_batch").alias("first_batch"), F.max(F.struct("last_batch", RECORD_TIME)).alias("last"))
+    lineage.overwrite(spans.select(entity.key, "first_batch", "last.*"))
+    winners = lineage.read().withColumnRenamed("last_batch", BATCH_DATE)
+    return spread_join(delivered, winners, [entity.key, BATCH_DATE, RECORD_TIME], "semi")
 
 
 def catch_up(
@@ -54,7 +56,7 @@ def catch_up(
         pending = sorted(delivered - applied)
         if pending:
             rows = claim_batches(warehouse, entity, deliveries[entity].where(F.col(BATCH_DATE).isin(pending)))
-            staged = staging.load(entity, current_records(rows, entity))
+            staged = staging.load(entity, clean(rows, entity))
             upsert(table, staged, entity.key, notes={"batches": sorted(map(str, applied | delivered))})
         return pending
 
@@ -67,6 +69,7 @@ def stored_ids(warehouse: Warehouse) -> DataFrame:
     def of_entity(entity: Entity) -> DataFrame:
         stored = warehouse.read(entity).groupBy(entity.key)
         sizes = stored.agg(F.max(RECORD_TIME).alias(RECORD_TIME), F.count("*").alias("row_count"))
-        return sizes.join(warehouse.lineage(entity).read(), entity.key, "left").withColumnRenamed(entity.key, "id")
+        batches = warehouse.lineage(entity).read().drop(RECORD_TIME)
+        return sizes.join(batches, entity.key, "left").withColumnRenamed(entity.key, "id")
 
     return stack({entity.name: of_entity(entity) for entity in ENTITIES}, "entity")

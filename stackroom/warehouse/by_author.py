@@ -22,6 +22,8 @@ ANONYMOUS = "anonymous"
 
 
 class AuthorStore:
+    """The tables `reviews_by_author` and `authors_by_author`, bucketed alike."""
+
     def __init__(self, spark: SparkSession, namespace: Namespace, buckets: int = MIN_BUCKETS) -> None:
         self.spark = spark
         self.namespace = namespace

@@ -22,10 +22,11 @@ from stackroom.transform.processed import ProcessedZone
 from stackroom.warehouse.batches import catch_up, stored_ids
 from stackroom.warehouse.by_author import AuthorStore
 from stackroom.warehouse.loads import Loader
+from stackroom.warehouse.merge import merge_newest
 from stackroom.warehouse.staging import Staging
 from stackroom.warehouse.tables import Warehouse
 from stackroom.warehouse.totals import ReviewTotals, upsert_with_totals
-from stackroom.warehouse.upsert import merge_newest, upsert, upsert_log
+from stackroom.warehouse.upsert import upsert, upsert_log
 from stackroom.zones import Zones
 
 Deliveries = dict[Entity, DataFrame]
@@ -122,7 +123,7 @@ def reviews_stored_by_day(spark: SparkSession, data_dir: str, second_from: date
     table = Table(spark, zones.warehouse.path_of("reviews_by_day"), REVIEWS.stored_schema, Layout(by_day(RECORD_TIME)))
     for load in split_loads(Archive(spark, data_dir).raw(REVIEWS), second_from):
         upsert(table, staging.load(REVIEWS, current_records(load, REVIEWS)), REVIEWS.key)
-    last_upsert = upsert_log(table).where(F.col("version") == table.snapshot.version)
+    last_upsert = upsert_log(table).where((F.col("version") == table.snapshot.version) & F.col(PARTITION).isNotNull())
     changes = last_upsert.select(day_of(PARTITION).alias("record_date"), "rows_before", "rows_removed", "rows_added")
     stored = table.read().groupBy(day_of(RECORD_TIME).alias("record_date")).agg(F.count("*").alias("row_count"))
     return changes.join(stored, "record_date", "left").fillna(0, ["row_count"])

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stackroom.entities import Entity
-from stackroom.sources.csv_files import read_csv
 from stackroom.storage.catalog import Namespace, recreate_table
+from stackroom.storage.snapshots import VersionedFolder
 from stackroom.transform.processed import ProcessedZone
 
-# Besides an empty field, a bulk load takes a lone NUL for null.
-NULL_MARKER = "\0"
-
 
 class Staging:
+    """One typed catalog table per entity, rebuilt by every load."""
+
     def __init__(self, spark: SparkSession, namespace: Namespace) -> None:
         self.spark = spark
         self.namespace = namespace
@@ -27,14 +24,11 @@ class Staging:
     def load(self, entity: Entity, rows: DataFrame) -> DataFrame:
         """Drop and recreate the entity's typed table, and fill it with `rows` by position."""
         name = self.namespace.name_of(entity.name)
-        folder = self.namespace.path_of(f"{entity.name}/{uuid.uuid4().hex}")
-        recreate_table(self.spark, name, entity.stored_schema, folder)
-        rows.write.insertInto(name)
+        with VersionedFolder(self.spark, self.namespace.path_of(entity.name)).refilling() as folder:
+            recreate_table(self.spark, name, entity.stored_schema, folder)
+            rows.write.insertInto(name)
         return self.read(entity)
 
     def bulk_load(self, entity: Entity, processed: ProcessedZone) -> DataFrame:
-        """Load the entity's processed CSV files. A missing output is an error, not an empty load."""
-        output = processed.table(entity)
-        if not output.is_written:
-            raise FileNotFoundError(f"{processed.path} has no processed output for {entity.name}")
-        return self.load(entity, read_csv(self.spark, output.paths(), entity.stored_schema, NULL_MARKER))
+        """Load the entity's processed CSV files. Raises FileNotFoundError if there are none."""
+        return self.load(entity, processed.read(entity))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from stackroom.concurrency import side_by_side
-from stackroom.entities import AUTHORS, BIGINT, DATE, ENTITIES, RECORD_TIME, REVIEWS, Entity, schema_of
+from stackroom.entities import AUTHORS, BIGINT, DATE, ENTITIES, RECORD_TIME, REVIEWS, TIMESTAMP, Entity, schema_of
 from stackroom.functions.dates import ReportWindow
 from stackroom.storage.catalog import Namespace
 from stackroom.storage.table import MIN_BUCKETS, Layout, Table, by_month
@@ -39,8 +39,8 @@ class Warehouse:
         return Table(self.spark, path, entity.stored_schema, layout, name)
 
     def lineage(self, entity: Entity) -> Table:
-        """Per id, the earliest and the latest daily batch that staged it."""
-        schema = schema_of(**{entity.key: BIGINT}, first_batch=DATE, last_batch=DATE)
+        """Per id, the first and the last daily batch that staged it, and its record time in the last."""
+        schema = schema_of(**{entity.key: BIGINT, "first_batch": DATE, "last_batch": DATE, RECORD_TIME: TIMESTAMP})
         return Table(self.spark, self.namespace.path_of(f"{entity.name}_lineage"), schema)
 
     def read(self, entity: Entity) -> DataFrame:

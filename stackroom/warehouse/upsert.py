@@ -1,7 +1,7 @@
-"""Two ways to bring new rows into a stored table. Both commit all or nothing.
+"""Upsert by delete and insert, committed all or nothing.
 
-Each first scans only the key and the partition column to learn which partitions hold the incoming
-keys. Only those are rewritten; the others keep their files.
+A first scan of only the key and the partition column shows which partitions hold the staged keys.
+Only those are rewritten; the others keep their files.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackroom.operators.joins import spread_join
-from stackroom.operators.versions import newest_versions
 from stackroom.storage.catalog import PARTITION
 from stackroom.storage.snapshots import Snapshot
 from stackroom.storage.table import Table
@@ -47,31 +46,16 @@ def upsert(
 
 
 def upsert_log(table: Table) -> DataFrame:
-    """What each committed upsert did to each partition: `rows_before`, `rows_removed`, `rows_added`."""
+    """What each committed upsert did to each partition: `rows_before`, `rows_removed`, `rows_added`.
+
+    An upsert of nothing into an empty table has one row of zeros, with a null partition.
+    """
     change = ", ".join([f"{PARTITION}: STRING", *(f"{name}: BIGINT" for name in _COUNTS)])
     schema = f"version BIGINT, sequence BIGINT, notes STRUCT<changes: ARRAY<STRUCT<{change}>>>"
     commits = table.spark.read.schema(schema).json(table.root.child("commits"))
     return commits.select("version", "sequence", F.inline_outer("notes.changes")).fillna(0, list(_COUNTS))
 
 
-def merge_newest(
-    table: Table, incoming: DataFrame, key: str, *, keep_repeats: bool = False, sequence: int | None = None
-) -> None:
-    """Keep, per key, the rows at the greatest record time seen so far, in whatever order they came.
-
-    Identical rows collapse into one, which makes a replayed delivery harmless. With `keep_repeats`
-    they all stay, and `sequence` is what guards against a replay.
-    """
-    if table.has_applied(sequence):
-        return
-    incoming = incoming.select(*table.schema.fieldNames())
-    touched = []
-    if table.partitions:
-        touched = table.partitions_of(spread_join(table.read(), incoming.select(key).distinct(), key, "semi"))
-    merged = newest_versions(table.read(touched).unionByName(incoming), key)
-    table.replace(merged if keep_repeats else merged.distinct(), touched, sequence=sequence)
-
-
 def _count_changes(table: Table, staged: DataFrame, keys: DataFrame, key: str) -> list[dict[str, Any]]:
     """One entry per partition, so the result is as small as the table's list of partitions."""
     matched = spread_join(table.read(), keys.withColumn("rows_removed", F.lit(1)), key, "left")

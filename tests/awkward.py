@@ -87,6 +87,13 @@ def write_awkward_archive(folder: Path, seed: int = 5) -> str:
     return str(folder)
 
 
+def write_empty_archive(folder: Path) -> str:
+    """The same tables without a single row."""
+    for file in Path(write_awkward_archive(folder)).iterdir():
+        pq.write_table(pq.read_schema(file).empty_table(), file)
+    return str(folder)
+
+
 def _write(folder: Path, table: str, schema: StructType, rows: list[dict]) -> None:
     arrow_schema = to_arrow_schema(extended(schema, batch_date=DATE))
     pq.write_table(pa.Table.from_pylist(rows, arrow_schema), folder / f"{table}.parquet")

@@ -10,14 +10,16 @@ from pyspark.sql import SparkSession
 
 from stackroom.session import build_session
 from stackroom.zones import Zones
-from tests.awkward import write_awkward_archive
+from tests.awkward import write_awkward_archive, write_empty_archive
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
+        "spark.buffer.pageSize": "2m",
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -61,3 +63,8 @@ def medium_archive() -> str:
 @pytest.fixture(scope="session")
 def awkward_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_archive(tmp_path_factory.mktemp("awkward archive"))
+
+
+@pytest.fixture(scope="session")
+def empty_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_empty_archive(tmp_path_factory.mktemp("empty"))

@@ -32,13 +32,16 @@ def review_line(review_id: int, author_id: int, book_id: int, time: datetime) ->
     return f"{review_id},1,{book_id},{author_id},fine,4.0,0,False,,Mon Mar 04 09:15:00 -0700 2024,unknown,1,0,,{time}"
 
 
-def land_one_of_each(zone: str | Path, day: int, time: datetime) -> None:
-    """Four files that hold one review with its author, book and reader, all with the id 1."""
-    lines = {
+def one_line_of_each(time: datetime) -> dict[str, str]:
+    """By file name, one review with its author, book and reader, all with the id 1."""
+    return {
         "author.csv": author_line(1, " Ann  Other ", time),
         "reviews.csv": review_line(1, 1, 1, time),
-        "book.csv": f"1,A title{',' * 16}{time}",
+        "book.csv": f"1,A title{',' * 11}4.0,,,1,,{time}",
         "user.csv": f'1,reader,,"1 Road\nNorth"{"," * 6}{time}',
     }
-    for number, (name, line) in enumerate(lines.items()):
+
+
+def land_one_of_each(zone: str | Path, day: int, time: datetime) -> None:
+    for number, (name, line) in enumerate(one_line_of_each(time).items()):
         land(zone, day, 100 * day + number, name, "header", line)

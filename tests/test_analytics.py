@@ -20,7 +20,8 @@ MAY = ReportWindow(may(1), may(31))
 
 def refreshed(spark, zones, table, ratings, known_ids, **options):
     subject = table.subject
-    reviews = versions(spark, REVIEWS, f"{subject.key} review_rating review_id time", [(*r, 1, may(2)) for r in ratings])
+    rows = [(*rating, 1, may(2)) for rating in ratings]
+    reviews = versions(spark, REVIEWS, f"{subject.key} review_rating review_id time", rows)
     analytics = Analytics(spark, zones.analytics, [table])
     details = versions(spark, subject, subject.key, [(known,) for known in known_ids])
     analytics.refresh(MAY, {REVIEWS: reviews, subject: details}, **options)
@@ -81,4 +82,5 @@ def test_the_gate_names_the_first_empty_table(spark):
     require_rows(spark, ["filled"])
     with pytest.raises(EmptyTableError, match="table unfilled"):
         require_rows(spark, ["filled", "unfilled", "also_unfilled"])
-    assert_same_rows(row_count_report(spark, ["unfilled", "filled"]), [("unfilled", 1, 0, False), ("filled", 2, 2, True)])
+    report = row_count_report(spark, ["unfilled", "filled"])
+    assert_same_rows(report, [("unfilled", 1, 0, False), ("filled", 2, 2, True)])

@@ -1,16 +1,48 @@
 """Every query that SQL can state, against DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stackroom.crosscheck import statements
+from stackroom.quality.gate import EmptyTableError
 from stackroom.queries import all_queries
 from tests.comparison import assert_matches_sql
 
+QUERIES = all_queries()
 STATEMENTS = statements()
+CASES = [
+    *((name, archive) for name in sorted(STATEMENTS) for archive in ("medium_archive", "awkward_archive")),
+    *((name, "empty_archive") for name in sorted(QUERIES) if name != "daily_warehouse_run"),
+]
+
+
+def compare(spark, name, data_dir):
+    """A query without SQL is run here on the empty archive only, where it must give no rows."""
+    result = QUERIES[name](spark, data_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+    else:
+        assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Jobs this small leave most cores idle, so the selected cases run ahead of their tests, several at a time."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(case["name"], case["archive"]) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, archive): pool.submit(compare, spark, name, request.getfixturevalue(archive)) for name, archive in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "archive"), CASES)
+def test_query_gives_the_expected_rows(comparisons, name, archive):
+    comparisons[name, archive].result()
 
 
-@pytest.mark.parametrize("archive", ["medium_archive", "awkward_archive"])
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_its_sql(spark, request, name, archive):
-    data_dir = request.getfixturevalue(archive)
-    assert_matches_sql(all_queries()[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_the_daily_run_refuses_an_empty_archive(spark, empty_archive):
+    with pytest.raises(EmptyTableError, match="authors"):
+        QUERIES["daily_warehouse_run"](spark, empty_archive)

@@ -1,10 +1,9 @@
-"""The end-to-end jobs, from Python and from the command line."""
+"""The end-to-end jobs."""
 
 from datetime import datetime
 
 import pytest
 
-from stackroom.cli import main
 from stackroom.entities import AUTHORS, REVIEWS
 from stackroom.functions.dates import ReportWindow
 from stackroom.plans.daily import run_daily
@@ -41,20 +40,3 @@ def test_a_load_of_recent_days_builds_on_the_earlier_ones(spark, zones):
     land(zones.landing, 2, 3, "author.csv", "header", author_line(2, "replaced", may(2)))
     warehouse = load_warehouse(spark, zones, LoadOptions(since=may_day(2)))
     assert_same_rows(warehouse.read(AUTHORS).select("author_id", "name"), [(1, "kept"), (2, "replaced")])
-
-
-def test_the_command_line_runs_a_day_and_fails_on_an_empty_window(spark, tmp_path, capsys):
-    place = ["--root", str(tmp_path), "--prefix", "shell"]
-    with pytest.raises(EmptyTableError, match="authors"):
-        main(["check", *place])
-    land_one_of_each(tmp_path / "landing", 2, may(2))
-    main(["daily", *place, "--window", "2024-05-01", "2024-05-31"])
-    assert "best_books" in capsys.readouterr().out
-    main(["check", *place])
-    with pytest.raises(EmptyTableError, match="popular_authors_review_count"):
-        main(["refresh", *place, "--window", "2020-01-01", "2020-02-01"])
-
-
-def test_the_command_line_saves_a_named_query(spark, tmp_path, small_archive):
-    main(["query", "top_books_per_author", "--archive", small_archive, "--output", f"{tmp_path}/result"])
-    assert spark.read.parquet(f"{tmp_path}/result").count() > 0

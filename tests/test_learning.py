@@ -10,7 +10,7 @@ from stackroom.learning import queries, review_text
 from stackroom.learning.bias import BiasModel, train_bias_model
 from stackroom.learning.segments import segment_centres, segment_readers
 from stackroom.learning.tastes import TasteModel, train_taste_model
-from stackroom.learning.topics import topic_mixes
+from stackroom.learning.topics import topic_mixes, unreviewed_books_for
 from tests.comparison import assert_same_rows, current_reviews
 from tests.rows import frame, versions
 
@@ -128,3 +128,37 @@ def test_topics_recover_separate_vocabularies(spark):
     main = mixes.sort_values("weight").groupby("book_id").tail(1)
     named_rightly = [set(row.topic_words.split()) <= set(themes[row.book_id % 3]) for row in main.itertuples()]
     assert np.mean(named_rightly) >= 0.95
+
+
+def test_unreviewed_books_match_scoring_every_pair(spark):
+    chance = np.random.default_rng(4)
+    weights = dict(enumerate([*chance.dirichlet([0.5] * 3, 60).tolist(), [0.5, 0.5, 0.0]]))
+    read = {(user, int(book)) for user in range(-1, 9) for book in chance.choice(20, user + 2)} | {(50, 999)}
+    shelves = {book: (mix.index(max(mix)), max(mix)) for book, mix in weights.items()}
+    interests = defaultdict(float)
+    for user, book in read - {(50, 999)}:
+        interests[user, shelves[book][0]] += shelves[book][1]
+
+    expected = []
+    for user in range(-1, 9):
+        scored = [
+            (book, topic, interests[user, topic] * weight)
+            for book, (topic, weight) in shelves.items()
+            if interests[user, topic] and all(book != other for _, other in read)
+        ]
+        best = sorted(scored, key=lambda offer: -offer[2])[:4]
+        expected += [(user, rank, *offer) for rank, offer in enumerate(best, 1)]
+    rows = [(book, topic, weight) for book, mix in weights.items() for topic, weight in enumerate(mix)]
+    mixes = frame(spark, "book_id bigint, topic int, weight double", rows)
+    assert_same_rows(unreviewed_books_for(frame(spark, "user_id bigint, book_id bigint", read), mixes, 4), expected)
+
+
+def test_books_recommended_for_their_topics_have_no_reviews(spark, medium_archive, reviews):
+    result = queries.recommend_unreviewed_books(spark, medium_archive).toPandas()
+    assert len(result) and not set(result.book_id) & set(reviews.dropna(subset=["user_id"]).book_id)
+
+
+def test_text_models_without_any_label_predict_the_middle(spark, tmp_path):
+    unlabelled = versions(spark, REVIEWS, "review_text", [("words",)])
+    review_text.train_rating_model(unlabelled, f"{tmp_path}/model")
+    assert review_text.predict_ratings(unlabelled, f"{tmp_path}/model").first().predicted_rating == 2.5

@@ -11,7 +11,15 @@ from stackroom.operators.cooccurrence import shared_members
 from stackroom.operators.itemsets import frequent_sets
 from stackroom.operators.joins import spread_join
 from stackroom.operators.ranking import top_overall, top_per_group
-from stackroom.operators.sequences import SLICE, cut_into_slices, following, position, previous, running_total, scan_slices
+from stackroom.operators.sequences import (
+    SLICE,
+    cut_into_slices,
+    following,
+    position,
+    previous,
+    running_total,
+    scan_slices,
+)
 from stackroom.operators.unseen import PLACES_PER_ROW, best_unseen
 from stackroom.operators.versions import newest_version_sizes, newest_versions
 from tests.comparison import assert_same_rows

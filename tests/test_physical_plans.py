@@ -37,7 +37,8 @@ def plan_of(capsys):
 
 def dominated(spark):
     """Rows of which a third have the key 0 and the same time."""
-    return spark.range(300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id % 3 AS time", "rand(1) AS x")
+    ids = spark.range(300_000, numPartitions=8)
+    return ids.selectExpr("IF(id % 3 = 0, 0, id) AS key", "id % 3 AS time", "rand(1) AS x")
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure, plan_of):
@@ -58,7 +59,8 @@ def test_a_mass_of_copies_is_split_when_picking_newest_versions(spark, configure
 
 def test_cleaning_stays_in_the_jvm(spark, small_archive, plan_of):
     for entity in ENTITIES:
-        assert not re.search("Python|Arrow", plan_of(current_records(Archive(spark, small_archive).raw(entity), entity)))
+        cleaned = current_records(Archive(spark, small_archive).raw(entity), entity)
+        assert not re.search("Python|Arrow", plan_of(cleaned))
 
 
 def test_a_ranked_report_prunes_pushes_down_and_limits_before_its_shuffle(spark, small_archive, plan_of):

@@ -126,3 +126,17 @@ def test_a_database_table_is_read_whole_over_several_connections(spark):
     assert read.rdd.getNumPartitions() == 3
     assert_same_rows(read, rows)
     assert database.read(spark, "no_titles", "id").isEmpty()
+
+
+def test_a_database_upsert_replaces_by_key_or_changes_nothing(spark):
+    def titles(*rows):
+        return frame(spark, "id bigint, title string", rows)
+
+    database = Database("jdbc:derby:memory:upserts;create=true", connections=2)
+    database.upsert(titles((1, "kept"), (2, "gone"), (None, "no id")), "titles", "id")
+    database.upsert(titles((2, "tie"), (2, "tie"), (3, None)), "titles", "id")
+    database.execute(spark, 'ALTER TABLE titles ADD CHECK ("id" < 100)')
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        database.upsert(titles((1, "never seen"), (100, "refused")), "titles", "id")
+    expected = [(1, "kept"), (2, "tie"), (2, "tie"), (3, None), (None, "no id")]
+    assert_same_rows(database.read(spark, "titles", "id"), expected)

@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 
 from stackroom.entities import BIGINT, STRING, schema_of
 from stackroom.scratch import Workspace, scratch_path, shared_root
+from stackroom.session import preferring
 from stackroom.storage.files import Folder
-from stackroom.storage.snapshots import ConcurrentWriteError
+from stackroom.storage.snapshots import ConcurrentWriteError, Snapshot, VersionedFolder
 from stackroom.storage.table import MAX_BUCKETS, MIN_BUCKETS, Layout, Table, buckets_for
 from tests.comparison import assert_same_rows
 from tests.rows import frame
@@ -93,6 +94,22 @@ def test_retired_folders_are_listed_and_left_in_place(spark, open_table, rows):
     assert table.retired_paths(keep_versions=1) == replaced and Folder(spark, replaced[0]).exists()
 
 
+def test_opening_finds_the_newest_of_any_number_of_versions(spark, tmp_path):
+    for version in range(18):
+        folder = VersionedFolder(spark, str(tmp_path))
+        assert folder.snapshot.version == version
+        folder.commit(Snapshot(version + 1))
+
+
+def test_preferred_settings_yield_to_the_sessions_own_and_are_taken_back(spark):
+    own, unset = "spark.sql.shuffle.partitions", "spark.sql.maxMetadataStringLength"
+    with preferring(spark, {own: "3", unset: "50"}):
+        with preferring(spark, {unset: "50"}):
+            assert spark.conf.get(own) == "8"
+        assert spark.conf.get(unset) == "50"
+    assert spark.conf.get(unset, None) is None and spark.conf.get(own) == "8"
+
+
 def test_bucket_counts_follow_the_size():
     assert [buckets_for(size) for size in (0, 100 * 2**30, 2**60)] == [MIN_BUCKETS, 128, MAX_BUCKETS]
 

@@ -11,10 +11,11 @@ from stackroom.transform.cleaning import clean
 from stackroom.transform.processed import ProcessedZone
 from stackroom.warehouse.batches import catch_up
 from stackroom.warehouse.loads import Loader
+from stackroom.warehouse.merge import merge_newest
 from stackroom.warehouse.staging import Staging
 from stackroom.warehouse.tables import Warehouse
 from stackroom.warehouse.totals import ReviewTotals, upsert_with_totals
-from stackroom.warehouse.upsert import merge_newest, upsert
+from stackroom.warehouse.upsert import upsert
 from tests.comparison import assert_same_rows
 from tests.rows import may, may_day, versions
 
@@ -82,6 +83,13 @@ def test_a_merge_is_the_same_in_any_order(spark, daily_table, order):
     assert texts(daily_table) == ["new", "newest", "tie a", "tie b"]
 
 
+def test_late_and_replayed_rows_rewrite_no_file(spark, daily_table):
+    merge_newest(daily_table, reviews(spark, (1, may(2), "newest"), (2, may(3), None)), "review_id")
+    files = daily_table.read().inputFiles()
+    merge_newest(daily_table, reviews(spark, (1, may(1), "late"), (2, may(3), None)), "review_id")
+    assert daily_table.read().inputFiles() == files
+
+
 def test_a_stopped_load_shows_no_half_and_resumes(spark, zones, staging, warehouse):
     def load(*rows):
         return {entity: versions(spark, entity, f"{entity.key} time", rows) for entity in ENTITIES}
