@@ -1,4 +1,4 @@
-"""Small DataFrame constructors."""
+"""Small DataFrame helpers."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stackroom.session import shuffle_partitions
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -23,3 +25,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins and unions with it."""
     nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
     return spark.range(1).selectExpr(*nulls).limit(0)
+
+
+def for_heavy_work(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread `rows` over all shuffle partitions, by `keys` if given.
+
+    Adaptive execution merges partitions by their bytes, which starves a step that emits or computes
+    far more than it reads. A stated number of partitions is left alone.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

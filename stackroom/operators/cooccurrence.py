@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stackroom.frames import for_heavy_work
 from stackroom.operators.joins import spread_join
 from stackroom.operators.ranking import top_per_group
 from stackroom.scratch import materialize
-from stackroom.session import shuffle_partitions
 
 CHUNK_SIZE = 256
 
@@ -89,9 +89,8 @@ def _count_in_tiles(links: DataFrame) -> DataFrame:
     )
     tile = ["member", "low", "high"]
     placed = chunked.selectExpr("*", "least(chunk, other) AS low", "greatest(chunk, other) AS high")
-    # A tile emits far more than it holds, so the partitions are fixed rather than merged by input size.
     tiles = (
-        placed.repartition(shuffle_partitions(links.sparkSession), *tile)
+        for_heavy_work(placed, *tile)
         .groupBy(*tile)
         .agg(
             F.expr("collect_list(entry) FILTER (WHERE chunk = low) AS lows"),

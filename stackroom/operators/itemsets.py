@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackroom.frames import union_all
+from stackroom.frames import for_heavy_work, union_all
 from stackroom.operators.joins import spread_join
 from stackroom.scratch import Workspace, materialize
-from stackroom.session import shuffle_partitions
 
 
 def frequent_sets(links: DataFrame, member: str, item: str, min_count: int, max_size: int) -> DataFrame:
@@ -23,16 +22,15 @@ def frequent_sets(links: DataFrame, member: str, item: str, min_count: int, max_
     longer than the number of links divided by `min_count`. Where `min_count` is a share of the
     members, that bound does not grow with the data.
     """
-    spark = links.sparkSession
     support = links.groupBy(item).count().where(F.col("count") >= min_count)
     # Rare items come first, so the prefixes that most baskets share have the shortest tails.
     rarest_first = F.sort_array(F.collect_list(F.struct("count", item)))[item]
-    members = spread_join(links, support, item).repartition(shuffle_partitions(spark), member).groupBy(member)
+    members = for_heavy_work(spread_join(links, support, item), member).groupBy(member)
     no_items = F.array().cast(f"array<{links.schema[item].dataType.simpleString()}>")
     baskets = members.agg(rarest_first.alias("tail")).select(no_items.alias("prefix"), "tail")
 
     levels = []
-    with Workspace(spark) as workspace:
+    with Workspace(links.sparkSession) as workspace:
         for _ in range(2, max_size + 1):
             projected = _project(workspace.table(baskets.where("size(tail) > 1")))
             counts = projected.selectExpr("prefix", "explode(tail) AS next").groupBy("prefix", "next").count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stackroom.frames import for_heavy_work
 from stackroom.operators.joins import spread_join
 from stackroom.operators.ranking import top_per_group
 from stackroom.operators.sequences import position, scan_groups
@@ -33,7 +34,7 @@ def best_unseen(follows: DataFrame, entries: DataFrame, seen: DataFrame, size: i
     depths = demands.groupBy(*follower).agg(F.sum("places").alias("depth"), F.max("follows").alias("follows"))
 
     starts = depths.where("follows").selectExpr("*", f"explode(sequence(1, depth, {PLACES_PER_ROW})) AS start")
-    places = starts.repartition(*follower, "start").selectExpr(
+    places = for_heavy_work(starts, *follower, "start").selectExpr(
         *follower, f"explode(sequence(start, least(depth, start + {PLACES_PER_ROW - 1}))) AS place"
     )
     candidates = spread_join(places, placed, ["list_id", "place"])

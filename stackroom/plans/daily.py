@@ -21,7 +21,7 @@ def refresh_analytics(warehouse: Warehouse, analytics: Analytics, window: Report
     The best lists are intersections and may rightly be empty.
     """
     sources = {subject: warehouse.read(subject) for subject in (AUTHORS, BOOKS)}
-    analytics.refresh(window, {**sources, REVIEWS: warehouse.read_during(REVIEWS, window)})
+    analytics.refresh(window, {**sources, REVIEWS: warehouse.reviews_during(window)})
     require_rows(analytics.spark, analytics.names_of(POPULAR_LISTS), is_of_window(window))
 
 

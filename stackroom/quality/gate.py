@@ -20,11 +20,14 @@ class EmptyTableError(ValueError):
 
 def row_count_report(spark: SparkSession, tables: Sequence[str], where: Column | str = "true") -> DataFrame:
     """Count catalog tables in one query: `table_name` without its namespace, `position`, `row_count`, `passed`."""
-    listed = spark.range(1).select(F.posexplode(F.lit([name.rpartition(".")[2] for name in tables])))
-    rows = union_all(spark.table(name).where(where).select(F.lit(pos).alias("pos")) for pos, name in enumerate(tables))
-    return listed.join(rows.groupBy("pos").count(), "pos", "left").selectExpr(
-        "col AS table_name", "pos + 1 AS position", "coalesce(count, 0) AS row_count", "count IS NOT NULL AS passed"
+    counts = union_all(
+        spark.table(name)
+        .where(where)
+        .select(F.lit(name.rpartition(".")[2]), F.lit(position), F.count("*"))
+        .toDF("table_name", "position", "row_count")
+        for position, name in enumerate(tables, 1)
     )
+    return counts.withColumn("passed", F.col("row_count") > 0)
 
 
 def empty_tables(spark: SparkSession, tables: Sequence[str], where: Column | str = "true") -> list[str]:

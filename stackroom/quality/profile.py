@@ -48,7 +48,7 @@ def id_summary(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
         F.min("id").alias("min_id"),
         F.max("id").alias("max_id"),
     )
-    listed = spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+    listed = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("table_name"))
     complete = listed.join(summary, "table_name", "left").fillna(0, ["row_count", "id_count"])
     return complete.withColumn("passed", F.col("row_count") > 0)
 

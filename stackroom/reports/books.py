@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackroom.entities import RECORD_TIME
+from stackroom.frames import for_heavy_work
 from stackroom.functions.dates import day_of
 from stackroom.functions.ratings import comparable, is_valid_rating
 from stackroom.functions.text import region_of
@@ -41,7 +42,7 @@ def trending(reviews: DataFrame, size: int = 10) -> DataFrame:
     """For each day with reviews, the books whose count for the week up to it rose most over the week before."""
     daily = reviews.where("book_id IS NOT NULL").groupBy("book_id", day_of(RECORD_TIME).alias("day")).count()
     # A book has at most one row per day, so it can be gathered first and fanned out without a shuffle.
-    ages = daily.repartition("book_id").withColumn("age", F.explode(F.lit(list(range(2 * WEEK)))))
+    ages = for_heavy_work(daily, "book_id").withColumn("age", F.explode(F.lit(list(range(2 * WEEK)))))
     weeks = ages.groupBy("book_id", F.date_add("day", F.col("age")).alias("day")).agg(
         F.expr(f"sum(IF(age < {WEEK}, count, 0)) AS this_week"),
         F.expr(f"sum(IF(age < {WEEK}, 0, count)) AS last_week"),

@@ -1,4 +1,4 @@
-"""Reports on readers. Windows here run over a reader's distinct days or months, never over their reviews."""
+"""Reports on readers. What is gathered per reader is their distinct days or months, never their reviews."""
 
 from __future__ import annotations
 
@@ -19,14 +19,24 @@ def month_written(reviews: DataFrame) -> Column:
 
 
 def activity(reviews: DataFrame) -> DataFrame:
-    """Per reader: volume, mean rating, active days, longest daily streak and favourite author."""
-    reviews = reviews.where("user_id IS NOT NULL")
-    volume = reviews.groupBy("user_id").agg(
-        F.count("*").alias("review_count"),
-        F.count_distinct("book_id").alias("book_count"),
-        F.avg(valid_rating()).alias("mean_rating"),
+    """Per reader: volume, mean rating, active days, longest daily streak and favourite author.
+
+    One pass tallies each reader by book, by author and by day, and a second folds those tallies.
+    """
+    dated = reviews.where("user_id IS NOT NULL").withColumn("day", day_of(RECORD_TIME))
+    facets = ["book_id", "author_id", "day"]
+    tallies = dated.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
+        F.count("*").alias("reviews"), F.count(valid_rating()).alias("rated"), F.sum(valid_rating()).alias("total")
+    )
+    by_day = "FILTER (WHERE day IS NOT NULL)"
+    return tallies.groupBy("user_id").agg(
+        F.expr(f"sum(reviews) {by_day} AS review_count"),
+        F.count("book_id").alias("book_count"),
+        F.expr(f"try_divide(sum(total) {by_day}, sum(rated) {by_day}) AS mean_rating"),
+        F.count("day").alias("active_days"),
+        _longest_streak(F.collect_list("day")).alias("longest_streak"),
+        F.expr("min_by(author_id, (-reviews, author_id)) FILTER (WHERE author_id IS NOT NULL) AS favourite_author_id"),
     )
-    return volume.join(_streaks(reviews), "user_id").join(_favourite_authors(reviews), "user_id", "left")
 
 
 def cohort_retention(reviews: DataFrame) -> DataFrame:
@@ -42,15 +52,13 @@ def cohort_retention(reviews: DataFrame) -> DataFrame:
     return sized.withColumn("retention", F.col("active_readers") / F.col("cohort_size"))
 
 
-def _streaks(reviews: DataFrame) -> DataFrame:
-    """Along a run of consecutive days, a day minus its row number stays the same."""
-    days = reviews.select("user_id", day_of(RECORD_TIME).alias("day")).distinct()
-    run = F.date_sub("day", F.row_number().over(Window.partitionBy("user_id").orderBy("day")))
-    runs = days.withColumn("run", run).groupBy("user_id", "run").count()
-    return runs.groupBy("user_id").agg(F.sum("count").alias("active_days"), F.max("count").alias("longest_streak"))
+def _longest_streak(distinct_days: Column) -> Column:
+    def state(day: Column, streak: Column, longest: Column) -> Column:
+        return F.struct(day.alias("day"), streak.alias("streak"), longest.alias("longest"))
 
+    def step(before: Column, day: Column) -> Column:
+        streak = F.when(F.datediff(day, before["day"]) == 1, before["streak"] + 1).otherwise(1)
+        return state(day, streak, F.greatest(streak, before["longest"]))
 
-def _favourite_authors(reviews: DataFrame) -> DataFrame:
-    counts = reviews.where("author_id IS NOT NULL").groupBy("user_id", "author_id").count()
-    favourite = F.min_by("author_id", F.struct(-F.col("count"), "author_id"))
-    return counts.groupBy("user_id").agg(favourite.alias("favourite_author_id"))
+    start = state(F.lit(None).cast("date"), F.lit(0), F.lit(0))
+    return F.aggregate(F.sort_array(distinct_days), start, step)["longest"].cast("bigint")

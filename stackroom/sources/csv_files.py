@@ -29,7 +29,7 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
     "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "maxRecordsPerFile": "2000000",
+    "maxRecordsPerFile": "250000",
 }
 
 

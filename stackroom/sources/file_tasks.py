@@ -20,6 +20,7 @@ from pyarrow import fs
 Batches = Iterable[pa.RecordBatch]
 
 _CHUNK_BYTES = 1 << 20
+_OBJECT_STORES = ("s3", "gcs")
 
 
 def list_folders(zone: str, batches: Batches) -> Batches:
@@ -84,8 +85,15 @@ def _connect(zone: str) -> tuple[fs.FileSystem, str]:
 
 @contextmanager
 def _new_file(system: fs.FileSystem, root: str, path: str) -> Iterator[pa.NativeFile]:
-    """Write under a private name and then rename, so that a lost or repeated task leaves no torn file."""
+    """Write under a private name and then rename, so that a lost or repeated task leaves no torn file.
+
+    An object store shows a file only once it is closed, and would copy it again to rename it.
+    """
     draft, final = f"{root}/_incoming/{uuid.uuid4().hex}", f"{root}/{path}"
+    if system.type_name in _OBJECT_STORES:
+        with system.open_output_stream(final, compression=None) as stream:
+            yield stream
+        return
     system.create_dir(posixpath.dirname(draft))
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream

@@ -7,16 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackroom.entities import Entity
+from stackroom.entities import BATCH_DATE, Entity
 from stackroom.scratch import materialize
 from stackroom.sources.landing import FileZone, landed_since
 from stackroom.sources.records import QUARANTINE_SCHEMA, check_records, read_records, rejected
-from stackroom.storage.table import Table
+from stackroom.storage.table import Layout, Table, by_month, month_of
 
 
 def quarantine_table(spark: SparkSession, quarantine: str, entity: Entity) -> Table:
     """An entity's rejected records, each with its file, its reason and its text."""
-    return Table(spark, f"{quarantine}/{entity.name}", QUARANTINE_SCHEMA)
+    return Table(spark, f"{quarantine}/{entity.name}", QUARANTINE_SCHEMA, Layout(by_month(BATCH_DATE)))
 
 
 def take_in(
@@ -31,13 +31,14 @@ def take_in(
     """Check the entity's files, quarantine the bad records, and return all records with their verdicts.
 
     The CSV text is parsed once, into Parquet at `checked_path` or in scratch. The quarantine's rows
-    for the days read are replaced, so a rerun does not double them.
+    for the days read are replaced, so a rerun does not double them. Earlier months keep their files.
     """
     is_read = landed_since(since)
     records = read_records(zone.spark, zone.path, entity).where(is_read)
     checked = materialize(check_records(records, entity, allow_non_finite), checked_path)
     table = quarantine_table(zone.spark, quarantine, entity)
-    table.overwrite(table.read().where(~is_read).unionByName(rejected(checked)))
+    months = [month for month in table.partitions if month >= month_of(since or date.min)]
+    table.replace(table.read(months).where(~is_read).unionByName(rejected(checked)), months)
     return checked
 
 

@@ -32,7 +32,7 @@ from stackroom.sources.csv_files import FIELD_OPTIONS, READ_OPTIONS
 WRONG_WIDTH = "wrong_width"
 BAD_VALUE = "bad_value"
 QUARANTINE_SCHEMA = schema_of(file_id=BIGINT, batch_date=DATE, reason=STRING, bad_columns=STRING, record=STRING)
-SPLIT_ABOVE_BYTES = 2**30
+SPLIT_ABOVE_BYTES = 512 * 2**20
 
 _ORIGIN = {BATCH_DATE: DATE, "file_id": BIGINT}
 _MALFORMED = "_malformed"
@@ -67,7 +67,7 @@ def read_records(spark: SparkSession, zone: str, entity: Entity, split_above: in
 
 
 def stream_records(spark: SparkSession, zone: str, entity: Entity) -> DataFrame:
-    """Like `read_records`, as a stream of the files that the zone gains."""
+    """Like `read_records`, as a stream of the files that the zone gains. Each file is parsed by one task."""
     return _parse_whole_files(spark.readStream, zone, entity)
 
 

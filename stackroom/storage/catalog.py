@@ -5,14 +5,16 @@ All tables are external, so dropping one removes a definition and never a file.
 
 from __future__ import annotations
 
+import json
 import uuid
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from stackroom.storage.files import Folder
-from stackroom.storage.snapshots import VersionedFolder
+from stackroom.storage.snapshots import Snapshot, VersionedFolder
 
 PARTITION = "part"
 
@@ -48,8 +50,9 @@ def write_bucketed(spark: SparkSession, writer: DataFrameWriter, name: str, path
     spark.sql(f"DROP TABLE {passing_name}")
 
 
-def version_name(name: str, version: int) -> str:
-    return f"{name}_v{version}"
+def version_name(name: str, snapshot: Snapshot) -> str:
+    """The table that defines one snapshot. A digest of its folders tells it from a namesake stored elsewhere."""
+    return f"{name}_v{snapshot.version}_{zlib.crc32(json.dumps(snapshot.folders, sort_keys=True).encode()):08x}"
 
 
 def publish(store: VersionedFolder, name: str, schema: StructType, bucket_by: str | None) -> None:
@@ -60,7 +63,7 @@ def publish(store: VersionedFolder, name: str, schema: StructType, bucket_by: st
     table stays for queries that are still being planned.
     """
     spark, snapshot = store.spark, store.snapshot
-    table = version_name(name, snapshot.version)
+    table = version_name(name, snapshot)
     clustering = f"CLUSTERED BY ({bucket_by}) INTO {snapshot.buckets} BUCKETS" if snapshot.buckets else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({_column_list(schema)}, {PARTITION} STRING, piece INT) USING parquet "
@@ -73,9 +76,11 @@ def publish(store: VersionedFolder, name: str, schema: StructType, bucket_by: st
     ]
     if pieces:
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(pieces)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * EXCEPT ({PARTITION}, piece) FROM {table}")
+    # CREATE OR REPLACE would drop the view first, and leave a moment without it.
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS SELECT * EXCEPT ({PARTITION}, piece) FROM {table}")
     if snapshot.version >= 2:
-        spark.sql(f"DROP TABLE IF EXISTS {version_name(name, snapshot.version - 2)}")
+        spark.sql(f"DROP TABLE IF EXISTS {version_name(name, store.snapshot_at(snapshot.version - 2))}")
 
 
 def _column_list(schema: StructType) -> str:

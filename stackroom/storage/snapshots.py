@@ -47,8 +47,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.root = Folder(spark, path)
-        newest = self._newest_version()
-        self.snapshot = self._load(newest) if newest else Snapshot()
+        self.snapshot = self.snapshot_at(self._newest_version())
 
     @property
     def is_written(self) -> bool:
@@ -58,6 +57,10 @@ class VersionedFolder:
     def partitions(self) -> list[str]:
         return sorted(self.snapshot.folders)
 
+    def snapshot_at(self, version: int) -> Snapshot:
+        """A committed state. Version 0 is the empty one before the first commit."""
+        return Snapshot(**json.loads(self.root.read_line(_commit_file(version)))) if version else Snapshot()
+
     def has_applied(self, sequence: int | None) -> bool:
         """Whether the load or micro-batch with this number has already taken effect."""
         return None not in (sequence, self.snapshot.sequence) and sequence <= self.snapshot.sequence
@@ -90,7 +93,7 @@ class VersionedFolder:
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
         used = [
-            {name for names in self._load(version).folders.values() for name in names}
+            {name for names in self.snapshot_at(version).folders.values() for name in names}
             for version in range(1, self.snapshot.version + 1)
         ]
         retired = set().union(*used[:-keep_versions]).difference(*used[-keep_versions:])
@@ -107,9 +110,6 @@ class VersionedFolder:
             missing *= 2
         return bisect(range(missing), False, lo=missing // 2 + 1, key=is_missing) - 1
 
-    def _load(self, version: int) -> Snapshot:
-        return Snapshot(**json.loads(self.root.read_line(_commit_file(version))))
-
 
 def _commit_file(version: int) -> str:
     return f"commits/{version:012d}.json"

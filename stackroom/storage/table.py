@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,11 @@ def by_month(column: str) -> str:
     return f"left(CAST({column} AS STRING), 7)"
 
 
+def month_of(day: date) -> str:
+    """The `by_month` partition that holds a day."""
+    return day.isoformat()[:7]
+
+
 def by_week(column: str) -> str:
     """A partition expression whose values are Mondays, like `2024-05-13`."""
     return f"CAST(trunc(CAST({column} AS DATE), 'week') AS STRING)"
@@ -46,13 +52,14 @@ class Layout:
     """How rows are arranged in files.
 
     `partition_by` is a SQL expression with few values, all fit for a folder name. A partition is
-    the unit of rewriting. Within it, rows are hashed by `bucket_by` if that is set, and otherwise
-    spread over files of even size.
+    the unit of rewriting. Within it, rows are hashed by `bucket_by` if that is set. With neither,
+    `even` deals the rows out over files of equal size; otherwise each task writes what it has.
     """
 
     partition_by: str | None = None
     bucket_by: str | None = None
     buckets: int = MIN_BUCKETS
+    even: bool = False
 
 
 class Table(VersionedFolder):
@@ -144,7 +151,7 @@ class Table(VersionedFolder):
         if buckets:
             rows = rows.withColumn("_bucket", F.expr(f"pmod(hash({self.layout.bucket_by}), {buckets})"))
             placement.append("_bucket")
-        if placement:
+        if placement or self.layout.even:
             # Rebalancing gathers the rows of each file, yet splits a hot partition or bucket by size.
             rows = rows.hint("rebalance", *placement).drop("_bucket")
         writer = rows.write.format("parquet").partitionBy(*partitioning)

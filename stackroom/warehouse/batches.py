@@ -58,6 +58,8 @@ def catch_up(
             rows = claim_batches(warehouse, entity, deliveries[entity].where(F.col(BATCH_DATE).isin(pending)))
             staged = staging.load(entity, clean(rows, entity))
             upsert(table, staged, entity.key, notes={"batches": sorted(map(str, applied | delivered))})
+        else:
+            table.publish()
         return pending
 
     return dict(zip(deliveries, side_by_side(warehouse.spark, catch_up_table, list(deliveries))))

@@ -59,7 +59,7 @@ class AuthorStore:
         )
 
     def _bucketed(self, table: Table) -> DataFrame:
-        name = version_name(table.name, table.snapshot.version)
+        name = version_name(table.name, table.snapshot)
         if not self.spark.catalog.tableExists(name):
             table.publish()
         return self.spark.table(name)

@@ -43,9 +43,14 @@ class Loader:
             pending.commit()
 
     def prepare(self, load_no: int, deliveries: Mapping[Entity, DataFrame]) -> dict[Entity, PendingUpsert]:
-        """Do the writing, side by side, for every table that does not have this load yet."""
+        """Do the writing, side by side, for every table that does not have this load yet.
+
+        The others are only published, in case a stop came between their commit and the catalog.
+        """
         tables = {entity: self.warehouse.table(entity) for entity in deliveries}
         behind = [entity for entity, table in tables.items() if not table.has_applied(load_no)]
+        for entity in tables.keys() - behind:
+            tables[entity].publish()
 
         def prepare_table(entity: Entity) -> PendingUpsert:
             staged = self.staging.load(entity, current_records(deliveries[entity], entity))

@@ -10,14 +10,14 @@ from stackroom.concurrency import side_by_side
 from stackroom.entities import AUTHORS, BIGINT, DATE, ENTITIES, RECORD_TIME, REVIEWS, TIMESTAMP, Entity, schema_of
 from stackroom.functions.dates import ReportWindow
 from stackroom.storage.catalog import Namespace
-from stackroom.storage.table import MIN_BUCKETS, Layout, Table, by_month
+from stackroom.storage.table import MIN_BUCKETS, Layout, Table, by_month, month_of
 from stackroom.transform.cleaning import current_records
 
 
 class Warehouse:
     """Tables that Spark SQL reads as `<namespace>.authors`, `.reviews`, `.books` and `.users`.
 
-    All are partitioned by record month, so an upsert leaves untouched months alone and a report
+    Reviews are partitioned by record month, so an upsert leaves untouched months alone and a report
     reads only its own. Authors and reviews are bucketed alike by `author_id`; books and users are
     spread evenly. `buckets` applies when a table is first written or rebuilt.
     """
@@ -34,9 +34,12 @@ class Warehouse:
 
     def table(self, entity: Entity) -> Table:
         """The entity's table, opened at its newest commit."""
-        layout = Layout(by_month(RECORD_TIME), "author_id" if entity in (AUTHORS, REVIEWS) else None, self.buckets)
+        layouts = {
+            AUTHORS: Layout(bucket_by="author_id", buckets=self.buckets),
+            REVIEWS: Layout(by_month(RECORD_TIME), bucket_by="author_id", buckets=self.buckets),
+        }
         path, name = self.namespace.path_of(entity.name), self.namespace.name_of(entity.name)
-        return Table(self.spark, path, entity.stored_schema, layout, name)
+        return Table(self.spark, path, entity.stored_schema, layouts.get(entity, Layout(even=True)), name)
 
     def lineage(self, entity: Entity) -> Table:
         """Per id, the first and the last daily batch that staged it, and its record time in the last."""
@@ -46,11 +49,10 @@ class Warehouse:
     def read(self, entity: Entity) -> DataFrame:
         return self.table(entity).read()
 
-    def read_during(self, entity: Entity, window: ReportWindow) -> DataFrame:
-        """The rows recorded within `window`. Files of other months are not even listed."""
-        table = self.table(entity)
-        first, last = (bound.isoformat()[:7] for bound in (window.start, window.end))
-        months = [month for month in table.partitions if first <= month <= last]
+    def reviews_during(self, window: ReportWindow) -> DataFrame:
+        """The reviews recorded within `window`. Files of other months are not even listed."""
+        table = self.table(REVIEWS)
+        months = [month for month in table.partitions if month_of(window.start) <= month <= month_of(window.end)]
         return table.read(months).where(window.contains(RECORD_TIME))
 
     def publish(self) -> None:

@@ -40,8 +40,12 @@ def upsert(
 
     The staged rows win even if they are older, repeats are inserted as they are, and a null key
     deletes nothing. `staged` is read more than once, so it should be a stored table.
+
+    A repeat of the same `sequence` only brings the catalog up to date, in case a stop came before that.
     """
-    if not table.has_applied(sequence):
+    if table.has_applied(sequence):
+        table.publish()
+    else:
         table.commit(prepare_upsert(table, staged, key, sequence, notes))
 
 

@@ -45,6 +45,20 @@ def test_prepared_rows_are_invisible_until_committed(spark, open_table, rows):
     assert_same_rows(earlier_reader, [(1, "a")])
 
 
+def test_a_name_follows_its_table_to_another_folder(spark, tmp_path, open_table, rows):
+    first = open_table()
+    first.overwrite(rows((1, "a")))
+    Table(spark, f"{tmp_path}/elsewhere", SCHEMA, first.layout, first.name).overwrite(rows((2, "a")))
+    assert_same_rows(spark.table(first.name), [(2, "a")])
+
+
+def test_an_even_layout_deals_one_tasks_rows_out_over_equal_files(spark, configure, open_table):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = open_table(Layout(even=True))
+    table.overwrite(spark.range(80, numPartitions=1).selectExpr("id", "'a' AS shelf"))
+    assert_same_rows(table.read().groupBy("_metadata.file_name").count().select("count"), [(10,)] * 8)
+
+
 def test_a_failed_write_changes_nothing(spark, open_table, rows):
     open_table().overwrite(rows((1, "a")))
     with pytest.raises(PySparkException):

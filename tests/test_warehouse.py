@@ -6,6 +6,7 @@ import pytest
 
 from stackroom.entities import AUTHORS, BOOKS, ENTITIES, RECORD_TIME, REVIEWS, USERS
 from stackroom.functions.dates import ReportWindow
+from stackroom.storage.snapshots import VersionedFolder
 from stackroom.storage.table import Layout, Table, by_day
 from stackroom.transform.cleaning import clean
 from stackroom.transform.processed import ProcessedZone
@@ -112,6 +113,15 @@ def test_a_stopped_load_shows_no_half_and_resumes(spark, zones, staging, warehou
     assert_same_rows(restarted.audit(), expected)
 
 
+def test_a_restart_publishes_a_commit_that_never_reached_the_catalog(spark, staging, warehouse):
+    loader, delivery = Loader(staging, warehouse), {USERS: versions(spark, USERS, "user_id time", [(1, may(1))])}
+    stopped = loader.prepare(1, delivery)[USERS]
+    VersionedFolder.commit(stopped.table, stopped.draft)
+    assert not spark.catalog.tableExists(stopped.table.name)
+    loader.load(1, delivery)
+    assert spark.table(stopped.table.name).count() == 1
+
+
 def test_catching_up_applies_each_batch_once_and_in_its_turn(spark, staging, warehouse):
     def run(*rows):
         deliveries = {AUTHORS: versions(spark, AUTHORS, "author_id time batch_date name", rows)}
@@ -135,7 +145,7 @@ def test_a_rebuild_forgets_the_old_rows_and_their_batches(spark, staging, wareho
 def test_a_window_reads_only_its_own_months(spark, warehouse):
     rows = [(1, datetime(2024, 4, 30), "april"), (2, may(1), "bound"), (3, may(2), "inside")]
     warehouse.rebuild({REVIEWS: reviews(spark, *rows)})
-    during = warehouse.read_during(REVIEWS, ReportWindow(may(1), may(31)))
+    during = warehouse.reviews_during(ReportWindow(may(1), may(31)))
     assert_same_rows(during.select("review_text"), [("inside",)])
     assert all("part=2024-05" in file for file in during.inputFiles())
 
