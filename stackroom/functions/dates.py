@@ -37,7 +37,8 @@ def parse_review_date(text: Column | str) -> Column:
     """
     by_position = _iso_text(*(F.substring(text, start, size) for start, size in ((5, 3), (9, 2), (12, 8), (27, 4))))
     by_words = _iso_text(*(F.regexp_extract(text, _ANY_DATE, group) for group in range(1, 5)))
-    return F.when(F.rlike(text, F.lit(_USUAL_DATE)), by_position).otherwise(by_words).try_cast("timestamp_ntz")
+    iso_text = F.when(F.rlike(text, F.lit(_USUAL_DATE)), by_position).when(F.rlike(text, F.lit(_ANY_DATE)), by_words)
+    return iso_text.try_cast("timestamp_ntz")
 
 
 def _iso_text(month: Column, day: Column, time: Column, year: Column) -> Column:

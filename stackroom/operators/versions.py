@@ -19,8 +19,8 @@ def usable_versions(rows: DataFrame, *keys: str, time: str = RECORD_TIME) -> Dat
 def newest_versions(rows: DataFrame, key: str, time: str = RECORD_TIME) -> DataFrame:
     """Per non-null key, every row at its greatest non-null time. Ties and repeats all stay.
 
-    A narrow, pre-aggregated scan finds the keys that were ever revised, and an anti join drops their
-    older rows. Most keys never are, so that side of the join is small.
+    A narrow, pre-aggregated scan finds the keys that come more than once, and an anti join drops their
+    older rows. Most keys come just once, so that side of the join is small.
 
     The join is salted by time, which spreads the versions of a hot key over many tasks. Each key notes
     in a bit mask which salts its rows have, and is copied to just those. Unlike a ranking window, a
@@ -28,17 +28,17 @@ def newest_versions(rows: DataFrame, key: str, time: str = RECORD_TIME) -> DataF
     """
     usable = usable_versions(rows, key, time=time)
     salt = f"pmod(hash(`{time}`), {_SALTS})"
-    spans = usable.groupBy(F.expr(f"`{key}` AS _key")).agg(
-        F.expr(f"min(`{time}`) AS _oldest"),
+    keys = usable.groupBy(F.expr(f"`{key}` AS _key")).agg(
+        F.expr("count(*) AS _rows"),
         F.expr(f"max(`{time}`) AS _newest"),
         F.expr(f"bit_or(shiftleft(1L, {salt})) AS _used_salts"),
     )
-    revised = (
-        spans.where("_oldest < _newest")
+    repeated = (
+        keys.where("_rows > 1")
         .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
         .where("bit_get(_used_salts, _salt) = 1")
     )
-    return usable.join(revised, F.expr(f"`{key}` = _key AND {salt} = _salt AND `{time}` < _newest"), "anti")
+    return usable.join(repeated, F.expr(f"`{key}` = _key AND {salt} = _salt AND `{time}` < _newest"), "anti")
 
 
 def newest_version_sizes(rows: DataFrame, *keys: str, time: str = RECORD_TIME) -> DataFrame:

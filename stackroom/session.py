@@ -59,6 +59,12 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark list input folders with one task per core, rather than one per folder."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+    """Have Spark list a tree of input folders in one job, with one task per core.
+
+    By default it takes a task per folder, and a job per subtree unless the top has over 32 folders.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "8",
+    }
+    return preferring(spark, settings)

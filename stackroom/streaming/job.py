@@ -11,15 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stackroom.session import listing_in_one_wave, preferring
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# State outgrows the heap, so it is kept in RocksDB: one store per join partition, with only changes
-# uploaded at a trigger. No output waits for the watermark, so triggers without data are of no use.
 STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    # State outgrows the heap. A join keeps one store per partition, and a trigger uploads only changes.
+    STATE_STORE: ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
+    # No output waits for the watermark, so triggers without data are of no use.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Otherwise each start gets its own Python workers and compiles its generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -58,10 +61,10 @@ class StreamJob(ABC):
         return self.spark.read.parquet(self._output(name))
 
     def _start(self, streams: Sequence[DataFrame], **trigger: str | bool) -> list[StreamingQuery]:
-        """Start all writers or none. A session that names its own state store keeps all its settings."""
-        has_own_store = self.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) not in (None, ROCKSDB)
+        """Start all writers or none. A session that names another state store is taken as it is."""
+        settings = STREAM_SETTINGS if self.spark.conf.get(STATE_STORE, ROCKSDB) == ROCKSDB else {}
         queries = []
-        with preferring(self.spark, {} if has_own_store else STREAM_SETTINGS), ExitStack() as on_failure:
+        with preferring(self.spark, settings), ExitStack() as on_failure:
             for sink in self.sinks(*streams):
                 queries.append(sink.trigger(**trigger).start())
                 on_failure.callback(queries[-1].stop)
