@@ -18,7 +18,7 @@ from stackroom.functions.dates import ReportWindow
 from stackroom.plans.daily import refresh_analytics, run_daily
 from stackroom.plans.load import LoadOptions, load_warehouse
 from stackroom.plans.retention import retired_paths
-from stackroom.quality.gate import require_rows, row_count_report
+from stackroom.quality.gate import require_rows
 from stackroom.queries import all_queries
 from stackroom.recommend.high_rated import high_rated_pairs, high_rated_pairs_in
 from stackroom.session import build_session
@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _daily(arguments: argparse.Namespace) -> None:
     """Load the landed files, check the warehouse, and refresh and check the analytics."""
     window = ReportWindow(*arguments.window)
-    run_daily(_spark(arguments), _zones(arguments), window, _load_options(arguments)).show(truncate=False)
+    run_daily(_spark(arguments), _zones(arguments), window, _load_options(arguments))
 
 
 def _load(arguments: argparse.Namespace) -> None:
@@ -67,7 +67,6 @@ def _check(arguments: argparse.Namespace) -> None:
     spark = _spark(arguments)
     warehouse = Warehouse(spark, _zones(arguments).warehouse)
     warehouse.publish()
-    row_count_report(spark, warehouse.table_names).orderBy("position").show()
     require_rows(spark, warehouse.table_names)
 
 
@@ -165,7 +164,7 @@ def _zones(arguments: argparse.Namespace) -> Zones:
 
 
 def _load_options(arguments: argparse.Namespace) -> LoadOptions:
-    return LoadOptions(arguments.since, arguments.allow_non_finite, arguments.buckets)
+    return LoadOptions(arguments.since, arguments.allow_non_finite, arguments.max_rejected_share, arguments.buckets)
 
 
 def _show_or_save(result: DataFrame, output: str | None) -> None:
@@ -190,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     layout.add_argument("--buckets", type=int, default=MIN_BUCKETS, help="author buckets of new or rebuilt tables")
     loading.add_argument("--since", type=date.fromisoformat, help="skip files that landed before this day")
     loading.add_argument("--allow-non-finite", action="store_true", help="accept NaN and Infinity as ratings")
+    loading.add_argument("--max-rejected-share", type=float, default=1.0, help="fail above this share of bad records")
     window.add_argument(
         "--window", nargs=2, required=True, type=datetime.fromisoformat, metavar=("START", "END"), help="both excluded"
     )

@@ -28,7 +28,7 @@ def refresh_analytics(warehouse: Warehouse, analytics: Analytics, window: Report
 def run_daily(
     spark: SparkSession, zones: Zones, window: ReportWindow, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
-    """Run the whole day and summarize the ten tables. Any failed step or check raises."""
+    """Run the whole day; any failed step or check raises. Returns a summary of the ten tables, not yet computed."""
     warehouse = load_warehouse(spark, zones, options)
     require_rows(spark, warehouse.table_names)
     analytics = Analytics(spark, zones.analytics)

@@ -24,10 +24,15 @@ from stackroom.zones import Zones
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """`since` skips files that landed before that day; `allow_non_finite` admits NaN and Infinity."""
+    """How a load treats its input.
+
+    `since` skips files that landed before that day, and `allow_non_finite` admits NaN and Infinity.
+    An entity with more than `max_rejected_share` of bad records is not loaded, and fails the job.
+    """
 
     since: date | None = None
     allow_non_finite: bool = False
+    max_rejected_share: float = 1.0
     buckets: int = MIN_BUCKETS
 
 
@@ -50,6 +55,7 @@ def load_warehouse(spark: SparkSession, zones: Zones, options: LoadOptions = Loa
                 zones.quarantine,
                 since=options.since,
                 allow_non_finite=options.allow_non_finite,
+                max_rejected_share=options.max_rejected_share,
                 checked_path=workspace.new_path(),
             )
             processed.write(entity, claim_batches(warehouse, entity, accepted(checked)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from stackroom.frames import union_all
 
+log = logging.getLogger(__name__)
+
 
 class EmptyTableError(ValueError):
     """A table that must have rows has none."""
@@ -31,9 +34,11 @@ def row_count_report(spark: SparkSession, tables: Sequence[str], where: Column |
 
 
 def empty_tables(spark: SparkSession, tables: Sequence[str], where: Column | str = "true") -> list[str]:
-    """The listed tables that have no row matching `where`, in list order."""
-    failed = [row.position for row in row_count_report(spark, tables, where).collect() if not row.passed]
-    return [tables[position - 1] for position in sorted(failed)]
+    """The listed tables that have no row matching `where`, in list order. All counts are logged."""
+    report = sorted(row_count_report(spark, tables, where).collect(), key=lambda row: row.position)
+    counts = {name: row.row_count for name, row in zip(tables, report)}
+    log.info("row counts: %s", counts)
+    return [name for name, count in counts.items() if not count]
 
 
 def require_rows(spark: SparkSession, tables: Sequence[str], where: Column | str = "true") -> None:

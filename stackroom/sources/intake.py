@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stackroom.entities import BATCH_DATE, Entity
@@ -13,6 +14,12 @@ from stackroom.sources.landing import FileZone, landed_since
 from stackroom.sources.records import QUARANTINE_SCHEMA, check_records, read_records, rejected
 from stackroom.storage.table import Layout, Table, by_month, month_of
 
+log = logging.getLogger(__name__)
+
+
+class BadDeliveryError(ValueError):
+    """So many records were rejected that the delivery as a whole cannot be trusted."""
+
 
 def quarantine_table(spark: SparkSession, quarantine: str, entity: Entity) -> Table:
     """An entity's rejected records, each with its file, its reason and its text."""
@@ -26,19 +33,26 @@ def take_in(
     *,
     since: date | None = None,
     allow_non_finite: bool = False,
+    max_rejected_share: float = 1.0,
     checked_path: str | None = None,
 ) -> DataFrame:
     """Check the entity's files, quarantine the bad records, and return all records with their verdicts.
 
     The CSV text is parsed once, into Parquet at `checked_path` or in scratch. The quarantine's rows
-    for the days read are replaced, so a rerun does not double them. Earlier months keep their files.
+    for the days read are replaced, so a rerun does not double them. Once they are there to inspect,
+    BadDeliveryError is raised if they exceed `max_rejected_share` of the records.
     """
-    is_read = landed_since(since)
-    records = read_records(zone.spark, zone.path, entity).where(is_read)
-    checked = materialize(check_records(records, entity, allow_non_finite), checked_path)
-    table = quarantine_table(zone.spark, quarantine, entity)
-    months = [month for month in table.partitions if month >= month_of(since or date.min)]
-    table.replace(table.read(months).where(~is_read).unionByName(rejected(checked)), months)
+    records = read_records(zone.spark, zone.path, entity).where(landed_since(since))
+    counts = Observation()
+    counted = check_records(records, entity, allow_non_finite).observe(counts, F.count("*"), F.count("reason"))
+    checked = materialize(counted, checked_path)
+    _replace_days(quarantine_table(zone.spark, quarantine, entity), rejected(checked), since)
+
+    total, bad = counts.get.values()
+    outcome = f"{bad} of {total} records of {entity.name} went to {quarantine}"
+    if bad > max_rejected_share * total:
+        raise BadDeliveryError(outcome)
+    log.info(outcome)
     return checked
 
 
@@ -52,3 +66,9 @@ def verdict_counts(files: DataFrame, checked: DataFrame) -> DataFrame:
     }
     counts = checked.groupBy("file_id").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in verdicts.items()))
     return files.select("file_id", "entity").join(counts, "file_id", "left").fillna(0, list(verdicts))
+
+
+def _replace_days(quarantine: Table, records: DataFrame, since: date | None) -> None:
+    """Months before that of `since` keep their files."""
+    months = [month for month in quarantine.partitions if month >= month_of(since or date.min)]
+    quarantine.replace(quarantine.read(months).where(~landed_since(since)).unionByName(records), months)

@@ -85,6 +85,7 @@ class VersionedFolder:
     def refilling(self) -> Iterator[str]:
         """The path of an empty folder, which replaces all contents if the block ends without an error."""
         folder = self.new_folder()
+        Folder(self.spark, self.root.child(folder)).create()
         yield self.root.child(folder)
         self.commit(Snapshot(self.snapshot.version + 1, {WHOLE: [folder]}))
 

@@ -10,6 +10,7 @@ from stackroom.entities import RECORD_TIME
 from stackroom.operators.joins import spread_join
 from stackroom.recommend.high_rated import high_rated_books
 from stackroom.scratch import materialize
+from stackroom.streaming.copies import COPIES, fold_copies, unfold_copies
 from stackroom.streaming.job import StreamJob
 from stackroom.streaming.lateness import is_on_time, watermarked
 
@@ -41,18 +42,19 @@ class ReviewUserMatch(StreamJob):
     """
 
     def sinks(self, reviews: DataFrame, users: DataFrame) -> list[DataStreamWriter]:
-        is_usable = is_on_time() & F.col("user_id").isNotNull()
-        left = watermarked(reviews.where(is_usable), "reviewed_at").select(
+        left = _events(reviews, "review_id", "reviewed_at").select(
             "review_id",
             "user_id",
             F.col(RECORD_TIME).alias("review_time"),
+            F.col(COPIES).alias("review_copies"),
             "reviewed_at",
             _hour("reviewed_at").alias("hour"),
         )
-        right = watermarked(users.where(is_usable), "profiled_at").select(
+        right = _events(users, "location", "profiled_at").select(
             F.col("user_id").alias("profile_id"),
             F.col(RECORD_TIME).alias("user_time"),
             "location",
+            F.col(COPIES).alias("profile_copies"),
             "profiled_at",
             F.explode(F.sequence(_hour("profiled_at") - 1, _hour("profiled_at") + 1)).alias("offered_hour"),
         )
@@ -61,12 +63,19 @@ class ReviewUserMatch(StreamJob):
             "user_id = profile_id AND hour = offered_hour "
             f"AND profiled_at >= reviewed_at - {reach} AND profiled_at <= reviewed_at + {reach}"
         )
-        pairs = left.join(right, is_match).select("review_id", "user_id", "review_time", "user_time", "location")
-        return [self._append("pairs", pairs)]
+        pairs = unfold_copies(left.join(right, is_match), "review_copies", "profile_copies")
+        return [self._append("pairs", pairs.select("review_id", "user_id", "review_time", "user_time", "location"))]
 
     def result(self) -> DataFrame:
         return self.appended("pairs")
 
 
+def _events(rows: DataFrame, detail: str, instant: str) -> DataFrame:
+    """The on-time rows that name a reader, with one `detail` column, copies folded, and a watermarked `instant`."""
+    columns = ["user_id", RECORD_TIME, detail]
+    usable = rows.where(is_on_time() & F.col("user_id").isNotNull()).select(columns)
+    return watermarked(fold_copies(usable, columns), instant)
+
+
 def _hour(instant: str) -> Column:
     return F.floor(F.unix_seconds(instant) / MATCH_SECONDS)

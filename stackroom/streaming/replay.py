@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stackroom.entities import BATCH_DATE
 from stackroom.frames import union_all
 from stackroom.scratch import Workspace
+from stackroom.session import preferring
 from stackroom.storage.files import Folder
 from stackroom.streaming.job import StreamJob
 
@@ -24,14 +25,18 @@ def replay_step(tables: list[DataFrame], steps: int) -> Column:
 
 
 def replay(job: StreamJob, *tables: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Feed `tables` to a new job as file streams, restarting it for each step, and return its result."""
+    """Feed `tables` to a new job as file streams, restarting it for each step, and return its result.
+
+    Every trigger commits every state partition, so unless the session sets their number there is one per core.
+    """
     step_of_row = replay_step(list(tables), steps)
     with Workspace(job.spark) as workspace:
         inboxes = [Inbox(table, step_of_row, workspace.new_path()) for table in tables]
-        for step in range(steps):
-            for inbox in inboxes:
-                inbox.deliver(step)
-            job.run_available(*(inbox.stream() for inbox in inboxes))
+        with preferring(job.spark, {"spark.sql.shuffle.partitions": str(job.spark.sparkContext.defaultParallelism)}):
+            for step in range(steps):
+                for inbox in inboxes:
+                    inbox.deliver(step)
+                job.run_available(*(inbox.stream() for inbox in inboxes))
     return job.result()
 
 

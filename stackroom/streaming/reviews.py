@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,6 +12,7 @@ from stackroom.functions.dates import ReportWindow, wall_clock
 from stackroom.operators.ranking import top_overall
 from stackroom.scratch import Workspace
 from stackroom.storage.table import Layout, Table, by_month
+from stackroom.streaming.copies import COPIES, fold_copies
 from stackroom.streaming.job import StreamJob
 from stackroom.streaming.lateness import EVENT_TIME, is_on_time, watermarked
 from stackroom.warehouse.merge import merge_newest, plan_merge
@@ -43,7 +40,7 @@ class FirstDeliveries(StreamJob):
 
     def sinks(self, reviews: DataFrame) -> list[DataStreamWriter]:
         is_usable = is_on_time() & F.col(REVIEWS.key).isNotNull()
-        thinned = _drop_nearby_copies(reviews.where(is_usable), [REVIEWS.key, RECORD_TIME])
+        thinned = fold_copies(reviews.where(is_usable), [REVIEWS.key, RECORD_TIME]).drop(COPIES)
         passed = watermarked(thinned).dropDuplicates([REVIEWS.key, EVENT_TIME]).drop(EVENT_TIME)
         return [self._append("passed", passed), self._append("set_aside", reviews.where(~is_usable))]
 
@@ -84,19 +81,3 @@ class PopularBooks(StreamJob):
     def _list(self) -> Table:
         schema = StructType.fromDDL("rank INT, book_id BIGINT, review_count BIGINT, mean_rating DOUBLE")
         return Table(self.spark, self._output("list"), schema)
-
-
-def _drop_nearby_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one row per key in each Arrow batch.
-
-    Streaming deduplication has no map-side step, so without this a flood of copies of one row
-    would all be shuffled to a single task.
-    """
-
-    def first_rows(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return rows.mapInArrow(first_rows, rows.schema)

@@ -6,6 +6,7 @@ Only those are rewritten; the others keep their files.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from typing import Any
 
@@ -17,6 +18,8 @@ from stackroom.storage.catalog import PARTITION
 from stackroom.storage.snapshots import Snapshot
 from stackroom.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 _COUNTS = ("rows_before", "rows_removed", "rows_added")
 
 
@@ -28,6 +31,8 @@ def prepare_upsert(
     keys = staged.select(key).distinct()
     changes = _count_changes(table, staged, keys, key)
     losing = [change[PARTITION] for change in changes if change["rows_removed"]]
+    totals = {name: sum(change[name] for change in changes) for name in _COUNTS}
+    log.info("upserting %s: %s, %d partitions to rewrite", table.name or table.root.path, totals, len(losing))
     kept = spread_join(table.read(losing), keys, key, "anti")
     notes = {**table.snapshot.notes, **(notes or {}), "changes": changes}
     return table.prepare(kept.unionByName(staged), losing, sequence=sequence, notes=notes)

@@ -9,6 +9,8 @@ from stackroom.functions.dates import ReportWindow
 from stackroom.plans.daily import run_daily
 from stackroom.plans.load import LoadOptions, load_warehouse
 from stackroom.quality.gate import EmptyTableError
+from stackroom.sources.intake import BadDeliveryError, quarantine_table
+from stackroom.warehouse.tables import Warehouse
 from tests.comparison import assert_same_rows
 from tests.landed import author_line, land, land_one_of_each
 from tests.rows import may, may_day
@@ -40,3 +42,12 @@ def test_a_load_of_recent_days_builds_on_the_earlier_ones(spark, zones):
     land(zones.landing, 2, 3, "author.csv", "header", author_line(2, "replaced", may(2)))
     warehouse = load_warehouse(spark, zones, LoadOptions(since=may_day(2)))
     assert_same_rows(warehouse.read(AUTHORS).select("author_id", "name"), [(1, "kept"), (2, "replaced")])
+
+
+def test_a_mostly_bad_delivery_is_quarantined_and_not_loaded(spark, zones):
+    land(zones.landing, 1, 1, "author.csv", "header", author_line(1, "Ann", may(1)), "2;wrong;separator")
+    with pytest.raises(BadDeliveryError, match="1 of 2 records of authors"):
+        load_warehouse(spark, zones, LoadOptions(max_rejected_share=0.4))
+    assert Warehouse(spark, zones.warehouse).read(AUTHORS).isEmpty()
+    assert quarantine_table(spark, zones.quarantine, AUTHORS).read().count() == 1
+    assert load_warehouse(spark, zones, LoadOptions(max_rejected_share=0.5)).read(AUTHORS).count() == 1

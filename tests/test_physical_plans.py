@@ -81,10 +81,12 @@ def test_regular_authors_join_without_a_shuffle(spark, zones, configure, plan_of
     assert store.table(REVIEWS).read([CROWDED]).count() == 51 and store.rating_gaps().count() == 150
 
 
-def test_a_round_of_messages_does_not_move_the_links(spark, configure, plan_of):
-    configure(NO_BROADCAST)
+@pytest.mark.parametrize("partitions", ["8", "40"])
+def test_a_round_of_messages_does_not_move_the_links(spark, configure, plan_of, partitions):
+    configure({**NO_BROADCAST, "spark.sql.shuffle.partitions": partitions})
     with Workspace(spark) as workspace:
         graph = ReaderGraph(workspace, spark.range(100).selectExpr("id % 7 AS user_id", "id AS book_id"))
-        messages = graph.send(USER, spark.range(7).toDF("user_id"))
-        assert len(messages.collect()) == 100
-        assert "Exchange" not in plan_of(messages).partition("InMemoryTableScan")[0]
+        for state in (spark.range(7).toDF("user_id"), graph.links.groupBy("user_id").count()):
+            messages = graph.send(USER, state)
+            assert len(messages.collect()) == 100
+            assert "Exchange" not in plan_of(messages).partition("InMemoryTableScan")[0]

@@ -12,6 +12,7 @@ from stackroom.functions.dates import ReportWindow
 from stackroom.storage.table import Table
 from stackroom.streaming import queries
 from stackroom.streaming.activity import ReviewSessions
+from stackroom.streaming.copies import COPIES, fold_copies, unfold_copies
 from stackroom.streaming.enrich import ReviewUserMatch
 from stackroom.streaming.job import StreamJob
 from stackroom.streaming.landing import LandingIngest, landing_streams
@@ -127,6 +128,13 @@ def test_matches_reach_exactly_one_hour_whichever_side_comes_first(spark, tmp_pa
     assert_same_rows(pairs.select("location"), [("before",), ("after",)])
 
 
+def test_a_flood_of_copies_folds_to_a_few_rows_and_unfolds_whole(spark):
+    rows = spark.range(30_000, numPartitions=1).selectExpr("IF(id < 3, id, NULL) AS id", "'text' AS text")
+    folded = fold_copies(rows, rows.columns)
+    assert folded.count() < 10
+    assert_same_rows(unfold_copies(folded, COPIES).groupBy("id", "text").count(), rows.groupBy("id", "text").count())
+
+
 def test_a_running_ingest_picks_up_files_in_a_zone_that_started_empty(spark, zones, tmp_path):
     Path(zones.landing).mkdir()
     job = LandingIngest(spark, f"{tmp_path}/ingested")
