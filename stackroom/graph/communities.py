@@ -1,8 +1,11 @@
-"""Communities of readers and books, by alternating modularity maximisation (Barber, 2007).
+"""Communities of readers and books, after the alternating modularity search of Barber (2007).
 
-With the books' communities fixed, each reader joins the one they have most links to beyond what
-chance would give; then the books do the same. Nodes of one side are never neighbours, so all can
-move at once. Discounting chance is what keeps bestsellers from merging everything.
+With the books' communities fixed, each reader joins the one whose share of their books' votes is
+furthest above chance; then the books do the same. Nodes of one side are never neighbours, so all can
+move at once.
+
+A vote weighs as much as its node's choice was clear. A bestseller that every community reads, or a
+book with a single reader, therefore pulls nobody along.
 """
 
 from __future__ import annotations
@@ -10,54 +13,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stackroom.graph.links import BOOK, OPPOSITE, ReaderGraph
+from stackroom.graph.links import BOOK, OPPOSITE, USER, ReaderGraph
+from stackroom.operators.ranking import top_overall
 
+# A choice that rests on this many links counts half.
+HALF_SURE_LINKS = 10
+LEAST_VOTE = 1e-9
 
-def find_communities(
-    graph: ReaderGraph, count: int = 16, max_rounds: int = 12, min_gain: float = 0.02
-) -> dict[str, DataFrame]:
-    """Per side, every node's `degree` and its `community`, numbered below `count`.
 
-    A round moves both sides. The search ends when one adds less than `min_gain` to the modularity.
-    """
-    members = {
-        side: graph.nodes(side).selectExpr("*", f"pmod(xxhash64({side}), {count}) AS community", "0D AS surplus")
-        for side in OPPOSITE
-    }
-    side, modularities = BOOK, []
-    for _ in range(2 * max_rounds if graph.link_count else 0):
-        members[OPPOSITE[side]], modularity = _respond(graph, side, members[side], count)
-        side = OPPOSITE[side]
-        modularities.append(modularity)
-        if len(modularities) > 2 and modularity - modularities[-3] < min_gain:
-            break
-    return {side: rows.drop("surplus") for side, rows in members.items()}
-
-
-def _respond(graph: ReaderGraph, side: str, fixed: DataFrame, count: int) -> tuple[DataFrame, float]:
-    """The other side's best communities, and the modularity that the move of `fixed` had reached.
-
-    A node's `surplus` is its share of links inside its community, less the share expected by chance.
+def find_communities(graph: ReaderGraph, count: int = 16, rounds: int = 6) -> dict[str, DataFrame]:
+    """Per side, every node's `degree` and its `community`, numbered below `count`. A round moves both sides."""
+    members = {side: _first_communities(graph, side, count) for side in OPPOSITE}
+    for _ in range(rounds if graph.link_count else 0):
+        members[USER] = _respond(graph, BOOK, members[BOOK], count)
+        members[BOOK] = _respond(graph, USER, members[USER], count)
+    return {side: rows.drop("vote") for side, rows in members.items()}
+
+
+def _first_communities(graph: ReaderGraph, side: str, count: int) -> DataFrame:
+    """The best linked nodes each found a community, and the others start in a random one with half a vote.
+
+    Random communities alone grow more alike the larger the graph is, and would take ever longer to part.
     """
-    other, labels = OPPOSITE[side], range(count)
-    tallies = (
-        graph.send(side, fixed.drop("degree"))
-        .groupBy(other)
-        .agg(
-            F.count("*").alias("degree"),
-            F.sum("surplus").alias("received"),
-            F.expr(f"array({', '.join(f'count_if(community = {label})' for label in labels)}) AS links"),
-        )
+    nodes = graph.nodes(side)
+    founders = top_overall(nodes, [F.desc("degree"), side], count).select(side, "rank")
+    return nodes.join(founders, side, "left").selectExpr(
+        side,
+        "degree",
+        f"coalesce(rank - 1, pmod(xxhash64({side}), {count})) AS community",
+        "IF(rank IS NULL, 0.5D, 1D) AS vote",
     )
-    totals = Observation()
-    volumes = F.expr(f"array({', '.join(f'sum(links[{label}])' for label in labels)}) AS volumes")
-    tallies = graph.workspace.table(tallies.observe(totals, volumes, F.sum("received").alias("surplus")))
-
-    observed = totals.get
-    chances = ", ".join(f"{volume / graph.link_count!r}D" for volume in observed["volumes"])
-    surpluses = f"zip_with(links, array({chances}), (inside, chance) -> inside / degree - chance)"
-    best = "array_max(surpluses)"
-    moved = tallies.selectExpr(other, "degree", f"{surpluses} AS surpluses").selectExpr(
-        other, "degree", f"array_position(surpluses, {best}) - 1 AS community", f"{best} AS surplus"
+
+
+def _respond(graph: ReaderGraph, side: str, fixed: DataFrame, count: int) -> DataFrame:
+    """The other side's best communities, given the `community` and `vote` of each node in `fixed`."""
+    other = OPPOSITE[side]
+
+    def per_community(template: str) -> str:
+        return f"array({', '.join(map(template.format, range(count)))})"
+
+    received = graph.send(side, fixed.drop("degree")).groupBy(other)
+    tallies = received.agg(
+        F.count("*").alias("degree"),
+        F.sum("vote").alias("all_votes"),
+        F.expr(per_community("sum(IF(community = {}, vote, 0))")).alias("votes"),
+    )
+    overall = Observation()
+    tallies = graph.workspace.table(tallies.observe(overall, F.expr(per_community("sum(votes[{}])")).alias("votes")))
+
+    totals = overall.get["votes"]
+    chances = ", ".join(f"{total / sum(totals)!r}D" for total in totals)
+    surpluses = f"zip_with(votes, array({chances}), (inside, chance) -> inside / all_votes - chance)"
+    return tallies.selectExpr(other, "degree", f"{surpluses} AS surpluses").selectExpr(
+        other,
+        "degree",
+        "array_position(surpluses, array_max(surpluses)) - 1 AS community",
+        f"greatest(array_max(surpluses) * degree / (degree + {HALF_SURE_LINKS}), {LEAST_VOTE}) AS vote",
     )
-    return moved, observed["surplus"] / graph.link_count

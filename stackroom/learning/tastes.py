@@ -1,8 +1,11 @@
 """Recommendations from learned taste groups.
 
-Readers are clustered by what they read. A book's score for a reader blends its share of readers in
-their group with its share of all readers, which steadies small groups and fills up short lists.
-Scoring therefore follows two ranked lists per reader, and never pairs all readers with all books.
+Readers are clustered by what they read. Each then follows three ranked lists: their group's favourites,
+the books most particular to their group, and everyone's favourites, which fill up short lists. So
+scoring never pairs all readers with all books.
+
+The lists are blended by reciprocal rank (Cormack, Clarke and Büttcher, 2009). However far ahead the
+bestsellers are, about one recommendation in four is then a particular book.
 """
 
 from __future__ import annotations
@@ -14,43 +17,55 @@ from pyspark.sql import functions as F
 
 from stackroom.graph.communities import find_communities
 from stackroom.graph.links import BOOK, USER, ReaderGraph
-from stackroom.operators.joins import spread_join
-from stackroom.operators.unseen import best_unseen
+from stackroom.operators.unseen import best_unseen, ranked_lists
 from stackroom.scratch import Workspace, materialize
 
-EVERYONE = -1
+PARTICULAR_WEIGHT = 0.3
+EVERYONE_WEIGHT = 0.05
+
+# A book is particular to the group that has most of its readers, counted as if this many more were outside.
+OUTSIDE_READERS = 30
+
+# The ids of the three lists that the members of a `community` follow.
+_FAVOURITES, _PARTICULAR, _EVERYONE = "2 * community", "2 * community + 1", "-1L"
 
 
 @dataclass(frozen=True)
 class TasteModel:
-    """`readers` gives each `user_id` a `community`; `scores` rates books per community and for `EVERYONE`."""
+    """`readers` gives each `user_id` a `community`; `lists` has `list_id`, `place`, `book_id` and `score`."""
 
     readers: DataFrame
-    scores: DataFrame
+    lists: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TasteModel:
-        return cls(spark.read.parquet(f"{path}/readers"), spark.read.parquet(f"{path}/scores"))
+        return cls(spark.read.parquet(f"{path}/readers"), spark.read.parquet(f"{path}/lists"))
 
     def recommend(self, read: DataFrame, size: int = 10) -> DataFrame:
         """Each known reader's best books outside the distinct (`user_id`, `book_id`) pairs of `read`."""
-        follows = self.readers.selectExpr(USER, f"explode(array(community, {EVERYONE})) AS list_id")
-        return best_unseen(follows, self.scores.withColumnRenamed("community", "list_id"), read, size)
+        follows = self.readers.join(read.groupBy(USER).count(), USER, "left").selectExpr(
+            USER,
+            "coalesce(count, 0) AS seen_count",
+            f"explode(array({_FAVOURITES}, {_PARTICULAR}, {_EVERYONE})) AS list_id",
+        )
+        return best_unseen(follows, self.lists, read, size)
 
 
-def train_taste_model(
-    links: DataFrame, path: str, groups: int = 16, rounds: int = 4, group_weight: float = 0.7
-) -> None:
+def train_taste_model(links: DataFrame, path: str, groups: int = 16, rounds: int = 4) -> None:
     """Learn from distinct (`user_id`, `book_id`) pairs, and save the model to the new folder `path`."""
     with Workspace(links.sparkSession) as workspace:
         graph = ReaderGraph(workspace, links)
         members = find_communities(graph, groups, rounds)[USER].select(USER, "community")
-        readers = materialize(members, f"{path}/readers")
-        sizes = readers.groupBy("community").agg(F.count("*").alias("size"))
-        overall_score = (1 - group_weight) * F.col("degree") / sizes.agg(F.sum("size")).scalar()
-        overall = graph.nodes(BOOK).select(BOOK, overall_score.alias("score"))
-        counts = graph.send(USER, readers).groupBy("community", BOOK).count()
-        blended = F.col("score") + group_weight * F.col("count") / F.col("size")
-        by_group = spread_join(counts, sizes, "community").join(overall, BOOK)
-        scores = by_group.select("community", BOOK, blended.alias("score"))
-        scores.unionByName(overall.withColumn("community", F.lit(EVERYONE))).write.parquet(f"{path}/scores")
+        lists = ranked_lists(_list_entries(graph, materialize(members, f"{path}/readers")))
+        lists.select("list_id", "place", BOOK, F.expr("weight / place AS score")).write.parquet(f"{path}/lists")
+
+
+def _list_entries(graph: ReaderGraph, readers: DataFrame) -> DataFrame:
+    """Each list's books, with the list's `weight` and the `score` that orders it."""
+    books = graph.nodes(BOOK)
+    in_groups = graph.send(USER, readers).groupBy("community", BOOK).count().join(books, BOOK)
+    # The fraction settles ties in favour of the book with more readers overall.
+    favourites = f"{_FAVOURITES}, 1D, count + degree / (degree + 1)"
+    particular = f"{_PARTICULAR}, {PARTICULAR_WEIGHT}D, count / (degree + {OUTSIDE_READERS})"
+    entries = in_groups.selectExpr(BOOK, f"stack(2, {favourites}, {particular}) AS (list_id, weight, score)")
+    return entries.union(books.selectExpr(BOOK, _EVERYONE, f"{EVERYONE_WEIGHT}D", "degree"))

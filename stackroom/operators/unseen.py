@@ -1,4 +1,10 @@
-"""Each reader's best unseen books from the ranked lists that they follow."""
+"""Each reader's best unseen books from the ranked lists that they follow.
+
+Followers are never paired with whole lists. Someone who has seen `n` of a list's books finds their
+best `size` unseen ones among its first `size + n`, so exactly those places are fetched.
+
+Throughout, `follows` holds distinct (`user_id`, `list_id`) and `seen` distinct (`user_id`, `book_id`).
+"""
 
 from __future__ import annotations
 
@@ -9,35 +15,38 @@ from stackroom.frames import for_heavy_work
 from stackroom.operators.joins import spread_join
 from stackroom.operators.ranking import top_per_group
 from stackroom.operators.sequences import position, scan_groups
-from stackroom.scratch import materialize
 
 PLACES_PER_ROW = 1024
 
+_FOLLOWER = ["user_id", "list_id"]
 
-def best_unseen(follows: DataFrame, entries: DataFrame, seen: DataFrame, size: int) -> DataFrame:
-    """`user_id`, `rank`, `book_id`, `score`: by descending score, then smaller id.
-
-    `follows` holds distinct (`user_id`, `list_id`), `entries` distinct (`list_id`, `book_id`) with a
-    `score`, and `seen` distinct (`user_id`, `book_id`). A book on several lists takes its best score.
 
-    Followers are never paired with whole lists. Someone who has seen `n` of a list's books finds
-    their best `size` unseen ones among its first `size + n`, so exactly those places are fetched.
-    """
+def ranked_lists(entries: DataFrame) -> DataFrame:
+    """Give distinct (`list_id`, `book_id`) their `place` from 1: by descending `score`, then smaller id."""
     ordered = entries.withColumn("descent", -F.col("score"))
-    placed = materialize(scan_groups(ordered, ["list_id"], ["descent", "book_id"], place=position()).drop("descent"))
+    return scan_groups(ordered, ["list_id"], ["descent", "book_id"], place=position()).drop("descent")
 
-    follower = ["user_id", "list_id"]
-    seen_entries = spread_join(seen, placed.select("book_id", "list_id"), "book_id")
-    demands = follows.select(*follower, F.lit(size).alias("places"), F.lit(True).alias("follows")).unionByName(
-        seen_entries.select(*follower, F.lit(1).alias("places"), F.lit(False).alias("follows"))
-    )
-    depths = demands.groupBy(*follower).agg(F.sum("places").alias("depth"), F.max("follows").alias("follows"))
 
-    starts = depths.where("follows").selectExpr("*", f"explode(sequence(1, depth, {PLACES_PER_ROW})) AS start")
-    places = for_heavy_work(starts, *follower, "start").selectExpr(
-        *follower, f"explode(sequence(start, least(depth, start + {PLACES_PER_ROW - 1}))) AS place"
+def with_seen_counts(follows: DataFrame, lists: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each follower with the `seen_count` of their list's books. Meant for books that are on few lists."""
+    seen_entries = spread_join(seen, lists.select("book_id", "list_id"), "book_id")
+    marks = follows.selectExpr(*_FOLLOWER, "false AS is_seen").union(seen_entries.selectExpr(*_FOLLOWER, "true"))
+    counts = marks.groupBy(*_FOLLOWER).agg(F.count_if("is_seen").alias("seen_count"), F.count("*").alias("marks"))
+    return counts.where("marks > seen_count").drop("marks")
+
+
+def best_unseen(follows: DataFrame, lists: DataFrame, seen: DataFrame, size: int) -> DataFrame:
+    """`user_id`, `rank`, `book_id`, `score`: by descending score, then smaller id.
+
+    `follows` needs a `seen_count`, which may be too high but not too low. In `lists`, scores must not
+    rise with `place`. A book on several lists takes its best score.
+    """
+    depths = follows.selectExpr(*_FOLLOWER, f"seen_count + {size} AS depth")
+    starts = depths.selectExpr("*", f"explode(sequence(1, depth, {PLACES_PER_ROW})) AS start")
+    places = for_heavy_work(starts, *_FOLLOWER, "start").selectExpr(
+        *_FOLLOWER, f"explode(sequence(start, least(depth, start + {PLACES_PER_ROW - 1}))) AS place"
     )
-    candidates = spread_join(places, placed, ["list_id", "place"])
+    candidates = spread_join(places, lists, ["list_id", "place"])
     scored = candidates.groupBy("user_id", "book_id").agg(F.max("score").alias("score"))
     unseen = scored.join(seen, ["user_id", "book_id"], "anti")
     return top_per_group(unseen, "user_id", [F.desc("score"), "book_id"], size)

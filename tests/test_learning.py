@@ -69,6 +69,16 @@ def test_a_reader_of_nearly_everything_gets_what_is_left(spark, tmp_path):
     assert books[1] == {28, 29} and len(books[2]) == 10 and not books[3]
 
 
+def test_bestsellers_far_ahead_do_not_crowd_out_a_groups_own_books(spark, tmp_path):
+    chance = np.random.default_rng(5)
+    bestsellers = {(user, int(book)) for user in range(1200) for book in chance.choice(30, 5)}
+    own = {(user, 100 * (1 + user % 4) + int(book)) for user in range(1200) for book in chance.choice(60, 4)}
+    links = frame(spark, "user_id bigint, book_id bigint", bestsellers | own)
+    train_taste_model(links, f"{tmp_path}/model", groups=4)
+    recommended = TasteModel.load(spark, f"{tmp_path}/model").recommend(links).toPandas()
+    assert 0.1 < (recommended.book_id >= 100).mean() < 0.5
+
+
 def test_spoiler_scores_separate_later_flags(spark, medium_archive, reviews):
     result = queries.spoiler_classifier(spark, medium_archive).toPandas()
     assert sorted(result.review_id) == sorted(reviews[~reviews.trains & (reviews.review_text.str.len() > 0)].review_id)

@@ -20,7 +20,7 @@ from stackroom.operators.sequences import (
     running_total,
     scan_slices,
 )
-from stackroom.operators.unseen import PLACES_PER_ROW, best_unseen
+from stackroom.operators.unseen import PLACES_PER_ROW, best_unseen, ranked_lists, with_seen_counts
 from stackroom.operators.versions import newest_version_sizes, newest_versions
 from tests.comparison import assert_same_rows
 from tests.rows import frame
@@ -125,10 +125,7 @@ def test_best_unseen_reaches_as_deep_as_a_reader_has_read(spark):
             if (user, book) not in seen:
                 best.setdefault(book, -descent)
         expected += [(user, rank, *entry) for rank, entry in enumerate(list(best.items())[:4], 1)]
-    result = best_unseen(
-        frame(spark, "user_id int, list_id int", follows),
-        frame(spark, "list_id int, book_id int, score double", entries),
-        frame(spark, "user_id int, book_id int", seen),
-        4,
-    )
-    assert_same_rows(result, expected)
+    lists = ranked_lists(frame(spark, "list_id int, book_id int, score double", entries))
+    seen_pairs = frame(spark, "user_id int, book_id int", seen)
+    followers = with_seen_counts(frame(spark, "user_id int, list_id int", follows), lists, seen_pairs)
+    assert_same_rows(best_unseen(followers, lists, seen_pairs, 4), expected)
