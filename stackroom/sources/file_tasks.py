@@ -14,25 +14,24 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
 Batches = Iterable[pa.RecordBatch]
 
+DRAFTS = "_incoming"
 _CHUNK_BYTES = 1 << 20
 _OBJECT_STORES = ("s3", "gcs")
 
 
-def list_folders(zone: str, batches: Batches) -> Batches:
-    """For rows of `folder`, every file below it: its `path`, its `size_bytes` and the UTC day it was `written_on`.
-
-    The empty name stands for the files that lie directly in the zone.
-    """
+def list_files(zone: str, batches: Batches) -> Batches:
+    """For rows of `entry`, every file at or below it: its `path`, `size_bytes` and the UTC day it was `written_on`."""
     system, root = _connect(zone)
     for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            selector = fs.FileSelector(f"{root}/{folder}", recursive=True) if folder else fs.FileSelector(root)
-            files = [entry for entry in system.get_file_info(selector) if entry.is_file]
+        for entry in system.get_file_info([f"{root}/{name}" for name in batch["entry"].to_pylist()]):
+            found = [entry] if entry.is_file else system.get_file_info(fs.FileSelector(entry.path, recursive=True))
+            files = [file for file in found if file.is_file]
             columns = {
                 "path": pa.array([posixpath.relpath(file.path, root) for file in files], pa.string()),
                 "size_bytes": pa.array([file.size for file in files], pa.int64()),
@@ -65,6 +64,40 @@ def copy_files(source_zone: str, target_zone: str, batches: Batches) -> Batches:
         yield batch
 
 
+def copy_ranges(source_zone: str, target_zone: str, batches: Batches) -> Batches:
+    """Write each row's `prefix` to its `target_path`, followed by the bytes of `path` from `start` to `end`."""
+    source_system, source_root = _connect(source_zone)
+    target_system, target_root = _connect(target_zone)
+    for batch in batches:
+        for row in batch.to_pylist():
+            with (
+                source_system.open_input_file(f"{source_root}/{row['path']}") as source,
+                _new_file(target_system, target_root, row["target_path"]) as target,
+            ):
+                target.write(row["prefix"].encode())
+                shutil.copyfileobj(source.get_stream(row["start"], row["end"] - row["start"]), target, _CHUNK_BYTES)
+        yield batch
+
+
+def count_quotes(zone: str, batches: Batches) -> Batches:
+    """Add the number of `quotes` in `path` from `start` to `end`, and two `line_starts`.
+
+    These are the offsets after the range's first line feed that follows an even, and an odd, number of its quotes.
+    """
+    system, root = _connect(zone)
+    for batch in batches:
+        counts, line_starts = [], []
+        for row in batch.to_pylist():
+            with system.open_input_file(f"{root}/{row['path']}") as source:
+                data = np.frombuffer(source.read_at(row["end"] - row["start"], row["start"]), np.uint8)
+            quotes, feeds = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
+            offsets, parities = row["start"] + feeds + 1, np.searchsorted(quotes, feeds) % 2
+            counts.append(len(quotes))
+            line_starts.append([next(iter(offsets[parities == parity]), None) for parity in (0, 1)])
+        counted = batch.append_column("quotes", pa.array(counts, pa.int64()))
+        yield counted.append_column("line_starts", pa.array(line_starts, pa.list_(pa.int64())))
+
+
 def hash_files(zone: str, batches: Batches) -> Batches:
     """Add the `sha256` of the file at each row's `path`."""
     system, root = _connect(zone)
@@ -89,7 +122,7 @@ def _new_file(system: fs.FileSystem, root: str, path: str) -> Iterator[pa.Native
 
     An object store shows a file only once it is closed, and would copy it again to rename it.
     """
-    draft, final = f"{root}/_incoming/{uuid.uuid4().hex}", f"{root}/{path}"
+    draft, final = f"{root}/{DRAFTS}/{uuid.uuid4().hex}", f"{root}/{path}"
     if system.type_name in _OBJECT_STORES:
         with system.open_output_stream(final, compression=None) as stream:
             yield stream

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stackroom.entities import BATCH_DATE, Entity
-from stackroom.scratch import materialize
+from stackroom.scratch import Workspace, materialize
 from stackroom.sources.landing import FileZone, landed_since
 from stackroom.sources.records import QUARANTINE_SCHEMA, check_records, read_records, rejected
 from stackroom.storage.table import Layout, Table, by_month, month_of
@@ -42,10 +42,11 @@ def take_in(
     for the days read are replaced, so a rerun does not double them. Once they are there to inspect,
     BadDeliveryError is raised if they exceed `max_rejected_share` of the records.
     """
-    records = read_records(zone.spark, zone.path, entity).where(landed_since(since))
     counts = Observation()
-    counted = check_records(records, entity, allow_non_finite).observe(counts, F.count("*"), F.count("reason"))
-    checked = materialize(counted, checked_path)
+    with Workspace(zone.spark) as workspace:
+        records = read_records(zone.spark, zone.path, entity, pieces_path=workspace.new_path())
+        judged = check_records(records.where(landed_since(since)), entity, allow_non_finite)
+        checked = materialize(judged.observe(counts, F.count("*"), F.count("reason")), checked_path)
     _replace_days(quarantine_table(zone.spark, quarantine, entity), rejected(checked), since)
 
     total, bad = counts.get.values()

@@ -61,7 +61,7 @@ class FileZone:
 
     def listing(self, since: date | None = None) -> DataFrame:
         """One row per file, empty ones included, with the `entity` whose job it would start."""
-        files = self._folders(since).mapInArrow(partial(file_tasks.list_folders, self.folder.uri), _LISTED)
+        files = self._entries(since).mapInArrow(partial(file_tasks.list_files, self.folder.uri), _LISTED)
         day, number, name, part = (F.regexp_extract("path", _FILE_PATH, group) for group in range(1, 5))
         stated_id = F.when(part == "", number.try_cast("bigint"))
         entities = F.create_map(*(F.lit(text) for entity in ENTITIES for text in (entity.file_name, entity.name)))
@@ -86,14 +86,14 @@ class FileZone:
         copy = partial(file_tasks.copy_files, self.folder.uri, target.folder.uri)
         return self._spread(known).mapInArrow(copy, known.schema).count()
 
-    def _folders(self, since: date | None) -> DataFrame:
-        """The top of the zone and its days from `since` on, spread over the cores."""
+    def _entries(self, since: date | None) -> DataFrame:
+        """The names at the top of the zone, but for days before `since`, spread over the cores."""
         if not self.folder.exists():
             raise FileNotFoundError(f"there is no zone at {self.path}")
-        first_day = f"{BATCH_DATE}={since or ''}"
-        days = [name for name in self.folder.names() if name.startswith(f"{BATCH_DATE}=") and name >= first_day]
-        folders = F.split(F.lit("/".join(["", *days])), "/")
-        return self.spark.range(len(days) + 1).select(folders[F.col("id").cast("int")].alias("folder"))
+        any_day, first_day = f"{BATCH_DATE}=", f"{BATCH_DATE}={since or ''}"
+        names = [name for name in self.folder.names() if name != file_tasks.DRAFTS and not any_day <= name < first_day]
+        entries = F.split(F.lit("/".join(names)), "/")
+        return self.spark.range(len(names)).select(entries[F.col("id").cast("int")].alias("entry"))
 
     def _spread(self, files: DataFrame) -> DataFrame:
         """Deal files out to all cores, whichever day they came on."""

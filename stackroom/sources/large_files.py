@@ -1,0 +1,50 @@
+"""Cut large CSV files into pieces that tasks can parse side by side.
+
+Spark reads a file whose fields span lines in one task, because from the middle of it no task can tell
+a record's end from a line break inside quotes. But a line feed ends a record exactly if an even number
+of quotes precedes it. So tasks count the quotes of byte ranges, a running total picks the first record
+boundary in each range, and tasks copy what lies between. Only one row per range is ever shuffled.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from stackroom.entities import BIGINT, extended
+from stackroom.frames import for_heavy_work
+from stackroom.sources import file_tasks
+from stackroom.sources.landing import FileZone
+
+# Every piece needs a first record for the parser to skip.
+_STAND_IN_HEADER = "header\n"
+
+
+def cut_between_records(zone: FileZone, files: DataFrame, target: FileZone, piece_bytes: int) -> int:
+    """Write the `files` of a zone's listing to `target` in pieces of about `piece_bytes`. Returns their number."""
+    in_order = Window.partitionBy("path").orderBy("start")
+    pieces = _record_starts(zone, files, piece_bytes).select(
+        "path",
+        "start",
+        F.coalesce(F.lead("start").over(in_order), "size_bytes").alias("end"),
+        F.when(F.col("start") > 0, _STAND_IN_HEADER).otherwise("").alias("prefix"),
+        F.format_string("%s.%d", "path", "start").alias("target_path"),
+    )
+    copy = partial(file_tasks.copy_ranges, zone.folder.uri, target.folder.uri)
+    return for_heavy_work(pieces).mapInArrow(copy, pieces.schema).count()
+
+
+def _record_starts(zone: FileZone, files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Each file's own `start`, and that of the first record in each later range which has one."""
+    starts = files.selectExpr("path", "size_bytes", f"explode(sequence(0, size_bytes - 1, {piece_bytes})) AS start")
+    ranges = starts.withColumn("end", F.least(F.col("start") + piece_bytes, "size_bytes"))
+    counted = for_heavy_work(ranges).mapInArrow(
+        partial(file_tasks.count_quotes, zone.folder.uri),
+        extended(ranges.schema, quotes=BIGINT, line_starts=ArrayType(BIGINT)),
+    )
+    quotes_before = F.sum("quotes").over(Window.partitionBy("path").orderBy("start")) - F.col("quotes")
+    record_start = F.when(F.col("start") == 0, 0).otherwise(F.get("line_starts", (quotes_before % 2).cast("int")))
+    return counted.select("path", "size_bytes", record_start.alias("start")).where("start < size_bytes")

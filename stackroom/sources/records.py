@@ -6,10 +6,12 @@ format allows (`+1`, `1f`, a date without a time) and do not say why a record fa
 
 from __future__ import annotations
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
 from stackroom.entities import (
     BATCH_DATE,
@@ -25,15 +27,20 @@ from stackroom.entities import (
     extended,
     schema_of,
 )
-from stackroom.operators.sequences import SLICE, running_total, scan_slices
+from stackroom.scratch import scratch_path
 from stackroom.session import listing_in_one_wave
 from stackroom.sources.csv_files import FIELD_OPTIONS, READ_OPTIONS
+from stackroom.sources.landing import FileZone
+from stackroom.sources.large_files import cut_between_records
+
+Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
 
 WRONG_WIDTH = "wrong_width"
 BAD_VALUE = "bad_value"
 QUARANTINE_SCHEMA = schema_of(file_id=BIGINT, batch_date=DATE, reason=STRING, bad_columns=STRING, record=STRING)
-SPLIT_ABOVE_BYTES = 512 * 2**20
+SPLIT_ABOVE_BYTES = 128 * 2**20
 
+_LEAST_PIECES = 4
 _ORIGIN = {BATCH_DATE: DATE, "file_id": BIGINT}
 _MALFORMED = "_malformed"
 
@@ -50,26 +57,28 @@ _SPELLINGS = {
 _NON_FINITE = "NaN|-?Infinity"
 
 
-def read_records(spark: SparkSession, zone: str, entity: Entity, split_above: int = SPLIT_ABOVE_BYTES) -> DataFrame:
+def read_records(
+    spark: SparkSession, zone: str, entity: Entity, split_above: int = SPLIT_ABOVE_BYTES, pieces_path: str | None = None
+) -> DataFrame:
     """The records of an entity's files in a zone, as text fields with `batch_date` and `file_id`.
 
-    A file is parsed by one task unless it is larger than `split_above` bytes.
+    A file of more than `split_above` bytes is first cut into pieces, at `pieces_path` or in scratch.
     """
-    is_large = F.col("_metadata.file_size") > split_above
     with listing_in_one_wave(spark):
-        records = _parse_whole_files(spark.read, zone, entity)
+        records = _text_fields(spark.read, entity).csv(zone, pathGlobFilter=entity.file_name)
+    is_large = F.col("_metadata.file_size") > split_above
     if records.where(is_large).select("file_id").isEmpty():
         return records
-    lines = spark.read.schema(schema_of(value=STRING, **_ORIGIN)).text(
-        zone, lineSep="\n", pathGlobFilter=entity.file_name
-    )
-    return records.where(~is_large).unionByName(_parse_split_files(lines.where(is_large), entity))
+    source, pieces = FileZone(spark, zone), FileZone(spark, pieces_path or scratch_path(spark, "pieces"))
+    large_files = source.listing().where((F.col("entity") == entity.name) & (F.col("size_bytes") > split_above))
+    cut_between_records(source, large_files, pieces, split_above // _LEAST_PIECES)
+    return records.where(~is_large).unionByName(_text_fields(spark.read, entity).csv(pieces.path))
 
 
 def stream_records(spark: SparkSession, zone: str, entity: Entity) -> DataFrame:
     """Like `read_records`, as a stream of the files that the zone gains. Each file is parsed by one task."""
     with listing_in_one_wave(spark):
-        return _parse_whole_files(spark.readStream, zone, entity)
+        return _text_fields(spark.readStream, entity).csv(zone, pathGlobFilter=entity.file_name)
 
 
 def check_records(records: DataFrame, entity: Entity, allow_non_finite: bool = False) -> DataFrame:
@@ -107,10 +116,6 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select(*QUARANTINE_SCHEMA.fieldNames())
 
 
-def _text_schema(entity: Entity) -> StructType:
-    return schema_of(**dict.fromkeys([*entity.columns, _MALFORMED], STRING))
-
-
 def _typed(column: StructField, allow_non_finite: bool) -> str:
     name = f"`{column.name}`"
     if column.dataType == STRING:
@@ -122,32 +127,7 @@ def _typed(column: StructField, allow_non_finite: bool) -> str:
     return rf"IF({name} RLIKE r'\A(?:{spelling})\z', {value}, NULL) AS {name}"
 
 
-def _parse_whole_files(reader: DataFrameReader | DataStreamReader, zone: str, entity: Entity) -> DataFrame:
+def _text_fields(reader: Reader, entity: Entity) -> Reader:
     """With only text fields declared, the one thing that makes a record malformed is its width."""
-    options = {**READ_OPTIONS, "columnNameOfCorruptRecord": _MALFORMED, "pathGlobFilter": entity.file_name}
-    return reader.schema(extended(_text_schema(entity), **_ORIGIN)).options(**options).csv(zone)
-
-
-def _parse_split_files(lines: DataFrame, entity: Entity) -> DataFrame:
-    """Parse files that many tasks read as plain lines.
-
-    A line starts a record exactly if an even number of quotes precedes it in its file, so one
-    running total finds the starts and a second numbers the records.
-    """
-    file, order = list(_ORIGIN), ["line_no"]
-    numbered = lines.select(
-        *file,
-        "value",
-        F.col("_metadata.file_block_start").alias(SLICE),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-    )
-    quoted = scan_slices(numbered, file, order, quotes_so_far=running_total(F.col("quotes")))
-    is_start = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
-    filled = quoted.where(~(is_start & F.col("value").isin("", "\r")))
-    grouped = scan_slices(filled, file, order, record_no=running_total(is_start.cast("int")))
-    pieces = F.sort_array(F.collect_list(F.struct(SLICE, "line_no", "value")))
-    texts = grouped.where("record_no > 1").groupBy(*file, "record_no").agg(pieces["value"].alias("lines"))
-    options = {**FIELD_OPTIONS, "columnNameOfCorruptRecord": _MALFORMED}
-    fields = F.from_csv(F.array_join("lines", "\n"), _text_schema(entity).simpleString(), options)
-    return texts.select(fields.alias("fields"), *file).select("fields.*", *file)
+    schema = extended(schema_of(**dict.fromkeys([*entity.columns, _MALFORMED], STRING)), **_ORIGIN)
+    return reader.schema(schema).options(**READ_OPTIONS, columnNameOfCorruptRecord=_MALFORMED)

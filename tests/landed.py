@@ -19,6 +19,7 @@ def land(zone: str | Path, day: int, file_id: int, name: str, *lines: str) -> No
 def drop(zone: str | Path, day: int, path: str, *lines: str) -> None:
     """Put a file at any path of the zone, as if it had been written on a day of May."""
     file = Path(zone, path)
+    file.parent.mkdir(parents=True, exist_ok=True)
     file.write_bytes("\n".join(lines).encode())
     written = may(day, 12).replace(tzinfo=timezone.utc).timestamp()
     os.utime(file, (written, written))

@@ -72,11 +72,13 @@ def test_delivered_rows_read_back(spark, zones):
 
 
 def test_a_plain_file_counts_as_delivered_on_the_day_it_was_written(spark, zones):
-    Path(zones.landing, "batch_date=2024-05-01").mkdir(parents=True)
-    for path, day in (("author.csv", 3), ("user.csv", 2), ("notes.txt", 3), ("batch_date=2024-05-01/book.csv", 9)):
+    strays = {"notes.txt": 3, "backup/author.csv": 3, "reviews.csv/_SUCCESS": 2}
+    known = {"author.csv": 3, "user.csv": 2, "batch_date=2024-05-01/book.csv": 9, "reviews.csv/part-0.csv": 2}
+    for path, day in {**strays, **known}.items():
         drop(zones.landing, day, path, "header")
     landing = FileZone(spark, zones.landing)
-    expected = [(may_day(3), "author.csv"), (may_day(2), "user.csv"), (may_day(1), "book.csv")]
+    days = {"author.csv": 3, "user.csv": 2, "book.csv": 1, "reviews.csv": 2}
+    expected = [(may_day(day), name) for name, day in days.items()]
     for since, files in ((None, expected), (may_day(3), expected[:1])):
         copies = refill_working_zone(landing, zones.working, since).listing()
         assert_same_rows(copies.select("batch_date", "file_name"), files)
@@ -108,13 +110,13 @@ def test_broken_quoting_stays_within_its_file(spark, zones):
 
 
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
-def test_a_file_split_among_tasks_reads_like_a_whole_one(spark, zones, configure, awkward_archive, entity):
+def test_a_file_split_among_tasks_reads_like_a_whole_one(spark, zones, awkward_archive, entity):
     FileZone(spark, zones.landing).restore(Archive(spark, awkward_archive).landing_files())
     whole = check_records(read_records(spark, zones.landing, entity), entity).drop("record").collect()
-    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
-    split = check_records(read_records(spark, zones.landing, entity, split_above=1000), entity)
-    assert_same_rows(split.where("reason IS NULL").drop("record"), [row for row in whole if not row.reason])
-    assert_same_rows(split.select("file_id", "reason"), [(row.file_id, row.reason) for row in whole])
+    for split_above in (120, 1000):
+        records = read_records(spark, zones.landing, entity, split_above)
+        assert len(records.inputFiles()) > 15
+        assert_same_rows(check_records(records, entity).drop("record"), whole)
 
 
 def test_a_database_table_is_read_whole_over_several_connections(spark):
