@@ -78,7 +78,9 @@ def read_records(
 def stream_records(spark: SparkSession, zone: str, entity: Entity) -> DataFrame:
     """Like `read_records`, as a stream of the files that the zone gains. Each file is parsed by one task."""
     with listing_in_one_wave(spark):
-        return _text_fields(spark.readStream, entity).csv(zone, pathGlobFilter=entity.file_name)
+        # By default Spark skips a file that was written over a week before the newest one it has seen.
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        return _text_fields(reader, entity).csv(zone, pathGlobFilter=entity.file_name)
 
 
 def check_records(records: DataFrame, entity: Entity, allow_non_finite: bool = False) -> DataFrame:

@@ -19,7 +19,7 @@ from stackroom.streaming.landing import LandingIngest, landing_streams
 from stackroom.streaming.replay import replay
 from stackroom.streaming.reviews import FirstDeliveries, PopularBooks
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over
-from tests.landed import author_line, land
+from tests.landed import author_line, drop, land
 from tests.rows import may, may_day, versions
 
 LAST_MICROSECOND = (23, 59, 59, 999_999)
@@ -149,3 +149,12 @@ def test_a_running_ingest_picks_up_files_in_a_zone_that_started_empty(spark, zon
             query.stop()
     assert_same_rows(job.table(AUTHORS).read().select("name", "file_id"), [("Ann", 5)])
     assert_same_rows(job.result(), [("authors", may_day(1), 1, 1, 1)])
+
+
+def test_a_file_that_arrives_weeks_after_it_was_written_is_still_ingested(spark, zones, tmp_path):
+    job = LandingIngest(spark, f"{tmp_path}/ingested")
+    for day in (30, 1):
+        path = f"batch_date={may_day(day)}/file_id={day}/author.csv"
+        drop(zones.landing, day, path, "header", author_line(day, "Ann", may(day)))
+        job.run_available(*landing_streams(spark, zones.landing))
+    assert_same_rows(job.table(AUTHORS).read().select("author_id"), [(1,), (30,)])
