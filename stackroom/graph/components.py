@@ -15,28 +15,23 @@ from pyspark.sql import functions as F
 
 from stackroom.graph.links import BOOK, USER, as_nodes
 from stackroom.operators.joins import spread_join
-from stackroom.scratch import Workspace
+from stackroom.scratch import materialize, self_contained
 
 ROUNDS_PER_ORDER = 4
 
 
-def components(workspace: Workspace, links: DataFrame) -> DataFrame:
+@self_contained
+def components(links: DataFrame) -> DataFrame:
     """Every node with its component's smallest book id and its numbers of books and readers."""
-    links = workspace.table(links)
+    links = materialize(links)
     # Each reader is merged into one of their books first, which leaves a graph of books alone.
     readers = links.groupBy(USER).agg(F.min(BOOK).alias("root"))
-    edges = workspace.table(_simple_edges(spread_join(links, readers, USER), BOOK, "root"))
-
-    merges = []
-    while not edges.isEmpty():
-        merge = workspace.table(_choose_leaders(edges, seed=len(merges) // ROUNDS_PER_ORDER))
-        merges.append(merge)
-        edges = workspace.table(_simple_edges(_follow(_follow(edges, "a", merge), "b", merge), "a", "b"))
+    merges = _contract(_simple_edges(spread_join(links, readers, USER), BOOK, "root"))
 
     nodes = as_nodes({USER: readers, BOOK: links.select(BOOK).distinct().withColumn("root", F.col(BOOK))})
     if merges:
         nodes = _follow(nodes, "root", _compose(merges))
-    nodes = workspace.table(nodes)
+    nodes = materialize(nodes)
     summaries = nodes.groupBy("root").agg(
         F.expr("min(node_id) FILTER (WHERE node_type = 'book') AS component_id"),
         F.expr("count_if(node_type = 'book') AS component_books"),
@@ -45,6 +40,26 @@ def components(workspace: Workspace, links: DataFrame) -> DataFrame:
     return spread_join(nodes, summaries, "root").drop("root")
 
 
+def smallest_connected(pairs: DataFrame) -> DataFrame:
+    """For two columns of linked ids, each `node` that is linked to another and the `smallest` id it can reach."""
+    edges = _simple_edges(pairs, *pairs.columns)
+    merges = _contract(edges)
+    if not merges:
+        return edges.toDF("node", "smallest").limit(0)
+    led = materialize(_compose(merges))
+    return spread_join(led, led.groupBy("leader").agg(F.min("node").alias("smallest")), "leader").drop("leader")
+
+
+def _contract(edges: DataFrame) -> list[DataFrame]:
+    """Merge nodes until no edge is left. Returns each round's table of `node` and `leader`."""
+    edges, merges = materialize(edges), []
+    while not edges.isEmpty():
+        merge = materialize(_choose_leaders(edges, seed=len(merges) // ROUNDS_PER_ORDER))
+        merges.append(merge)
+        edges = materialize(_simple_edges(_follow(_follow(edges, "a", merge), "b", merge), "a", "b"))
+    return merges
+
+
 def _simple_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     ends = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
     return ends.where("a < b").distinct()

@@ -22,8 +22,7 @@ def book_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reader_book_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The islands of readers and books that recommendations from shared readers can never connect."""
-    with Workspace(spark) as workspace:
-        return materialize(components(workspace, _links(spark, data_dir)))
+    return components(_links(spark, data_dir))
 
 
 def hops_from_top_book(spark: SparkSession, data_dir: str) -> DataFrame:

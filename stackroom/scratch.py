@@ -7,11 +7,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stackroom.session import preferring
 from stackroom.storage.files import Folder
 
+Arguments = ParamSpec("Arguments")
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_job_workspace: ContextVar[Workspace | None] = ContextVar("job_workspace", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -31,14 +41,41 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/stackroom-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_path(spark: SparkSession) -> str:
+    """A new path that lasts until the running `self_contained` job ends, or else as long as the application."""
+    workspace = _job_workspace.get()
+    return workspace.new_path() if workspace else scratch_path(spark, "table")
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once, into a new Parquet folder, and return a reader of that folder."""
     spark = rows.sparkSession
-    path = path or scratch_path(spark, "table")
+    path = path or intermediate_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def self_contained(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job run at once and leave only its written result. Its first argument is a session or a DataFrame.
+
+    The tables that it materializes are removed when it ends, and the shuffle files behind each once it is written.
+    """
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        first = next(value for value in (*args, *kwargs.values()) if isinstance(value, (SparkSession, DataFrame)))
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        result_path = intermediate_path(spark)
+        with preferring(spark, _FREE_SHUFFLE_FILES), Workspace(spark) as workspace:
+            token = _job_workspace.set(workspace)
+            try:
+                return materialize(job(*args, **kwargs), result_path)
+            finally:
+                _job_workspace.reset(token)
+
+    return run
+
+
 class Workspace:
     """Intermediate tables and caches that last as long as a `with` block.
 

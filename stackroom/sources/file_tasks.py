@@ -21,13 +21,14 @@ from pyarrow import fs
 Batches = Iterable[pa.RecordBatch]
 
 DRAFTS = "_incoming"
+LISTING_SCHEMA = "path string, size_bytes long, written_on date"
 _CHUNK_BYTES = 1 << 20
 _OBJECT_STORES = ("s3", "gcs")
 
 
 def list_files(zone: str, batches: Batches) -> Batches:
     """For rows of `entry`, every file at or below it: its `path`, `size_bytes` and the UTC day it was `written_on`."""
-    system, root = _connect(zone)
+    system, root = connect(zone)
     for batch in batches:
         for entry in system.get_file_info([f"{root}/{name}" for name in batch["entry"].to_pylist()]):
             found = [entry] if entry.is_file else system.get_file_info(fs.FileSelector(entry.path, recursive=True))
@@ -42,23 +43,23 @@ def list_files(zone: str, batches: Batches) -> Batches:
 
 def write_files(zone: str, batches: Batches) -> Batches:
     """For rows of `path` and binary `content`, write the file and pass on its `path`."""
-    system, root = _connect(zone)
+    system, root = connect(zone)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            with _new_file(system, root, path) as target:
+            with new_file(system, root, path) as target:
                 target.write(content.as_buffer())
         yield batch.select(["path"])
 
 
 def copy_files(source_zone: str, target_zone: str, batches: Batches) -> Batches:
     """Copy the file at each row's `path` to its `target_path` in the other zone."""
-    source_system, source_root = _connect(source_zone)
-    target_system, target_root = _connect(target_zone)
+    source_system, source_root = connect(source_zone)
+    target_system, target_root = connect(target_zone)
     for batch in batches:
         for path, target_path in zip(batch["path"].to_pylist(), batch["target_path"].to_pylist()):
             with (
                 source_system.open_input_stream(f"{source_root}/{path}", compression=None) as source,
-                _new_file(target_system, target_root, target_path) as target,
+                new_file(target_system, target_root, target_path) as target,
             ):
                 shutil.copyfileobj(source, target, _CHUNK_BYTES)
         yield batch
@@ -66,13 +67,13 @@ def copy_files(source_zone: str, target_zone: str, batches: Batches) -> Batches:
 
 def copy_ranges(source_zone: str, target_zone: str, batches: Batches) -> Batches:
     """Write each row's `prefix` to its `target_path`, followed by the bytes of `path` from `start` to `end`."""
-    source_system, source_root = _connect(source_zone)
-    target_system, target_root = _connect(target_zone)
+    source_system, source_root = connect(source_zone)
+    target_system, target_root = connect(target_zone)
     for batch in batches:
         for row in batch.to_pylist():
             with (
                 source_system.open_input_file(f"{source_root}/{row['path']}") as source,
-                _new_file(target_system, target_root, row["target_path"]) as target,
+                new_file(target_system, target_root, row["target_path"]) as target,
             ):
                 target.write(row["prefix"].encode())
                 shutil.copyfileobj(source.get_stream(row["start"], row["end"] - row["start"]), target, _CHUNK_BYTES)
@@ -84,7 +85,7 @@ def count_quotes(zone: str, batches: Batches) -> Batches:
 
     These are the offsets after the range's first line feed that follows an even, and an odd, number of its quotes.
     """
-    system, root = _connect(zone)
+    system, root = connect(zone)
     for batch in batches:
         counts, line_starts = [], []
         for row in batch.to_pylist():
@@ -100,7 +101,7 @@ def count_quotes(zone: str, batches: Batches) -> Batches:
 
 def hash_files(zone: str, batches: Batches) -> Batches:
     """Add the `sha256` of the file at each row's `path`."""
-    system, root = _connect(zone)
+    system, root = connect(zone)
     for batch in batches:
         digests = []
         for path in batch["path"].to_pylist():
@@ -112,12 +113,13 @@ def hash_files(zone: str, batches: Batches) -> Batches:
         yield batch.append_column("sha256", pa.array(digests, pa.string()))
 
 
-def _connect(zone: str) -> tuple[fs.FileSystem, str]:
+def connect(zone: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder's URI, and the folder's path in it."""
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", zone))
 
 
 @contextmanager
-def _new_file(system: fs.FileSystem, root: str, path: str) -> Iterator[pa.NativeFile]:
+def new_file(system: fs.FileSystem, root: str, path: str) -> Iterator[pa.NativeFile]:
     """Write under a private name and then rename, so that a lost or repeated task leaves no torn file.
 
     An object store shows a file only once it is closed, and would copy it again to rename it.

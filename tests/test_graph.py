@@ -38,14 +38,14 @@ def modularity(pairs, nodes):
     return sum(a == b for a, b in ends) / len(ends) - sum((volume / 2 / len(ends)) ** 2 for volume in volumes.values())
 
 
-def test_components_of_a_very_long_chain_and_an_island(spark, workspace):
+def test_components_of_a_very_long_chain_and_an_island(spark):
     books = random.Random(1).sample(range(-5, 295), 300)
-    nodes = components(workspace, links_of(spark, [*chain(books), (900, 700), (901, 700)]))
+    nodes = components(links_of(spark, [*chain(books), (900, 700), (901, 700)]))
     sizes = nodes.groupBy("component_id", "component_books", "component_users").count()
     assert_same_rows(sizes, [(-5, 300, 299, 599), (700, 1, 2, 3)])
 
 
-def test_hops_follow_a_chain_and_miss_an_island(spark, workspace):
+def test_hops_follow_a_chain_and_miss_an_island(spark):
     graph = ReaderGraph(workspace, links_of(spark, [*chain(list(range(7))), (50, 99)]))
     expected = [(0, 1, 1), *((book, 2, book - 1) for book in range(1, 6)), (6, 1, 5), (99, 1, None)]
     assert_same_rows(hops_from(graph, most_read_book(graph)), expected)
