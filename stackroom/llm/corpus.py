@@ -11,6 +11,8 @@ from stackroom.operators.joins import spread_join
 
 BROADCAST_BYTES = 64 * 2**20
 
+_BYTES_PER_ID = 32
+
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", by: str = "text") -> DataFrame:
     """Leave out rows without an id. Of rows that share an id, keep the one with the greatest `by`.
@@ -46,3 +48,10 @@ def join_lookup(
 ) -> DataFrame:
     """Broadcast a `lookup` of a measured size within `limit`. Beyond it, shuffle so that hot keys can be split."""
     return rows.join(F.broadcast(lookup), on, how) if lookup_bytes <= limit else spread_join(rows, lookup, on, how)
+
+
+def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str = "semi") -> DataFrame:
+    """A semi or anti join with one stored column of ids. While they are few enough, wide rows stay where they are."""
+    fits = ids.count() * _BYTES_PER_ID <= BROADCAST_BYTES
+    listed = ids.toDF("_id")
+    return rows.join(F.broadcast(listed) if fits else listed, rows[ids.columns[0]] == listed["_id"], how)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackroom.frames import for_heavy_work
-from stackroom.llm.corpus import BROADCAST_BYTES, computed_once, join_lookup, one_row_per_id, texts_of
+from stackroom.llm.corpus import BROADCAST_BYTES, computed_once, filter_by_ids, join_lookup, one_row_per_id, texts_of
 from stackroom.operators.joins import spread_join
 from stackroom.scratch import materialize, self_contained
 
@@ -88,8 +88,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The documents in which `find_leaks` finds nothing, one row per id, with all their columns."""
     documents = one_row_per_id(documents)
-    leaks = find_leaks(documents, benchmark, matching)
-    return documents.join(leaks, documents["doc_id"] == leaks["doc_id"], "anti")
+    return filter_by_ids(documents, find_leaks(documents, benchmark, matching).select("doc_id"), "anti")
 
 
 def _items(benchmark: DataFrame, k: int) -> DataFrame:
@@ -148,7 +147,7 @@ def _stretches(texts: DataFrame, ranges: DataFrame, k: int) -> DataFrame:
         return part.dropFields("last").withField("shingles", _shingles(covered, k))
 
     each = computed_once(_words(F.col("text")), lambda words: F.transform("ranges", lambda part: stretch(words, part)))
-    return texts.join(ranges, "doc_id").select("doc_id", F.inline(each))
+    return filter_by_ids(texts, ranges.select("doc_id")).join(ranges, "doc_id").select("doc_id", F.inline(each))
 
 
 def _window_fingerprints(stretches: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def train_languages(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGU
         languages = sorted(row.lang for row in drawn.where("rank = 1").take(MOST_LANGUAGES + 1))
         if len(languages) > MOST_LANGUAGES:
             raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
-        sample = work.table(usable.join(drawn, ["lang", "lot"], "semi").select("lang", "text").distinct())
+        sample = work.table(usable.join(F.broadcast(drawn), ["lang", "lot"], "semi").drop("lot").distinct())
         codewords = design_codewords(len(languages))
         log_odds = _log_odds(_ngram_counts(sample, languages), codewords)
         unweighted = LanguageModel(languages, codewords, np.ones(codewords.shape), log_odds)
