@@ -21,8 +21,9 @@ Run = tuple[str, tuple[int, int], tuple[int, int], tuple[float, float]]
 _PLAIN, _LINKED = (0.0, 0.0), (0.7, 1.0)
 _PARTS: dict[str, list[Run]] = {
     "notice": [("other", (1, 1), (8, 30), (0.0, 0.2))],
-    "site name": [("title", (1, 1), (1, 5), (-1.0, 1.0))],
-    "masthead": [("other", (1, 2), (1, 6), (0.0, 1.0))],
+    "site name": [("title", (1, 1), (1, 10), (-1.0, 1.0)), ("paragraph", (0, 1), (3, 40), _PLAIN)],
+    "link line": [("paragraph", (1, 2), (1, 20), _LINKED)],
+    "masthead": [("other", (1, 2), (1, 6), (-2.0, 1.0))],
     "menu": [("item", (3, 7), (1, 3), _LINKED)],
     "link row": [("other", (1, 1), (3, 14), _LINKED)],
     "advert": [("other", (1, 1), (1, 20), (-1.0, 1.0))],
@@ -30,22 +31,23 @@ _PARTS: dict[str, list[Run]] = {
     "about": [("heading", (0, 1), (1, 3), _PLAIN), ("paragraph", (1, 2), (10, 80), _PLAIN)],
     "comments": [("heading", (0, 1), (1, 3), _PLAIN), ("paragraph", (1, 4), (3, 120), _PLAIN)],
     "footer": [("other", (0, 1), (3, 10), _LINKED), ("other", (1, 1), (3, 22), (-0.3, 0.3))],
-    "headline": [("title", (1, 1), (1, 14), _PLAIN)],
+    "headline": [("title", (1, 1), (1, 14), (-4.0, 1.0))],
     "prose": [("paragraph", (1, 3), (15, 200), (-0.6, 0.3))],
     "bare prose": [("other", (1, 3), (25, 200), (-0.6, 0.3))],
     "remark": [("paragraph", (1, 2), (1, 14), (-1.5, 0.5))],
-    "section": [("heading", (1, 1), (1, 8), _PLAIN), ("paragraph", (1, 2), (15, 150), (-0.6, 0.3))],
+    "subheading": [("heading", (1, 1), (1, 8), _PLAIN)],
+    "citation": [("paragraph", (1, 1), (2, 40), (0.3, 1.0))],
     "list": [("item", (2, 4), (1, 20), (-1.0, 0.3))],
     "table": [("other", (2, 4), (1, 5), _PLAIN)],
 }
-_BEFORE = ["notice", "site name", "masthead", "menu", "link row", "advert"]
-_BODY = ["prose", "prose", "bare prose", "remark", "section", "list"]
-_AFTER = ["link row", "comments", "advert", "sidebar", "about", "footer", "notice"]
+_BEFORE = ["notice", "site name", "masthead", "menu", "link row", "link line", "advert"]
+_BODY = ["prose", "prose", "bare prose", "remark", "list"]
+_AFTER = ["link row", "comments", "advert", "sidebar", "about", "link line", "footer", "notice"]
 # Only markup can tell these from the article.
 _LIKE_ARTICLES = ("site name", "about", "comments")
 
 
-def example_pages(spark: SparkSession, count: int = 200, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
     """Pages with `blocks` as from `page_blocks`, but without their text, and `labels`: true for the article's."""
     random = Random(seed)
     pages = [list(_page(random)) for _ in range(count)]
@@ -55,19 +57,21 @@ def example_pages(spark: SparkSession, count: int = 200, seed: int = 0) -> DataF
 
 def _page(random: Random) -> Iterator[tuple[dict, bool]]:
     article_zone = random.choice([ARTICLE, MAIN, UNMARKED, UNMARKED])
-    share_marked = random.choice([1.0, 0.7, 0.0])
+    share_present, share_marked = random.choice([0.0, 0.4, 0.6, 0.9]), random.choice([1.0, 0.7, 0.0])
 
     def furniture(parts: list[str]) -> Iterator[tuple[dict, bool]]:
         for part in parts:
             is_marked = random.random() < share_marked or (part in _LIKE_ARTICLES and article_zone == UNMARKED)
-            if random.random() < 0.6:
+            if random.random() < share_present:
                 yield from _blocks(random, part, FURNITURE if is_marked else UNMARKED, False)
 
     yield from furniture(_BEFORE)
-    if random.random() < 0.85:
+    if random.random() < 0.7:
         yield from _blocks(random, "headline", article_zone if random.random() < 0.8 else UNMARKED, True)
-    body = _BODY if article_zone == UNMARKED else [*_BODY, "table"]
+    body = _BODY if article_zone == UNMARKED else [*_BODY, "table", "citation"]
     for part in random.choices(body, k=random.randint(1, 5)):
+        if random.random() < 0.25:
+            yield from _blocks(random, "subheading", article_zone, True)
         yield from _blocks(random, part, article_zone, True)
         if random.random() < 0.1:
             yield from _blocks(random, "advert", FURNITURE, False)
