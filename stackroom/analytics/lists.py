@@ -15,6 +15,9 @@ LIST_SIZE = 10
 # Book columns that the lists leave out.
 _NOT_SHOWN = ("publication_day", "publication_year", "publication_month", "published")
 
+_BY_COUNT = "review_count DESC"
+_BY_RATING = f"round(mean_rating, {COMPARED_DECIMALS}) DESC NULLS FIRST"
+
 
 @dataclass(frozen=True)
 class ListTable:
@@ -31,7 +34,7 @@ class ListTable:
 def totals_statement(subject: Entity) -> Statement:
     """The one pass over the window's reviews that both lists of a subject start from."""
     return Statement(
-        "totals",
+        f"{subject.name}_totals",
         f"""
         SELECT {subject.key}, count(review_id) AS review_count, avg(nanvl(review_rating, NULL)) AS mean_rating
         FROM {{reviews}}
@@ -42,6 +45,16 @@ def totals_statement(subject: Entity) -> Statement:
     )
 
 
+def shortlist_statement(subject: Entity) -> Statement:
+    """Narrows a subject's records to the ids on either list, so that the whole table is scanned only once."""
+    leaders = " UNION ALL ".join(f"({_first_ids(subject, order)})" for order in (_BY_COUNT, _BY_RATING))
+    return Statement(subject.name, f"SELECT * FROM {{{subject.name}}} SEMI JOIN ({leaders}) USING ({subject.key})")
+
+
+def _first_ids(subject: Entity, order: str) -> str:
+    return f"SELECT * FROM {{{subject.name}_totals}} ORDER BY {order}, {subject.key} NULLS LAST LIMIT :list_size"
+
+
 def _schema(subject: Entity, **measures: DataType) -> StructType:
     details = {c.name: c.dataType for c in subject.schema.fields[1:] if c.name not in _NOT_SHOWN}
     return schema_of(**{subject.key: BIGINT}, **measures, **details)
@@ -51,18 +64,18 @@ def _leaders(subject: Entity, measure: str, order: str) -> str:
     """The list is cut before the details are joined, so a missing record leaves a gap and ties each appear."""
     return f"""
         SELECT details.*, {measure}
-        FROM (SELECT * FROM {{totals}} ORDER BY {order}, {subject.key} NULLS LAST LIMIT :list_size) AS leaders
-        JOIN {{details}} AS details ON leaders.{subject.key} = details.{subject.key}
+        FROM ({_first_ids(subject, order)}) AS leaders
+        JOIN {{{subject.name}}} AS details ON leaders.{subject.key} = details.{subject.key}
         """
 
 
 def _most_reviewed(subject: Entity) -> ListTable:
-    sql = _leaders(subject, "review_count", "review_count DESC")
+    sql = _leaders(subject, "review_count", _BY_COUNT)
     return ListTable(f"popular_{subject.name}_review_count", subject, _schema(subject, review_count=BIGINT), sql)
 
 
 def _best_rated(subject: Entity, mean: str) -> ListTable:
-    sql = _leaders(subject, f"mean_rating AS {mean}", f"round(mean_rating, {COMPARED_DECIMALS}) DESC NULLS FIRST")
+    sql = _leaders(subject, f"mean_rating AS {mean}", _BY_RATING)
     return ListTable(f"popular_{subject.name}_average_rating", subject, _schema(subject, **{mean: DOUBLE}), sql, mean)
 
 

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from stackroom.analytics import lists
 from stackroom.analytics.tables import Analytics
-from stackroom.concurrency import side_by_side
-from stackroom.entities import AUTHORS, BOOKS, RECORD_TIME, REVIEWS
+from stackroom.entities import RECORD_TIME, REVIEWS
 from stackroom.functions.dates import ReportWindow, wall_clock
 from stackroom.operators.versions import newest_versions
 from stackroom.scratch import Workspace
 from stackroom.sources.archive import EARLIER_REPORT_WINDOW, REPORT_WINDOW, Archive
-from stackroom.transform.cleaning import current_records
 from stackroom.zones import Zones
 
 log = logging.getLogger(__name__)
@@ -64,12 +62,10 @@ def analytics_refresh(
     archive = Archive(spark, data_dir)
     analytics = Analytics(spark, Zones.scratch(spark).analytics)
     span = ReportWindow(min(window.start for window in windows), max(window.end for window in windows))
-    current = {subject: current_records(archive.raw(subject), subject) for subject in (AUTHORS, BOOKS)}
-    current[REVIEWS] = _current_reviews(archive, span)
     with Workspace(spark) as workspace:
-        sources = dict(zip(current, side_by_side(spark, workspace.table, list(current.values()))))
+        sources = {**archive.all_raw(), REVIEWS: workspace.table(_current_reviews(archive, span))}
         for window in windows:
-            analytics.refresh(window, sources)
+            analytics.refresh(window, sources, raw_details=True)
     for name in analytics.empty_tables():
         log.warning("the analytics table %s is empty", name)
     return analytics.contents()
@@ -77,8 +73,8 @@ def analytics_refresh(
 
 def _refreshed(archive: Archive, table: lists.ListTable, window: ReportWindow) -> DataFrame:
     analytics = Analytics(archive.spark, Zones.scratch(archive.spark).analytics, [table])
-    details = current_records(archive.raw(table.subject), table.subject)
-    analytics.refresh(window, {REVIEWS: _current_reviews(archive, window), table.subject: details})
+    sources = {REVIEWS: _current_reviews(archive, window), table.subject: archive.raw(table.subject)}
+    analytics.refresh(window, sources, raw_details=True)
     return analytics.read(table, window)
 
 

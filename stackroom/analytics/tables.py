@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackroom.analytics.lists import ALL_LISTS, LIST_SIZE, ListTable, totals_statement
+from stackroom.analytics.lists import ALL_LISTS, LIST_SIZE, ListTable, shortlist_statement, totals_statement
 from stackroom.analytics.statements import Statement, run_statements
 from stackroom.concurrency import side_by_side
 from stackroom.entities import REVIEWS, TIMESTAMP, Entity, extended
@@ -17,6 +18,7 @@ from stackroom.quality.gate import empty_tables
 from stackroom.scratch import Workspace
 from stackroom.storage.catalog import Namespace
 from stackroom.storage.table import Table
+from stackroom.transform.cleaning import current_records
 
 
 def is_of_window(window: ReportWindow) -> Column:
@@ -53,10 +55,44 @@ class Analytics:
     def read(self, definition: ListTable, window: ReportWindow) -> DataFrame:
         return self.table(definition).read([window.label]).select(*definition.schema.fieldNames())
 
-    def refresh(self, window: ReportWindow, sources: Mapping[Entity, DataFrame], list_size: int = LIST_SIZE) -> None:
-        """Recompute the window from current reviews, authors and books, creating tables that are missing."""
-        subjects = list(dict.fromkeys(definition.subject for definition in self.lists))
-        side_by_side(self.spark, lambda subject: self._refresh_subject(subject, window, sources, list_size), subjects)
+    def refresh(
+        self,
+        window: ReportWindow,
+        sources: Mapping[Entity, DataFrame],
+        list_size: int = LIST_SIZE,
+        raw_details: bool = False,
+    ) -> None:
+        """Recompute the window from current reviews, authors and books, creating tables that are missing.
+
+        The tables are filled one after the other, and none changes after one has failed. With `raw_details`,
+        authors and books are given in all their versions, and only the listed ones are reduced and cleaned.
+        """
+        lists = {definition.name: definition for definition in self.lists}
+        bounds = {"window_start": window.start, "window_end": window.end}
+        parameters = {"list_size": list_size, **{name: bound.isoformat() for name, bound in bounds.items()}}
+
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            stamped = rows.withColumns({column: wall_clock(bound) for column, bound in bounds.items()})
+            self.table(lists[name]).replace(stamped, [window.label], into=window.label)
+            return self.read(lists[name], window)
+
+        with Workspace(self.spark) as workspace:
+
+            def inputs_of(subject: Entity) -> dict[str, DataFrame]:
+                """What the subject's lists read. This changes no table, and is written down only if they share it."""
+                is_shared = sum(definition.subject == subject for definition in self.lists) > 1
+                steps = [totals_statement(subject), *([shortlist_statement(subject)] if is_shared else [])]
+                given = {entity.name: sources[entity] for entity in (REVIEWS, subject)}
+                keep = (lambda _name, rows: workspace.table(rows)) if is_shared else None
+                inputs = run_statements(self.spark, steps, parameters, given, keep)
+                if raw_details:
+                    inputs[subject.name] = current_records(inputs[subject.name], subject)
+                return inputs
+
+            subjects = list({definition.subject for definition in self.lists})
+            inputs = ChainMap(*side_by_side(self.spark, inputs_of, subjects))
+            statements = [Statement(name, table.sql) for name, table in lists.items()]
+            run_statements(self.spark, statements, parameters, inputs, store)
 
     def empty_tables(self) -> list[str]:
         return empty_tables(self.spark, self.names_of(self.lists))
@@ -81,23 +117,3 @@ class Analytics:
             F.max("review_count").cast("bigint").alias("review_count"),
             F.max("mean_rating").cast("double").alias("mean_rating"),
         ).drop("window_end")
-
-    def _refresh_subject(
-        self, subject: Entity, window: ReportWindow, sources: Mapping[Entity, DataFrame], list_size: int
-    ) -> None:
-        lists = {definition.name: definition for definition in self.lists if definition.subject == subject}
-        statements = [totals_statement(subject), *(Statement(name, table.sql) for name, table in lists.items())]
-        bounds = {"window_start": window.start, "window_end": window.end}
-        parameters = {"list_size": list_size, **{name: bound.isoformat() for name, bound in bounds.items()}}
-        inputs = {"reviews": sources[REVIEWS], "details": sources[subject]}
-
-        with Workspace(self.spark) as workspace:
-
-            def store(name: str, rows: DataFrame) -> DataFrame:
-                if name not in lists:
-                    return workspace.table(rows) if len(lists) > 1 else rows
-                stamped = rows.withColumns({column: wall_clock(bound) for column, bound in bounds.items()})
-                self.table(lists[name]).replace(stamped, [window.label], into=window.label)
-                return self.read(lists[name], window)
-
-            run_statements(self.spark, statements, parameters, inputs, store)

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from stackroom.analytics import lists, queries
 from stackroom.analytics.statements import Statement, run_statements
 from stackroom.analytics.tables import Analytics
-from stackroom.entities import AUTHORS, REVIEWS
+from stackroom.entities import AUTHORS, BOOKS, REVIEWS
 from stackroom.functions.dates import ReportWindow
 from stackroom.quality.gate import EmptyTableError, require_rows, row_count_report
 from tests.comparison import assert_same_rows
@@ -76,6 +76,18 @@ def test_statements_run_once_each_until_one_fails(spark, zones):
     assert_same_rows(spark.table(table), [(text,)])
 
 
+def test_no_table_changes_after_a_statement_of_the_refresh_has_failed(spark, zones):
+    sources = {
+        REVIEWS: versions(spark, REVIEWS, "review_id author_id book_id time", [(1, 1, 1, may(2))]),
+        AUTHORS: versions(spark, AUTHORS, "author_id", [(1,)]).drop("name"),
+        BOOKS: versions(spark, BOOKS, "book_id", [(1,)]),
+    }
+    analytics = Analytics(spark, zones.analytics)
+    with pytest.raises(AnalysisException, match="name"):
+        analytics.refresh(MAY, sources)
+    assert not any(analytics.table(definition).is_written for definition in analytics.lists)
+
+
 def test_the_gate_names_the_first_empty_table(spark):
     for name, size in (("filled", 2), ("unfilled", 0), ("also_unfilled", 0)):
         spark.range(size).selectExpr("NULL AS nothing").createOrReplaceTempView(name)
