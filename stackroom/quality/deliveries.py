@@ -89,8 +89,8 @@ def lateness(arrived: DataFrame) -> DataFrame:
 def volume_anomalies(arrived: DataFrame, days: int = 7, factor: float = 2) -> DataFrame:
     """Per entity and day from the first delivery to the last: its rows, the usual number, and a `verdict`.
 
-    The usual number is the median of the `days` days before. A day is `missing` without rows, and `low`
-    or `high` if it is off by more than `factor`. A table that is not empty can hide all three.
+    The usual number is the median of the last `days` days that had a delivery. A day is `missing` without
+    rows, and `low` or `high` if it is off by more than `factor`. A table that is not empty can hide all three.
     """
     counts = arrived.groupBy("entity", BATCH_DATE).agg(F.count("*").alias("row_count"))
     span = counts.agg(
@@ -98,11 +98,13 @@ def volume_anomalies(arrived: DataFrame, days: int = 7, factor: float = 2) -> Da
     )
     calendar = span.selectExpr("explode(entities) AS entity", "dates").withColumn(BATCH_DATE, F.explode("dates"))
     volumes = calendar.drop("dates").join(counts, ["entity", BATCH_DATE], "left").fillna(0, ["row_count"])
-    days_before = Window.partitionBy("entity").orderBy(BATCH_DATE).rowsBetween(-days, -1)
+    earlier = Window.partitionBy("entity").orderBy(BATCH_DATE).rowsBetween(Window.unboundedPreceding, -1)
+    numbered = volumes.withColumn("deliveries", F.expr("count_if(row_count > 0)").over(earlier))
+    days_before = Window.partitionBy("entity").orderBy("deliveries").rangeBetween(-days, -1)
     rows, usual = F.col("row_count"), F.col("usual_rows")
     verdict = F.when(rows == 0, "missing").when(rows * factor < usual, "low").when(rows > usual * factor, "high")
-    compared = volumes.withColumn("usual_rows", F.percentile(rows, 0.5).over(days_before))
-    return compared.withColumn("verdict", verdict.otherwise("usual"))
+    compared = numbered.withColumn("usual_rows", F.percentile(F.nullifzero(rows), 0.5).over(days_before))
+    return compared.withColumn("verdict", verdict.otherwise("usual")).drop("deliveries")
 
 
 def date_readability(reviews: DataFrame) -> DataFrame:

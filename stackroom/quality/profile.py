@@ -31,7 +31,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     cells = stack({name: _cells(rows) for name, rows in tables.items()}, "entity")
     values = cells.groupBy("entity", "column_name", "value").count()
-    return values.groupBy("entity", "column_name").agg(
+    # Every declared column gets a count of no nulls, so that an empty table is profiled too.
+    declared = stack({name: _no_cells(rows) for name, rows in tables.items()}, "entity")
+    return values.union(declared).groupBy("entity", "column_name").agg(
         F.sum("count").alias("row_count"),
         F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
         F.expr("sum(IF(value = '', count, 0)) AS empty_count"),
@@ -53,6 +55,11 @@ def id_summary(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
     return complete.withColumn("passed", F.col("row_count") > 0)
 
 
+def _no_cells(rows: DataFrame) -> DataFrame:
+    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+    return names.selectExpr("column_name", "CAST(NULL AS STRING) AS value", "0L AS count")
+
+
 def _cells(rows: DataFrame) -> DataFrame:
     """Every cell as text. Adding zero makes -0.0 and 0.0, which are equal, also read the same."""
     texts = (f"CAST(`{c.name}`{' + 0' if c.dataType == DOUBLE else ''} AS STRING) AS `{c.name}`" for c in rows.schema)

@@ -11,8 +11,9 @@ WITH cells AS (
     SELECT 'users', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_users)
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
 )
-SELECT entity, column_name, count(*) AS row_count, count(*) - count(text) AS null_count,
+SELECT entity, column_name, count(cells.entity) AS row_count, row_count - count(text) AS null_count,
     count(*) FILTER (text = '') AS empty_count, count(DISTINCT text) AS distinct_count
-FROM cells
+FROM (SELECT table_name[5:] AS entity, column_name FROM information_schema.columns WHERE table_name LIKE 'raw_%')
+LEFT JOIN cells USING (entity, column_name)
 WHERE column_name != 'batch_date'
-GROUP BY ALL
+GROUP BY entity, column_name

@@ -8,14 +8,22 @@ volumes AS (
     SELECT entity, batch_date, count(arrivals.entity) AS row_count
     FROM calendar LEFT JOIN arrivals USING (entity, batch_date)
     GROUP BY entity, batch_date
+),
+compared AS (
+    SELECT *, (
+        SELECT median(row_count) FROM (
+            FROM volumes AS earlier
+            WHERE earlier.entity = volumes.entity AND earlier.batch_date < volumes.batch_date AND earlier.row_count > 0
+            ORDER BY earlier.batch_date DESC LIMIT 7
+        )
+    ) AS usual_rows
+    FROM volumes
 )
 SELECT *,
-    median(row_count) OVER (PARTITION BY entity ORDER BY batch_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
-        AS usual_rows,
     CASE
         WHEN row_count = 0 THEN 'missing'
         WHEN row_count < usual_rows / 2 THEN 'low'
         WHEN row_count > usual_rows * 2 THEN 'high'
         ELSE 'usual'
     END AS verdict
-FROM volumes
+FROM compared

@@ -70,3 +70,14 @@ def test_missing_thin_and_swollen_days_are_marked(spark):
     rows = arrived(spark, *((1, None, may_day(day)) for day, count in enumerate(volumes, 1) for _ in range(count)))
     verdicts = [row.verdict for row in sorted(deliveries.volume_anomalies(rows).collect())]
     assert verdicts == ["usual", "usual", "usual", "missing", "low", "usual", "usual", "high"]
+
+
+def test_normal_days_after_an_outage_are_usual(spark):
+    rows = arrived(spark, *((1, None, may_day(day)) for day in (1, 2, 3, 12, 13, 14, 15) for _ in range(4)))
+    verdicts = [row.verdict for row in sorted(deliveries.volume_anomalies(rows).collect())]
+    assert verdicts == ["usual"] * 3 + ["missing"] * 8 + ["usual"] * 4
+
+
+def test_an_empty_table_is_profiled_with_zeros(spark):
+    profile = profile_columns({"shelves": frame(spark, "id bigint, name string", [])})
+    assert_same_rows(profile, [("shelves", "id", 0, 0, 0, 0), ("shelves", "name", 0, 0, 0, 0)])
