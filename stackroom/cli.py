@@ -25,11 +25,13 @@ from stackroom.session import build_session
 from stackroom.sources.archive import Archive
 from stackroom.sources.csv_files import export_gzip
 from stackroom.sources.jdbc import Database
+from stackroom.sources.landing import FileZone
 from stackroom.storage.table import MIN_BUCKETS
-from stackroom.streaming.landing import LandingIngest, landing_streams
+from stackroom.streaming.landing import LandingIngest
 from stackroom.transform.feed import FeedFiles
 from stackroom.transform.processed import ProcessedZone
 from stackroom.warehouse.batches import catch_up
+from stackroom.warehouse.keyed import FILE_BYTES
 from stackroom.warehouse.staging import Staging
 from stackroom.warehouse.tables import Warehouse
 from stackroom.zones import Zones
@@ -86,22 +88,27 @@ def _rebuild(arguments: argparse.Namespace) -> None:
     warehouse.rebuild(Archive(spark, arguments.archive).all_raw())
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Fold the loads of the warehouse tables into evenly sized files."""
+    Warehouse(_spark(arguments), _zones(arguments).warehouse).compact(arguments.file_bytes)
+
+
 def _ingest(arguments: argparse.Namespace) -> None:
     """Append newly landed files to typed tables, once or continuously."""
     spark = _spark(arguments)
-    job = LandingIngest(spark, f"{arguments.root}/ingested")
-    streams = landing_streams(spark, _zones(arguments).landing)
+    landing = FileZone(spark, _zones(arguments).landing)
+    job = LandingIngest(spark, f"{arguments.root}/ingested", landing, arguments.day, arguments.allow_non_finite)
     if arguments.every:
-        job.start(*streams, every=arguments.every)
+        job.start(landing.arrivals(), every=arguments.every)
         spark.streams.awaitAnyTermination()
     else:
-        job.run_available(*streams)
+        job.run_available(landing.arrivals())
 
 
 def _split_feed(arguments: argparse.Namespace) -> None:
-    """Split a delivery of wide source records, and append it to the four entity outputs."""
+    """Split a delivery of wide source records, and append it to the four entity outputs of a landing zone."""
     spark = _spark(arguments)
-    FeedFiles(spark, arguments.output).append(spark.read.parquet(arguments.feed), arguments.number)
+    FeedFiles(spark, arguments.output, arguments.day).append(spark.read.parquet(arguments.feed), arguments.number)
 
 
 def _high_rated(arguments: argparse.Namespace) -> None:
@@ -188,7 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     zones.add_argument("--landing", help="landing zone, if it is not <root>/landing")
     layout.add_argument("--buckets", type=int, default=MIN_BUCKETS, help="author buckets of new or rebuilt tables")
     loading.add_argument("--since", type=date.fromisoformat, help="skip files that landed before this day")
-    loading.add_argument("--allow-non-finite", action="store_true", help="accept NaN and Infinity as ratings")
+    non_finite = {"action": "store_true", "help": "accept NaN and Infinity as ratings"}
+    loading.add_argument("--allow-non-finite", **non_finite)
     loading.add_argument("--max-rejected-share", type=float, default=1.0, help="fail above this share of bad records")
     window.add_argument(
         "--window", nargs=2, required=True, type=datetime.fromisoformat, metavar=("START", "END"), help="both excluded"
@@ -212,14 +220,20 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, zones)
     command("catch-up", _catch_up, zones, layout, archive)
     command("rebuild", _rebuild, zones, layout, archive)
-    command("ingest", _ingest, zones).add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    command("compact", _compact, zones).add_argument("--file-bytes", type=int, default=FILE_BYTES)
     command("publish", _publish, zones).add_argument("--database", required=True, **database)
     command("retired", _retired, zones).add_argument("--keep", type=int, default=2, help="versions to keep per table")
 
+    ingest = command("ingest", _ingest, zones)
+    ingest.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    ingest.add_argument("--day", type=date.fromisoformat, help="take the plain files as this day's delivery")
+    ingest.add_argument("--allow-non-finite", **non_finite)
+
     feed = command("split-feed", _split_feed)
+    feed.add_argument("--day", type=date.fromisoformat, help="the batch to add to, if not today's")
     feed.add_argument("--feed", required=True, help="the delivery, as Parquet")
-    feed.add_argument("--number", required=True, type=int, help="the delivery's number, which must rise")
-    feed.add_argument("--output", required=True, help="folder of the four outputs")
+    feed.add_argument("--number", required=True, type=int, help="the delivery's number, which is taken only once")
+    feed.add_argument("--output", required=True, help="the landing zone")
 
     source = command("high-rated", _high_rated, naming, result).add_mutually_exclusive_group(required=True)
     source.add_argument("--root", **root)

@@ -11,6 +11,7 @@ from stackroom.functions.dates import ReportWindow
 from stackroom.plans.load import LoadOptions, load_warehouse
 from stackroom.quality.gate import require_rows
 from stackroom.quality.profile import id_summary
+from stackroom.warehouse.keyed import MOST_LOADS
 from stackroom.warehouse.tables import Warehouse
 from stackroom.zones import Zones
 
@@ -30,6 +31,7 @@ def run_daily(
 ) -> DataFrame:
     """Run the whole day; any failed step or check raises. Returns a summary of the ten tables, not yet computed."""
     warehouse = load_warehouse(spark, zones, options)
+    warehouse.compact(from_loads=MOST_LOADS)
     require_rows(spark, warehouse.table_names)
     analytics = Analytics(spark, zones.analytics)
     refresh_analytics(warehouse, analytics, window)

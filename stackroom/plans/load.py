@@ -5,20 +5,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from stackroom.concurrency import side_by_side
-from stackroom.entities import ENTITIES, Entity
+from stackroom.entities import BATCH_DATE, ENTITIES
+from stackroom.frames import union_all
 from stackroom.scratch import Workspace
 from stackroom.sources.intake import take_in
-from stackroom.sources.landing import FileZone, refill_working_zone
+from stackroom.sources.landing import FileZone, full_path, refill_working_zone
 from stackroom.sources.records import accepted
 from stackroom.storage.table import MIN_BUCKETS
 from stackroom.transform.processed import ProcessedZone
-from stackroom.warehouse.batches import claim_batches
+from stackroom.warehouse.history import LoadHistory
 from stackroom.warehouse.staging import Staging
 from stackroom.warehouse.tables import Warehouse
-from stackroom.warehouse.upsert import upsert
 from stackroom.zones import Zones
 
 
@@ -37,29 +38,55 @@ class LoadOptions:
 
 
 def load_warehouse(spark: SparkSession, zones: Zones, options: LoadOptions = LoadOptions()) -> Warehouse:
-    """Bring the landed files into the warehouse, as if their days were loaded in order.
+    """Bring the files that are not loaded yet into the warehouse, as if all days were loaded in order.
 
     The four entities run side by side and each table commits on its own. A failure in any step is
     raised. Running the job again, after a failure or a success, leads to the same tables.
     """
-    working = refill_working_zone(FileZone(spark, zones.landing), zones.working, options.since)
-    processed = ProcessedZone(spark, zones.processed)
-    staging = Staging(spark, zones.staging)
-    warehouse = Warehouse(spark, zones.warehouse, options.buckets)
+    landing, processed = FileZone(spark, zones.landing), ProcessedZone(spark, zones.processed)
+    staging, warehouse = Staging(spark, zones.staging), Warehouse(spark, zones.warehouse, options.buckets)
+    histories = [warehouse.history(entity) for entity in ENTITIES]
 
-    def load_entity(entity: Entity) -> None:
-        with Workspace(spark) as workspace:
+    with Workspace(spark) as workspace:
+        loaded = union_all(history.files() for history in histories)
+        pending = workspace.table(_pending_files(landing.listing(options.since), loaded))
+        days = pending.select("entity", BATCH_DATE, "continues").distinct().collect()
+        working = refill_working_zone(landing, zones.working, pending)
+
+        def load_entity(history: LoadHistory) -> None:
+            entity = history.entity
+            own_days = [day for day in days if day.entity == entity.name]
+            if history.table.is_written and not own_days:
+                history.table.publish()
+                return
+            files = pending.where(F.col("entity") == entity.name)
             checked = take_in(
                 working,
                 entity,
                 zones.quarantine,
-                since=options.since,
+                files=files.withColumn("path", full_path()),
                 allow_non_finite=options.allow_non_finite,
                 max_rejected_share=options.max_rejected_share,
                 checked_path=workspace.new_path(),
             )
-            processed.write(entity, claim_batches(warehouse, entity, accepted(checked)))
-        upsert(warehouse.table(entity), staging.bulk_load(entity, processed), entity.key)
+            continued = [day[BATCH_DATE] for day in own_days if day.continues]
+            processed.write(entity, *history.claim(accepted(checked), continued))
+            history.commit(staging.bulk_load(entity, processed), files=files)
 
-    side_by_side(spark, load_entity, ENTITIES)
+        side_by_side(spark, load_entity, histories)
     return warehouse
+
+
+def _pending_files(listing: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The new files, and whether each `continues` a batch of which other files are loaded.
+
+    If a loaded file has changed since, its entity's files of that day are all read again, as one whole batch.
+    """
+    batch, state = ["entity", BATCH_DATE], F.struct("size_bytes", "written_at")
+    states = loaded.groupBy(*batch, "path").agg(F.collect_set(state).alias("loaded_as"))
+    begun = loaded.select(*batch, F.lit(True).alias("is_begun")).distinct()
+    files = listing.where("entity IS NOT NULL").join(states, [*batch, "path"], "left").join(begun, batch, "left")
+    has_changed = F.coalesce(~F.array_contains("loaded_as", state), F.lit(False))
+    judged = files.withColumn("is_redone", F.bool_or(has_changed).over(Window.partitionBy(*batch)))
+    pending = judged.where("loaded_as IS NULL OR is_redone")
+    return pending.selectExpr(*listing.columns, "is_begun IS TRUE AND NOT is_redone AS continues")

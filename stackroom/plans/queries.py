@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stackroom.concurrency import side_by_side
-from stackroom.entities import BATCH_DATE, ENTITIES, REVIEWS
+from stackroom.entities import BATCH_DATE, ENTITIES, REVIEWS, Entity
 from stackroom.functions.dates import ReportWindow
 from stackroom.plans.daily import run_daily
 from stackroom.plans.load import LoadOptions, load_warehouse
-from stackroom.sources.archive import REPORT_WINDOW, Archive
+from stackroom.plans.retention import free_own_copies, stored_records
+from stackroom.quality.gate import require_rows
+from stackroom.sources.archive import LAST_DELIVERY, REPORT_WINDOW, SECOND_LOAD_FROM, Archive, split_loads
 from stackroom.sources.landing import FileZone
 from stackroom.sources.queries import restored_landing_zone
 from stackroom.storage.table import buckets_for
+from stackroom.transform.feed import FeedFiles
+from stackroom.transform.queries import listed_together
 from stackroom.warehouse.batches import stored_ids
 from stackroom.zones import Zones
 
@@ -32,3 +39,29 @@ def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     restored_landing_zone(archive, zones)
     warehouse = load_warehouse(spark, zones, LoadOptions(buckets=buckets_for(archive.landed_size_in_bytes())))
     return stored_ids(warehouse).drop("first_batch").withColumnRenamed("last_batch", BATCH_DATE)
+
+
+def feed_to_warehouse(spark: SparkSession, data_dir: str, second_from: date = SECOND_LOAD_FROM) -> DataFrame:
+    """Split two deliveries of the wide feed into the landing zone, load after each, and list the stored rows."""
+    zones = Zones.scratch(spark)
+    files = FeedFiles(spark, zones.landing, day=LAST_DELIVERY)
+    for delivery_no, delivery in enumerate(split_loads(Archive(spark, data_dir).review_feed(), second_from), 1):
+        files.append(delivery, delivery_no)
+        warehouse = load_warehouse(spark, zones, LoadOptions(allow_non_finite=True))
+    require_rows(spark, warehouse.table_names)
+    return listed_together(warehouse.read)
+
+
+def zone_cleanup(spark: SparkSession, data_dir: str, second_from: date = SECOND_LOAD_FROM) -> DataFrame:
+    """Run two loads, free the first one's passing copies, and count the records that each zone still stores."""
+    archive, zones = Archive(spark, data_dir), Zones.scratch(spark)
+
+    def deliver(load: int, entity: Entity) -> None:
+        rows = split_loads(archive.raw(entity), second_from)[load]
+        FileZone(spark, zones.landing).deliver(rows, entity, second_from + timedelta(days=load - 1))
+
+    for load in (0, 1):
+        side_by_side(spark, partial(deliver, load), ENTITIES)
+        load_warehouse(spark, zones, LoadOptions(allow_non_finite=True))
+    free_own_copies(spark, zones)
+    return stored_records(spark, zones)

@@ -1,18 +1,60 @@
-"""What earlier runs have left behind. The library deletes none of it; that is for the storage's own tools."""
+"""What loads leave behind. A run frees the copies that it made itself, and lists all else for a retention job."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stackroom.entities import ENTITIES, Entity
+from stackroom.frames import stack, union_all
+from stackroom.sources.csv_files import read_csv
+from stackroom.sources.records import read_records
 from stackroom.storage.files import Folder
 from stackroom.storage.snapshots import VersionedFolder
+from stackroom.warehouse.tables import Warehouse
 from stackroom.zones import Zones
 
 
 def retired_paths(spark: SparkSession, zones: Zones, keep_versions: int = 2) -> list[str]:
     """The folders, in all zones, that none of their table's last `keep_versions` versions reads."""
-    tables = [zones.working]
-    for zone in (zones.quarantine, zones.processed, zones.staging.path, zones.warehouse.path, zones.analytics.path):
-        folder = Folder(spark, zone)
-        tables += map(folder.child, folder.names())
-    return [path for table in tables for path in VersionedFolder(spark, table).retired_paths(keep_versions)]
+    lasting = _tables_in(spark, zones.quarantine, zones.warehouse.path, zones.analytics.path)
+    return [path for table in _passing(spark, zones) + lasting for path in table.retired_paths(keep_versions)]
+
+
+def free_own_copies(spark: SparkSession, zones: Zones) -> None:
+    """Remove the working, processed and staging copies that this process wrote and a later load has replaced."""
+    for table in _passing(spark, zones):
+        for path in table.retired_paths(keep_versions=1):
+            Folder(spark, path).discard()
+
+
+def stored_records(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Per `zone` and `entity`, the `row_count` of all files on storage, hidden ones too, or of the warehouse table."""
+
+    def copies(path: str) -> list[str]:
+        return VersionedFolder(spark, path).stored_paths()
+
+    def counts(entity: Entity) -> DataFrame:
+        schema, name = entity.stored_schema, entity.name
+        contents = {
+            "landing": [read_records(spark, zones.landing, entity)],
+            "working": [read_records(spark, path, entity) for path in copies(zones.working)],
+            "processed": [read_csv(spark, path, schema) for path in copies(f"{zones.processed}/{name}")],
+            "staging": [spark.read.schema(schema).parquet(path) for path in copies(zones.staging.path_of(name))],
+            "warehouse": [Warehouse(spark, zones.warehouse).read(entity)],
+        }
+        zero = spark.range(1, numPartitions=1).toDF("rows")
+        marks = {zone: [zero, *(rows.selectExpr("1L AS rows") for rows in held)] for zone, held in contents.items()}
+        return stack({zone: union_all(frames) for zone, frames in marks.items()}, "zone")
+
+    marks = stack({entity.name: counts(entity) for entity in ENTITIES}, "entity")
+    return marks.groupBy("zone", "entity").agg(F.sum("rows").alias("row_count"))
+
+
+def _passing(spark: SparkSession, zones: Zones) -> list[VersionedFolder]:
+    return [VersionedFolder(spark, zones.working), *_tables_in(spark, zones.processed, zones.staging.path)]
+
+
+def _tables_in(spark: SparkSession, *zones: str) -> list[VersionedFolder]:
+    folders = [Folder(spark, zone) for zone in zones]
+    return [VersionedFolder(spark, folder.child(name)) for folder in folders for name in folder.names()]

@@ -37,8 +37,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_root(spark).rstrip('/')}/stackroom-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def intermediate_path(spark: SparkSession) -> str:
@@ -83,7 +82,8 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._folder = Folder(spark, scratch_path(spark, "work"))
+        parent = Folder(spark, _application_root(spark))
+        self._folder = Folder(spark, parent.child(parent.new_child("work")))
         self._cached: list[DataFrame] = []
 
     def __enter__(self) -> Workspace:
@@ -105,3 +105,7 @@ class Workspace:
         """Keep `rows` on the executors. Unlike a written table, a cache keeps its partitioning."""
         self._cached.append(rows.persist())
         return rows
+
+
+def _application_root(spark: SparkSession) -> str:
+    return f"{shared_root(spark).rstrip('/')}/stackroom-{spark.sparkContext.applicationId}"

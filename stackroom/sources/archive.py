@@ -7,8 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackroom.entities import BATCH_DATE, BIGINT, DATE, ENTITIES, STRING, Entity, extended, schema_of
-from stackroom.functions.dates import ReportWindow
+from stackroom.entities import BATCH_DATE, BIGINT, DATE, ENTITIES, RECORD_TIME, STRING, Entity, extended, schema_of
+from stackroom.functions.dates import ReportWindow, wall_clock
 from stackroom.operators.versions import newest_versions
 from stackroom.storage.files import Folder
 
@@ -19,6 +19,7 @@ REPORT_WINDOW = ReportWindow(datetime(2024, 5, 1), datetime(2024, 5, 31))
 EARLIER_REPORT_WINDOW = ReportWindow(datetime(2024, 4, 1), datetime(2024, 4, 30))
 SECOND_LOAD_FROM = date(2024, 5, 15)
 LAST_DELIVERY = date(2024, 6, 30)
+NEXT_DELIVERY = date(2024, 7, 1)
 TRAIN_BEFORE = datetime(2024, 6, 15)
 
 
@@ -37,9 +38,10 @@ class Archive:
     def all_raw(self) -> dict[Entity, DataFrame]:
         return {entity: self.raw(entity) for entity in ENTITIES}
 
-    def current(self, entity: Entity) -> DataFrame:
-        """The newest version of each record, not yet cleaned."""
-        return newest_versions(self.raw(entity).drop(BATCH_DATE), entity.key)
+    def current(self, entity: Entity, before: datetime | None = None) -> DataFrame:
+        """The newest version of each record, of all or of those recorded `before` a moment, not yet cleaned."""
+        rows = self.raw(entity).drop(BATCH_DATE)
+        return newest_versions(rows.where(F.col(RECORD_TIME) < wall_clock(before)) if before else rows, entity.key)
 
     def review_feed(self) -> DataFrame:
         """Wide source records: a review together with its reader, book and author."""

@@ -21,13 +21,13 @@ from pyarrow import fs
 Batches = Iterable[pa.RecordBatch]
 
 DRAFTS = "_incoming"
-LISTING_SCHEMA = "path string, size_bytes long, written_on date"
+LISTING_SCHEMA = "path string, size_bytes long, written_at long"
 _CHUNK_BYTES = 1 << 20
 _OBJECT_STORES = ("s3", "gcs")
 
 
 def list_files(zone: str, batches: Batches) -> Batches:
-    """For rows of `entry`, every file at or below it: its `path`, `size_bytes` and the UTC day it was `written_on`."""
+    """For rows of `entry`, every file at or below it: its `path`, `size_bytes` and `written_at` in milliseconds."""
     system, root = connect(zone)
     for batch in batches:
         for entry in system.get_file_info([f"{root}/{name}" for name in batch["entry"].to_pylist()]):
@@ -36,7 +36,7 @@ def list_files(zone: str, batches: Batches) -> Batches:
             columns = {
                 "path": pa.array([posixpath.relpath(file.path, root) for file in files], pa.string()),
                 "size_bytes": pa.array([file.size for file in files], pa.int64()),
-                "written_on": pa.array([file.mtime.date() for file in files], pa.date32()),
+                "written_at": pa.array([file.mtime_ns // 10**6 for file in files], pa.int64()),
             }
             yield pa.record_batch(columns)
 
@@ -52,53 +52,36 @@ def write_files(zone: str, batches: Batches) -> Batches:
 
 
 def copy_files(source_zone: str, target_zone: str, batches: Batches) -> Batches:
-    """Copy the file at each row's `path` to its `target_path` in the other zone."""
+    """Copy the file at each row's `path` to its `target_path` in the other zone.
+
+    Within one object store, the store does the copying and no byte passes through the task.
+    """
     source_system, source_root = connect(source_zone)
     target_system, target_root = connect(target_zone)
+    in_one_store = source_system.type_name in _OBJECT_STORES and source_system.equals(target_system)
     for batch in batches:
         for path, target_path in zip(batch["path"].to_pylist(), batch["target_path"].to_pylist()):
-            with (
-                source_system.open_input_stream(f"{source_root}/{path}", compression=None) as source,
-                new_file(target_system, target_root, target_path) as target,
-            ):
-                shutil.copyfileobj(source, target, _CHUNK_BYTES)
+            if in_one_store:
+                source_system.copy_file(f"{source_root}/{path}", f"{target_root}/{target_path}")
+            else:
+                with new_file(target_system, target_root, target_path) as target:
+                    _pour(source_system, f"{source_root}/{path}", target)
         yield batch
 
 
-def copy_ranges(source_zone: str, target_zone: str, batches: Batches) -> Batches:
-    """Write each row's `prefix` to its `target_path`, followed by the bytes of `path` from `start` to `end`."""
-    source_system, source_root = connect(source_zone)
-    target_system, target_root = connect(target_zone)
+def join_parts(parts_folder: str, zone: str, batches: Batches) -> Batches:
+    """Write each row's `header` to its `path` in the zone, followed by all CSV files of a folder."""
+    parts_system, parts_root = connect(parts_folder)
+    parts = [part.path for part in parts_system.get_file_info(fs.FileSelector(parts_root)) if part.extension == "csv"]
     for batch in batches:
         for row in batch.to_pylist():
-            with (
-                source_system.open_input_file(f"{source_root}/{row['path']}") as source,
-                new_file(target_system, target_root, row["target_path"]) as target,
-            ):
-                target.write(row["prefix"].encode())
-                shutil.copyfileobj(source.get_stream(row["start"], row["end"] - row["start"]), target, _CHUNK_BYTES)
+            with new_file(*connect(zone), row["path"]) as target:
+                target.write(row["header"].encode())
+                for part in sorted(parts):
+                    _pour(parts_system, part, target)
         yield batch
 
 
-def count_quotes(zone: str, batches: Batches) -> Batches:
-    """Add the number of `quotes` in `path` from `start` to `end`, and two `line_starts`.
-
-    These are the offsets after the range's first line feed that follows an even, and an odd, number of its quotes.
-    """
-    system, root = connect(zone)
-    for batch in batches:
-        counts, line_starts = [], []
-        for row in batch.to_pylist():
-            with system.open_input_file(f"{root}/{row['path']}") as source:
-                data = np.frombuffer(source.read_at(row["end"] - row["start"], row["start"]), np.uint8)
-            quotes, feeds = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
-            offsets, parities = row["start"] + feeds + 1, np.searchsorted(quotes, feeds) % 2
-            counts.append(len(quotes))
-            line_starts.append([next(iter(offsets[parities == parity]), None) for parity in (0, 1)])
-        counted = batch.append_column("quotes", pa.array(counts, pa.int64()))
-        yield counted.append_column("line_starts", pa.array(line_starts, pa.list_(pa.int64())))
-
-
 def hash_files(zone: str, batches: Batches) -> Batches:
     """Add the `sha256` of the file at each row's `path`."""
     system, root = connect(zone)
@@ -134,3 +117,8 @@ def new_file(system: fs.FileSystem, root: str, path: str) -> Iterator[pa.NativeF
         yield stream
     system.create_dir(posixpath.dirname(final))
     system.move(draft, final)
+
+
+def _pour(system: fs.FileSystem, path: str, target: pa.NativeFile) -> None:
+    with system.open_input_stream(path, compression=None) as source:
+        shutil.copyfileobj(source, target, _CHUNK_BYTES)

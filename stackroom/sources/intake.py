@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stackroom.entities import BATCH_DATE, Entity
-from stackroom.scratch import Workspace, materialize
-from stackroom.sources.landing import FileZone, landed_since
-from stackroom.sources.records import QUARANTINE_SCHEMA, check_records, read_records, rejected
-from stackroom.storage.table import Layout, Table, by_month, month_of
+from stackroom.operators.joins import spread_join
+from stackroom.scratch import materialize
+from stackroom.sources.landing import FileZone
+from stackroom.sources.records import ORIGIN, QUARANTINE_SCHEMA, check_records, read_records, rejected
+from stackroom.storage.table import Layout, Table, by_month
 
 log = logging.getLogger(__name__)
 
@@ -31,23 +31,23 @@ def take_in(
     entity: Entity,
     quarantine: str,
     *,
-    since: date | None = None,
+    files: DataFrame | None = None,
     allow_non_finite: bool = False,
     max_rejected_share: float = 1.0,
     checked_path: str | None = None,
 ) -> DataFrame:
     """Check the entity's files, quarantine the bad records, and return all records with their verdicts.
 
-    The CSV text is parsed once, into Parquet at `checked_path` or in scratch. The quarantine's rows
-    for the days read are replaced, so a rerun does not double them. Once they are there to inspect,
-    BadDeliveryError is raised if they exceed `max_rejected_share` of the records.
+    `files` is a part of the zone's listing to read instead of all. The CSV text is parsed once, into
+    Parquet at `checked_path` or in scratch. The quarantine's rows for these files are replaced, so a rerun
+    does not double them. Once they are there to inspect, BadDeliveryError is raised if they exceed
+    `max_rejected_share` of the records.
     """
-    counts = Observation()
-    with Workspace(zone.spark) as workspace:
-        records = read_records(zone.spark, zone.path, entity, pieces_path=workspace.new_path())
-        judged = check_records(records.where(landed_since(since)), entity, allow_non_finite)
-        checked = materialize(judged.observe(counts, F.count("*"), F.count("reason")), checked_path)
-    _replace_days(quarantine_table(zone.spark, quarantine, entity), rejected(checked), since)
+    files, counts = zone.listing() if files is None else files, Observation()
+    judged = check_records(read_records(zone.spark, zone.path, entity, files=files), entity, allow_non_finite)
+    checked = materialize(judged.observe(counts, F.count("*"), F.count("reason")), checked_path)
+    own_files = files.where(F.col("entity") == entity.name).select(*ORIGIN)
+    _replace_files(quarantine_table(zone.spark, quarantine, entity), rejected(checked), own_files)
 
     total, bad = counts.get.values()
     outcome = f"{bad} of {total} records of {entity.name} went to {quarantine}"
@@ -69,7 +69,8 @@ def verdict_counts(files: DataFrame, checked: DataFrame) -> DataFrame:
     return files.select("file_id", "entity").join(counts, "file_id", "left").fillna(0, list(verdicts))
 
 
-def _replace_days(quarantine: Table, records: DataFrame, since: date | None) -> None:
-    """Months before that of `since` keep their files."""
-    months = [month for month in quarantine.partitions if month >= month_of(since or date.min)]
-    quarantine.replace(quarantine.read(months).where(~landed_since(since)).unionByName(records), months)
+def _replace_files(quarantine: Table, records: DataFrame, files: DataFrame) -> None:
+    """Only months that already have rows of these files are rewritten."""
+    earlier = spread_join(quarantine.read(), files, ORIGIN, "semi")
+    months = quarantine.partitions_of(earlier) if quarantine.partitions else []
+    quarantine.replace(spread_join(quarantine.read(months), files, ORIGIN, "anti").unionByName(records), months)

@@ -6,8 +6,8 @@ ordinary ones as they are.
 
 A supplier may leave out either folder, down to a plain `reviews.csv` at the top of the landing zone.
 The day is then the one on which the file was written, and the number is derived from its path.
-`<name>` may also be a folder of `part-*.csv` files, as Spark writes them. Working copies always have
-the full path.
+`<name>` may also be a folder of `part-*.csv` files, as Spark writes them, or of numbered deliveries of
+such files. Working copies always have the full path.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackroom.entities import BATCH_DATE, ENTITIES, STRING, Entity, extended
+from stackroom.scratch import Workspace
 from stackroom.sources import file_tasks
 from stackroom.sources.csv_files import write_csv
 from stackroom.storage.files import Folder
@@ -31,8 +32,8 @@ log = logging.getLogger(__name__)
 # Ship the task code with each job, so that executors do not need this package installed.
 cloudpickle.register_pickle_by_value(file_tasks)
 
-_FILE_PATH = r"(?s)\A(?:batch_date=([^/]+)/)?(?:file_id=([^/]+)/)?(.+?)(/part-[^/]+\.csv)?\z"
-_LISTED = "path string, size_bytes bigint, written_on date"
+_FILE_PATH = r"(?s)\A(?:batch_date=([^/]+)/)?(?:file_id=([^/]+)/)?(.+?)((?:/delivery=\d+)?/part-[^/]+\.csv)?\z"
+_DAY_MILLISECONDS = 86_400_000
 
 
 def landed_since(day: date | None) -> Column:
@@ -51,7 +52,7 @@ class FileZone:
     def restore(self, files: DataFrame) -> int:
         """Lay archived files (`file_id`, `batch_date`, `file_name`, `content`) out. Returns their number."""
         self.folder.create()
-        contents = files.select(_full_path().alias("path"), F.col("content").cast("binary"))
+        contents = files.select(full_path().alias("path"), F.col("content").cast("binary"))
         return contents.mapInArrow(partial(file_tasks.write_files, self.folder.uri), "path string").count()
 
     def deliver(self, rows: DataFrame, entity: Entity, batch_date: date) -> None:
@@ -59,29 +60,41 @@ class FileZone:
         path = self.folder.child(f"{BATCH_DATE}={batch_date}/{entity.file_name}")
         write_csv(rows.select(*entity.columns), path, append=True)
 
+    def deliver_plain(self, rows: DataFrame, entity: Entity) -> None:
+        """Put `rows` at the top of the zone as the entity's one headed file. Many tasks format it, and one joins it."""
+        with Workspace(self.spark) as workspace:
+            parts = Folder(self.spark, workspace.new_path())
+            write_csv(rows.select(*entity.columns), parts.path, header="false")
+            names = F.lit(entity.file_name).alias("path"), F.lit(",".join(entity.columns) + "\n").alias("header")
+            file = self.spark.range(1, numPartitions=1).select(*names)
+            file.mapInArrow(partial(file_tasks.join_parts, parts.uri, self.folder.uri), file.schema).count()
+
     def listing(self, since: date | None = None) -> DataFrame:
         """One row per file, empty ones included, with the `entity` whose job it would start."""
-        files = self._entries(since).mapInArrow(partial(file_tasks.list_files, self.folder.uri), _LISTED)
-        day, number, name, part = (F.regexp_extract("path", _FILE_PATH, group) for group in range(1, 5))
-        stated_id = F.when(part == "", number.try_cast("bigint"))
-        entities = F.create_map(*(F.lit(text) for entity in ENTITIES for text in (entity.file_name, entity.name)))
-        return files.select(
-            F.coalesce(stated_id, F.xxhash64("path", "written_on")).alias("file_id"),
-            F.when(day == "", F.col("written_on")).otherwise(day.cast("date")).alias(BATCH_DATE),
-            _decoded(name).alias("file_name"),
-            "size_bytes",
-            F.try_element_at(entities, _decoded(name)).alias("entity"),
-            "path",
-        ).where(landed_since(since))
+        list_files = partial(file_tasks.list_files, self.folder.uri)
+        files = self._entries(since).mapInArrow(list_files, file_tasks.LISTING_SCHEMA)
+        return _described(files).where(landed_since(since))
+
+    def arrivals(self) -> DataFrame:
+        """The listing as a stream, in which each path of a file that is not empty appears once."""
+        # By default Spark skips a file that was written over a week before the newest one it has seen.
+        reader = self.spark.readStream.format("binaryFile").options(recursiveFileLookup=True, maxFileAge="36500d")
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        files = reader.load(self.path, schema=schema).select(
+            F.substr("path", F.lit(len(self.path) + 2)).alias("path"),
+            F.col("length").alias("size_bytes"),
+            F.unix_millis("modificationTime").alias("written_at"),
+        )
+        return _described(files)
 
     def checksums(self) -> DataFrame:
         """The listing, with the `sha256` of each file."""
         files = self._spread(self.listing())
         return files.mapInArrow(partial(file_tasks.hash_files, self.folder.uri), extended(files.schema, sha256=STRING))
 
-    def copy_known_files(self, target: FileZone, since: date | None = None) -> int:
-        """Copy the entities' files, byte for byte, to their full paths in `target`. Returns their number."""
-        known = self.listing(since).where("entity IS NOT NULL").select("path", _full_path().alias("target_path"))
+    def copy_known_files(self, files: DataFrame, target: FileZone) -> int:
+        """Copy the entities' files of a listing, byte for byte, to their full paths in `target`. Returns how many."""
+        known = files.where("entity IS NOT NULL").select("path", full_path().alias("target_path"))
         target.folder.create()
         copy = partial(file_tasks.copy_files, self.folder.uri, target.folder.uri)
         return self._spread(known).mapInArrow(copy, known.schema).count()
@@ -100,23 +113,40 @@ class FileZone:
         return files.repartition(self.spark.sparkContext.defaultParallelism)
 
 
-def refill_working_zone(landing: FileZone, path: str, since: date | None = None) -> FileZone:
-    """Make the working zone hold the landing zone's known files and nothing else.
+def refill_working_zone(landing: FileZone, path: str, files: DataFrame | None = None) -> FileZone:
+    """Make the working zone hold nothing but the known files of the landing zone, or of a part of its listing.
 
     The copies go to a new, empty folder that takes the earlier run's place once it is complete.
     """
     with VersionedFolder(landing.spark, path).refilling() as folder:
         working = FileZone(landing.spark, folder)
-        copied = landing.copy_known_files(working, since)
+        copied = landing.copy_known_files(landing.listing() if files is None else files, working)
     log.info("copied %d files to %s", copied, working.path)
     return working
 
 
-def _full_path() -> Column:
+def full_path() -> Column:
+    """Where the working zone keeps a listed file."""
     day = F.col(BATCH_DATE).cast("string")
     return F.format_string("batch_date=%s/file_id=%s/%s", day, "file_id", _encoded("file_name"))
 
 
+def _described(files: DataFrame) -> DataFrame:
+    day, number, name, part = (F.regexp_extract("path", _FILE_PATH, group) for group in range(1, 5))
+    written_on = F.date_from_unix_date(F.floor(F.col("written_at") / _DAY_MILLISECONDS).cast("int"))
+    stated_id = F.when(part == "", number.try_cast("bigint"))
+    entities = F.create_map(*(F.lit(text) for entity in ENTITIES for text in (entity.file_name, entity.name)))
+    return files.select(
+        F.coalesce(stated_id, F.xxhash64("path", written_on)).alias("file_id"),
+        F.when(day == "", written_on).otherwise(day.cast("date")).alias(BATCH_DATE),
+        _decoded(name).alias("file_name"),
+        "size_bytes",
+        F.try_element_at(entities, _decoded(name)).alias("entity"),
+        "path",
+        "written_at",
+    )
+
+
 def _encoded(name: str) -> Column:
     """A name that is empty or all dots cannot name a file, so it gets a leading percent sign."""
     return F.regexp_replace(F.url_encode(name), r"\A(\.*)\z", "%$1")

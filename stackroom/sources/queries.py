@@ -18,6 +18,8 @@ from stackroom.zones import Zones
 ARCHIVE_BYTES_PER_EXPORT_FILE = 128 * 2**20
 MIN_EXPORT_FILES = 8
 
+_PLACE = ("path", "written_at")
+
 
 def restored_landing_zone(archive: Archive, zones: Zones) -> FileZone:
     """The landing zone, filled with the archived files."""
@@ -28,14 +30,14 @@ def restored_landing_zone(archive: Archive, zones: Zones) -> FileZone:
 
 def list_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file in the landing zone, with its size and the entity whose job it would start."""
-    return restored_landing_zone(Archive(spark, data_dir), Zones.scratch(spark)).listing().drop("path")
+    return restored_landing_zone(Archive(spark, data_dir), Zones.scratch(spark)).listing().drop(*_PLACE)
 
 
 def copy_landing_to_working(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the known files to a cleared working zone, and list the copies with their checksums."""
     zones = Zones.scratch(spark)
     landing = restored_landing_zone(Archive(spark, data_dir), zones)
-    return refill_working_zone(landing, zones.working).checksums().drop("entity", "path")
+    return refill_working_zone(landing, zones.working).checksums().drop("entity", *_PLACE)
 
 
 def read_review_files(spark: SparkSession, data_dir: str) -> DataFrame:

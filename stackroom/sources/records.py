@@ -1,17 +1,18 @@
 """Read landed CSV files that cannot be trusted, and tell good records from bad ones.
 
-Fields are read as text and typed afterwards, because Spark's own conversions accept more than the
-format allows (`+1`, `1f`, a date without a time) and do not say why a record failed.
+Spark's CSV source would read a file whose fields span lines in one task, fail on a very wide record, and accept
+more than the format allows (`+1`, `1f`, a date without a time). So every file, whatever its size, is cut into
+records by byte range, and built-in functions split and type the fields.
 """
 
 from __future__ import annotations
 
-from typing import TypeVar
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField
+from pyspark.sql.types import ArrayType, StructField
 
 from stackroom.entities import (
     BATCH_DATE,
@@ -27,22 +28,19 @@ from stackroom.entities import (
     extended,
     schema_of,
 )
-from stackroom.scratch import scratch_path
-from stackroom.session import listing_in_one_wave
-from stackroom.sources.csv_files import FIELD_OPTIONS, READ_OPTIONS
+from stackroom.frames import for_heavy_work
+from stackroom.sources import record_tasks
 from stackroom.sources.landing import FileZone
-from stackroom.sources.large_files import cut_between_records
 
-Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
+cloudpickle.register_pickle_by_value(record_tasks)
 
 WRONG_WIDTH = "wrong_width"
 BAD_VALUE = "bad_value"
 QUARANTINE_SCHEMA = schema_of(file_id=BIGINT, batch_date=DATE, reason=STRING, bad_columns=STRING, record=STRING)
-SPLIT_ABOVE_BYTES = 128 * 2**20
+ORIGIN = [BATCH_DATE, "file_id"]
+RANGE_BYTES = 32 * 2**20
 
-_LEAST_PIECES = 4
-_ORIGIN = {BATCH_DATE: DATE, "file_id": BIGINT}
-_MALFORMED = "_malformed"
+_FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
 
 # How a value of each type must be written.
 _INTEGER = r"-?\d+"
@@ -58,56 +56,44 @@ _NON_FINITE = "NaN|-?Infinity"
 
 
 def read_records(
-    spark: SparkSession, zone: str, entity: Entity, split_above: int = SPLIT_ABOVE_BYTES, pieces_path: str | None = None
+    spark: SparkSession, zone: str, entity: Entity, range_bytes: int = RANGE_BYTES, files: DataFrame | None = None
 ) -> DataFrame:
-    """The records of an entity's files in a zone, as text fields with `batch_date` and `file_id`.
+    """The text of each `record` of an entity's files in a zone, with `batch_date` and `file_id`.
 
-    A file of more than `split_above` bytes is first cut into pieces, at `pieces_path` or in scratch.
+    `files` is a part of the zone's listing to read instead of all. A task reads about `range_bytes` at a time.
     """
-    with listing_in_one_wave(spark):
-        records = _text_fields(spark.read, entity).csv(zone, pathGlobFilter=entity.file_name)
-    is_large = F.col("_metadata.file_size") > split_above
-    if records.where(is_large).select("file_id").isEmpty():
-        return records
-    source, pieces = FileZone(spark, zone), FileZone(spark, pieces_path or scratch_path(spark, "pieces"))
-    large_files = source.listing().where((F.col("entity") == entity.name) & (F.col("size_bytes") > split_above))
-    cut_between_records(source, large_files, pieces, split_above // _LEAST_PIECES)
-    return records.where(~is_large).unionByName(_text_fields(spark.read, entity).csv(pieces.path))
-
-
-def stream_records(spark: SparkSession, zone: str, entity: Entity) -> DataFrame:
-    """Like `read_records`, as a stream of the files that the zone gains. Each file is parsed by one task."""
-    with listing_in_one_wave(spark):
-        # By default Spark skips a file that was written over a week before the newest one it has seen.
-        reader = spark.readStream.option("maxFileAge", "36500d")
-        return _text_fields(reader, entity).csv(zone, pathGlobFilter=entity.file_name)
+    source = FileZone(spark, zone)
+    files = (source.listing() if files is None else files).where(F.col("entity") == entity.name)
+    in_order = Window.partitionBy("path").orderBy("start")
+    starts = _record_starts(source, files.where("size_bytes > 0").select(*ORIGIN, "path", "size_bytes"), range_bytes)
+    pieces = starts.withColumn("end", F.coalesce(F.lead("start").over(in_order), "size_bytes"))
+    read = partial(record_tasks.read_pieces, source.folder.uri, ORIGIN)
+    records = for_heavy_work(pieces).mapInArrow(read, f"{BATCH_DATE} date, file_id bigint, record binary")
+    return records.withColumn("record", F.make_valid_utf8(F.col("record").cast("string")))
 
 
 def check_records(records: DataFrame, entity: Entity, allow_non_finite: bool = False) -> DataFrame:
-    """Type the fields. A bad record also gets its `reason`, its `bad_columns` and its text as `record`."""
-    last = entity.columns[-1]
-    # Records are cut at LF, so the CR of a CRLF is still attached to the last field, a timestamp.
-    fields = records.withColumn(last, F.expr(rf"nullif(regexp_replace(`{last}`, r'\r\z', ''), '')"))
-    typed = fields.selectExpr(
-        *_ORIGIN,
-        _MALFORMED,
-        f"struct({', '.join(f'`{name}`' for name in entity.columns)}) AS _text",
-        *(_typed(column, allow_non_finite) for column in entity.schema),
-    )
-    unfit = ", ".join(
-        f"IF(_text.`{c.name}` IS NOT NULL AND `{c.name}` IS NULL, '{c.name}', NULL)"
-        for c in entity.schema
-        if c.dataType != STRING
+    """Type the fields. A bad record also gets its `reason` and its `bad_columns`, and keeps its text as `record`."""
+    split = records.withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_FIELD), 1))
+    placed = split.selectExpr(
+        *ORIGIN,
+        "record",
+        f"size(fields) = {len(entity.columns)} AS _fits",
+        *(f"get(fields, {place}) AS `{name}`" for place, name in enumerate(entity.columns)),
     )
-    judged = typed.selectExpr("*", f"IF({_MALFORMED} IS NULL, concat_ws(',', {unfit}), '') AS bad_columns")
-    has_bad_value = F.col("bad_columns") != ""
-    return judged.select(
-        *_ORIGIN,
-        *entity.columns,
-        F.when(F.col(_MALFORMED).isNotNull(), WRONG_WIDTH).when(has_bad_value, BAD_VALUE).alias("reason"),
-        "bad_columns",
-        F.when(has_bad_value, F.to_csv("_text", FIELD_OPTIONS)).otherwise(F.col(_MALFORMED)).alias("record"),
+    carried = [*ORIGIN, "record", "_fits"]
+    texts = placed.selectExpr(*carried, *map(_unquoted, entity.columns))
+    converted = [column.name for column in entity.schema if column.dataType != STRING]
+    typed = texts.selectExpr(
+        *carried,
+        *(f"`{name}` IS NOT NULL AS `_has_{name}`" for name in converted),
+        *(_typed(column, allow_non_finite) for column in entity.schema),
     )
+    unfit = ", ".join(f"IF(`_has_{name}` AND `{name}` IS NULL, '{name}', NULL)" for name in converted)
+    judged = typed.selectExpr("*", f"IF(_fits, concat_ws(',', {unfit}), '') AS bad_columns")
+    reason = F.when(~F.col("_fits"), WRONG_WIDTH).when(F.col("bad_columns") != "", BAD_VALUE)
+    record = F.when(reason.isNotNull(), F.col("record"))
+    return judged.select(*ORIGIN, *entity.columns, reason.alias("reason"), "bad_columns", record.alias("record"))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -118,18 +104,39 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select(*QUARANTINE_SCHEMA.fieldNames())
 
 
+def _record_starts(zone: FileZone, files: DataFrame, range_bytes: int) -> DataFrame:
+    """Each file's own `start`, and one between two records for each later range in which a record ends.
+
+    A range either ends in the same state however it starts, or keeps the state, or swaps it. So a range starts in
+    the state that the last one of the first kind ended in, swapped as often as the ones since have done so.
+    """
+    ranges = files.selectExpr("*", f"explode(sequence(0, size_bytes - 1, {range_bytes})) AS cut")
+    followed = for_heavy_work(ranges).mapInArrow(
+        partial(record_tasks.follow_quotes, zone.folder.uri, range_bytes),
+        extended(ranges.schema, first_ends=ArrayType(BIGINT), end_inside=ArrayType(BOOLEAN)),
+    )
+    before = Window.partitionBy("path").orderBy("cut").rowsBetween(Window.unboundedPreceding, -1)
+    counted = followed.withColumn("swaps", F.expr("count_if(end_inside[0] AND NOT end_inside[1])").over(before))
+    settled = F.last(F.expr("IF(end_inside[0] = end_inside[1], int(end_inside[0]) - swaps, NULL)"), ignorenulls=True)
+    state = (F.zeroifnull(settled.over(before)) + F.col("swaps")) % 2
+    start = F.when(F.col("cut") == 0, 0).otherwise(F.get("first_ends", state.cast("int")))
+    return counted.select(*files.columns, start.alias("start")).where("start < size_bytes")
+
+
+def _unquoted(column: str) -> str:
+    name = f"`{column}`"
+    inner = f"""replace(substring({name}, 2, length({name}) - 2), '""', '"')"""
+    return f"""CASE WHEN {name} IN ('', '""') THEN NULL WHEN {name} LIKE '"%"' THEN {inner} ELSE {name} END AS {name}"""
+
+
 def _typed(column: StructField, allow_non_finite: bool) -> str:
     name = f"`{column.name}`"
     if column.dataType == STRING:
         return name
-    spelling = _SPELLINGS[column.dataType]
-    if allow_non_finite and column.dataType == DOUBLE:
-        spelling = f"{spelling}|{_NON_FINITE}"
     value = f"try_cast({name} AS {column.dataType.simpleString()})"
-    return rf"IF({name} RLIKE r'\A(?:{spelling})\z', {value}, NULL) AS {name}"
-
-
-def _text_fields(reader: Reader, entity: Entity) -> Reader:
-    """With only text fields declared, the one thing that makes a record malformed is its width."""
-    schema = extended(schema_of(**dict.fromkeys([*entity.columns, _MALFORMED], STRING)), **_ORIGIN)
-    return reader.schema(schema).options(**READ_OPTIONS, columnNameOfCorruptRecord=_MALFORMED)
+    is_fit = rf"{name} RLIKE r'\A(?:{_SPELLINGS[column.dataType]})\z'"
+    if column.dataType == DOUBLE:
+        is_fit += f" AND abs({value}) < double('inf')"
+        if allow_non_finite:
+            is_fit += rf" OR {name} RLIKE r'\A(?:{_NON_FINITE})\z'"
+    return f"IF({is_fit}, {value}, NULL) AS {name}"

@@ -18,6 +18,8 @@ from stackroom.storage.snapshots import Snapshot, VersionedFolder
 
 PARTITION = "part"
 
+_ALL = f"SELECT * EXCEPT ({PARTITION}, piece) FROM {{table}}"
+
 
 @dataclass(frozen=True)
 class Namespace:
@@ -55,8 +57,8 @@ def version_name(name: str, snapshot: Snapshot) -> str:
     return f"{name}_v{snapshot.version}_{zlib.crc32(json.dumps(snapshot.folders, sort_keys=True).encode()):08x}"
 
 
-def publish(store: VersionedFolder, name: str, schema: StructType, bucket_by: str | None) -> None:
-    """Make `name` read the store's current snapshot.
+def publish(store: VersionedFolder, name: str, schema: StructType, bucket_by: str | None, view: str = _ALL) -> None:
+    """Make `name` read the store's current snapshot, which the SQL of `view` calls `{table}`.
 
     The catalog cannot move several partitions in one step. So each snapshot is defined as a table
     of its own, and `name` is a view that switches to it in one statement. The previous snapshot's
@@ -78,7 +80,7 @@ def publish(store: VersionedFolder, name: str, schema: StructType, bucket_by: st
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(pieces)}")
     # CREATE OR REPLACE would drop the view first, and leave a moment without it.
     verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
-    spark.sql(f"{verb} VIEW {name} AS SELECT * EXCEPT ({PARTITION}, piece) FROM {table}")
+    spark.sql(f"{verb} VIEW {name} AS {view.format(table=table)}")
     if snapshot.version >= 2:
         spark.sql(f"DROP TABLE IF EXISTS {version_name(name, store.snapshot_at(snapshot.version - 2))}")
 

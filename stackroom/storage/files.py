@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_made_by_this_run: set[str] = set()
+
 
 class Folder:
     """A folder on any file system that Spark can reach. Names are relative to it."""
@@ -15,7 +17,6 @@ class Folder:
         given = self._hadoop_path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._system.makeQualified(given).toString()
-        self._made_here = False
 
     @property
     def uri(self) -> str:
@@ -65,14 +66,19 @@ class Folder:
 
     def create(self) -> None:
         """Make the folder if it is missing."""
-        if not self.exists():
-            self._made_here = self._system.mkdirs(self._locate())
+        self._system.mkdirs(self._locate())
+
+    def new_child(self, prefix: str) -> str:
+        """An unused name that starts with `prefix`, for a folder that this run fills and may `discard`."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        _made_by_this_run.add(self.child(name))
+        return name
 
     def discard(self) -> None:
-        """Remove the folder, but only if this very object made it."""
-        if self._made_here:
+        """Remove the folder, but only if this very process made it through `new_child`."""
+        if self.path in _made_by_this_run:
             self._system.delete(self._locate(), True)
-            self._made_here = False
+            _made_by_this_run.discard(self.path)
 
     def _locate(self, name: str = ""):
         return self._hadoop_path(self.child(name))

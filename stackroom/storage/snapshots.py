@@ -8,7 +8,6 @@ Readers follow the newest commit and never see a write that is under way or was
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -31,7 +30,8 @@ class Snapshot:
     """One committed state: the folders of each partition, and what the writer recorded with them.
 
     `sequence` is the number of the last load or micro-batch applied. Being part of the commit, it
-    tells a restarted job exactly what has taken effect.
+    tells a restarted job exactly what has taken effect. `attached` lists folders of records about the
+    rows, which come into force with them.
     """
 
     version: int = 0
@@ -39,6 +39,11 @@ class Snapshot:
     sequence: int | None = None
     buckets: int | None = None
     notes: dict[str, Any] = field(default_factory=dict)
+    attached: dict[str, list[str]] = field(default_factory=dict)
+
+    @property
+    def names(self) -> set[str]:
+        return {name for names in (*self.folders.values(), *self.attached.values()) for name in names}
 
 
 class VersionedFolder:
@@ -72,7 +77,7 @@ class VersionedFolder:
 
     def new_folder(self) -> str:
         """An unused name for a writer to fill."""
-        return f"data/{self.snapshot.version + 1}-{uuid.uuid4().hex}"
+        return self.root.new_child(f"data/{self.snapshot.version + 1}")
 
     def commit(self, draft: Snapshot) -> None:
         try:
@@ -89,16 +94,19 @@ class VersionedFolder:
         yield self.root.child(folder)
         self.commit(Snapshot(self.snapshot.version + 1, {WHOLE: [folder]}))
 
+    def stored_paths(self) -> list[str]:
+        """The folders of all writes that are still on storage, whether in force or not."""
+        return [self.root.child(f"data/{name}") for name in self.root.names("data")]
+
     def retired_paths(self, keep_versions: int = 2) -> list[str]:
-        """Folders that only older versions use. Removing them is left to the storage's retention job."""
+        """Folders on storage that only older versions use, or that a writer filled and can no longer commit."""
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        used = [
-            {name for names in self.snapshot_at(version).folders.values() for name in names}
-            for version in range(1, self.snapshot.version + 1)
-        ]
+        used = [self.snapshot_at(version).names for version in range(1, self.snapshot.version + 1)]
         retired = set().union(*used[:-keep_versions]).difference(*used[-keep_versions:])
-        return [self.root.child(name) for name in sorted(retired)]
+        drafts = set(self.root.names("data")) - {name.split("/")[1] for names in used for name in names}
+        abandoned = {f"data/{name}" for name in drafts if int(name.partition("-")[0]) <= self.snapshot.version}
+        return [self.root.child(name) for name in sorted(retired | abandoned) if self.root.exists(name)]
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so a search finds the last one without listing a stream's long history."""

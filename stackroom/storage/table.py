@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -15,6 +16,7 @@ from stackroom.frames import empty_frame
 from stackroom.session import listing_in_one_wave
 from stackroom.storage import catalog
 from stackroom.storage.catalog import PARTITION
+from stackroom.storage.files import Folder
 from stackroom.storage.snapshots import WHOLE, Snapshot, VersionedFolder
 
 MIN_BUCKETS = 8
@@ -71,7 +73,7 @@ class Table(VersionedFolder):
         if layout.bucket_by and not name:
             raise ValueError("Spark keeps bucketing in the catalog, so a bucketed table needs a name")
         super().__init__(spark, path)
-        self.schema = schema
+        self.schema = self.file_schema = schema
         self.layout = layout
         self.name = name
 
@@ -88,10 +90,22 @@ class Table(VersionedFolder):
         """The committed rows. Later commits do not change what the result reads."""
         paths = self.paths(partitions)
         if not paths:
-            return empty_frame(self.spark, self.schema)
+            return empty_frame(self.spark, self.file_schema)
         with listing_in_one_wave(self.spark):
             return self._scan(paths)
 
+    def read_folders(self, names: list[str], schema: StructType) -> DataFrame:
+        """The rows in some of the table's Parquet folders, such as attached ones."""
+        if not names:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self.root.child, names))
+
+    def at_version(self, version: int) -> Table:
+        """The table as an earlier commit left it, for as long as that one's folders are retained."""
+        earlier = copy(self)
+        earlier.snapshot = self.snapshot_at(version)
+        return earlier
+
     def overwrite(self, rows: DataFrame, **details: Any) -> None:
         self.commit(self.prepare(rows, self.partitions, **details))
 
@@ -110,22 +124,28 @@ class Table(VersionedFolder):
         into: str = WHOLE,
         sequence: int | None = None,
         notes: Mapping[str, Any] | None = None,
+        files: int | None = None,
     ) -> Snapshot:
         """Write `rows` out of sight and return the snapshot that `commit` would make current.
 
-        `into` names the partition where the layout derives none from the rows.
+        `into` names the partition where the layout derives none from the rows. With `files`, the rows
+        are cut into that many even parts, and further only where a partition or bucket ends.
         """
         replaced = set(replaced)
         folders = {part: list(names) for part, names in self.snapshot.folders.items() if part not in replaced}
         buckets = None
         if self.layout.bucket_by:
-            buckets = self.snapshot.buckets if folders else self.layout.buckets
+            buckets = self.snapshot.buckets if folders or files else self.layout.buckets
         folder = self.new_folder()
-        self._write(self._conform(rows), self.root.child(folder), buckets)
-        for partition, name in self._written_partitions(folder, into).items():
+        self._write(self._conform(rows), self.root.child(folder), buckets, files)
+        written = self._written_partitions(folder, into)
+        if not written:
+            Folder(self.spark, self.root.child(folder)).discard()
+        for partition, name in written.items():
             folders.setdefault(partition, []).append(name)
         sequence = self.snapshot.sequence if sequence is None else sequence
-        return Snapshot(self.snapshot.version + 1, folders, sequence, buckets, dict(notes or {}))
+        version, attached = self.snapshot.version + 1, self.snapshot.attached
+        return Snapshot(version, folders, sequence, buckets, dict(notes or {}), attached)
 
     def commit(self, draft: Snapshot) -> None:
         super().commit(draft)
@@ -137,21 +157,23 @@ class Table(VersionedFolder):
             catalog.publish(self, self.name, self.schema, self.layout.bucket_by)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        casts = (f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema)
+        casts = (f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.file_schema)
         return rows.selectExpr(*casts)
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.file_schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, path: str, buckets: int | None) -> None:
+    def _write(self, rows: DataFrame, path: str, buckets: int | None, files: int | None) -> None:
         partitioning = [PARTITION] if self.layout.partition_by else []
-        placement = list(partitioning)
+        placement = [] if self.layout.even else list(partitioning)
         if partitioning:
             rows = rows.select("*", self.partition_column)
         if buckets:
             rows = rows.withColumn("_bucket", F.expr(f"pmod(hash({self.layout.bucket_by}), {buckets})"))
             placement.append("_bucket")
-        if placement or self.layout.even:
+        if files:
+            rows = rows.repartitionByRange(files, *placement, rows.columns[0]) if placement else rows.repartition(files)
+        elif placement or self.layout.even:
             # Rebalancing gathers the rows of each file, yet splits a hot partition or bucket by size.
             rows = rows.hint("rebalance", *placement).drop("_bucket")
         writer = rows.write.format("parquet").partitionBy(*partitioning)

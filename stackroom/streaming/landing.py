@@ -2,40 +2,57 @@
 
 from __future__ import annotations
 
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stackroom.concurrency import side_by_side
 from stackroom.entities import BATCH_DATE, BIGINT, DATE, ENTITIES, Entity, extended
 from stackroom.frames import stack
 from stackroom.scratch import Workspace
-from stackroom.sources.intake import quarantine_table
-from stackroom.sources.records import accepted, check_records, rejected, stream_records
+from stackroom.sources.landing import FileZone
+from stackroom.sources.records import QUARANTINE_SCHEMA, accepted, check_records, read_records, rejected
 from stackroom.storage.table import Table
 from stackroom.streaming.job import StreamJob
 
-
-def landing_streams(spark: SparkSession, zone: str) -> list[DataFrame]:
-    """One stream of checked records per entity, as `LandingIngest` expects them."""
-    return [check_records(stream_records(spark, zone, entity), entity) for entity in ENTITIES]
+FOLDERS_PER_FOLD = 32
 
 
 class LandingIngest(StreamJob):
-    """Appends each landed file's good records to its entity's table, and its bad ones to a quarantine."""
+    """Appends each landed file's good records to its entity's table, and its bad ones to a quarantine.
+
+    The stream carries only the files' names, so a large file is parsed by many tasks. Each path is taken once. A
+    supplier who drops plain files under the same names every day needs one job per day they are `delivered_on`,
+    which takes only the files that have no day in their path.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        landing: FileZone,
+        delivered_on: date | None = None,
+        allow_non_finite: bool = False,
+    ) -> None:
+        super().__init__(spark, path)
+        self.landing = landing
+        self.delivered_on = delivered_on
+        self.allow_non_finite = allow_non_finite
+        self._source = f"files-{delivered_on}" if delivered_on else "files"
 
-    def sinks(self, *streams: DataFrame) -> list[DataStreamWriter]:
-        return [
-            self._each_batch(entity.name, records, partial(self._store, entity))
-            for entity, records in zip(ENTITIES, streams, strict=True)
-        ]
+    def sinks(self, files: DataFrame) -> list[DataStreamWriter]:
+        if self.delivered_on:
+            undated = files.where(~F.col("path").startswith(f"{BATCH_DATE}="))
+            files = undated.withColumn(BATCH_DATE, F.lit(self.delivered_on))
+        return [self._each_batch(self._source, files, self._store)]
 
     def table(self, entity: Entity) -> Table:
         return Table(self.spark, self._output(entity.name), extended(entity.schema, batch_date=DATE, file_id=BIGINT))
 
     def quarantine(self, entity: Entity) -> Table:
-        return quarantine_table(self.spark, self._output("quarantine"), entity)
+        return Table(self.spark, self._output(f"quarantine/{entity.name}"), QUARANTINE_SCHEMA)
 
     def result(self) -> DataFrame:
         """Per entity and day: the records `accepted` and `rejected`, and the distinct ids accepted."""
@@ -51,9 +68,25 @@ class LandingIngest(StreamJob):
             F.count_distinct("id").alias("id_count"),
         )
 
-    def _store(self, entity: Entity, batch: DataFrame, batch_no: int) -> None:
+    def _store(self, files: DataFrame, batch_no: int) -> None:
         with Workspace(self.spark) as workspace:
-            checked = workspace.cache(batch)
-            for table, rows in ((self.table(entity), accepted(checked)), (self.quarantine(entity), rejected(checked))):
-                if not table.has_applied(batch_no):
-                    table.append(rows, sequence=batch_no)
+            # The stream's own session would run the parsing without adaptive execution.
+            files.write.parquet(listed := workspace.new_path())
+            files = self.spark.read.schema(files.schema).parquet(listed)
+
+            def store_entity(entity: Entity) -> None:
+                records = read_records(self.spark, self.landing.path, entity, files=files)
+                checked = workspace.table(check_records(records, entity, self.allow_non_finite))
+                self._append_once(self.table(entity), accepted(checked), batch_no)
+                self._append_once(self.quarantine(entity), rejected(checked), batch_no)
+
+            side_by_side(self.spark, store_entity, ENTITIES)
+
+    def _append_once(self, table: Table, rows: DataFrame, batch_no: int) -> None:
+        """Whenever enough folders of one size have gathered, they are folded into one of the next size."""
+        if table.snapshot.notes.get(self._source, -1) < batch_no:
+            table.append(rows, into="0", notes={**table.snapshot.notes, self._source: batch_no})
+        size = 0
+        while len(table.paths([str(size)])) >= FOLDERS_PER_FOLD:
+            table.replace(table.read([str(size)]), [str(size)], into=str(size + 1), notes=table.snapshot.notes)
+            size += 1

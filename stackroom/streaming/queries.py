@@ -2,35 +2,53 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stackroom.entities import AUTHORS, BATCH_DATE, BOOKS, RECORD_TIME, REVIEWS, USERS
+from stackroom.concurrency import side_by_side
+from stackroom.entities import AUTHORS, BATCH_DATE, BOOKS, ENTITIES, RECORD_TIME, REVIEWS, USERS
+from stackroom.frames import stack
 from stackroom.functions.dates import ReportWindow
 from stackroom.scratch import scratch_path
-from stackroom.sources.archive import REPORT_WINDOW, Archive
+from stackroom.sources.archive import NEXT_DELIVERY, REPORT_WINDOW, Archive
 from stackroom.sources.landing import FileZone
 from stackroom.streaming.activity import AuthorDailyTotals, ReviewSessions
 from stackroom.streaming.enrich import HighRatedReviews, ReviewUserMatch
-from stackroom.streaming.landing import LandingIngest, landing_streams
+from stackroom.streaming.landing import LandingIngest
 from stackroom.streaming.replay import STEPS, replay, replay_step
 from stackroom.streaming.reviews import CurrentReviews, FirstDeliveries, PopularBooks
 
 _REVIEW_FACTS = ("user_id", "book_id", "author_id", "review_rating", "review_votes")
 _TIMES = (RECORD_TIME, BATCH_DATE)
+_MAIN_TEXTS = {AUTHORS: "name", REVIEWS: "review_text", BOOKS: "description", USERS: "location"}
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """Ingest entity files as they land, each once, and count the accepted and rejected records by day."""
     files = Archive(spark, data_dir).landing_files()
     landing = FileZone(spark, scratch_path(spark, "landing"))
-    job = LandingIngest(spark, scratch_path(spark, "landing_ingest"))
+    job = LandingIngest(spark, scratch_path(spark, "landing_ingest"), landing)
     step_of_file = replay_step([files], steps)
     for step in range(steps):
         landing.restore(files.where(step_of_file == step))
-        job.run_available(*landing_streams(spark, landing.path))
+        job.run_available(landing.arrivals())
     return job.result()
 
 
+def ingest_plain_files(spark: SparkSession, data_dir: str, delivered_on: date = NEXT_DELIVERY) -> DataFrame:
+    """Drop one plain CSV file per entity at the top of a landing zone, ingest them, and list the stored rows."""
+    archive, landing = Archive(spark, data_dir), FileZone(spark, scratch_path(spark, "landing"))
+    side_by_side(spark, lambda entity: landing.deliver_plain(archive.raw(entity), entity), ENTITIES)
+    job = LandingIngest(spark, scratch_path(spark, "landing_ingest"), landing, delivered_on, allow_non_finite=True)
+    job.run_available(landing.arrivals())
+    stored = {
+        entity.name: job.table(entity).read().selectExpr(f"{entity.key} AS id", f"{text} AS text_value", *_TIMES)
+        for entity, text in _MAIN_TEXTS.items()
+    }
+    return stack(stored, "entity")
+
+
 def stream_upsert_reviews(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """The review table, kept current from a stream of review versions."""
     job = CurrentReviews(spark, scratch_path(spark, "current_reviews"))

@@ -11,11 +11,12 @@ from stackroom.entities import RECORD_TIME, REVIEWS
 from stackroom.functions.dates import ReportWindow, wall_clock
 from stackroom.operators.ranking import top_overall
 from stackroom.scratch import Workspace
-from stackroom.storage.table import Layout, Table, by_month
+from stackroom.storage.table import Table
 from stackroom.streaming.copies import COPIES, fold_copies
 from stackroom.streaming.job import StreamJob
 from stackroom.streaming.lateness import EVENT_TIME, is_on_time, watermarked
-from stackroom.warehouse.merge import merge_newest, plan_merge
+from stackroom.warehouse.keyed import KeyedTable
+from stackroom.warehouse.merge import merge_newest, newest_wins_table, plan_merge
 from stackroom.warehouse.totals import ReviewTotals
 
 
@@ -25,14 +26,14 @@ class CurrentReviews(StreamJob):
     def sinks(self, reviews: DataFrame) -> list[DataStreamWriter]:
         return [self._each_batch("reviews", reviews, self._merge)]
 
-    def table(self) -> Table:
-        return Table(self.spark, self._output("reviews"), REVIEWS.schema, Layout(by_month(RECORD_TIME)))
+    def table(self) -> KeyedTable:
+        return newest_wins_table(self.spark, self._output("reviews"), REVIEWS.schema, REVIEWS.key)
 
     def result(self) -> DataFrame:
         return self.table().read()
 
     def _merge(self, batch: DataFrame, batch_no: int) -> None:
-        merge_newest(self.table(), batch, REVIEWS.key, keep_repeats=True, sequence=batch_no)
+        merge_newest(self.table(), batch, keep_repeats=True, sequence=batch_no)
 
 
 class FirstDeliveries(StreamJob):
@@ -68,11 +69,11 @@ class PopularBooks(StreamJob):
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
         """The totals commit first, while the versions that the batch supersedes can still be read."""
-        versions = Table(self.spark, self._output("versions"), self._TRACKED, Layout(by_month(RECORD_TIME)))
+        versions = newest_wins_table(self.spark, self._output("versions"), self._TRACKED, REVIEWS.key)
         totals = ReviewTotals(self.spark, self._output("totals"), "book_id")
         if not versions.has_applied(batch_no):
             with Workspace(self.spark) as workspace:
-                merge = plan_merge(workspace, versions, batch, REVIEWS.key, keep_repeats=True)
+                merge = plan_merge(workspace, versions, batch, keep_repeats=True)
                 counts = self.window.contains(RECORD_TIME)
                 totals.apply(merge.removed.where(counts), merge.added.where(counts), batch_no)
                 merge.commit(batch_no)

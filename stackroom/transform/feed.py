@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackroom.concurrency import side_by_side
-from stackroom.entities import ENTITIES, Entity
+from stackroom.entities import BATCH_DATE, ENTITIES, Entity
 from stackroom.functions.text import clean_review_text
-from stackroom.sources.csv_files import CsvTable
+from stackroom.sources.csv_files import read_csv, write_csv
+from stackroom.sources.file_tasks import DRAFTS
+from stackroom.storage.files import Folder
 
 
 def entity_records(feed: DataFrame, entity: Entity) -> DataFrame:
@@ -18,21 +22,28 @@ def entity_records(feed: DataFrame, entity: Entity) -> DataFrame:
 
 
 class FeedFiles:
-    """The four CSV outputs that deliveries of the feed accumulate in."""
+    """The four CSV outputs that deliveries of the feed accumulate in, laid out as a landing zone that `load` reads.
+
+    With a `day`, all deliveries form that day's batch. Without, each belongs to the day on which it is written.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, day: date | None = None) -> None:
         self.spark = spark
-        self.path = path
+        self.zone = Folder(spark, path)
+        self._batch = f"{BATCH_DATE}={day}/" if day else ""
 
-    def table(self, entity: Entity) -> CsvTable:
-        return CsvTable(self.spark, f"{self.path}/{entity.file_name}", entity.schema)
+    def read(self, entity: Entity) -> DataFrame:
+        output = self.zone.child(f"{self._batch}{entity.file_name}")
+        return read_csv(self.spark, output, entity.schema).select(*entity.columns)
 
     def append(self, delivery: DataFrame, delivery_no: int) -> None:
-        """Add a delivery as new files. Outputs that already have this number are left alone."""
+        """Add a delivery as new files, which appear together. Outputs that already have this number are left alone."""
 
         def append_entity(entity: Entity) -> None:
-            table = self.table(entity)
-            if not table.has_applied(delivery_no):
-                table.append(entity_records(delivery, entity), sequence=delivery_no)
+            name = f"{self._batch}{entity.file_name}/delivery={delivery_no}"
+            if not self.zone.exists(name):
+                draft = self.zone.new_child(f"{DRAFTS}/{entity.name}")
+                write_csv(entity_records(delivery, entity), self.zone.child(draft))
+                self.zone.move(draft, name)
 
         side_by_side(self.spark, append_entity, ENTITIES)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stackroom.entities import Entity
 from stackroom.operators.versions import newest_versions
+from stackroom.scratch import Workspace
 from stackroom.sources.csv_files import CsvTable, read_csv
 from stackroom.transform.cleaning import cleaned_columns
 
@@ -44,19 +45,28 @@ class ProcessedZone:
             raise FileNotFoundError(f"{self.path} has no processed output for {entity.name}")
         return read_csv(self.spark, output.paths(), entity.stored_schema, NULL_MARKER)
 
+    def transform_file(self, entity: Entity, path: str) -> TransformReport:
+        """`transform` a trusted CSV delivery. That takes two passes, so the text is parsed once, into Parquet."""
+        with Workspace(self.spark) as workspace:
+            return self.transform(entity, workspace.table(read_csv(self.spark, path, entity.schema)))
+
     def transform(self, entity: Entity, delivered: DataFrame) -> TransformReport:
         """Replace the entity's output with the newest delivered version of each record, cleaned."""
         return self.write(entity, newest_versions(delivered, entity.key))
 
-    def write(self, entity: Entity, current: DataFrame) -> TransformReport:
-        """Replace the entity's output with the `current` rows, cleaned. Counting rides along with the write."""
+    def write(self, entity: Entity, current: DataFrame, already_clean: DataFrame | None = None) -> TransformReport:
+        """Replace the entity's output with the `current` rows, cleaned, and any that are `already_clean`.
+
+        Counting the current rows rides along with the write.
+        """
         texts = " + ".join(["0", *(f"IF(octet_length({name}) > 0, 1, 0)" for name in entity.date_columns)])
         unreadable = " - ".join(["coalesce(sum(date_texts), 0)", *(f"count({name})" for name in entity.date_columns)])
         cleaned = current.select(*cleaned_columns(current, entity), F.expr(texts).alias("date_texts"))
         counts = Observation()
-        self.table(entity).overwrite(
-            cleaned.observe(counts, F.count("*").alias("rows"), F.expr(unreadable).alias("unreadable_dates"))
-        )
+        rows = cleaned.observe(counts, F.count("*").alias("rows"), F.expr(unreadable).alias("unreadable_dates"))
+        if already_clean is not None:
+            rows = rows.drop("date_texts").unionByName(already_clean)
+        self.table(entity).overwrite(rows)
         report = TransformReport(**counts.get)
         log.info("processed %s: %d rows, %d unreadable dates", entity.name, report.rows, report.unreadable_dates)
         return report

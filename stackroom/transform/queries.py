@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from stackroom.entities import AUTHORS, BOOKS, RECORD_TIME, REVIEWS, USERS, Enti
 from stackroom.frames import stack
 from stackroom.scratch import scratch_path
 from stackroom.sources.archive import SECOND_LOAD_FROM, Archive, split_loads
-from stackroom.sources.csv_files import read_csv, write_csv
+from stackroom.sources.csv_files import write_csv
 from stackroom.transform.feed import FeedFiles
 from stackroom.transform.processed import ProcessedZone
 from stackroom.zones import Zones
@@ -49,9 +50,13 @@ def split_review_feed(spark: SparkSession, data_dir: str, second_from: date = SE
     files = FeedFiles(spark, scratch_path(spark, "feed"))
     for delivery_no, delivery in enumerate(split_loads(Archive(spark, data_dir).review_feed(), second_from), 1):
         files.append(delivery, delivery_no)
+    return listed_together(files.read)
+
+
+def listed_together(read: Callable[[Entity], DataFrame]) -> DataFrame:
+    """The rows of all four entities, each with its id, author, main text, rating and record time."""
     shown = {
-        entity.name: files.table(entity)
-        .read()
+        entity.name: read(entity)
         .selectExpr(entity.key, *columns, RECORD_TIME)
         .toDF("id", "author_id", "text_value", "rating", RECORD_TIME)
         for entity, columns in _SHOWN_COLUMNS.items()
@@ -64,5 +69,5 @@ def _transform(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     delivery = f"{zones.working}/{entity.file_name}"
     write_csv(Archive(spark, data_dir).raw(entity).select(*entity.columns), delivery)
     processed = ProcessedZone(spark, zones.processed)
-    processed.transform(entity, read_csv(spark, delivery, entity.schema))
+    processed.transform_file(entity, delivery)
     return processed.table(entity).read()

@@ -1,9 +1,4 @@
-"""Apply any number of daily batches in one pass.
-
-Run day by day, each batch would replace all rows of the ids it stages, so an id ends up with the
-rows of the last batch that staged it. Picking those rows directly gives the same table for the
-price of a single upsert.
-"""
+"""Apply any number of archived daily batches in one pass."""
 
 from __future__ import annotations
 
@@ -16,29 +11,10 @@ from pyspark.sql import functions as F
 from stackroom.concurrency import side_by_side
 from stackroom.entities import BATCH_DATE, ENTITIES, RECORD_TIME, Entity
 from stackroom.frames import stack
-from stackroom.operators.joins import spread_join
-from stackroom.operators.versions import usable_versions
 from stackroom.transform.cleaning import clean
+from stackroom.warehouse.history import delivered_batches
 from stackroom.warehouse.staging import Staging
 from stackroom.warehouse.tables import Warehouse
-from stackroom.warehouse.upsert import upsert
-
-
-def claim_batches(warehouse: Warehouse, entity: Entity, delivered: DataFrame) -> DataFrame:
-    """Enter delivered rows in the lineage table, and return the newest ones from the last batch of their id.
-
-    The lineage also knows earlier runs, so a batch that turns up after a later one was applied
-    changes only what it would have changed in its turn. Entering a batch twice is harmless.
-    """
-    lineage = warehouse.lineage(entity)
-    seen = usable_versions(delivered, entity.key).selectExpr(
-        entity.key, f"{BATCH_DATE} AS first_batch", f"{BATCH_DATE} AS last_batch", RECORD_TIME
-    )
-    ids = lineage.read().unionByName(seen).groupBy(entity.key)
-    spans = ids.agg(F.min("first_batch").alias("first_batch"), F.max(F.struct("last_batch", RECORD_TIME)).alias("last"))
-    lineage.overwrite(spans.select(entity.key, "first_batch", "last.*"))
-    winners = lineage.read().withColumnRenamed("last_batch", BATCH_DATE)
-    return spread_join(delivered, winners, [entity.key, BATCH_DATE, RECORD_TIME], "semi")
 
 
 def catch_up(
@@ -50,16 +26,13 @@ def catch_up(
     """
 
     def catch_up_table(entity: Entity) -> list[date]:
-        table = warehouse.table(entity)
-        applied = {date.fromisoformat(day) for day in table.snapshot.notes.get("batches", [])}
-        delivered = {row[BATCH_DATE] for row in deliveries[entity].select(BATCH_DATE).distinct().collect()}
-        pending = sorted(delivered - applied)
+        history = warehouse.history(entity)
+        pending = sorted(delivered_batches(deliveries[entity]) - history.batches)
         if pending:
-            rows = claim_batches(warehouse, entity, deliveries[entity].where(F.col(BATCH_DATE).isin(pending)))
-            staged = staging.load(entity, clean(rows, entity))
-            upsert(table, staged, entity.key, notes={"batches": sorted(map(str, applied | delivered))})
+            rows, _ = history.claim(deliveries[entity].where(F.col(BATCH_DATE).isin(pending)))
+            history.commit(staging.load(entity, clean(rows, entity)), batches=pending)
         else:
-            table.publish()
+            history.table.publish()
         return pending
 
     return dict(zip(deliveries, side_by_side(warehouse.spark, catch_up_table, list(deliveries))))
@@ -71,7 +44,7 @@ def stored_ids(warehouse: Warehouse) -> DataFrame:
     def of_entity(entity: Entity) -> DataFrame:
         stored = warehouse.read(entity).groupBy(entity.key)
         sizes = stored.agg(F.max(RECORD_TIME).alias(RECORD_TIME), F.count("*").alias("row_count"))
-        batches = warehouse.lineage(entity).read().drop(RECORD_TIME)
+        batches = warehouse.history(entity).lineage().drop(RECORD_TIME)
         return sizes.join(batches, entity.key, "left").withColumnRenamed(entity.key, "id")
 
     return stack({entity.name: of_entity(entity) for entity in ENTITIES}, "entity")

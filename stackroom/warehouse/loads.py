@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackroom.concurrency import side_by_side
 from stackroom.entities import ENTITIES, Entity
-from stackroom.frames import stack
+from stackroom.frames import union_all
 from stackroom.storage.snapshots import Snapshot
 from stackroom.storage.table import Table
 from stackroom.transform.cleaning import current_records
 from stackroom.warehouse.staging import Staging
 from stackroom.warehouse.tables import Warehouse
-from stackroom.warehouse.upsert import prepare_upsert, upsert_log
 
 
 @dataclass(frozen=True)
@@ -54,16 +54,30 @@ class Loader:
 
         def prepare_table(entity: Entity) -> PendingUpsert:
             staged = self.staging.load(entity, current_records(deliveries[entity], entity))
-            return PendingUpsert(tables[entity], prepare_upsert(tables[entity], staged, entity.key, load_no))
+            return PendingUpsert(tables[entity], tables[entity].prepare_load(staged, load_no))
 
         return dict(zip(behind, side_by_side(self.warehouse.spark, prepare_table, behind)))
 
-    def audit(self) -> DataFrame:
-        """Per load and entity, the rows that its committed upsert staged, deleted and left stored."""
-        tables = {entity.name: self.warehouse.table(entity) for entity in ENTITIES}
-        changes = stack({name: upsert_log(table) for name, table in tables.items() if table.is_written}, "entity")
-        return changes.groupBy(F.col("sequence").cast("int").alias("load_no"), "entity").agg(
-            F.sum("rows_added").alias("staged_rows"),
-            F.sum("rows_removed").alias("deleted_rows"),
-            F.expr("sum(rows_before - rows_removed + rows_added) AS stored_rows"),
+    def audit(self, from_load: int = 0) -> DataFrame:
+        """Per load and entity, the rows that its committed upsert staged, deleted and left stored.
+
+        They are counted in the tables' versions before and after, which must still be retained.
+        """
+        marks = union_all(marks for entity in ENTITIES for marks in self._marks(entity, from_load))
+        return marks.groupBy("load_no", "entity").agg(
+            F.sum("staged").alias("staged_rows"),
+            F.expr("sum(before + staged - after) AS deleted_rows"),
+            F.sum("after").alias("stored_rows"),
         )
+
+    def _marks(self, entity: Entity, from_load: int) -> Iterator[DataFrame]:
+        """For each load, a row for every row stored `before` it, `staged` by it or stored `after` it, and a blank."""
+        table = self.warehouse.table(entity)
+        for before, after in pairwise(map(table.at_version, range(table.snapshot.version + 1))):
+            load_no = after.snapshot.sequence
+            if load_no != before.snapshot.sequence and load_no >= from_load:
+                staged = table.read_folders(sorted(after.snapshot.names - before.snapshot.names), table.schema)
+                counted = {"before": before.read(), "staged": staged, "after": after.read()}
+                for kind, rows in {**counted, "blank": table.spark.range(1, numPartitions=1)}.items():
+                    flags = (f"{int(name == kind)}L AS {name}" for name in counted)
+                    yield rows.selectExpr(f"{load_no} AS load_no", f"'{entity.name}' AS entity", *flags)

@@ -1,39 +1,47 @@
 """Merge versions into a table so that the newest wins, in whatever order they come.
 
-Keys and record times alone decide which rows go and which come. So only partitions that lose a row
-are rewritten, and a late or replayed delivery rewrites nothing.
+Keys and record times alone decide which rows come. They are appended, and hide the older rows of their
+keys from readers. So a merge writes only what is new, and a late or replayed delivery writes nothing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stackroom.entities import RECORD_TIME
 from stackroom.operators.joins import spread_join
 from stackroom.operators.versions import newest_versions, usable_versions
 from stackroom.scratch import Workspace
-from stackroom.storage.table import Table
+from stackroom.storage.table import Layout, by_month
+from stackroom.warehouse.keyed import MOST_LOADS, KeyedTable
+
+
+def newest_wins_table(spark: SparkSession, path: str, schema: StructType, key: str) -> KeyedTable:
+    """A table to merge into, stored by record month."""
+    return KeyedTable(spark, path, schema, key, Layout(by_month(RECORD_TIME)), precedence=RECORD_TIME)
 
 
 @dataclass(frozen=True)
 class Merge:
-    """A planned change: the rows of the `losing` partitions, split into `kept` and `removed`, and the `added` ones."""
+    """A planned change: the rows `added`, and the stored ones thereby `removed`."""
 
-    table: Table
-    losing: list[str]
-    kept: DataFrame
+    table: KeyedTable
     removed: DataFrame
     added: DataFrame
 
     def commit(self, sequence: int | None = None) -> None:
-        self.table.replace(self.kept.unionByName(self.added), self.losing, sequence=sequence)
+        """A stream is its table's only writer, so the loads are folded in here, once many have gathered."""
+        self.table.upsert(self.added, sequence)
+        if len(self.table.loads) >= MOST_LOADS:
+            self.table.compact()
 
 
 def merge_newest(
-    table: Table, incoming: DataFrame, key: str, *, keep_repeats: bool = False, sequence: int | None = None
+    table: KeyedTable, incoming: DataFrame, *, keep_repeats: bool = False, sequence: int | None = None
 ) -> None:
     """Keep, per key, the rows at the greatest record time seen so far. The merge is all or nothing.
 
@@ -42,26 +50,21 @@ def merge_newest(
     """
     if not table.has_applied(sequence):
         with Workspace(table.spark) as workspace:
-            plan_merge(workspace, table, incoming, key, keep_repeats).commit(sequence)
+            plan_merge(workspace, table, incoming, keep_repeats).commit(sequence)
 
 
-def plan_merge(workspace: Workspace, table: Table, incoming: DataFrame, key: str, keep_repeats: bool) -> Merge:
-    """What `merge_newest` would change. The table must be partitioned by record time, if at all."""
-    incoming = incoming.select(*table.schema.fieldNames())
+def plan_merge(workspace: Workspace, table: KeyedTable, incoming: DataFrame, keep_repeats: bool) -> Merge:
+    """What `merge_newest` would change."""
+    key, stored, incoming = table.key, table.read(), incoming.select(*table.schema.fieldNames())
     if not table.partitions:
-        added, nothing = newest_versions(incoming, key), table.read()
-        return Merge(table, [], nothing, nothing, added if keep_repeats else added.distinct())
+        added = newest_versions(incoming, key)
+        return Merge(table, stored, added if keep_repeats else added.distinct())
 
-    times = workspace.table(_stored_and_newest_times(table.read(), incoming, key))
-    outdated = times.where(F.col(RECORD_TIME) < F.col("newest"))
-    losing = table.partitions_of(outdated)
+    times = workspace.table(_stored_and_newest_times(stored, incoming, key))
     added = spread_join(incoming, times.select(key, F.col("newest").alias(RECORD_TIME)), [key, RECORD_TIME], "semi")
     if not keep_repeats:
-        unbeaten = times.where(F.col(RECORD_TIME) == F.col("newest"))
-        added = added.subtract(spread_join(table.read(table.partitions_of(unbeaten)), unbeaten, key, "semi"))
-    stored = table.read(losing)
-    kept, removed = (spread_join(stored, outdated, key, how) for how in ("anti", "semi"))
-    return Merge(table, losing, kept, removed, added)
+        added = added.subtract(spread_join(stored, times.where(F.col(RECORD_TIME) == F.col("newest")), key, "semi"))
+    return Merge(table, spread_join(stored, times.where(F.col(RECORD_TIME) < F.col("newest")), key, "semi"), added)
 
 
 def _stored_and_newest_times(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

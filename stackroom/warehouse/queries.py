@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackroom.concurrency import side_by_side
-from stackroom.entities import AUTHORS, BOOKS, ENTITIES, RECORD_TIME, REVIEWS, USERS, Entity
+from stackroom.entities import AUTHORS, BATCH_DATE, BOOKS, ENTITIES, RECORD_TIME, REVIEWS, USERS, Entity
 from stackroom.frames import stack, union_all
 from stackroom.functions.dates import day_of
+from stackroom.operators.versions import newest_versions, usable_versions
 from stackroom.quality.profile import column_sizes
 from stackroom.scratch import scratch_path
 from stackroom.sources.archive import LAST_DELIVERY, SECOND_LOAD_FROM, Archive, split_loads
 from stackroom.storage.catalog import PARTITION
-from stackroom.storage.table import Layout, Table, buckets_for, by_day, by_month
+from stackroom.storage.table import Layout, Table, buckets_for, by_day
 from stackroom.transform.cleaning import current_records
 from stackroom.transform.processed import ProcessedZone
 from stackroom.warehouse.batches import catch_up, stored_ids
 from stackroom.warehouse.by_author import AuthorStore
+from stackroom.warehouse.keyed import FILE_BYTES, KeyedTable
 from stackroom.warehouse.loads import Loader
-from stackroom.warehouse.merge import merge_newest
+from stackroom.warehouse.merge import merge_newest, newest_wins_table
 from stackroom.warehouse.staging import Staging
 from stackroom.warehouse.tables import Warehouse
 from stackroom.warehouse.totals import ReviewTotals, upsert_with_totals
@@ -110,9 +112,20 @@ def resume_stopped_load(spark: SparkSession, data_dir: str, second_from: date =
 def merge_reviews_newest_wins(spark: SparkSession, data_dir: str, second_from: date = SECOND_LOAD_FROM) -> DataFrame:
     """The review table after merging two loads and a replay of the first, none overwriting newer rows."""
     first, second = split_loads(Archive(spark, data_dir).raw(REVIEWS), second_from)
-    table = Table(spark, scratch_path(spark, "reviews"), REVIEWS.schema, Layout(by_month(RECORD_TIME)))
+    table = newest_wins_table(spark, scratch_path(spark, "reviews"), REVIEWS.schema, REVIEWS.key)
     for load in (first, second, first):
-        merge_newest(table, load, REVIEWS.key)
+        merge_newest(table, load)
+    return table.read()
+
+
+def compact_review_table(spark: SparkSession, data_dir: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Store each daily batch of reviews as a load, fold them all into even files, and read those."""
+    raw, path = Archive(spark, data_dir).raw(REVIEWS), scratch_path(spark, "reviews")
+    in_batches = usable_versions(raw, REVIEWS.key).withColumn("id_in_batch", F.struct(REVIEWS.key, BATCH_DATE))
+    staged = newest_versions(in_batches, "id_in_batch")
+    KeyedTable(spark, path, raw.schema, REVIEWS.key).append_loads(staged, F.unix_date(BATCH_DATE))
+    table = KeyedTable(spark, path, raw.schema, REVIEWS.key, Layout(even=True))
+    table.compact(file_bytes)
     return table.read()
 
 

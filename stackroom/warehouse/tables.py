@@ -7,18 +7,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from stackroom.concurrency import side_by_side
-from stackroom.entities import AUTHORS, BIGINT, DATE, ENTITIES, RECORD_TIME, REVIEWS, TIMESTAMP, Entity, schema_of
+from stackroom.entities import AUTHORS, ENTITIES, RECORD_TIME, REVIEWS, Entity
 from stackroom.functions.dates import ReportWindow
 from stackroom.storage.catalog import Namespace
-from stackroom.storage.table import MIN_BUCKETS, Layout, Table, by_month, month_of
-from stackroom.transform.cleaning import current_records
+from stackroom.storage.table import MIN_BUCKETS, Layout, by_month, month_of
+from stackroom.warehouse.history import LoadHistory
+from stackroom.warehouse.keyed import FILE_BYTES, KeyedTable
 
 
 class Warehouse:
     """Tables that Spark SQL reads as `<namespace>.authors`, `.reviews`, `.books` and `.users`.
 
-    Reviews are partitioned by record month, so an upsert leaves untouched months alone and a report
-    reads only its own. Authors and reviews are bucketed alike by `author_id`; books and users are
+    Reviews are partitioned by record month, so a report reads only its own months and the loads since
+    the last compaction. Authors and reviews are bucketed alike by `author_id`; books and users are
     spread evenly. `buckets` applies when a table is first written or rebuilt.
     """
 
@@ -32,19 +33,18 @@ class Warehouse:
     def table_names(self) -> list[str]:
         return [self.namespace.name_of(entity.name) for entity in ENTITIES]
 
-    def table(self, entity: Entity) -> Table:
+    def table(self, entity: Entity) -> KeyedTable:
         """The entity's table, opened at its newest commit."""
         layouts = {
             AUTHORS: Layout(bucket_by="author_id", buckets=self.buckets),
             REVIEWS: Layout(by_month(RECORD_TIME), bucket_by="author_id", buckets=self.buckets),
         }
         path, name = self.namespace.path_of(entity.name), self.namespace.name_of(entity.name)
-        return Table(self.spark, path, entity.stored_schema, layouts.get(entity, Layout(even=True)), name)
+        layout = layouts.get(entity, Layout(even=True))
+        return KeyedTable(self.spark, path, entity.stored_schema, entity.key, layout, name)
 
-    def lineage(self, entity: Entity) -> Table:
-        """Per id, the first and the last daily batch that staged it, and its record time in the last."""
-        schema = schema_of(**{entity.key: BIGINT, "first_batch": DATE, "last_batch": DATE, RECORD_TIME: TIMESTAMP})
-        return Table(self.spark, self.namespace.path_of(f"{entity.name}_lineage"), schema)
+    def history(self, entity: Entity) -> LoadHistory:
+        return LoadHistory(self.table(entity), entity)
 
     def read(self, entity: Entity) -> DataFrame:
         return self.table(entity).read()
@@ -53,7 +53,7 @@ class Warehouse:
         """The reviews recorded within `window`. Files of other months are not even listed."""
         table = self.table(REVIEWS)
         months = [month for month in table.partitions if month_of(window.start) <= month <= month_of(window.end)]
-        return table.read(months).where(window.contains(RECORD_TIME))
+        return table.read([*months, *table.loads]).where(window.contains(RECORD_TIME))
 
     def publish(self) -> None:
         """Name the stored tables in a catalog that does not know them yet."""
@@ -62,11 +62,9 @@ class Warehouse:
 
     def rebuild(self, deliveries: Mapping[Entity, DataFrame]) -> None:
         """Recreate tables from all versions ever delivered. Readers see the old table until the new one is whole."""
+        side_by_side(self.spark, lambda entity: self.history(entity).rebuild(deliveries[entity]), list(deliveries))
 
-        def rebuild_table(entity: Entity) -> None:
-            lineage = self.lineage(entity)
-            if lineage.is_written:
-                lineage.overwrite(lineage.read([]))
-            self.table(entity).overwrite(current_records(deliveries[entity], entity))
-
-        side_by_side(self.spark, rebuild_table, list(deliveries))
+    def compact(self, file_bytes: int = FILE_BYTES, from_loads: int = 1) -> None:
+        """Fold in the loads of each table that has gathered at least `from_loads`. Readers notice nothing."""
+        due = [history for history in map(self.history, ENTITIES) if len(history.table.loads) >= from_loads]
+        side_by_side(self.spark, lambda history: history.compact(file_bytes), due)

@@ -11,7 +11,7 @@ from stackroom.frames import union_all
 from stackroom.functions.ratings import valid_rating
 from stackroom.operators.joins import spread_join
 from stackroom.storage.table import Table
-from stackroom.warehouse.upsert import upsert
+from stackroom.warehouse.keyed import KeyedTable
 
 # Sums are decimal, so taking a rating back removes exactly what adding it put in.
 _EXACT = DecimalType(38, 18)
@@ -47,7 +47,7 @@ class ReviewTotals:
         )
 
 
-def upsert_with_totals(reviews: Table, totals: ReviewTotals, staged: DataFrame, load_no: int) -> None:
+def upsert_with_totals(reviews: KeyedTable, totals: ReviewTotals, staged: DataFrame, load_no: int) -> None:
     """Upsert staged reviews and keep `totals` in step.
 
     The totals go first, while the rows to be replaced can still be read. If the run stops between
@@ -55,4 +55,4 @@ def upsert_with_totals(reviews: Table, totals: ReviewTotals, staged: DataFrame,
     """
     replaced = spread_join(reviews.read(), staged.select(REVIEWS.key).distinct(), REVIEWS.key, "semi")
     totals.apply(replaced, staged, load_no)
-    upsert(reviews, staged, REVIEWS.key, load_no)
+    reviews.upsert(staged, load_no)

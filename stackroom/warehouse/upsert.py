@@ -1,4 +1,4 @@
-"""Upsert by delete and insert, committed all or nothing.
+"""Upsert by rewriting partitions, for tables whose files must hold no replaced row. See also `keyed`.
 
 A first scan of only the key and the partition column shows which partitions hold the staged keys.
 Only those are rewritten; the others keep their files.
@@ -7,7 +7,6 @@ Only those are rewritten; the others keep their files.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 from stackroom.operators.joins import spread_join
 from stackroom.storage.catalog import PARTITION
-from stackroom.storage.snapshots import Snapshot
 from stackroom.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -23,10 +21,12 @@ log = logging.getLogger(__name__)
 _COUNTS = ("rows_before", "rows_removed", "rows_added")
 
 
-def prepare_upsert(
-    table: Table, staged: DataFrame, key: str, sequence: int | None = None, notes: Mapping[str, Any] | None = None
-) -> Snapshot:
-    """Write the effect of `upsert` out of sight. Committing the returned snapshot makes it visible."""
+def upsert(table: Table, staged: DataFrame, key: str) -> None:
+    """Delete the stored rows whose key is staged, and insert all staged rows, all or nothing.
+
+    The staged rows win even if they are older, repeats are inserted as they are, and a null key
+    deletes nothing. `staged` is read more than once, so it should be a stored table.
+    """
     staged = staged.select(*table.schema.fieldNames())
     keys = staged.select(key).distinct()
     changes = _count_changes(table, staged, keys, key)
@@ -34,24 +34,7 @@ def prepare_upsert(
     totals = {name: sum(change[name] for change in changes) for name in _COUNTS}
     log.info("upserting %s: %s, %d partitions to rewrite", table.name or table.root.path, totals, len(losing))
     kept = spread_join(table.read(losing), keys, key, "anti")
-    notes = {**table.snapshot.notes, **(notes or {}), "changes": changes}
-    return table.prepare(kept.unionByName(staged), losing, sequence=sequence, notes=notes)
-
-
-def upsert(
-    table: Table, staged: DataFrame, key: str, sequence: int | None = None, notes: Mapping[str, Any] | None = None
-) -> None:
-    """Delete the stored rows whose key is staged, and insert all staged rows.
-
-    The staged rows win even if they are older, repeats are inserted as they are, and a null key
-    deletes nothing. `staged` is read more than once, so it should be a stored table.
-
-    A repeat of the same `sequence` only brings the catalog up to date, in case a stop came before that.
-    """
-    if table.has_applied(sequence):
-        table.publish()
-    else:
-        table.commit(prepare_upsert(table, staged, key, sequence, notes))
+    table.replace(kept.unionByName(staged), losing, notes={"changes": changes})
 
 
 def upsert_log(table: Table) -> DataFrame:

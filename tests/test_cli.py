@@ -73,11 +73,13 @@ def test_an_export_prints_where_its_files_are(spark, place, tmp_path, capsys):
     assert_same_rows(exported.select("review_id", "review_text"), [(1, "fine")])
 
 
-def test_a_feed_delivery_is_split(spark, tmp_path, small_archive):
-    feed = str(Path(small_archive, "review_feed.parquet"))
-    main(["split-feed", "--feed", feed, "--number", "1", "--output", str(tmp_path)])
-    written = FeedFiles(spark, str(tmp_path)).table(REVIEWS).read()
+def test_a_split_feed_can_be_loaded(spark, tmp_path, small_archive):
+    feed, place = str(Path(small_archive, "review_feed.parquet")), ["--root", str(tmp_path), "--prefix", "fed"]
+    main(["split-feed", "--feed", feed, "--number", "1", "--output", f"{tmp_path}/landing"])
+    written = FeedFiles(spark, f"{tmp_path}/landing").read(REVIEWS)
     assert written.count() == Archive(spark, small_archive).review_feed().count()
+    for command in ("load", "compact", "check"):
+        main([command, *place])
 
 
 def test_a_named_query_is_saved(spark, tmp_path, small_archive):

@@ -1,6 +1,7 @@
 """The end-to-end jobs."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -8,11 +9,15 @@ from stackroom.entities import AUTHORS, REVIEWS
 from stackroom.functions.dates import ReportWindow
 from stackroom.plans.daily import run_daily
 from stackroom.plans.load import LoadOptions, load_warehouse
+from stackroom.plans.retention import free_own_copies, retired_paths
 from stackroom.quality.gate import EmptyTableError
 from stackroom.sources.intake import BadDeliveryError, quarantine_table
+from stackroom.sources.landing import FileZone
+from stackroom.storage.snapshots import VersionedFolder
+from stackroom.warehouse.history import LoadHistory
 from stackroom.warehouse.tables import Warehouse
 from tests.comparison import assert_same_rows
-from tests.landed import author_line, land, land_one_of_each
+from tests.landed import author_line, drop, land, land_one_of_each
 from tests.rows import may, may_day
 
 MAY = ReportWindow(may(1), may(31))
@@ -51,3 +56,45 @@ def test_a_mostly_bad_delivery_is_quarantined_and_not_loaded(spark, zones):
     assert Warehouse(spark, zones.warehouse).read(AUTHORS).isEmpty()
     assert quarantine_table(spark, zones.quarantine, AUTHORS).read().count() == 1
     assert load_warehouse(spark, zones, LoadOptions(max_rejected_share=0.5)).read(AUTHORS).count() == 1
+
+
+def test_a_second_run_takes_only_new_files_and_a_late_one_joins_its_day(spark, zones, monkeypatch):
+    def copied():
+        [working] = VersionedFolder(spark, zones.working).paths()
+        return [row.file_id for row in FileZone(spark, working).listing().collect()]
+
+    land(zones.landing, 1, 1, "author.csv", "header", *(author_line(n, "first", may(2)) for n in (1, 2, 3, 4)))
+    land(zones.landing, 3, 2, "author.csv", "header", author_line(4, "later day", may(1)))
+    load_warehouse(spark, zones)
+    late = [(1, "older", may(1)), (2, "tie", may(2)), (3, "newer", may(3)), (4, "overtaken", may(9)), (5, "new", may(1))]
+    land(zones.landing, 1, 3, "author.csv", "header", *(author_line(*line) for line in late), "bad")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(LoadHistory, "commit", None)
+        load_warehouse(spark, zones)
+
+    expected = [(1, "first"), (2, "first"), (2, "tie"), (3, "newer"), (4, "later day"), (5, "new")]
+    for new_files in ([3], []):
+        warehouse = load_warehouse(spark, zones)
+        assert copied() == new_files
+        assert_same_rows(warehouse.read(AUTHORS).select("author_id", "name"), expected)
+        warehouse.compact()
+    assert quarantine_table(spark, zones.quarantine, AUTHORS).read().count() == 1
+
+
+def test_a_file_that_has_grown_is_read_again_without_doubling_rows(spark, zones):
+    lines = [author_line(1, "Ann", may(1)), author_line(2, "Bo", may(1))]
+    for size in (1, 2):
+        drop(zones.landing, 1, "author.csv", "header", *lines[:size])
+        assert load_warehouse(spark, zones).read(AUTHORS).count() == size
+
+
+def test_a_cleanup_frees_only_the_copies_that_this_run_made(spark, zones):
+    for day in (1, 2):
+        land(zones.landing, day, day, "author.csv", "header", author_line(day, "Ann", may(1)))
+        warehouse = load_warehouse(spark, zones)
+    foreign = Path(zones.working, "data", "1-another-run")
+    foreign.mkdir()
+    for _ in range(2):
+        free_own_copies(spark, zones)
+        assert retired_paths(spark, zones, keep_versions=1) == [f"file:{foreign}"]
+    assert warehouse.read(AUTHORS).count() == FileZone(spark, zones.landing).listing().count() == 2

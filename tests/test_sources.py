@@ -1,7 +1,10 @@
 """Landed files, CSV in both directions, and JDBC. All damaged files are made up for these tests."""
 
+import csv
 import gzip
+import io
 from pathlib import Path
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -53,7 +56,8 @@ def test_the_working_zone_holds_only_this_runs_known_files(spark, zones, tmp_pat
     before = landing.checksums().collect()
 
     assert_same_rows(refill_working_zone(landing, zones.working).listing().select("file_id"), [(2,), (3,)])
-    assert_same_rows(refill_working_zone(landing, zones.working, may_day(2)).listing().select("file_id"), [(3,)])
+    recent = refill_working_zone(landing, zones.working, landing.listing(may_day(2)))
+    assert_same_rows(recent.listing().select("file_id"), [(3,)])
     assert_same_rows(landing.checksums(), before)
 
 
@@ -80,7 +84,7 @@ def test_a_plain_file_counts_as_delivered_on_the_day_it_was_written(spark, zones
     days = {"author.csv": 3, "user.csv": 2, "book.csv": 1, "reviews.csv": 2}
     expected = [(may_day(day), name) for name, day in days.items()]
     for since, files in ((None, expected), (may_day(3), expected[:1])):
-        copies = refill_working_zone(landing, zones.working, since).listing()
+        copies = refill_working_zone(landing, zones.working, landing.listing(since)).listing()
         assert_same_rows(copies.select("batch_date", "file_name"), files)
 
 
@@ -91,7 +95,7 @@ def test_the_quarantine_says_where_and_why_and_survives_reruns(spark, zones):
     land(zones.landing, 2, 20, "author.csv", "header", unfit)
     zone = FileZone(spark, zones.landing)
     assert_same_rows(accepted(take_in(zone, AUTHORS, zones.quarantine)).select("name"), [("kept",)])
-    take_in(zone, AUTHORS, zones.quarantine, since=may_day(2))
+    take_in(zone, AUTHORS, zones.quarantine, files=zone.listing(may_day(2)))
     assert_same_rows(
         quarantine_table(spark, zones.quarantine, AUTHORS).read(),
         [
@@ -112,11 +116,40 @@ def test_broken_quoting_stays_within_its_file(spark, zones):
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
 def test_a_file_split_among_tasks_reads_like_a_whole_one(spark, zones, awkward_archive, entity):
     FileZone(spark, zones.landing).restore(Archive(spark, awkward_archive).landing_files())
-    whole = check_records(read_records(spark, zones.landing, entity), entity).drop("record").collect()
-    for split_above in (120, 1000):
-        records = read_records(spark, zones.landing, entity, split_above)
-        assert len(records.inputFiles()) > 15
-        assert_same_rows(check_records(records, entity).drop("record"), whole)
+    whole = check_records(read_records(spark, zones.landing, entity), entity).collect()
+    for range_bytes in (30, 250):
+        assert_same_rows(check_records(read_records(spark, zones.landing, entity, range_bytes), entity), whole)
+
+
+def test_a_stray_quote_is_text_and_the_file_still_splits_evenly(spark, zones):
+    names = ['Bob 5" tall' if number % 700 == 3 else f"reader {number}" for number in range(2000)]
+    lines = [f'{number},{name},,"1 ""Long"" Road\nNorth",,,,,,{may(1)}' for number, name in enumerate(names)]
+    land(zones.landing, 1, 1, "user.csv", "header", *lines)
+    records = read_records(spark, zones.landing, USERS, range_bytes=1000)
+    users = accepted(check_records(records, USERS)).select("user_name", "location")
+    assert_same_rows(users, [(name, '1 "Long" Road\nNorth') for name in names])
+    per_task = records.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert len(per_task) == 8 and max(row["count"] for row in per_task) < 300
+
+
+@pytest.mark.parametrize("range_bytes", [1, 7, 10_000])
+def test_any_quoting_gives_the_records_of_a_standard_parser(spark, zones, range_bytes):
+    random, expected = Random(0), []
+    for file_id in range(40):
+        text = "".join(random.choices(['"', '"', ",", "\n", "\r\n", "a", "é"], k=80))
+        land(zones.landing, 1, file_id, "author.csv", random.choice(["", "\ufeff"]) + text)
+        expected += [(file_id, fields) for fields in csv.reader(io.StringIO(text, newline="")) if fields][1:]
+    records = read_records(spark, zones.landing, AUTHORS, range_bytes).collect()
+    assert_same_rows([(row.file_id, next(csv.reader([row.record]))) for row in records], expected)
+
+
+@pytest.mark.parametrize("allow_non_finite", [False, True])
+def test_a_very_wide_record_and_an_overflowing_double_are_quarantined(spark, zones, allow_non_finite):
+    lines = ["," * 21_000, author_line(1, "huge", may(1)).replace("4.5", "1e999"), author_line(2, "fine", may(1))]
+    land(zones.landing, 1, 1, "author.csv", "header", *lines)
+    checked = take_in(FileZone(spark, zones.landing), AUTHORS, zones.quarantine, allow_non_finite=allow_non_finite)
+    expected = [("wrong_width", ""), ("bad_value", "average_rating"), (None, "")]
+    assert_same_rows(checked.select("reason", "bad_columns"), expected)
 
 
 def test_a_database_table_is_read_whole_over_several_connections(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from stackroom.entities import BIGINT, STRING, schema_of
-from stackroom.scratch import Workspace, scratch_path, shared_root
+from stackroom.scratch import Workspace, materialize, scratch_path, self_contained, shared_root
 from stackroom.session import preferring
 from stackroom.storage.files import Folder
 from stackroom.storage.snapshots import ConcurrentWriteError, Snapshot, VersionedFolder
@@ -108,6 +108,15 @@ def test_retired_folders_are_listed_and_left_in_place(spark, open_table, rows):
     assert table.retired_paths(keep_versions=1) == replaced and Folder(spark, replaced[0]).exists()
 
 
+def test_a_draft_is_retired_once_it_can_no_longer_be_committed(open_table, rows):
+    table = open_table()
+    table.prepare(rows((1, "a")), [])
+    abandoned = table.stored_paths()
+    assert table.retired_paths() == []
+    table.append(rows((2, "a")))
+    assert table.retired_paths() == abandoned
+
+
 def test_opening_finds_the_newest_of_any_number_of_versions(spark, tmp_path):
     for version in range(18):
         folder = VersionedFolder(spark, str(tmp_path))
@@ -141,6 +150,23 @@ def test_a_workspace_releases_what_it_made(spark):
     assert not Folder(spark, file).exists() and not cached.storageLevel.useMemory
 
 
+def test_a_self_contained_job_leaves_only_its_result(spark):
+    files = []
+
+    @self_contained
+    def inner(rows):
+        files.extend(materialize(rows).inputFiles())
+        return rows
+
+    @self_contained
+    def outer(session):
+        files.extend(inner(session.range(3)).inputFiles())
+        return inner(session.range(3))
+
+    assert outer(spark).count() == 3
+    assert files and not any(Folder(spark, file).exists() for file in files)
+
+
 def test_a_folder_that_was_already_there_is_never_discarded(spark, tmp_path: Path):
     folder = Folder(spark, str(tmp_path))
     folder.create()

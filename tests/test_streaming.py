@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 from stackroom.crosscheck import statements, with_common_tables
 from stackroom.entities import AUTHORS, REVIEWS, USERS
 from stackroom.functions.dates import ReportWindow
+from stackroom.sources.landing import FileZone
 from stackroom.storage.table import Table
 from stackroom.streaming import queries
 from stackroom.streaming.activity import ReviewSessions
 from stackroom.streaming.copies import COPIES, fold_copies, unfold_copies
 from stackroom.streaming.enrich import ReviewUserMatch
 from stackroom.streaming.job import StreamJob
-from stackroom.streaming.landing import LandingIngest, landing_streams
+from stackroom.streaming.landing import LandingIngest
 from stackroom.streaming.replay import replay
 from stackroom.streaming.reviews import FirstDeliveries, PopularBooks
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over
@@ -137,8 +138,8 @@ def test_a_flood_of_copies_folds_to_a_few_rows_and_unfolds_whole(spark):
 
 def test_a_running_ingest_picks_up_files_in_a_zone_that_started_empty(spark, zones, tmp_path):
     Path(zones.landing).mkdir()
-    job = LandingIngest(spark, f"{tmp_path}/ingested")
-    running = job.start(*landing_streams(spark, zones.landing), every="200 milliseconds")
+    job = LandingIngest(spark, f"{tmp_path}/ingested", FileZone(spark, zones.landing))
+    running = job.start(job.landing.arrivals(), every="200 milliseconds")
     try:
         land(tmp_path / "upload", 1, 5, "author.csv", "header", author_line(1, "Ann", may(1)), "too,short")
         (tmp_path / "upload/batch_date=2024-05-01").rename(Path(zones.landing, "batch_date=2024-05-01"))
@@ -152,9 +153,20 @@ def test_a_running_ingest_picks_up_files_in_a_zone_that_started_empty(spark, zon
 
 
 def test_a_file_that_arrives_weeks_after_it_was_written_is_still_ingested(spark, zones, tmp_path):
-    job = LandingIngest(spark, f"{tmp_path}/ingested")
+    job = LandingIngest(spark, f"{tmp_path}/ingested", FileZone(spark, zones.landing))
     for day in (30, 1):
         path = f"batch_date={may_day(day)}/file_id={day}/author.csv"
         drop(zones.landing, day, path, "header", author_line(day, "Ann", may(day)))
-        job.run_available(*landing_streams(spark, zones.landing))
+        job.run_available(job.landing.arrivals())
     assert_same_rows(job.table(AUTHORS).read().select("author_id"), [(1,), (30,)])
+
+
+def test_plain_files_are_ingested_once_per_day_and_their_folders_folded(spark, zones, tmp_path, monkeypatch):
+    monkeypatch.setattr("stackroom.streaming.landing.FOLDERS_PER_FOLD", 2)
+    landing = FileZone(spark, zones.landing)
+    for name, day in (("Ann", None), ("Bo", may_day(7)), ("Bo", may_day(7))):
+        drop(zones.landing, 2, "author.csv", "header", author_line(1, name, may(1)))
+        job = LandingIngest(spark, f"{tmp_path}/ingested", landing, day)
+        job.run_available(landing.arrivals())
+    assert_same_rows(job.table(AUTHORS).read().select("name", "batch_date"), [("Ann", may_day(2)), ("Bo", may_day(7))])
+    assert len(job.table(AUTHORS).paths()) == 1 and job.quarantine(AUTHORS).read().isEmpty()

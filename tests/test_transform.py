@@ -35,8 +35,8 @@ def test_transforming_the_output_again_changes_nothing(spark, zones, awkward_arc
 def test_feed_deliveries_are_appended_once_and_rewrite_nothing(spark, tmp_path, awkward_archive):
     feed, files = Archive(spark, awkward_archive).review_feed(), FeedFiles(spark, str(tmp_path))
     files.append(feed, 1)
-    first_files = set(files.table(REVIEWS).read().inputFiles())
+    first_files = set(files.read(REVIEWS).inputFiles())
     files.append(feed, 2)
     files.append(feed, 2)
-    assert first_files < set(files.table(REVIEWS).read().inputFiles())
-    assert [files.table(entity).read().count() for entity in ENTITIES] == [2 * feed.count()] * 4
+    assert first_files < set(files.read(REVIEWS).inputFiles())
+    assert [files.read(entity).count() for entity in ENTITIES] == [2 * feed.count()] * 4

@@ -10,9 +10,11 @@ from stackroom.storage.snapshots import VersionedFolder
 from stackroom.storage.table import Layout, Table, by_day
 from stackroom.transform.cleaning import clean
 from stackroom.transform.processed import ProcessedZone
+from stackroom.warehouse import merge
 from stackroom.warehouse.batches import catch_up
+from stackroom.warehouse.keyed import KeyedTable
 from stackroom.warehouse.loads import Loader
-from stackroom.warehouse.merge import merge_newest
+from stackroom.warehouse.merge import merge_newest, newest_wins_table
 from stackroom.warehouse.staging import Staging
 from stackroom.warehouse.tables import Warehouse
 from stackroom.warehouse.totals import ReviewTotals, upsert_with_totals
@@ -36,6 +38,11 @@ def daily_table(spark, tmp_path):
     return Table(spark, f"{tmp_path}/reviews", REVIEWS.schema, Layout(by_day(RECORD_TIME)))
 
 
+@pytest.fixture
+def merged_table(spark, tmp_path):
+    return newest_wins_table(spark, f"{tmp_path}/reviews", REVIEWS.schema, "review_id")
+
+
 def reviews(spark, *rows):
     return versions(spark, REVIEWS, "review_id time review_text", rows)
 
@@ -74,21 +81,56 @@ def test_an_upsert_rewrites_only_the_days_that_lose_rows(spark, daily_table):
 
 
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 1, 0)])
-def test_a_merge_is_the_same_in_any_order(spark, daily_table, order):
+def test_a_merge_is_the_same_in_any_order(spark, merged_table, order):
     loads = [
         reviews(spark, (1, may(2), "newest"), (2, may(1), "old"), (3, may(1), "tie a"), (3, may(1), "tie a")),
         reviews(spark, (1, may(1), "late"), (2, may(2), "new"), (3, may(1), "tie b"), (4, None, "untimed")),
     ]
     for number in order:
-        merge_newest(daily_table, loads[number], "review_id")
-    assert texts(daily_table) == ["new", "newest", "tie a", "tie b"]
+        merge_newest(merged_table, loads[number])
+    assert texts(merged_table) == ["new", "newest", "tie a", "tie b"]
+
+
+def test_late_and_replayed_rows_rewrite_no_file(spark, merged_table):
+    merge_newest(merged_table, reviews(spark, (1, may(2), "newest"), (2, may(3), None)))
+    files = merged_table.read().inputFiles()
+    merge_newest(merged_table, reviews(spark, (1, may(1), "late"), (2, may(3), None)))
+    assert merged_table.read().inputFiles() == files
+
+
+def test_merges_fold_their_loads_in_once_many_have_gathered(spark, merged_table, monkeypatch):
+    monkeypatch.setattr(merge, "MOST_LOADS", 2)
+    for day, text in ((1, "old"), (2, "tie a"), (2, "tie b")):
+        merge_newest(merged_table, reviews(spark, (1, may(day), text)))
+    assert not merged_table.loads and texts(merged_table) == ["tie a", "tie b"]
+
+
+def test_a_load_writes_only_its_own_rows_and_compaction_goes_unnoticed(spark, warehouse):
+    table = warehouse.table(REVIEWS)
+    stored = [(number, datetime(2024, 1 + number % 5, 1), "stored") for number in range(500)]
+    table.upsert(clean(reviews(spark, *stored, (None, may(1), "no id")), REVIEWS))
+    first_files, january = set(table.read().inputFiles()), table.paths(["2024-01"])
+    loads = [[(1, may(9), "gone"), (2, may(9), "twice"), (2, may(9), "twice")], [(1, may(2), "older"), (None, None, "no id")]]
+    for load in loads:
+        table.upsert(clean(reviews(spark, *load), REVIEWS))
+    assert spark.read.parquet(*(set(table.read().inputFiles()) - first_files), recursiveFileLookup=True).count() == 5
+
+    expected = sorted(["stored"] * 498 + ["no id", "no id", "older", "twice", "twice"])
+    for _ in range(3):
+        assert texts(table) == expected
+        assert_same_rows(spark.table(table.name), table.read())
+        assert warehouse.reviews_during(ReportWindow(may(1), may(31))).count() == 3
+        table.compact()
+    assert not table.loads and table.snapshot.version == 4 and table.paths(["2024-01"]) == january
 
 
-def test_late_and_replayed_rows_rewrite_no_file(spark, daily_table):
-    merge_newest(daily_table, reviews(spark, (1, may(2), "newest"), (2, may(3), None)), "review_id")
-    files = daily_table.read().inputFiles()
-    merge_newest(daily_table, reviews(spark, (1, may(1), "late"), (2, may(3), None)), "review_id")
-    assert daily_table.read().inputFiles() == files
+def test_compaction_cuts_files_of_about_the_wanted_size(spark, tmp_path):
+    rows = spark.range(4000, numPartitions=1).selectExpr("id", "sha2(CAST(id AS STRING), 256) AS text")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, "id", Layout(even=True))
+    table.append_loads(rows, rows.id % 4)
+    table.compact(file_bytes=table.root.size_in_bytes() // 3)
+    sizes = [row["count"] for row in spark.read.parquet(*table.paths()).groupBy("_metadata.file_name").count().collect()]
+    assert len(sizes) in (3, 4) and sum(sizes) == 4000 and max(sizes) < 1.05 * min(sizes)
 
 
 def test_a_stopped_load_shows_no_half_and_resumes(spark, zones, staging, warehouse):
@@ -139,7 +181,18 @@ def test_a_rebuild_forgets_the_old_rows_and_their_batches(spark, staging, wareho
     catch_up(staging, warehouse, {BOOKS: versions(spark, BOOKS, "book_id time batch_date", [(1, may(9), may_day(9))])})
     warehouse.rebuild({BOOKS: versions(spark, BOOKS, "book_id time", [(2, may(1))])})
     assert_same_rows(warehouse.read(BOOKS).select("book_id"), [(2,)])
-    assert warehouse.lineage(BOOKS).read().isEmpty()
+    assert not warehouse.history(BOOKS).batches
+    assert_same_rows(warehouse.history(BOOKS).lineage().select("book_id"), [(2,)])
+
+
+def test_a_rebuild_records_the_batches_that_it_covered(spark, staging, warehouse):
+    rows = [(1, may(9), may_day(1), "newest"), (1, may(2), may_day(3), "late and old")]
+    deliveries = {AUTHORS: versions(spark, AUTHORS, "author_id time batch_date name", rows)}
+    catch_up(staging, warehouse, deliveries)
+    warehouse.rebuild(deliveries)
+    assert catch_up(staging, warehouse, deliveries) == {AUTHORS: []}
+    assert_same_rows(warehouse.read(AUTHORS).select("name"), [("newest",)])
+    assert_same_rows(warehouse.history(AUTHORS).lineage(), [(1, may_day(1), may_day(3), may(9))])
 
 
 def test_a_window_reads_only_its_own_months(spark, warehouse):
