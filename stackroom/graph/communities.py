@@ -10,23 +10,36 @@ book with a single reader, therefore pulls nobody along.
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stackroom.graph.links import BOOK, OPPOSITE, USER, ReaderGraph
 from stackroom.operators.ranking import top_overall
 
+log = logging.getLogger(__name__)
+
 # A choice that rests on this many links counts half.
 HALF_SURE_LINKS = 10
 LEAST_VOTE = 1e-9
+TOLERANCE = 0.005
 
 
-def find_communities(graph: ReaderGraph, count: int = 16, rounds: int = 6) -> dict[str, DataFrame]:
-    """Per side, every node's `degree` and its `community`, numbered below `count`. A round moves both sides."""
+def find_communities(graph: ReaderGraph, count: int = 16, tolerance: float = TOLERANCE) -> dict[str, DataFrame]:
+    """Per side, every node's `degree` and its `community`, numbered below `count`.
+
+    A round moves both sides. The search ends with the first round that adds less than `tolerance` to the share
+    of votes that agree with their receiver, beyond chance. That share is at most 1, so it does end.
+    """
     members = {side: _first_communities(graph, side, count) for side in OPPOSITE}
-    for _ in range(rounds if graph.link_count else 0):
-        members[USER] = _respond(graph, BOOK, members[BOOK], count)
-        members[BOOK] = _respond(graph, USER, members[USER], count)
+    agreements = [-math.inf]
+    while graph.link_count and (len(agreements) < 2 or agreements[-1] - agreements[-2] >= tolerance):
+        members[USER], of_users = _respond(graph, BOOK, members[BOOK], count)
+        members[BOOK], of_books = _respond(graph, USER, members[USER], count)
+        agreements.append((of_users + of_books) / 2)
+    log.info("communities settled after %d rounds", len(agreements) - 1)
     return {side: rows.drop("vote") for side, rows in members.items()}
 
 
@@ -45,8 +58,8 @@ def _first_communities(graph: ReaderGraph, side: str, count: int) -> DataFrame:
     )
 
 
-def _respond(graph: ReaderGraph, side: str, fixed: DataFrame, count: int) -> DataFrame:
-    """The other side's best communities, given the `community` and `vote` of each node in `fixed`."""
+def _respond(graph: ReaderGraph, side: str, fixed: DataFrame, count: int) -> tuple[DataFrame, float]:
+    """The other side's best communities, given each `fixed` node's `community` and `vote`, and their agreement."""
     other = OPPOSITE[side]
 
     def per_community(template: str) -> str:
@@ -59,14 +72,17 @@ def _respond(graph: ReaderGraph, side: str, fixed: DataFrame, count: int) -> Dat
         F.expr(per_community("sum(IF(community = {}, vote, 0))")).alias("votes"),
     )
     overall = Observation()
-    tallies = graph.workspace.table(tallies.observe(overall, F.expr(per_community("sum(votes[{}])")).alias("votes")))
+    measures = F.expr(per_community("sum(votes[{}])")).alias("votes"), F.expr("sum(array_max(votes)) AS agreeing")
+    tallies = graph.workspace.table(tallies.observe(overall, *measures))
 
     totals = overall.get["votes"]
+    agreement = overall.get["agreeing"] / sum(totals) - sum((total / sum(totals)) ** 2 for total in totals)
     chances = ", ".join(f"{total / sum(totals)!r}D" for total in totals)
     surpluses = f"zip_with(votes, array({chances}), (inside, chance) -> inside / all_votes - chance)"
-    return tallies.selectExpr(other, "degree", f"{surpluses} AS surpluses").selectExpr(
+    members = tallies.selectExpr(other, "degree", f"{surpluses} AS surpluses").selectExpr(
         other,
         "degree",
         "array_position(surpluses, array_max(surpluses)) - 1 AS community",
         f"greatest(array_max(surpluses) * degree / (degree + {HALF_SURE_LINKS}), {LEAST_VOTE}) AS vote",
     )
+    return members, agreement

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +15,10 @@ from stackroom.graph.links import BOOK, NODE_TYPES, OPPOSITE, USER, ReaderGraph,
 from stackroom.operators.joins import spread_join
 from stackroom.scratch import Workspace
 
+log = logging.getLogger(__name__)
+
 ROUNDS_PER_CHECKPOINT = 3
+TOLERANCE = 0.005
 
 
 def usable_ratings(reviews: DataFrame) -> DataFrame:
@@ -46,12 +52,13 @@ class BiasModel:
         return rows.select(*pairs.columns, clip_to_scale(prediction).alias("predicted_rating"))
 
 
-def train_bias_model(reviews: DataFrame, path: str, rounds: int = 10, shrinkage: float = 5) -> None:
+def train_bias_model(reviews: DataFrame, path: str, rounds: int | None = 10, shrinkage: float = 5) -> None:
     """Fit by alternating least squares, books first, and save the model to the new folder `path`.
 
-    A bias is its mean residual, shrunk as if `shrinkage` more ratings had had none.
+    A bias is its mean residual, shrunk as if `shrinkage` more ratings had had none. Without a number of
+    `rounds`, the fit goes on until a round moves the books' biases by less than `TOLERANCE` stars.
     """
-    if rounds < 1:
+    if rounds is not None and rounds < 1:
         raise ValueError("fitting takes at least one round")
     spark = reviews.sparkSession
     pairs = usable_ratings(reviews).groupBy(USER, BOOK)
@@ -73,9 +80,21 @@ def train_bias_model(reviews: DataFrame, path: str, rounds: int = 10, shrinkage:
             )
 
         books = solve(BOOK, graph.nodes(USER).withColumn("bias", F.lit(0.0)))
-        for done in range(1, rounds):
+        if rounds is None:
+            books = _until_settled(workspace, books, lambda fitted: solve(BOOK, solve(USER, fitted)))
+        for done in range(1, rounds or 0):
             books = solve(BOOK, solve(USER, books))
             if done % ROUNDS_PER_CHECKPOINT == 0:
                 books = workspace.table(books)
         as_nodes({USER: solve(USER, books), BOOK: books}).write.parquet(f"{path}/nodes")
     spark.range(1, numPartitions=1).select(F.lit(mean).alias("mean")).write.parquet(f"{path}/mean")
+
+
+def _until_settled(workspace: Workspace, books: DataFrame, refit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    books = workspace.table(books)
+    for rounds in count(2):
+        before, books = books.selectExpr(BOOK, "bias AS before"), workspace.table(refit(books))
+        move = books.join(before, BOOK).selectExpr("sqrt(avg(pow(bias - before, 2)))").first()[0]
+        if (move or 0) < TOLERANCE:
+            log.info("biases settled after %d rounds", rounds)
+            return books

@@ -16,7 +16,7 @@ from stackroom.learning.bias import BiasModel, train_bias_model, usable_ratings
 from stackroom.learning.segments import segment_centres, segment_readers
 from stackroom.learning.tastes import TasteModel, train_taste_model
 from stackroom.learning.topics import topic_mixes, unreviewed_books_for
-from stackroom.scratch import materialize, scratch_path
+from stackroom.scratch import materialize, scratch_path, self_contained
 from stackroom.sources.archive import TRAIN_BEFORE, Archive
 from stackroom.storage.table import save_table
 
@@ -31,11 +31,12 @@ def rating_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_review_ratings(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Learn from earlier ratings how a reader will rate a book, and predict the later reviews."""
     reviews, path = usable_ratings(Archive(spark, data_dir).current(REVIEWS)), scratch_path(spark, "bias_model")
-    train_bias_model(reviews.where(_is_before(train_before)), path, rounds=3, shrinkage=2)
+    train_bias_model(reviews.where(_is_before(train_before)), path, rounds=None, shrinkage=2)
     later = reviews.where(~_is_before(train_before)).select("review_id", "user_id", "book_id", "review_rating")
     return BiasModel.load(spark, path).predict(later)
 
 
+@self_contained
 def recommend_books_learned(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE, output: str | None = None
 ) -> DataFrame:
@@ -70,15 +71,16 @@ def reader_segments(spark: SparkSession, data_dir: str, centres_output: str | No
 
 
 def book_description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each described book's mix of topics, with the words that name each topic."""
+    """Each current book's mix of topics, with the words that name each topic."""
     return topic_mixes(Archive(spark, data_dir).current(BOOKS))
 
 
+@self_contained
 def recommend_unreviewed_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reader, five books that nobody has reviewed yet, on the topics of the books that they read."""
     archive = Archive(spark, data_dir)
-    mixes = materialize(topic_mixes(archive.current(BOOKS)))
-    return unreviewed_books_for(materialize(reading_links(archive.current(REVIEWS))), mixes)
+    reviewed = materialize(archive.current(REVIEWS).select("user_id", "book_id").distinct())
+    return unreviewed_books_for(reviewed, topic_mixes(archive.current(BOOKS)))
 
 
 def _is_before(moment: datetime) -> Column:

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stackroom.functions.ratings import is_valid_rating
-from stackroom.scratch import materialize
+from stackroom.scratch import materialize, self_contained
 
 TRAITS = ("log_count", "mean_rating", "rating_spread")
 _ROUNDING_NOISE = 1e-9
 
 
+@self_contained
 def segment_readers(reviews: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Every rating reader's `rated_count`, traits and `segment`, by k-means over the standardized traits."""
     rated = reviews.where(F.col("user_id").isNotNull() & is_valid_rating())

@@ -51,11 +51,11 @@ class TasteModel:
         return best_unseen(follows, self.lists, read, size)
 
 
-def train_taste_model(links: DataFrame, path: str, groups: int = 16, rounds: int = 4) -> None:
+def train_taste_model(links: DataFrame, path: str, groups: int = 16) -> None:
     """Learn from distinct (`user_id`, `book_id`) pairs, and save the model to the new folder `path`."""
     with Workspace(links.sparkSession) as workspace:
         graph = ReaderGraph(workspace, links)
-        members = find_communities(graph, groups, rounds)[USER].select(USER, "community")
+        members = find_communities(graph, groups)[USER].select(USER, "community")
         lists = ranked_lists(_list_entries(graph, materialize(members, f"{path}/readers")))
         lists.select("list_id", "place", BOOK, F.expr("weight / place AS score")).write.parquet(f"{path}/lists")
 

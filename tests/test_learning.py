@@ -11,6 +11,7 @@ from stackroom.learning.bias import BiasModel, train_bias_model
 from stackroom.learning.segments import segment_centres, segment_readers
 from stackroom.learning.tastes import TasteModel, train_taste_model
 from stackroom.learning.topics import topic_mixes, unreviewed_books_for
+from stackroom.sources.archive import Archive
 from tests.comparison import assert_same_rows, current_reviews
 from tests.rows import frame, versions
 
@@ -62,7 +63,7 @@ def test_learned_recommendations_hit_more_and_vary_more_than_bestsellers(spark,
 def test_a_reader_of_nearly_everything_gets_what_is_left(spark, tmp_path):
     read = [(1, book) for book in range(28)] + [(2, 28), (2, 29), (2, 0)] + [(3, book) for book in range(30)]
     links = frame(spark, "user_id bigint, book_id bigint", read)
-    train_taste_model(links, f"{tmp_path}/model", rounds=1)
+    train_taste_model(links, f"{tmp_path}/model")
     books = defaultdict(set)
     for row in TasteModel.load(spark, f"{tmp_path}/model").recommend(links).collect():
         books[row.user_id].add(row.book_id)
@@ -128,44 +129,52 @@ def test_identical_readers_share_a_segment(spark):
     assert_same_rows(centres.drop("segment"), [(7, 0.0, 0.1, 0.0)])
 
 
-def test_topics_recover_separate_vocabularies(spark):
+@pytest.mark.parametrize("words", [12, 100])
+def test_topics_recover_separate_vocabularies_however_common_their_words(spark, words):
     chance = np.random.default_rng(3)
     themes = [[f"{theme}{number}" for number in range(25)] for theme in ("sea", "war", "cook")]
-    rows = [(book, "the " + " ".join(chance.choice(themes[book % 3], 12))) for book in range(150)]
+    rows = [(book, "the " + " ".join(chance.choice(themes[book % 3], words))) for book in range(150)]
     books = versions(spark, BOOKS, "book_id description", [*rows, rows[0], (900, ""), (901, None)])
     mixes = topic_mixes(books, topics=3).toPandas()
-    assert set(mixes.book_id) == set(range(150)) and np.allclose(mixes.groupby("book_id").weight.sum(), 1)
-    main = mixes.sort_values("weight").groupby("book_id").tail(1)
+    assert set(mixes.book_id) == {*range(150), 900, 901} and np.allclose(mixes.groupby("book_id").weight.sum(), 1)
+    main = mixes[mixes.book_id < 150].sort_values("weight").groupby("book_id").tail(1)
     named_rightly = [set(row.topic_words.split()) <= set(themes[row.book_id % 3]) for row in main.itertuples()]
     assert np.mean(named_rightly) >= 0.95
 
 
-def test_unreviewed_books_match_scoring_every_pair(spark):
-    chance = np.random.default_rng(4)
-    weights = dict(enumerate([*chance.dirichlet([0.5] * 3, 60).tolist(), [0.5, 0.5, 0.0]]))
-    read = {(user, int(book)) for user in range(-1, 9) for book in chance.choice(20, user + 2)} | {(50, 999)}
-    shelves = {book: (mix.index(max(mix)), max(mix)) for book, mix in weights.items()}
-    interests = defaultdict(float)
-    for user, book in read - {(50, 999)}:
-        interests[user, shelves[book][0]] += shelves[book][1]
-
-    expected = []
-    for user in range(-1, 9):
-        scored = [
-            (book, topic, interests[user, topic] * weight)
-            for book, (topic, weight) in shelves.items()
-            if interests[user, topic] and all(book != other for _, other in read)
-        ]
-        best = sorted(scored, key=lambda offer: -offer[2])[:4]
-        expected += [(user, rank, *offer) for rank, offer in enumerate(best, 1)]
+@pytest.mark.parametrize("archive", ["medium_archive", "awkward_archive"])
+def test_every_current_book_has_a_whole_mix(spark, request, archive):
+    data_dir = request.getfixturevalue(archive)
+    weights = queries.book_description_topics(spark, data_dir).groupBy("book_id").sum("weight")
+    assert_same_rows(weights, Archive(spark, data_dir).current(BOOKS).selectExpr("book_id", "1D").distinct())
+
+
+def test_unreviewed_books_follow_the_whole_mix_and_every_list_is_full(spark):
+    weights = {
+        1: [0.6, 0.4, 0.0],
+        2: [0.6, 0.0, 0.4],
+        3: [0.6, 0.4, 0.0],
+        10: [0.55, 0.45, 0.0],
+        11: [0.55, 0.0, 0.45],
+        12: [0.9, 0.05, 0.05],
+        13: [0.8, 0.1, 0.1],
+    }
     rows = [(book, topic, weight) for book, mix in weights.items() for topic, weight in enumerate(mix)]
     mixes = frame(spark, "book_id bigint, topic int, weight double", rows)
-    assert_same_rows(unreviewed_books_for(frame(spark, "user_id bigint, book_id bigint", read), mixes, 4), expected)
+    read = frame(spark, "user_id bigint, book_id bigint", [(7, 1), (8, 2), (None, 3), (9, 999), (6, None)])
+    lists = defaultdict(list)
+    for row in sorted(unreviewed_books_for(read, mixes, size=2).collect()):
+        lists[row.user_id].append(row)
+    assert {user: len(books) for user, books in lists.items()} == {6: 2, 7: 2, 8: 2, 9: 2}
+    assert all(row.book_id >= 10 for books in lists.values() for row in books)
+    assert (lists[7][0].book_id, lists[8][0].book_id) == (10, 11)
+    assert lists[7][0].score == pytest.approx(0.51 / np.linalg.norm(weights[1]) / np.linalg.norm(weights[10]))
 
 
-def test_books_recommended_for_their_topics_have_no_reviews(spark, medium_archive, reviews):
+def test_every_reader_gets_five_books_that_have_no_reviews(spark, medium_archive, reviews):
     result = queries.recommend_unreviewed_books(spark, medium_archive).toPandas()
-    assert len(result) and not set(result.book_id) & set(reviews.dropna(subset=["user_id"]).book_id)
+    assert not set(result.book_id) & set(reviews.book_id)
+    assert Counter(result.user_id) == dict.fromkeys(reviews.user_id.dropna(), 5)
 
 
 def test_text_models_without_any_label_predict_the_middle(spark, tmp_path):
