@@ -51,12 +51,6 @@ def shared_members(
     return pairs.where(F.col("shared") >= min_shared)
 
 
-def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    """Each pair of `shared_members` once from either side, as columns `first` and `second`."""
-    sides = f"stack(2, item_a, item_b, item_b, item_a) AS ({first}, {second})"
-    return pairs.selectExpr(sides, *(column for column in pairs.columns if column not in _PAIR))
-
-
 def _count_with_large_members(links: DataFrame, large: DataFrame, min_shared: int, chunk_size: int) -> DataFrame:
     sized = materialize(spread_join(links, large, "member", "left"))
     large_links = sized.where("size IS NOT NULL")

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackroom.functions.ratings import comparable, is_valid_rating
+from stackroom.functions.ratings import is_valid_rating
 from stackroom.graph.links import BOOK, USER, reading_links
-from stackroom.operators.cooccurrence import both_ways, shared_members
+from stackroom.operators.cooccurrence import shared_members
 from stackroom.operators.itemsets import frequent_sets
 from stackroom.operators.joins import spread_join
+from stackroom.operators.neighbours import nearest_items
 from stackroom.operators.ranking import top_per_group
-from stackroom.scratch import materialize
+from stackroom.scratch import materialize, self_contained
 
 
+@self_contained
 def book_pairs(reviews: DataFrame, min_shared: int = 3) -> DataFrame:
     """Pairs of books with at least `min_shared` readers in common, with their Jaccard overlap and lift."""
     links = materialize(reading_links(reviews))
@@ -28,27 +30,28 @@ def book_pairs(reviews: DataFrame, min_shared: int = 3) -> DataFrame:
     )
 
 
+@self_contained
 def similar_books(reviews: DataFrame, size: int = 10, min_shared: int = 3) -> DataFrame:
     """Each book's nearest books by the cosine of their rating vectors, among those with enough shared raters."""
     rated = reviews.where(is_valid_rating()).dropna(subset=[USER, BOOK])
     ratings = materialize(rated.groupBy(USER, BOOK).agg(F.avg("review_rating").alias("rating")))
     norms = ratings.groupBy(BOOK).agg(F.expr("sqrt(sum(rating * rating)) AS norm")).where("norm > 0")
-    pairs = _with_both_books(shared_members(ratings, USER, BOOK, min_shared, F.col("rating")), norms)
-    cosines = pairs.selectExpr("item_a", "item_b", "shared AS shared_raters", "product / (of_a * of_b) AS similarity")
-    order = [comparable("similarity").desc(), "similar_book_id"]
-    return top_per_group(both_ways(cosines, BOOK, "similar_book_id"), BOOK, order, size)
+    scaled = F.col("rating") / F.col("norm")
+    nearest = nearest_items(spread_join(ratings, norms, BOOK), USER, BOOK, min_shared, size, scaled)
+    return nearest.toDF(BOOK, "rank", "similar_book_id", "shared_raters", "similarity")
 
 
+@self_contained
 def from_co_readers(reviews: DataFrame, size: int = 10, neighbours: int = 20, min_shared: int = 2) -> DataFrame:
     """Item-based recommendations: each read book votes for its nearest neighbours with their shared readers."""
     links = materialize(reading_links(reviews))
-    pairs = both_ways(shared_members(links, USER, BOOK, min_shared).drop("product"), BOOK, "neighbour")
-    nearest = top_per_group(pairs, BOOK, [F.desc("shared"), "neighbour"], neighbours)
-    votes = spread_join(links, nearest, BOOK).groupBy(USER, F.col("neighbour").alias(BOOK))
+    nearest = nearest_items(links, USER, BOOK, min_shared, neighbours, F.lit(1)).withColumnRenamed("item", BOOK)
+    votes = spread_join(links, nearest, BOOK).groupBy(USER, F.col("other").alias(BOOK))
     unread = votes.agg(F.sum("shared").alias("score")).join(links, [USER, BOOK], "anti")
     return top_per_group(unread, USER, [F.desc("score"), BOOK], size)
 
 
+@self_contained
 def author_sets(reviews: DataFrame, max_size: int = 4, min_readers: int = 5, one_reader_in: int = 500) -> DataFrame:
     """Sets of authors read by at least `min_readers` readers, and by at least one in `one_reader_in` of all."""
     links = materialize(reviews.select(USER, "author_id").dropna().distinct())

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stackroom.entities import AUTHORS, BOOKS, REVIEWS
+from stackroom.frames import stack
+from stackroom.graph.links import USER, reading_links
+from stackroom.operators.joins import spread_join
 from stackroom.recommend import co_reading, high_rated
-from stackroom.sources.archive import Archive
+from stackroom.recommend.backtest import most_read_unseen, score_lists
+from stackroom.scratch import materialize, scratch_path, self_contained
+from stackroom.sources.archive import TRAIN_BEFORE, Archive
+from stackroom.storage.table import save_table
 from stackroom.warehouse.queries import warehouse_for
 from stackroom.zones import Zones
 
@@ -42,3 +50,21 @@ def recommend_from_co_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_author_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of two to four authors whom many readers have in common."""
     return co_reading.author_sets(Archive(spark, data_dir).current(REVIEWS))
+
+
+@self_contained
+def recommendation_backtest(
+    spark: SparkSession, data_dir: str, before: datetime = TRAIN_BEFORE, output: str | None = None
+) -> DataFrame:
+    """Write the lists that popularity and the high-rated rule would have given, and score them on later reviews."""
+    archive, output = Archive(spark, data_dir), output or scratch_path(spark, "backtest")
+    past = materialize(reading_links(archive.current(REVIEWS, before)))
+    later = reading_links(archive.current(REVIEWS)).join(past, past.columns, "anti")
+    targets = materialize(spread_join(later, past.select(USER).distinct(), USER, "semi"))
+    readers = targets.select(USER).distinct()
+    good_books = high_rated.high_rated_books(archive.current(BOOKS, before), archive.current(AUTHORS, before))
+    scores = {
+        method: score_lists(save_table(most_read_unseen(past, books, readers), f"{output}/{method}"), targets)
+        for method, books in {"popular": past, "high_rated": good_books}.items()
+    }
+    return stack(scores, "method")

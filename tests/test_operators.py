@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stackroom.operators.cooccurrence import shared_members
 from stackroom.operators.itemsets import frequent_sets
 from stackroom.operators.joins import spread_join
+from stackroom.operators.neighbours import nearest_items
 from stackroom.operators.ranking import top_overall, top_per_group
 from stackroom.operators.sequences import (
     SLICE,
@@ -96,6 +97,26 @@ def test_a_member_with_every_item_does_not_cost_its_square(spark):
     links = items.selectExpr("explode(array(-1, id DIV 2)) AS reader", "id AS book")
     pairs = shared_members(links, "reader", "book", 2)
     assert pairs.groupBy(F.col("item_b") - F.col("item_a"), "shared").count().collect() == [(1, 2, 100_000)]
+    nearest = nearest_items(links, "reader", "book", 2, 5, F.lit(1))
+    assert nearest.groupBy(F.expr("item ^ other"), "shared").count().collect() == [(1, 2, 200_000)]
+
+
+@pytest.mark.parametrize(("min_shared", "huge"), [(1, 6), (2, 6), (3, 20), (2, 1000)])
+def test_nearest_items_are_exact_however_huge_members_and_items_are_handled(spark, min_shared, huge):
+    baskets = random_baskets(2, [43, 40, 22, 9, 9, 5, *[1, 2, 3, 4] * 10], 40)
+    links = [(member, item, member + item / 8) for member, items in baskets.items() for item in items]
+    shared, products = Counter(), defaultdict(float)
+    for member, items in baskets.items():
+        for a, b in permutations(items, 2):
+            shared[a, b] += 1
+            products[a, b] += (member + a / 8) * (member + b / 8)
+    lists = defaultdict(list)
+    for a, b in sorted(products, key=lambda pair: (-products[pair], pair)):
+        if shared[a, b] >= min_shared and len(lists[a]) < 3:
+            lists[a].append((a, len(lists[a]) + 1, b, shared[a, b], products[a, b]))
+    rows = frame(spark, "reader bigint, book bigint, rating double", links)
+    nearest = nearest_items(rows, "reader", "book", min_shared, 3, F.col("rating"), huge)
+    assert_same_rows(nearest, sum(lists.values(), []))
 
 
 @pytest.mark.parametrize("max_size", [2, 4])
