@@ -11,6 +11,7 @@ from stackroom.entities import RECORD_TIME
 from stackroom.operators.joins import spread_join
 from stackroom.operators.sequences import cut_into_slices, following, position, previous, scan_groups, scan_slices
 from stackroom.operators.versions import usable_versions
+from stackroom.scratch import self_contained
 
 
 def states(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
@@ -19,6 +20,7 @@ def states(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     return moments.agg(F.struct(*(F.max(column).alias(column) for column in tracked)).alias("state"))
 
 
+@self_contained
 def validity_periods(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """A slowly changing dimension: one numbered, gapless period per run of equal states."""
     sliced = cut_into_slices(states(versions, key, tracked), [key], [RECORD_TIME])
@@ -28,6 +30,7 @@ def validity_periods(versions: DataFrame, key: str, tracked: Sequence[str]) -> D
     return periods.selectExpr(key, "CAST(version AS INT)", "state.*", f"{RECORD_TIME} AS valid_from", "valid_to")
 
 
+@self_contained
 def change_log(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """One row per tracked column that differs from the record's previous version, with both values as text."""
     compared = scan_groups(states(versions, key, tracked), [key], [RECORD_TIME], before=previous(F.col("state")))
@@ -38,6 +41,7 @@ def change_log(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFra
     return changes.where("NOT old_value <=> new_value")
 
 
+@self_contained
 def as_of_join(events: DataFrame, versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """Give each event the `state` of its record at the event's record time, and that state's `state_time`.
 

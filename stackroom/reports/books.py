@@ -13,10 +13,12 @@ from stackroom.functions.text import region_of
 from stackroom.operators.joins import spread_join
 from stackroom.operators.ranking import top_overall, top_per_group
 from stackroom.operators.sequences import running_total, scan_groups
+from stackroom.scratch import self_contained
 
 WEEK = 7
 
 
+@self_contained
 def rating_distribution(reviews: DataFrame) -> DataFrame:
     """Each book's mean, exact median and star histogram, from a running count over its distinct ratings."""
     rated = reviews.where(F.col("book_id").isNotNull() & is_valid_rating())
@@ -101,8 +103,14 @@ def most_read_by_region(reviews: DataFrame, users: DataFrame, size: int = 10) ->
 
 
 def featured_reviews(reviews: DataFrame, size: int = 3) -> DataFrame:
-    """Each book's most voted reviews that have a text and are not flagged as spoilers."""
+    """Each book's most voted reviews that have a text and are not flagged as spoilers.
+
+    Reviews are ranked by their ids and votes alone, and only the winners' texts are compared.
+    """
     showable = reviews.where("book_id IS NOT NULL AND review_text != '' AND spoiler_flag IS NOT TRUE")
-    best_row = F.max(F.struct("review_votes", "review_text")).alias("row")
-    single = showable.groupBy("book_id", "review_id").agg(best_row).select("book_id", "review_id", "row.*")
-    return top_per_group(single, "book_id", [F.desc_nulls_last("review_votes"), "review_id"], size)
+    votes = showable.groupBy("book_id", "review_id").agg(F.max("review_votes").alias("review_votes"))
+    winners = top_per_group(votes, "book_id", [F.desc_nulls_last("review_votes"), "review_id"], size)
+    row = F.struct("book_id", "review_id", "review_votes").alias("row")
+    texts = spread_join(showable.select(row, "review_text"), winners.select(row, "rank"), "row")
+    featured = texts.groupBy("row", "rank").agg(F.max("review_text").alias("review_text"))
+    return featured.select("row.book_id", "rank", "row.review_id", "row.review_votes", "review_text")

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from stackroom.entities import AUTHORS, ENTITIES, REVIEWS
 from stackroom.graph.links import USER, ReaderGraph
 from stackroom.operators.joins import spread_join
+from stackroom.operators.neighbours import nearest_items
 from stackroom.operators.versions import newest_versions
 from stackroom.reports import queries as reports
 from stackroom.scratch import Workspace
 from stackroom.sources.archive import Archive
+from stackroom.sources.csv_files import write_csv
 from stackroom.transform.cleaning import clean, current_records
+from stackroom.transform.processed import ProcessedZone
 from stackroom.warehouse.by_author import CROWDED, AuthorStore
 from tests.rows import versions
 
@@ -69,6 +72,27 @@ def test_a_ranked_report_prunes_pushes_down_and_limits_before_its_shuffle(spark,
     assert re.search(r"WindowGroupLimit .*, 3, Partial", plan)
 
 
+def test_featured_reviews_are_ranked_without_their_texts(spark, small_archive, plan_of):
+    lines = plan_of(reports.most_voted_reviews_per_book(spark, small_archive)).splitlines()
+    ranking = lines[next(number for number, line in enumerate(lines) if "Window " in line) :]
+    assert not any(re.search("(Exchange|Sort|Aggregate).*review_text", line) for line in ranking)
+
+
+def test_neighbour_lists_are_cut_in_the_stage_that_forms_the_pairs(spark, plan_of):
+    links = spark.range(100).selectExpr("id % 7 AS reader", "id % 11 AS book").distinct()
+    plan = plan_of(nearest_items(links, "reader", "book", 2, 3, F.lit(1)))
+    cut = re.search(r"windowspecdefinition\(bucket", plan).start()
+    assert "Exchange" not in plan[cut : plan.index("inline(owners")]
+
+
+def test_a_transform_parses_its_csv_once(spark, zones, tmp_path, monkeypatch, plan_of):
+    plans = []
+    monkeypatch.setattr(ProcessedZone, "write", lambda _zone, _entity, rows: plans.append(plan_of(rows)))
+    write_csv(versions(spark, AUTHORS, "author_id", [(1,)]).select(AUTHORS.columns), f"{tmp_path}/delivery")
+    ProcessedZone(spark, zones.processed).transform_file(AUTHORS, f"{tmp_path}/delivery")
+    assert "FileScan csv" not in plans[0]
+
+
 def test_regular_authors_join_without_a_shuffle(spark, zones, configure, plan_of):
     configure(NO_BROADCAST)
     ids = [(author,) for author in range(100)]
