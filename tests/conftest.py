@@ -52,12 +52,12 @@ def zones(tmp_path: Path) -> Zones:
 
 @pytest.fixture(scope="session")
 def small_archive() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_archive() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +68,9 @@ def awkward_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_empty_archive(tmp_path_factory.mktemp("empty"))
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -1,6 +1,7 @@
-"""Every query that SQL can state, against DuckDB."""
+"""Every query's columns against their declaration, and its rows against DuckDB where SQL can state them."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,15 +12,18 @@ from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
 STATEMENTS = statements()
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+GATED = ("daily_warehouse_run", "feed_to_warehouse")
 CASES = [
     *((name, archive) for name in sorted(STATEMENTS) for archive in ("medium_archive", "awkward_archive")),
-    *((name, "empty_archive") for name in sorted(QUERIES) if name != "daily_warehouse_run"),
+    *((name, "empty_archive") for name in sorted(QUERIES) if name not in GATED),
 ]
 
 
 def compare(spark, name, data_dir):
     """A query without SQL is run here on the empty archive only, where it must give no rows."""
     result = QUERIES[name](spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], data_dir)
     else:
@@ -43,6 +47,7 @@ def test_query_gives_the_expected_rows(comparisons, name, archive):
     comparisons[name, archive].result()
 
 
-def test_the_daily_run_refuses_an_empty_archive(spark, empty_archive):
+@pytest.mark.parametrize("name", GATED)
+def test_a_gated_run_refuses_an_empty_archive(spark, empty_archive, name):
     with pytest.raises(EmptyTableError, match="authors"):
-        QUERIES["daily_warehouse_run"](spark, empty_archive)
+        QUERIES[name](spark, empty_archive)
