@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackroom.llm.batches import lists_of, map_groups, map_slices, run_starts
-from stackroom.llm.corpus import one_row_per_id, texts_of
+from stackroom.llm.corpus import filter_by_ids, one_row_per_id, texts_of
 from stackroom.llm.divide_skip import InvertedLists
 from stackroom.llm.fingerprints import sliding, word_fingerprints
-from stackroom.llm.links import TALLY_SCHEMA, LinkTally, group_copies, link_classes, representatives
+from stackroom.llm.links import TALLY_SCHEMA, LinkTally, group_copies, link_classes
 from stackroom.operators.joins import spread_join
 from stackroom.operators.sequences import running_total, scan_groups
 from stackroom.scratch import materialize, self_contained
@@ -67,10 +67,11 @@ def jaccard_classes(
     texts = texts_of(documents).withColumnRenamed("doc_id", "node")
     members = _first_look(texts, likeness)
     hopeful = members.where("hopeful").select("node")
-    sets = materialize(_shingle_sets(texts.join(hopeful, "node", "semi"), likeness, whole=True).drop("digest"))
+    sets = materialize(_shingle_sets(filter_by_ids(texts, hopeful), likeness, whole=True).drop("digest"))
     probes = materialize(_shortest_lists(sets))
     homes = materialize(_home_shards(probes, members, shard_shingles))
-    tasks = _shard_tasks(probes, homes, shard_shingles).join(sets.select("node", "shingles"), "node")
+    searched = filter_by_ids(sets.select("node", "shingles"), homes.select("node"))
+    tasks = _shard_tasks(probes, homes, shard_shingles).join(searched, "node")
     tallies = map_groups(tasks, ["shard", "part"], partial(_search_shard, likeness), TALLY_SCHEMA)
     classes = link_classes(members, tallies)
     return classes.selectExpr("node AS doc_id", "n_shingles", "component_id", "n_links")
@@ -80,7 +81,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     """The document with the least id of each class of `jaccard_classes`, with all its columns."""
     documents = one_row_per_id(documents)
     duplicates = jaccard_classes(documents, likeness).where("doc_id != component_id")
-    return documents.join(duplicates, documents["doc_id"] == duplicates["doc_id"], "anti")
+    return filter_by_ids(documents, duplicates.select("doc_id"), "anti")
 
 
 @self_contained
@@ -92,7 +93,7 @@ def _first_look(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """
     heads = materialize(_shingle_sets(texts, likeness, whole=False))
     members = materialize(group_copies(heads.select("node", "n_shingles", "digest")))
-    shared = _shared_postings(heads.join(representatives(members), "node", "semi"))
+    shared = _shared_postings(filter_by_ids(heads, members.where("node != representative").select("node"), "anti"))
     counted = shared.groupBy("node", "required").count()
     judged = counted.selectExpr("node", f"count * {_HEAD_STEP} >= required AS hopeful")
     return members.join(judged, "node", "left")
