@@ -10,7 +10,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stackroom.frames import for_heavy_work
@@ -19,13 +19,25 @@ Batches = Iterable[pa.RecordBatch]
 Kernel = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 SLICE_BYTES = 2**19
-_OUTPUT_BYTES = 2**22
+_BATCH_BYTES = 2**22
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the batches that Python workers get, unless the session's owner has done so.
+
+    Ten thousand texts, Spark's default, are held several times over outside the heap. The setting is read only when
+    a plan runs, so it stays in the session.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def map_slices(
     rows: DataFrame, kernel: Kernel, schema: StructType | str, column: str = "text", slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Apply `kernel` to slices of whole rows that hold about `slice_bytes` of the text in `column`."""
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(lambda batches: gathered(map(kernel, slices(batches, column, slice_bytes))), schema)
 
 
@@ -34,6 +46,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str
 
     Unlike `applyInArrow`, this sends many small groups to Python in one batch.
     """
+    use_small_batches(rows.sparkSession)
     ordered = for_heavy_work(rows, *keys).sortWithinPartitions(*keys)
     return ordered.mapInArrow(partial(_apply_to_groups, keys, kernel), schema)
 
@@ -41,7 +54,8 @@ def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str
 def slices(batches: Batches, column: str, slice_bytes: int) -> Batches:
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, stop in pairwise([*run_starts(np.cumsum(sizes) // slice_bytes), len(sizes)]):
+        count = max(round(sizes.sum() / slice_bytes), 1)
+        for start, stop in pairwise([*run_starts(np.cumsum(sizes) * count // (sizes.sum() + 1)), len(sizes)]):
             yield batch.slice(start, stop - start)
 
 
@@ -52,7 +66,7 @@ def gathered(batches: Batches) -> Batches:
         if batch.num_rows:
             held.append(batch)
             size += batch.nbytes
-        if size >= _OUTPUT_BYTES or len(held) == 1024:
+        if size >= _BATCH_BYTES or len(held) == 1024:
             yield pa.concat_batches(held)
             held, size = [], 0
     if held:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackroom.llm.batches import map_slices
+from stackroom.llm.batches import map_slices, use_small_batches
 from stackroom.operators.ranking import top_per_group
 from stackroom.scratch import Workspace
 
@@ -93,6 +93,7 @@ def language_of(
     A null text or one without a letter is `und` with score 0. A tie is ambiguous, and goes to the first language
     in alphabetical order. Each row is judged by its text alone.
     """
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double, ambiguous boolean")

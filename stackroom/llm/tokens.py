@@ -21,8 +21,8 @@ from stackroom.llm.batches import map_slices, utf8_of
 END_ID = 1
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 500_000
-_SLICE_BYTES = 2**22
+_REMEMBERED_WORDS = 300_000
+_SLICE_BYTES = 2**21
 # The bytes with which a white space character can start in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_ASCII_LETTER = np.isin(np.arange(256), [*string.ascii_letters.encode()])
@@ -45,7 +45,7 @@ class TokenEncoder:
         splitter = settings.get("pre_tokenizer") or {}
         is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         self._by_word = is_byte_level and not splitter["add_prefix_space"] and not settings.get("normalizer")
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each of the non-null `texts`."""
@@ -54,8 +54,7 @@ class TokenEncoder:
             return pa.array([np.array(encoding.ids, "<u4").tobytes() for encoding in encodings], pa.binary())
         data, offsets = utf8_of(texts)
         cuts = _word_cuts(data, offsets)
-        words = pc.dictionary_encode(_between(pa.large_string(), data, cuts))
-        ids, id_offsets = utf8_of(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
+        ids, id_offsets = utf8_of(self._ids_of(_between(pa.large_string(), data, cuts)))
         return _between(pa.large_binary(), ids, id_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
 
     @cached_property
@@ -66,19 +65,24 @@ class TokenEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        return pa.array([self._known.get(word) or self._learn(word) for word in words], pa.large_binary())
-
-    def _learn(self, word: str) -> bytes:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """When too many words are remembered, the later half is forgotten, since common words are met early."""
+        n_known = len(self._words)
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
+        new_ids = pa.array(map(self._encode_word, numbered.dictionary[n_known:].to_pylist()), pa.large_binary())
+        ids = pa.concat_arrays([self._ids, new_ids])
+        kept = len(ids) if len(ids) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS // 2
+        self._words, self._ids = numbered.dictionary[:kept], ids[:kept]
+        return ids.take(numbered.indices[n_known:])
+
+    def _encode_word(self, word: str) -> bytes:
         if word.removeprefix(" ").isalpha():
             # Letters alone need no further splitting, so they go straight to the merges.
             tokens = self._tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_STAND_INS))
             ids = [token.id for token in tokens]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        return self._known.setdefault(word, struct.pack(f"<{len(ids)}I", *ids))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def tokenize(rows: DataFrame, encoder: TokenEncoder, end_id: int = END_ID) -> DataFrame:
