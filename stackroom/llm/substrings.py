@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackroom.llm.batches import counting_up, map_slices, run_starts
-from stackroom.llm.corpus import computed_once, one_row_per_id, texts_of, words_of
+from stackroom.llm.corpus import computed_once, filter_by_ids, one_row_per_id, texts_of, words_of
 from stackroom.llm.fingerprints import sliding, word_fingerprints
 from stackroom.operators.joins import spread_join
 from stackroom.scratch import materialize, self_contained
@@ -101,8 +101,8 @@ def _suspect_ranges(texts: DataFrame, k: int) -> DataFrame:
 
 def _stretches(texts: DataFrame, ranges: DataFrame, k: int) -> DataFrame:
     """The words of each range of windows as one `text`, and the `offset` of the first in its document."""
-    passages = _passages(words_of("text"), k)
-    found = texts.join(ranges, "doc_id").select("doc_id", F.inline(passages).alias("offset", "stop", "words"))
+    suspects = filter_by_ids(texts, ranges.select("doc_id")).join(ranges, "doc_id")
+    found = suspects.select("doc_id", F.inline(_passages(words_of("text"), k)).alias("offset", "stop", "words"))
     return found.select(*_STRETCH, F.col("words").alias("text"))
 
 
