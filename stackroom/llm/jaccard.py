@@ -88,8 +88,8 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 def _first_look(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """All documents grouped by equal sets. A representative that may have a partner is `hopeful`.
 
-    The least common shingles of two linked sets lie in the heads of both. So reading the heads, a fraction
-    of all shingles, rules out most sets.
+    Of the shingles that two linked sets share, those with the least fingerprints lie in the heads of both. So
+    reading the heads, a fraction of all shingles, rules out most sets.
     """
     heads = materialize(_shingle_sets(texts, likeness, whole=False))
     members = materialize(group_copies(heads.select("node", "n_shingles", "digest")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import frame
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "One\ttwo", "one two ", "ÉCOLE", "école", "a b \x00 😀", "12 345 !!"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "One\ttwo", "one two ", "ÉCOLE", "école", "a\xa0b \x00 😀", "12 345 !!"]
 
 # Names that the operators use for columns of their own.
 CLASHING = (

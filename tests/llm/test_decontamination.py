@@ -21,7 +21,8 @@ def shingles_of(text, k):
 
 def simhash(shingles):
     votes = [(xxhash.xxh64_intdigest(shingle.encode(), seed=42), len(shingle)) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if sum(weight if bits >> bit & 1 else -weight for bits, weight in votes) > 0)
+    totals = [sum(weight if bits >> bit & 1 else -weight for bits, weight in votes) for bit in range(64)]
+    return sum(1 << bit for bit, total in enumerate(totals) if total > 0)
 
 
 def best_window(text, item, matching):
@@ -45,7 +46,10 @@ def test_leaks_match_a_search_of_all_windows(spark, matching, broadcast_bytes):
     texts = [
         *ODD_TEXTS,
         *planted[:15],
-        *(f"{prose(random, random.randint(0, 80), 60)} {text} {prose(random, random.randint(0, 9), 60)}" for text in planted),
+        *(
+            f"{prose(random, random.randint(0, 80), 60)} {text} {prose(random, random.randint(0, 9), 60)}"
+            for text in planted
+        ),
         " ".join(items * 2),
     ]
     items += [None, "", "one", items[4]]

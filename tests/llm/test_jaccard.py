@@ -14,7 +14,7 @@ from tests.rows import frame
 def brute_force(texts, likeness):
     k = likeness.shingle_words
     worded = [split(text, lower=True) for text in texts]
-    sets = [{tuple(words[i : i + k]) for i in range(max(len(words) - k + 1, 1))} if words else set() for words in worded]
+    sets = [{tuple(words[i : i + k]) for i in range(max(len(words) - k + 1, 1)) if words} for words in worded]
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= likeness.percent * len(a | b)]
     return [(number, len(sets[number]), *found) for number, found in enumerate(classes(len(sets), links))]

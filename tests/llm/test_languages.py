@@ -36,7 +36,7 @@ def model(spark):
 
 def test_held_out_texts_are_identified(spark, model):
     random = Random(1)
-    rows = [(language, sentence(random, language, words).upper()) for language in SYLLABLES for words in (4, 40, 40_000)]
+    rows = [(lang, sentence(random, lang, words).upper()) for lang in SYLLABLES for words in (4, 40, 40_000)]
     judged = frame(spark, SCHEMA, rows).select("lang", language_of(spark, model).alias("verdict")).collect()
     assert model.languages == list(SYLLABLES)
     assert all(verdict.lang == lang and 0 < verdict.score <= 1 and not verdict.ambiguous for lang, verdict in judged)

@@ -12,12 +12,16 @@ from tests.rows import frame
 
 # Page layouts made up for the test, from fully marked to not marked at all.
 LAYOUTS = {
-    "elements": "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header>{title}</header>{body}<footer>"
-    "Tags</footer></article><section id=comments><article><p>{other}</article></section></main><aside><p>{other}</aside>"
-    "<form><label>Your mail</label><button>Join</button></form><footer>{other}</footer>",
-    "classes": "<div class=cookieNotice>{other}</div><div id=top-nav>{menu}</div><div class='page has-sidebar'><div "
-    "class=post-body>{title}<div class='ad slot'>Buy now</div>{body}</div><div class=sidebar><p>{other}</div></div><div "
-    "class=comment><div class=content><p>{other}</div></div><div class=footer>All rights reserved</div>",
+    "elements": """
+        <header><h1>Site</h1><nav>{menu}</nav></header>
+        <main><article><header>{title}</header>{body}<footer>Tags</footer></article>
+        <section id=comments><article><p>{other}</article></section></main><aside><p>{other}</aside>
+        <form><label>Your mail</label><button>Join</button></form><footer>{other}</footer>""",
+    "classes": """
+        <div class=cookieNotice>{other}</div><div id=top-nav>{menu}</div><div class='page has-sidebar'>
+        <div class=post-body>{title}<div class='ad slot'>Buy now</div>{body}</div>
+        <div class=sidebar><p>{other}</div></div>
+        <div class=comment><div class=content><p>{other}</div></div><div class=footer>All rights reserved</div>""",
     "article only": "<div>{menu}</div><div><p>{other}</div><article>{title}{body}</article><div><p>{other}</div>",
     "wrapped in a form": "<form><div>{menu}</div><main>{title}{body}</main><div>Imprint and terms</div></form>",
     "bare": "<div>My site</div><div>{menu}</div><div>{title}{body}</div><div>{menu}</div><div>&copy; 2024 Site</div>",
@@ -31,7 +35,8 @@ def tree(spark):
 
 
 def pages(spark, htmls):
-    return with_clashes(frame(spark, "page_id long, url string, html string", [(n, None, h) for n, h in enumerate(htmls)]))
+    rows = [(number, None, html) for number, html in enumerate(htmls)]
+    return with_clashes(frame(spark, "page_id long, url string, html string", rows))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -49,7 +54,8 @@ def test_articles_are_found_in_layouts_that_the_tree_has_not_seen(spark, tree, l
 
 def test_blocks_are_decoded_and_hold_no_markup():
     html = """<title>T</title><style>p{}</style><script>var t="</p>"</script><!-- <p>no --><p> Fish &amp;amp;\n
-        chi<b>ps&#33;<br>a&nbsp;&lt;b&gt;<p hidden>x<p>See <a href=/>this</a><svg><text>x</text></svg><div> </div>1 < 2"""
+        chi<b>ps&#33;<br>a&nbsp;&lt;b&gt;<p hidden>x
+        <p>See <a href=/>this</a><svg><text>x</text></svg><div> </div>1 < 2"""
     assert [block[:3] for block in split_page(html)] == [
         ("Fish &amp; chips! a <b>", 5, 0.0),
         ("See this", 2, 0.5),

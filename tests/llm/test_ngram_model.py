@@ -50,7 +50,8 @@ def test_broadcast_and_routed_probes_give_the_same_scores(spark, training, order
 def test_held_out_prose_beats_the_unigram_baseline_and_its_own_words_shuffled(spark, training):
     random = Random(2)
     words = chained(random, 300).split()
-    held_out, known = documents(spark, [" ".join(words), " ".join(random.sample(words, 300))]), documents(spark, training)
+    held_out = documents(spark, [" ".join(words), " ".join(random.sample(words, 300))])
+    known = documents(spark, training)
     model = train_ngrams(known)
     fluent, shuffled = (row.score for row in score_texts(held_out, model).orderBy("doc_id").collect())
     assert fluent > 0.5 * unigram_scores(held_out, known).first().base_score > shuffled

@@ -30,7 +30,7 @@ def ids_in(data):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     random = Random(0)
-    parts = [*"   \n\n\t\r\x0b\x1c\x85\xa0   　", *"aZé1.'«—語😀\x00", "'s", "'ll", "the", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000", *"aZé1.'«—語😀\x00", "'s", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 14))) for _ in range(20_000)]
     encoder = TokenEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
     for some in (texts, texts[:50], [""]):
@@ -56,7 +56,8 @@ def test_only_the_assistants_turns_bear_loss(spark):
     # The turns are made up for the test.
     turns = [(1, 0, "user", "Name three colours, please."), (1, 1, "assistant", "Red, green and blue. " * 3)]
     turns += [(1, 2, None, None), (2, None, "system", ""), (2, 0, "assistant", "Hello")]
-    table = frame(spark, "conv_id long, turn long, role string, text string", [*turns, turns[1], (None, 0, "user", "x")])
+    ignored = [turns[1], (None, 0, "user", "x")]
+    table = frame(spark, "conv_id long, turn long, role string, text string", turns + ignored)
     pieces = conversation_pieces(with_clashes(table), TokenEncoder(), longest=10).orderBy("conv_id", "start").collect()
     encode = plain_tokenizer()
     expected = [(token, role == "assistant") for _, _, role, text in turns for token in [*encode(text), END_ID]]

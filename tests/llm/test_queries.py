@@ -71,7 +71,8 @@ def test_the_bigram_model_beats_the_baseline_on_held_out_documents(spark, medium
 
 def test_shards_report_each_documents_size_and_checksum(spark, medium_archive, table):
     result = queries.mixture_shards(spark, medium_archive).collect()
-    expected = [(id, len(row.text.encode()) + 8, zlib.crc32(row.text.encode())) for id, row in table("documents").items()]
+    texts = {id: row.text.encode() for id, row in table("documents").items()}
+    expected = [(id, len(text) + 8, zlib.crc32(text)) for id, text in texts.items()]
     assert_same_rows([row[:3] for row in result], expected)
     sizes = Counter(row.shard for row in result)
     assert set(sizes) == set(range(24)) and max(sizes.values()) - min(sizes.values()) <= 1

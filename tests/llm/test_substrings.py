@@ -29,7 +29,10 @@ def test_removal_matches_brute_force(spark, k):
     passage = prose(random, 80)
     texts = [
         *ODD_TEXTS,
-        *(f"{prose(random, random.randrange(40))}\n{edited(random, passage, n % 4)}\t{prose(random, n)}" for n in range(30)),
+        *(
+            f"{prose(random, random.randrange(40))}\n{edited(random, passage, n % 4)}\t{prose(random, n)}"
+            for n in range(30)
+        ),
         *(prose(random, 300, vocabulary=2) for _ in range(10)),
         *[passage, passage.upper(), passage.replace(" ", " \n"), "la " * 90, "tick tock " * 45, "tock tick " * 10],
         f"{prose(random, 150_000, vocabulary=10**6)} {passage}",
@@ -51,9 +54,8 @@ def test_a_long_repeat_is_one_path_and_a_branch_cuts_it(spark):
 
 def test_clashing_fingerprints_remove_nothing(spark, monkeypatch):
     def all_alike(k, stretches):
-        from stackroom.llm.substrings import _edges
-
-        edges = _edges(k, stretches)
+        """This runs in a worker, whose own copy of the module is not patched."""
+        edges = substrings._edges(k, stretches)
         edges = edges.set_column(3, "edge", pa.repeat(1, edges.num_rows))
         return edges.set_column(4, "successor", pa.repeat(0, edges.num_rows))
 
