@@ -66,7 +66,8 @@ def test_a_second_run_takes_only_new_files_and_a_late_one_joins_its_day(spark, z
     land(zones.landing, 1, 1, "author.csv", "header", *(author_line(n, "first", may(2)) for n in (1, 2, 3, 4)))
     land(zones.landing, 3, 2, "author.csv", "header", author_line(4, "later day", may(1)))
     load_warehouse(spark, zones)
-    late = [(1, "older", may(1)), (2, "tie", may(2)), (3, "newer", may(3)), (4, "overtaken", may(9)), (5, "new", may(1))]
+    late = [(1, "older", may(1)), (2, "tie", may(2)), (3, "newer", may(3))]
+    late += [(4, "overtaken", may(9)), (5, "new", may(1))]
     land(zones.landing, 1, 3, "author.csv", "header", *(author_line(*line) for line in late), "bad")
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(LoadHistory, "commit", None)

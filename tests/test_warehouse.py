@@ -110,7 +110,7 @@ def test_a_load_writes_only_its_own_rows_and_compaction_goes_unnoticed(spark, wa
     stored = [(number, datetime(2024, 1 + number % 5, 1), "stored") for number in range(500)]
     table.upsert(clean(reviews(spark, *stored, (None, may(1), "no id")), REVIEWS))
     first_files, january = set(table.read().inputFiles()), table.paths(["2024-01"])
-    loads = [[(1, may(9), "gone"), (2, may(9), "twice"), (2, may(9), "twice")], [(1, may(2), "older"), (None, None, "no id")]]
+    loads = [[(1, may(9), "gone"), *[(2, may(9), "twice")] * 2], [(1, may(2), "older"), (None, None, "no id")]]
     for load in loads:
         table.upsert(clean(reviews(spark, *load), REVIEWS))
     assert spark.read.parquet(*(set(table.read().inputFiles()) - first_files), recursiveFileLookup=True).count() == 5
@@ -129,7 +129,8 @@ def test_compaction_cuts_files_of_about_the_wanted_size(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), rows.schema, "id", Layout(even=True))
     table.append_loads(rows, rows.id % 4)
     table.compact(file_bytes=table.root.size_in_bytes() // 3)
-    sizes = [row["count"] for row in spark.read.parquet(*table.paths()).groupBy("_metadata.file_name").count().collect()]
+    by_file = spark.read.parquet(*table.paths()).groupBy("_metadata.file_name")
+    sizes = [row["count"] for row in by_file.count().collect()]
     assert len(sizes) in (3, 4) and sum(sizes) == 4000 and max(sizes) < 1.05 * min(sizes)
 
 
