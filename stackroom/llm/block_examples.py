@@ -13,14 +13,14 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from stackroom.llm.html_blocks import ARTICLE, FURNITURE, MAIN, UNMARKED
+from stackroom.llm.html_blocks import ARTICLE, BOXED, FURNITURE, MAIN, UNMARKED
 
 # A run of blocks: their kind, and the ranges of their number, of their words and of their link density.
 Run = tuple[str, tuple[int, int], tuple[int, int], tuple[float, float]]
 
 _PLAIN, _LINKED = (0.0, 0.0), (0.7, 1.0)
 _PARTS: dict[str, list[Run]] = {
-    "notice": [("other", (1, 1), (8, 30), (0.0, 0.2))],
+    "notice": [("other", (1, 1), (8, 24), (0.0, 0.2))],
     "site name": [("title", (1, 1), (1, 10), (-1.0, 1.0)), ("paragraph", (0, 1), (3, 40), _PLAIN)],
     "link line": [("paragraph", (1, 2), (1, 20), _LINKED)],
     "masthead": [("other", (1, 2), (1, 6), (-2.0, 1.0))],
@@ -47,7 +47,7 @@ _AFTER = ["link row", "comments", "advert", "sidebar", "about", "link line", "fo
 _LIKE_ARTICLES = ("site name", "about", "comments")
 
 
-def example_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataFrame:
     """Pages with `blocks` as from `page_blocks`, but without their text, and `labels`: true for the article's."""
     random = Random(seed)
     pages = [list(_page(random)) for _ in range(count)]
@@ -56,19 +56,21 @@ def example_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataF
 
 
 def _page(random: Random) -> Iterator[tuple[dict, bool]]:
-    article_zone = random.choice([ARTICLE, MAIN, UNMARKED, UNMARKED])
+    article_zone = random.choice([ARTICLE, MAIN, BOXED, BOXED, UNMARKED])
+    # The box with most of the prose may be one that holds the whole page.
+    outer_zone = random.choice([UNMARKED, BOXED]) if article_zone == BOXED else UNMARKED
     share_present, share_marked = random.choice([0.0, 0.4, 0.6, 0.9]), random.choice([1.0, 0.7, 0.0])
 
     def furniture(parts: list[str]) -> Iterator[tuple[dict, bool]]:
-        for part in parts:
-            is_marked = random.random() < share_marked or (part in _LIKE_ARTICLES and article_zone == UNMARKED)
+        for part in random.sample(parts, len(parts)):
+            is_marked = random.random() < share_marked or (part in _LIKE_ARTICLES and article_zone == outer_zone)
             if random.random() < share_present:
-                yield from _blocks(random, part, FURNITURE if is_marked else UNMARKED, False)
+                yield from _blocks(random, part, FURNITURE if is_marked else outer_zone, False)
 
     yield from furniture(_BEFORE)
     if random.random() < 0.7:
         yield from _blocks(random, "headline", article_zone if random.random() < 0.8 else UNMARKED, True)
-    body = _BODY if article_zone == UNMARKED else [*_BODY, "table", "citation"]
+    body = _BODY if article_zone < MAIN else [*_BODY, "table", "citation"]
     for part in random.choices(body, k=random.randint(1, 5)):
         if random.random() < 0.25:
             yield from _blocks(random, "subheading", article_zone, True)

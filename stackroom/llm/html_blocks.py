@@ -6,6 +6,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,9 +15,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stackroom.llm.batches import map_slices
 
-# Where the markup puts a block: in navigation, adverts and the like, nowhere in particular, or in the article.
-FURNITURE, UNMARKED, MAIN, ARTICLE = -1, 0, 1, 2
+# Where the markup puts a block, from navigation, adverts and the like to the article itself.
+FURNITURE, UNMARKED, BOXED, MAIN, ARTICLE = range(-1, 4)
 
+_MAIN_SHARE = 0.6
+_LEAST_MAIN_WORDS = 50
 _BLOCK = pa.struct(
     {"text": pa.string(), "words": pa.int32(), "link_density": pa.float64(), "zone": pa.int32(), "kind": pa.string()}
 )
@@ -32,6 +36,7 @@ _UNSEEN = set(
 )
 _ASIDES = set("aside dialog footer menu nav".split())
 _FRAMES = set("form header label".split())
+_BOXES = {"div", "td"}
 _CLOSED_BY_A_SIBLING = set("a dd dt li p td th".split())
 _KINDS = {
     "h1": "title",
@@ -51,6 +56,16 @@ _MAIN_NAMES = set("content main".split())
 _ARTICLE_NAMES = set("article entry post story".split())
 
 
+class Block(NamedTuple):
+    """`link_density` is the share of the characters that are part of a link."""
+
+    text: str
+    words: int
+    link_density: float
+    zone: int
+    kind: str
+
+
 @dataclass(frozen=True)
 class _Context:
     """What an open element means for the text inside it. Nothing within an `aside` can be the article."""
@@ -73,12 +88,23 @@ def page_blocks(pages: DataFrame) -> DataFrame:
     return map_slices(typed, split, _PAGE, "html")
 
 
-def split_page(html: str) -> list[tuple[str, int, float, int, str]]:
-    """The text, number of words, share of linked characters, zone and kind of each block that shows any text."""
+def split_page(html: str) -> list[Block]:
+    """The blocks that show any text.
+
+    If no markup names the main part of the page, it is the smallest box of several blocks with most of the prose.
+    """
     splitter = _BlockSplitter()
     splitter.feed(html)
     splitter.close()
-    return splitter.blocks
+    blocks = splitter.blocks
+    if all(block.zone <= UNMARKED for block in blocks):
+        prose = [0, *accumulate(block.words * (1 - block.link_density) * (block.zone == UNMARKED) for block in blocks)]
+        enough = max(_MAIN_SHARE * prose[-1], _LEAST_MAIN_WORDS)
+        main = [box for box in splitter.boxes if len(box) > 1 and prose[box.stop] - prose[box.start] >= enough]
+        for number in min(main, key=len, default=()):
+            if blocks[number].zone == UNMARKED:
+                blocks[number] = blocks[number]._replace(zone=BOXED)
+    return blocks
 
 
 class _BlockSplitter(HTMLParser):
@@ -86,8 +112,9 @@ class _BlockSplitter(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.blocks = []
-        self._open = [("", _Context())]
+        self.blocks: list[Block] = []
+        self.boxes: list[range] = []
+        self._open = [("", _Context(), 0)]
         self._depths: Counter[str] = Counter()
         self._parts: list[tuple[str, _Context]] = []
 
@@ -98,16 +125,17 @@ class _BlockSplitter(HTMLParser):
             self.handle_data(" ")
         self._break_at(tag)
         if tag not in _VOID:
-            self._open.append((tag, _enter(self._open[-1][1], tag, dict(attrs))))
+            self._open.append((tag, _enter(self._open[-1][1], tag, dict(attrs)), len(self.blocks)))
             self._depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._depths[tag]:
-            closed = None
-            while closed != tag:
-                closed = self._open.pop()[0]
-                self._depths[closed] -= 1
+        closed = first_block = None
+        while self._depths[tag] and closed != tag:
+            closed, _, first_block = self._open.pop()
+            self._depths[closed] -= 1
         self._break_at(tag)
+        if closed in _BOXES:
+            self.boxes.append(range(first_block, len(self.blocks)))
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][1].unseen:
@@ -131,7 +159,8 @@ class _BlockSplitter(HTMLParser):
         if words := raw.split():
             linked = sum(len(data.strip()) for data, context in parts if context.linked)
             context = max(parts, key=lambda part: len(part[0].strip()))[1]
-            self.blocks.append((" ".join(words), len(words), linked / len(raw.strip()), context.zone, context.kind))
+            link_density = linked / len(raw.strip())
+            self.blocks.append(Block(" ".join(words), len(words), link_density, context.zone, context.kind))
 
 
 def _enter(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _Context:

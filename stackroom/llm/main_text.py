@@ -57,7 +57,7 @@ def train_block_tree(labelled: DataFrame, depth: int = 7) -> BlockTree:
         if examples.isEmpty():
             raise ValueError("no block has a label")
         path = work.new_path()
-        DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=5, seed=0).fit(examples).save(path)
+        DecisionTreeClassifier(maxDepth=depth, maxBins=128, minInstancesPerNode=10, seed=0).fit(examples).save(path)
         nodes = labelled.sparkSession.read.parquet(f"{path}/data").collect()
     return BlockTree(_condition({node.id: node for node in nodes}, 0))
 

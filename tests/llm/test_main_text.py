@@ -52,6 +52,14 @@ def test_articles_are_found_in_layouts_that_the_tree_has_not_seen(spark, tree, l
     assert_same_rows(extract_main_text(pages(spark, htmls), tree).select("page_id", "text"), enumerate(articles))
 
 
+def test_prose_outside_the_main_box_of_an_unmarked_page_is_left_out(spark, tree):
+    random = Random(0)
+    article = [prose(random, words) for words in (8, 150, 4, 120)]
+    notice, comment = (f"<div class=x1><p>{prose(random, 30)}</div>" for _ in range(2))
+    html = f"<div>{notice}<div class=x2><h1>{article[0]}</h1><p>{'<p>'.join(article[1:])}</div>{comment * 3}</div>"
+    assert extract_main_text(pages(spark, [html]), tree).first().text == "\n".join(article)
+
+
 def test_blocks_are_decoded_and_hold_no_markup():
     html = """<title>T</title><style>p{}</style><script>var t="</p>"</script><!-- <p>no --><p> Fish &amp;amp;\n
         chi<b>ps&#33;<br>a&nbsp;&lt;b&gt;<p hidden>x
@@ -65,9 +73,9 @@ def test_blocks_are_decoded_and_hold_no_markup():
 
 def test_odd_pages(spark, tree):
     long = prose(Random(0), 200_000)
-    htmls = [None, "", "<nav>Home</nav>", "<![x]><a <", f"{'<div>' * 5000}<article><p>{long}</i></span>"]
+    htmls = [None, "", "<nav>Home</nav>", "<![x]><a <", f"{'<div>' * 5000}<article><p>{long}</i></span>", long]
     rows = pages(spark, htmls).withColumn("page_id", F.lit(None).cast("long"))
-    assert_same_rows(extract_main_text(rows, tree), [*[(None, None, "")] * 4, (None, None, long)])
+    assert_same_rows(extract_main_text(rows, tree), [*[(None, None, "")] * 4, *[(None, None, long)] * 2])
     assert extract_main_text(rows.limit(0), tree).isEmpty()
 
 
