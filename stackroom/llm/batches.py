@@ -20,6 +20,7 @@ Kernel = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 SLICE_BYTES = 2**19
 _BATCH_BYTES = 2**22
+_BATCHES_HELD = 8
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -41,14 +42,17 @@ def map_slices(
     return rows.mapInArrow(lambda batches: gathered(map(kernel, slices(batches, column, slice_bytes))), schema)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
-    """Apply `kernel` to each group of rows with equal integer `keys`. The caller bounds the size of a group.
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str, shrink: Kernel | None = None
+) -> DataFrame:
+    """Apply `kernel` to each group of rows with equal integer `keys`.
 
+    The caller bounds the size of a group, or gives a way to `shrink` the rows of one that have come so far.
     Unlike `applyInArrow`, this sends many small groups to Python in one batch.
     """
     use_small_batches(rows.sparkSession)
     ordered = for_heavy_work(rows, *keys).sortWithinPartitions(*keys)
-    return ordered.mapInArrow(partial(_apply_to_groups, keys, kernel), schema)
+    return ordered.mapInArrow(partial(_apply_to_groups, keys, kernel, shrink), schema)
 
 
 def slices(batches: Batches, column: str, slice_bytes: int) -> Batches:
@@ -98,9 +102,17 @@ def counting_up(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def _apply_to_groups(keys: Sequence[str], kernel: Kernel, batches: Batches) -> Batches:
+def _apply_to_groups(keys: Sequence[str], kernel: Kernel, shrink: Kernel | None, batches: Batches) -> Batches:
+    def whole(runs: Batches) -> pa.RecordBatch:
+        held = []
+        for run in runs:
+            held.append(run)
+            if shrink and len(held) == _BATCHES_HELD:
+                held = [shrink(pa.concat_batches(held))]
+        return pa.concat_batches(held)
+
     groups = groupby(_runs(keys, batches), key=itemgetter(0))
-    return gathered(kernel(pa.concat_batches([run for _, run in runs])) for _, runs in groups)
+    return gathered(kernel(whole(map(itemgetter(1), runs))) for _, runs in groups)
 
 
 def _runs(keys: Sequence[str], batches: Batches) -> Iterator[tuple[list[int], pa.RecordBatch]]:

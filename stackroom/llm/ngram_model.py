@@ -88,7 +88,8 @@ def score_texts(documents: DataFrame, model: NgramModel, broadcast_bytes: int =
 def _filter_blocks(texts: DataFrame, order: int, n_blocks: int) -> DataFrame:
     count = partial(_count_slice, order, n_blocks)
     packets = map_slices(texts, count, "block long, keys binary, counts binary", slice_bytes=_SLICE_BYTES)
-    return map_groups(packets, ["block"], _merge_packets, "block long, bits binary, tokens long, vocabulary long")
+    schema = "block long, bits binary, tokens long, vocabulary long"
+    return map_groups(packets, ["block"], _filter_block, schema, shrink=_merge_packets)
 
 
 def _whole_filter(model: NgramModel) -> CountFilter:
@@ -132,14 +133,20 @@ def _count_slice(order: int, n_blocks: int, texts: pa.RecordBatch) -> pa.RecordB
     columns = {
         "block": blocks[starts],
         "keys": [keys[packet].tobytes() for packet in packets],
-        "counts": [counts[packet].astype(np.uint32).tobytes() for packet in packets],
+        "counts": [counts[packet].tobytes() for packet in packets],
     }
     return pa.record_batch(columns)
 
 
 def _merge_packets(packets: pa.RecordBatch) -> pa.RecordBatch:
     keys, same = np.unique(np.frombuffer(b"".join(packets["keys"].to_pylist()), np.uint64), return_inverse=True)
-    counts = np.bincount(same, np.frombuffer(b"".join(packets["counts"].to_pylist()), np.uint32))
+    counts = np.bincount(same, np.frombuffer(b"".join(packets["counts"].to_pylist()), np.int64)).astype(np.int64)
+    return pa.record_batch([packets["block"][:1], [keys.tobytes()], [counts.tobytes()]], schema=packets.schema)
+
+
+def _filter_block(packets: pa.RecordBatch) -> pa.RecordBatch:
+    [merged] = _merge_packets(packets).to_pylist()
+    keys, counts = np.frombuffer(merged["keys"], np.uint64), np.frombuffer(merged["counts"], np.int64)
     is_token = keys & _END == _END
     columns = {
         "block": packets["block"][:1],

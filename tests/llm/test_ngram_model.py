@@ -59,6 +59,12 @@ def test_held_out_prose_beats_the_unigram_baseline_and_its_own_words_shuffled(sp
     assert model.vocabulary == len({word for text in training for word in split(text, lower=True)}) + 1
 
 
+def test_counts_that_arrive_in_many_batches_give_the_same_filter(spark, training, configure):
+    whole = train_ngrams(documents(spark, training)).blocks.collect()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    assert train_ngrams(documents(spark, training)).blocks.collect() == whole
+
+
 def test_the_filter_grows_with_the_corpus(spark):
     texts = [prose(Random(seed), 500) for seed in range(40)]
     assert train_ngrams(documents(spark, texts)).n_bytes > 3 * train_ngrams(documents(spark, texts[:8])).n_bytes
