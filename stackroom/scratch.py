@@ -50,7 +50,8 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once, into a new Parquet folder, and return a reader of that folder."""
     spark = rows.sparkSession
     path = path or intermediate_path(spark)
-    rows.write.parquet(path)
+    with preferring(spark, _FREE_SHUFFLE_FILES if _job_workspace.get() else {}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -65,7 +66,7 @@ def self_contained(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, D
         first = next(value for value in (*args, *kwargs.values()) if isinstance(value, (SparkSession, DataFrame)))
         spark = first if isinstance(first, SparkSession) else first.sparkSession
         result_path = intermediate_path(spark)
-        with preferring(spark, _FREE_SHUFFLE_FILES), Workspace(spark) as workspace:
+        with Workspace(spark) as workspace:
             token = _job_workspace.set(workspace)
             try:
                 return materialize(job(*args, **kwargs), result_path)

@@ -1,5 +1,6 @@
 """Atomic tables, their catalog names, and the scratch folder."""
 
+import time
 from pathlib import Path
 
 import pytest
@@ -167,6 +168,18 @@ def test_a_self_contained_job_leaves_only_its_result(spark):
     assert files and not any(Folder(spark, file).exists() for file in files)
 
 
+def test_a_self_contained_job_frees_the_shuffle_files_behind_its_tables(spark):
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    self_contained(lambda session: session.range(1000).repartition(4))(spark)
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before:
+        assert time.monotonic() < deadline
+
+
 def test_a_folder_that_was_already_there_is_never_discarded(spark, tmp_path: Path):
     folder = Folder(spark, str(tmp_path))
     folder.create()
