@@ -17,7 +17,7 @@ from datetime import date
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stackroom.entities import BATCH_DATE, ENTITIES, STRING, Entity, extended
@@ -94,7 +94,7 @@ class FileZone:
 
     def copy_known_files(self, files: DataFrame, target: FileZone) -> int:
         """Copy the entities' files of a listing, byte for byte, to their full paths in `target`. Returns how many."""
-        known = files.where("entity IS NOT NULL").select("path", full_path().alias("target_path"))
+        known = files.where("entity IS NOT NULL").select("path", "size_bytes", full_path().alias("target_path"))
         target.folder.create()
         copy = partial(file_tasks.copy_files, self.folder.uri, target.folder.uri)
         return self._spread(known).mapInArrow(copy, known.schema).count()
@@ -109,8 +109,11 @@ class FileZone:
         return self.spark.range(len(names)).select(entries[F.col("id").cast("int")].alias("entry"))
 
     def _spread(self, files: DataFrame) -> DataFrame:
-        """Deal files out to all cores, whichever day they came on."""
-        return files.repartition(self.spark.sparkContext.defaultParallelism)
+        """Deal files out to all cores, those of like size in turn, so that each gets about as many bytes."""
+        size_class = F.ceil(F.log2(F.col("size_bytes") + 1)).cast("int")
+        in_class = Window.partitionBy(size_class).orderBy("path")
+        turns = files.withColumn("turn", size_class + F.row_number().over(in_class))
+        return turns.repartitionById(self.spark.sparkContext.defaultParallelism, "turn").drop("turn")
 
 
 def refill_working_zone(landing: FileZone, path: str, files: DataFrame | None = None) -> FileZone:
