@@ -28,6 +28,7 @@ DOCUMENTS_PER_LANGUAGE = 1000
 MOST_LANGUAGES = 1024
 LEAST_LEAD = 0.02
 
+_HAS_A_LETTER = r"text RLIKE r'\p{L}'"
 _BUCKET_BITS = 16
 _LONGEST_NGRAM = 4
 _EXHAUSTIVE_UP_TO = 6
@@ -72,7 +73,7 @@ def train_languages(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGU
     the model knows no language and calls every text undetermined.
     """
     usable = labelled.selectExpr("CAST(lang AS string) AS lang", "CAST(text AS string) AS text")
-    usable = usable.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'").withColumn("lot", F.xxhash64("text"))
+    usable = usable.where(f"lang IS NOT NULL AND {_HAS_A_LETTER}").withColumn("lot", F.xxhash64("text"))
     with Workspace(labelled.sparkSession) as work:
         drawn = work.table(top_per_group(usable.select("lang", "lot").distinct(), "lang", ["lot"], per_language))
         languages = sorted(row.lang for row in drawn.where("rank = 1").take(MOST_LANGUAGES + 1))
@@ -104,7 +105,12 @@ def language_of(
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, least_lead: float = LEAST_LEAD) -> DataFrame:
-    """The rows, unchanged, whose language is neither undetermined nor ambiguous."""
+    """The rows, unchanged, whose language is neither undetermined nor ambiguous.
+
+    A model that knows no language has no grounds to reject a text, so then all that have a letter stay.
+    """
+    if not model.languages:
+        return documents.where(_HAS_A_LETTER)
     verdict = language_of(documents.sparkSession, model, least_lead=least_lead)
     return documents.where((verdict["score"] > 0) & ~verdict["ambiguous"])
 

@@ -69,3 +69,4 @@ def test_no_language_and_a_single_one(spark):
     assert train_languages(rows).identify("anything") == ("aa", 1.0, False)
     nothing = train_languages(rows.limit(0))
     assert nothing.identify("kato") == ("und", 0.0, False) and keep_identified(rows.limit(0), nothing).isEmpty()
+    assert keep_identified(frame(spark, SCHEMA, [(None, "kato"), (None, "12"), (None, None)]), nothing).count() == 1
