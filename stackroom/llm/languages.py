@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackroom.llm.batches import map_slices, use_small_batches
-from stackroom.operators.ranking import top_per_group
 from stackroom.scratch import Workspace
 
 UNDETERMINED = "und"
@@ -75,8 +74,10 @@ def train_languages(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGU
     usable = labelled.selectExpr("CAST(lang AS string) AS lang", "CAST(text AS string) AS text")
     usable = usable.where(f"lang IS NOT NULL AND {_HAS_A_LETTER}").withColumn("lot", F.xxhash64("text"))
     with Workspace(labelled.sparkSession) as work:
-        drawn = work.table(top_per_group(usable.select("lang", "lot").distinct(), "lang", ["lot"], per_language))
-        languages = sorted(row.lang for row in drawn.where("rank = 1").take(MOST_LANGUAGES + 1))
+        # One text from each of so many urns. Unlike a ranking, that never gathers a language in one task.
+        urns = usable.groupBy("lang", F.pmod("lot", F.lit(per_language)).alias("urn"))
+        drawn = work.table(urns.agg(F.min("lot").alias("lot")))
+        languages = sorted(row.lang for row in drawn.select("lang").distinct().take(MOST_LANGUAGES + 1))
         if len(languages) > MOST_LANGUAGES:
             raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
         sample = work.table(usable.join(F.broadcast(drawn), ["lang", "lot"], "semi").drop("lot").distinct())
