@@ -38,7 +38,7 @@ WRONG_WIDTH = "wrong_width"
 BAD_VALUE = "bad_value"
 QUARANTINE_SCHEMA = schema_of(file_id=BIGINT, batch_date=DATE, reason=STRING, bad_columns=STRING, record=STRING)
 ORIGIN = [BATCH_DATE, "file_id"]
-RANGE_BYTES = 32 * 2**20
+RANGE_BYTES = 4 * 2**20
 
 _FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
 
@@ -124,9 +124,11 @@ def _record_starts(zone: FileZone, files: DataFrame, range_bytes: int) -> DataFr
 
 
 def _unquoted(column: str) -> str:
+    """The quotes are cut off as bytes, which spares counting the characters of a long text."""
     name = f"`{column}`"
-    inner = f"""replace(substring({name}, 2, length({name}) - 2), '""', '"')"""
-    return f"""CASE WHEN {name} IN ('', '""') THEN NULL WHEN {name} LIKE '"%"' THEN {inner} ELSE {name} END AS {name}"""
+    is_quoted = f"""startswith({name}, '"') AND endswith({name}, '"')"""
+    inner = f"""replace(string(substring(binary({name}), 2, octet_length({name}) - 2)), '""', '"')"""
+    return f"""CASE WHEN {name} IN ('', '""') THEN NULL WHEN {is_quoted} THEN {inner} ELSE {name} END AS {name}"""
 
 
 def _typed(column: StructField, allow_non_finite: bool) -> str:
