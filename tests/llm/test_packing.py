@@ -30,7 +30,8 @@ def ids_in(data):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     random = Random(0)
-    parts = [*"   \n\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000", *"aZé1.'«—語😀\x00", "'s", "'ll", "the", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000", *"aZé1.'«—語😀\x00"]
+    parts += ["'s", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 14))) for _ in range(20_000)]
     encoder = TokenEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
     for some in (texts, texts[:50], [""]):
