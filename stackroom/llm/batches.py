@@ -10,13 +10,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stackroom.frames import for_heavy_work
 
 Batches = Iterable[pa.RecordBatch]
 Kernel = Callable[[pa.RecordBatch], pa.RecordBatch]
+GroupReader = Callable[[Batches], Batches]
 
 SLICE_BYTES = 2**19
 _BATCH_BYTES = 2**22
@@ -50,9 +51,16 @@ def map_groups(
     The caller bounds the size of a group, or gives a way to `shrink` the rows of one that have come so far.
     Unlike `applyInArrow`, this sends many small groups to Python in one batch.
     """
+    return stream_groups(rows, keys, lambda runs: [kernel(_whole(runs, shrink))], schema)
+
+
+def stream_groups(
+    rows: DataFrame, keys: Sequence[str], reader: GroupReader, schema: str, order: Sequence[Column] = ()
+) -> DataFrame:
+    """Hand `reader` each group of rows with equal integer `keys`, in `order` and a batch at a time."""
     use_small_batches(rows.sparkSession)
-    ordered = for_heavy_work(rows, *keys).sortWithinPartitions(*keys)
-    return ordered.mapInArrow(partial(_apply_to_groups, keys, kernel, shrink), schema)
+    ordered = for_heavy_work(rows, *keys).sortWithinPartitions(*keys, *order)
+    return ordered.mapInArrow(partial(_read_groups, keys, reader), schema)
 
 
 def slices(batches: Batches, column: str, slice_bytes: int) -> Batches:
@@ -102,17 +110,18 @@ def counting_up(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def _apply_to_groups(keys: Sequence[str], kernel: Kernel, shrink: Kernel | None, batches: Batches) -> Batches:
-    def whole(runs: Batches) -> pa.RecordBatch:
-        held = []
-        for run in runs:
-            held.append(run)
-            if shrink and len(held) == _BATCHES_HELD:
-                held = [shrink(pa.concat_batches(held))]
-        return pa.concat_batches(held)
-
+def _read_groups(keys: Sequence[str], reader: GroupReader, batches: Batches) -> Batches:
     groups = groupby(_runs(keys, batches), key=itemgetter(0))
-    return gathered(kernel(whole(map(itemgetter(1), runs))) for _, runs in groups)
+    return gathered(result for _, runs in groups for result in reader(map(itemgetter(1), runs)))
+
+
+def _whole(runs: Batches, shrink: Kernel | None) -> pa.RecordBatch:
+    held = []
+    for run in runs:
+        held.append(run)
+        if shrink and len(held) == _BATCHES_HELD:
+            held = [shrink(pa.concat_batches(held))]
+    return pa.concat_batches(held)
 
 
 def _runs(keys: Sequence[str], batches: Batches) -> Iterator[tuple[list[int], pa.RecordBatch]]:

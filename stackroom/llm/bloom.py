@@ -18,6 +18,8 @@ from stackroom.llm.fingerprints import combine
 # An entry's bits lie in one 64-bit word, so a probe reads memory once. Under 2% of probes are false positives.
 _BITS_PER_ENTRY = 10
 _HASHES = 5
+_TOP_LEVEL = 63
+_MIDDLES = np.array([0, *((2 ** (level - 1) + 2**level - 1) / 2 for level in range(1, _TOP_LEVEL + 1))])
 
 EMPTY_BLOCK = bytes(8)
 
@@ -34,16 +36,25 @@ class CountFilter:
         return cls(np.frombuffer(b"".join(blocks), "<u8"), np.cumsum([0, *map(len, blocks)]) // 8)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """An estimate of each key's count: the middle of its level's range, or 0."""
+        """An estimate of each key's count."""
+        return counts_at(self.levels(keys))
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """For each key, as one byte, the number of probes that succeed in a row."""
         blocks = block_of(keys, len(self.bounds) - 1)
         starts, sizes = self.bounds[blocks], np.diff(self.bounds)[blocks]
-        counts, present, level = np.zeros(len(keys)), np.arange(len(keys)), 0
-        while len(present) and level < 63:
+        levels, present, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
+        while len(present) and level < _TOP_LEVEL:
             level += 1
             places, masks = _entries(keys[present], level, sizes[present])
             present = present[self.words[starts[present] + places] & masks == masks]
-            counts[present] = (2 ** (level - 1) + 2**level - 1) / 2
-        return counts
+            levels[present] = level
+        return levels
+
+
+def counts_at(levels: np.ndarray) -> np.ndarray:
+    """The middle of each level's range of counts, and 0 for level 0."""
+    return _MIDDLES[levels]
 
 
 def block_of(keys: np.ndarray, blocks: int) -> np.ndarray:

@@ -1,7 +1,8 @@
 """An n-gram language model whose counts are kept in a log-frequency Bloom filter.
 
 All n-grams of the training texts are counted, and the filter grows with them, at about 13 bits each. It is
-broadcast while it is small enough. Beyond that the probes travel to its blocks instead, with the same scores.
+broadcast while it is small enough. Beyond that the probes travel to its blocks instead, with the same scores: each
+bundle of texts sends a block one packet of its different keys, and gets back a byte for each.
 
 Tokens are the words of a text, with A-Z in lower case, and one end mark. That mark is also the history of a
 text's first word.
@@ -21,17 +22,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackroom.llm.batches import counting_up, lists_of, map_groups, map_slices, run_starts
-from stackroom.llm.bloom import EMPTY_BLOCK, CountFilter, block_of, build_block
+from stackroom.llm.batches import Batches, counting_up, map_groups, map_slices, run_starts, stream_groups, utf8_of
+from stackroom.llm.bloom import EMPTY_BLOCK, CountFilter, block_of, build_block, counts_at
 from stackroom.llm.corpus import texts_of
 from stackroom.llm.fingerprints import combine, word_fingerprints
-from stackroom.operators.joins import spread_join
 from stackroom.scratch import materialize, self_contained
 
 FILTER_BROADCAST_BYTES = 128 * 2**20
 TEXT_BYTES_PER_BLOCK = 4 * 2**20
 
 _SLICE_BYTES = 2**21
+_KEY_BYTES = 8
 _END = np.uint64(1)
 # A history seen this often gets half of the most weight that any history gets against the next shorter one.
 _HALF_TRUST_COUNT = 50
@@ -59,27 +60,33 @@ def train_ngrams(documents: DataFrame, order: int = 2, text_bytes_per_block: int
     if order < 1:
         raise ValueError("the order must be at least 1")
     texts = documents.selectExpr("coalesce(CAST(text AS string), '') AS text")
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    n_blocks = math.ceil(text_bytes * max(order - 1, 1) / text_bytes_per_block)
+    n_blocks = math.ceil(_text_bytes(texts) * max(order - 1, 1) / text_bytes_per_block)
     blocks = _filter_blocks(texts, order, n_blocks)
     totals = blocks.agg(F.sum(F.length("bits")), F.sum("tokens"), F.sum("vocabulary")).first()
     return NgramModel(order, blocks.select("block", "bits"), n_blocks, *(total or 0 for total in totals))
 
 
 @self_contained
-def score_texts(documents: DataFrame, model: NgramModel, broadcast_bytes: int = FILTER_BROADCAST_BYTES) -> DataFrame:
+def score_texts(
+    documents: DataFrame,
+    model: NgramModel,
+    broadcast_bytes: int = FILTER_BROADCAST_BYTES,
+    bundle_bytes: int = _SLICE_BYTES,
+) -> DataFrame:
     """Per `doc_id`: its `n_tokens`, and as `score` the log10 probability of its whole text.
 
     A token's probability starts from its count plus one, and is blended with its relative frequency after ever
     longer histories, the more so the more often they were seen. So every score is finite, also from a model of no
     texts. A null text is an empty one. Rows without an id are left out, and of rows that share an id the greatest
-    text counts.
+    text counts. Neither `broadcast_bytes` nor `bundle_bytes` changes a score.
     """
     texts, schema = texts_of(documents), "doc_id long, n_tokens long, score double"
     score = partial(_score_slice, model.order, model.tokens + model.vocabulary + 1)
     if model.n_bytes > broadcast_bytes:
-        answered = texts.join(_routed_counts(texts, model), "doc_id")
-        return map_slices(answered, lambda rows: score(partial(_delivered_counts, rows), rows), schema)
+        n_bundles = math.ceil(_text_bytes(texts) / bundle_bytes)
+        bundled = texts.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), F.lit(n_bundles)))
+        answered = bundled.unionByName(materialize(_routed_levels(bundled, model)), allowMissingColumns=True)
+        return map_groups(answered, ["bundle"], partial(_score_bundle, score), schema)
     shared = texts.sparkSession.sparkContext.broadcast(_whole_filter(model))
     return map_slices(texts, lambda rows: score(shared.value.counts, rows), schema)
 
@@ -92,6 +99,10 @@ def _filter_blocks(texts: DataFrame, order: int, n_blocks: int) -> DataFrame:
     return map_groups(packets, ["block"], _filter_block, schema, shrink=_merge_packets)
 
 
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+
+
 def _whole_filter(model: NgramModel) -> CountFilter:
     blocks = [EMPTY_BLOCK] * model.n_blocks
     for block, bits in model.blocks.toLocalIterator():
@@ -99,14 +110,13 @@ def _whole_filter(model: NgramModel) -> CountFilter:
     return CountFilter.of_blocks(blocks)
 
 
-def _routed_counts(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """Per document, the `keys` of its n-grams and their `counts`. Each different key is probed once, at its block."""
-    list_keys = partial(_list_keys, model.order, model.n_blocks)
-    asked = materialize(map_slices(texts, list_keys, "doc_id long, key long, block long"))
-    meetings = asked.select("block", "key").distinct().unionByName(model.blocks, allowMissingColumns=True)
-    answers = map_groups(meetings, ["block"], _probe_block, "key long, count double")
-    listed = spread_join(asked, answers, "key").groupBy("doc_id").agg(F.expr("collect_list(struct(key, count)) AS all"))
-    return listed.select("doc_id", F.col("all.key").alias("keys"), F.col("all.count").alias("counts"))
+def _routed_levels(bundled: DataFrame, model: NgramModel) -> DataFrame:
+    """Per `bundle` and `block`, the `levels` of the bundle's different keys there, in ascending order of the keys."""
+    ask = partial(_ask_blocks, model.order, model.n_blocks)
+    packets = map_groups(bundled, ["bundle"], ask, "bundle long, block long, keys binary")
+    meetings = packets.unionByName(model.blocks, allowMissingColumns=True)
+    bits_first = [F.isnull("bits")]
+    return stream_groups(meetings, ["block"], _answer_packets, "bundle long, block long, levels binary", bits_first)
 
 
 def _ngram_keys(order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,14 +134,19 @@ def _ngram_keys(order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys, places
 
 
+def _packets(keys: np.ndarray, n_blocks: int) -> tuple[np.ndarray, list[slice]]:
+    """The blocks of ascending `keys`, and the range of the keys of each."""
+    blocks = block_of(keys, n_blocks)
+    starts = run_starts(blocks)
+    return blocks[starts], [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
+
+
 def _count_slice(order: int, n_blocks: int, texts: pa.RecordBatch) -> pa.RecordBatch:
     keys, places = _ngram_keys(order, texts["text"])
     keys, counts = np.unique(keys[places >= np.maximum(np.arange(order), 1)[:, None]], return_counts=True)
-    blocks = block_of(keys, n_blocks)
-    starts = run_starts(blocks)
-    packets = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
+    blocks, packets = _packets(keys, n_blocks)
     columns = {
-        "block": blocks[starts],
+        "block": blocks,
         "keys": [keys[packet].tobytes() for packet in packets],
         "counts": [counts[packet].tobytes() for packet in packets],
     }
@@ -157,22 +172,36 @@ def _filter_block(packets: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _list_keys(order: int, n_blocks: int, texts: pa.RecordBatch) -> pa.RecordBatch:
-    keys, places = _ngram_keys(order, texts["text"])
-    lists = [np.unique(own) for own in np.split(keys, np.flatnonzero(places == 0)[1:], axis=1)]
-    keys, owners = np.concatenate(lists), np.repeat(texts["doc_id"].to_numpy(), list(map(len, lists)))
-    return pa.record_batch({"doc_id": owners, "key": keys.view(np.int64), "block": block_of(keys, n_blocks)})
+def _ask_blocks(order: int, n_blocks: int, bundle: pa.RecordBatch) -> pa.RecordBatch:
+    keys = np.sort(_ngram_keys(order, bundle["text"])[0], axis=None)
+    keys = keys[run_starts(keys)]
+    blocks, packets = _packets(keys, n_blocks)
+    senders = np.full(len(blocks), bundle["bundle"][0].as_py())
+    return pa.record_batch({"bundle": senders, "block": blocks, "keys": [keys[packet].tobytes() for packet in packets]})
+
+
+def _answer_packets(meeting: Batches) -> Batches:
+    """Probe one block for packet after packet. A block that no training key fell into has no bits."""
+    block = CountFilter.of_blocks([EMPTY_BLOCK])
+    for rows in meeting:
+        if bits := rows["bits"][0].as_py():
+            block, rows = CountFilter.of_blocks([bits]), rows.slice(1)
+        data, offsets = utf8_of(rows["keys"])
+        levels = block.levels(data.view(np.uint64))
+        answers = pa.array([levels[start:stop].tobytes() for start, stop in pairwise(offsets // _KEY_BYTES)], "binary")
+        yield rows.select(["bundle", "block"]).append_column("levels", answers)
 
 
-def _probe_block(meeting: pa.RecordBatch) -> pa.RecordBatch:
-    keys = meeting["key"].drop_null()
-    block = CountFilter.of_blocks(meeting["bits"].drop_null().to_pylist() or [EMPTY_BLOCK])
-    return pa.record_batch({"key": keys, "count": block.counts(keys.to_numpy().view(np.uint64))})
+def _score_bundle(score: Callable[..., pa.RecordBatch], bundle: pa.RecordBatch) -> pa.RecordBatch:
+    """Blocks are ranges of keys, so their answers in a row follow the order of all the bundle's different keys."""
+    answers = bundle.select(["block", "levels"]).drop_null().sort_by("block")
 
+    def counts_of(different: np.ndarray) -> np.ndarray:
+        counts = np.empty(len(different))
+        counts[np.argsort(different)] = counts_at(utf8_of(answers["levels"])[0])
+        return counts
 
-def _delivered_counts(rows: pa.RecordBatch, wanted: np.ndarray) -> np.ndarray:
-    keys, first = np.unique(lists_of(rows["keys"])[0].view(np.uint64), return_index=True)
-    return lists_of(rows["counts"])[0][first[np.searchsorted(keys, wanted)]]
+    return score(counts_of, bundle.select(["doc_id", "text"]).drop_null())
 
 
 def _score_slice(

@@ -47,6 +47,18 @@ def test_broadcast_and_routed_probes_give_the_same_scores(spark, training, order
     assert_same_rows(score_texts(documents(spark, texts), model, broadcast_bytes=0), scores)
 
 
+@pytest.mark.parametrize("n_training", [1, 40])
+def test_routed_scores_do_not_depend_on_bundles_batches_or_empty_blocks(spark, configure, n_training):
+    random = Random(3)
+    known = documents(spark, [chained(random, 30) for _ in range(n_training)])
+    model = train_ngrams(known, text_bytes_per_block=2 * n_training)
+    assert (model.blocks.count() < model.n_blocks) == (n_training == 1)
+    texts = documents(spark, [*ODD_TEXTS, *(chained(random, 60) for _ in range(30))])
+    scores = score_texts(texts, model).collect()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    assert_same_rows(score_texts(texts, model, broadcast_bytes=0, bundle_bytes=1000), scores)
+
+
 def test_held_out_prose_beats_the_unigram_baseline_and_its_own_words_shuffled(spark, training):
     random = Random(2)
     words = chained(random, 300).split()
