@@ -85,6 +85,7 @@ def scan_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
 
     Each row has its file's `path` and its `offset` and `length` there. A record has its header `fields` by their
     lower-case names, any `http_header`, and its `payload`. A gap has `damage`, the first check that failed in it.
+    A damaged gzip member of many records is logged as a gap, and its sound records are returned at that place too.
     A file of more than `range_bytes` is read by several tasks. An empty file or folder gives no rows.
     """
     folder = Folder(spark, path)

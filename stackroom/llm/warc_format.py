@@ -8,7 +8,8 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import BinaryIO
 
@@ -21,13 +22,18 @@ _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.patte
 _LONGEST_START = len(b"WARC/0.18\r\n")
 
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _RECORD_END = b"\r\n\r\n"
 _LARGEST_HEADER_BYTES = 2**24
 _CHUNK_BYTES = 2**14
 
 
 class Damage(Exception):
-    """A record failed a check. The message names the check."""
+    """A record or gzip member failed the check that the message names. Some of its records may be `rescued`."""
+
+    def __init__(self, check: str, rescued: Sequence[Record] = ()) -> None:
+        super().__init__(check)
+        self.rescued = list(rescued)
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,10 @@ class Record:
 
 @dataclass(frozen=True)
 class Stretch:
-    """The bytes of a file from `start` to `end`: sound `records`, or a gap that begins with `damage`."""
+    """The bytes of a file from `start` to `end`: sound `records`, or a gap that begins with `damage`.
+
+    A damaged gzip member of many records is both: a gap, with the records that are still sound.
+    """
 
     start: int
     end: int
@@ -63,20 +72,32 @@ def salvage(file: BinaryIO, start: int, largest: int = LARGEST_RECORD_BYTES) ->
     torn record or a wrong length cannot take sound records with it.
     """
     size = file.seek(0, io.SEEK_END)
-    at, damage = start, None
+    at, damage, rescued, rescued_ids = start, None, [], set()
     while at < size:
         try:
-            records = _read_at(file, at, size, largest)
+            found = _read_at(file, at, size, largest)
         except Damage as failure:
+            if failure.rescued:
+                if damage:
+                    yield Stretch(start, at, rescued, damage)
+                start, damage, rescued, rescued_ids = at, None, failure.rescued, _ids(failure.rescued)
             at, damage = _next_possible_start(file, at + 1, size), damage or str(failure)
             continue
-        end = file.tell()
-        if damage:
-            yield Stretch(start, at, [], damage)
-        yield Stretch(at, end, records)
-        start, at, damage = end, end, None
+        # Deflate stores what it cannot compress, so the search may meet a rescued record again.
+        if not _ids(found.records) <= rescued_ids:
+            if damage:
+                yield Stretch(start, at, rescued, damage)
+            yield found
+            start, damage, rescued = found.end, None, []
+        elif not damage:
+            damage = "repeated_record"
+        at = found.end
     if damage:
-        yield Stretch(start, size, [], damage)
+        yield Stretch(start, size, rescued, damage)
+
+
+def _ids(records: Sequence[Record]) -> set[str]:
+    return {record.fields["warc-record-id"] for record in records}
 
 
 def _next_possible_start(file: BinaryIO, at: int, size: int) -> int:
@@ -87,36 +108,60 @@ def _next_possible_start(file: BinaryIO, at: int, size: int) -> int:
     return size
 
 
-def _read_at(file: BinaryIO, at: int, size: int, largest: int) -> list[Record]:
-    """The plain record at an offset, or all records of the gzip member there. Leaves the file at their end."""
+def _read_at(file: BinaryIO, at: int, size: int, largest: int) -> Stretch:
+    """The plain record at an offset, or the sound records of the gzip member there."""
     file.seek(at)
     is_member = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     file.seek(at)
-    if not is_member:
-        return [_parse(file, size, largest)]
-    content = _inflate(file, largest)
-    member = io.BytesIO(content)
-    records = [_parse(member, len(content), largest)]
-    while member.tell() < len(content):
-        records.append(_parse(member, len(content), largest))
-    return records
+    if is_member:
+        records, damage = _records_within(_inflate(file, largest))
+    else:
+        records, damage = [_parse(file, size, largest)], None
+    if not records:
+        raise Damage(damage or "no_version_line")
+    return Stretch(at, file.tell(), records, damage)
+
+
+def _records_within(content: bytes) -> tuple[list[Record], str | None]:
+    """The sound records of an inflated member, and the first check that failed in it."""
+    member, records, damage = io.BytesIO(content), [], None
+    while (at := member.tell()) < len(content):
+        try:
+            records.append(_parse(member, len(content), len(content)))
+        except Damage as failure:
+            damage, following = damage or str(failure), _VERSION_LINE.search(content, at + 1)
+            member.seek(following.start() if following else len(content))
+    return records, damage
 
 
 def _inflate(file: BinaryIO, largest: int) -> bytes:
+    """The content of the gzip member at the file's position. Leaves the file at its end."""
     inflater, content = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray()
     while not inflater.eof:
         if not (chunk := file.read(_CHUNK_BYTES)):
-            raise Damage("truncated")
+            raise Damage("truncated", _rescue(bytes(content)))
+        before = inflater.copy()
         try:
             content += inflater.decompress(chunk)
         except zlib.error:
-            raise Damage("bad_gzip_member") from None
+            # A call that fails returns nothing, so approach the error again byte by byte.
+            with suppress(zlib.error):
+                for byte in chunk:
+                    content += before.decompress(bytes([byte]))
+            raise Damage("bad_gzip_member", _rescue(bytes(content))) from None
         if len(content) > largest:
             raise Damage("too_large")
     file.seek(-len(inflater.unused_data), io.SEEK_CUR)
     return bytes(content)
 
 
+def _rescue(content: bytes) -> list[Record]:
+    """The records of a failed member that a digest of their own vouches for. A lone record is the one that failed."""
+    records, _ = _records_within(content)
+    vouched = [each for each in records if _stated_digest(each.fields)[0] in _DIGESTS]
+    return vouched if len(records) > 1 else []
+
+
 def _parse(file: BinaryIO, size: int, largest: int) -> Record:
     if not _VERSION_LINE.fullmatch(file.readline(_LONGEST_START)):
         raise Damage("no_version_line")
@@ -131,7 +176,7 @@ def _parse(file: BinaryIO, size: int, largest: int) -> Record:
     block = file.read(length)
     if file.read(len(_RECORD_END)) != _RECORD_END:
         raise Damage("bad_length")
-    if not _has_digest(block, fields.get("warc-block-digest", "")):
+    if not _has_digest(block, *_stated_digest(fields)):
         raise Damage("bad_digest")
     return Record(fields, block)
 
@@ -155,10 +200,14 @@ def _parse_fields(file: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _has_digest(block: bytes, stated: str) -> bool:
+def _stated_digest(fields: Mapping[str, str]) -> tuple[str, str]:
+    algorithm, _, value = fields.get("warc-block-digest", "").lower().partition(":")
+    return algorithm, value
+
+
+def _has_digest(block: bytes, algorithm: str, value: str) -> bool:
     """Whether a block has the stated digest, in hex or base 32. A missing or unknown kind of digest passes."""
-    algorithm, _, value = stated.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()
     return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")

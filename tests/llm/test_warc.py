@@ -62,6 +62,43 @@ def test_a_member_may_hold_many_records_but_not_without_bound():
     assert summary(member) == ["0,1"] and summary(member + record(2, True), largest=1000) == ["too_large", "2"]
 
 
+def recovered(data):
+    return [int(each.fields["warc-record-id"]) for stretch in salvage(io.BytesIO(data), 0) for each in stretch.records]
+
+
+def test_a_bad_record_inside_a_member_spares_the_others_there():
+    member = gzip.compress(record(0, False) + flipped(record(1, False), 400) + record(2, False))
+    assert summary(member + record(3, True)) == ["bad_digest", "3"]
+    assert recovered(member + record(3, True)) == [0, 2, 3]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_torn_member_gives_up_its_whole_records_once(level):
+    member = gzip.compress(b"".join(record(number, False) for number in range(100)), level)
+    for later, numbers in ((b"", []), (record(100, True), [100])):
+        assert recovered(member[:-100] + later) == [*range(99), *numbers]
+        assert len(summary(member[:-100] + later)) == 1 + len(numbers)
+
+
+def test_records_without_a_digest_are_not_taken_from_a_member_with_a_wrong_checksum():
+    plain = [record(number, False) for number in range(3)]
+    member = gzip.compress(plain[0] + plain[1].replace(b"WARC-Block-Digest", b"Remark") + plain[2])
+    assert recovered(member) == [0, 1, 2] and recovered(flipped(member, len(member) - 6)) == [0, 2]
+
+
+@pytest.mark.parametrize("range_bytes", [2**28, 700])
+def test_rescued_records_are_the_same_however_files_are_split(spark, tmp_path, range_bytes):
+    members = [gzip.compress(b"".join(record(10 * tens + ones, False) for ones in range(10))) for tens in range(5)]
+    for number in (1, 2, 4):
+        members[number] = members[number][:-100]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    scan = warc.scan_archives(spark, str(tmp_path), range_bytes)
+    expected = [(str(number),) for number in range(50) if number not in (19, 29, 49)]
+    assert_same_rows(scan.where("damage IS NULL").selectExpr("fields['warc-record-id']"), expected)
+    gaps = [(sum(map(len, members[:number])), len(members[number])) for number in (1, 2, 4)]
+    assert_same_rows(warc.quarantine_log(scan).select("offset", "length"), gaps)
+
+
 @pytest.mark.parametrize("range_bytes", [2**28, 2500, 333])
 def test_records_and_gaps_are_the_same_however_files_are_split(spark, tmp_path, range_bytes):
     expected, gaps = [], []
