@@ -35,12 +35,18 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand back what earlier tasks of this worker have freed. Allocators keep it, so one job's peak would last."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_slices(
     rows: DataFrame, kernel: Kernel, schema: StructType | str, column: str = "text", slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Apply `kernel` to slices of whole rows that hold about `slice_bytes` of the text in `column`."""
     use_small_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: gathered(map(kernel, slices(batches, column, slice_bytes))), schema)
+    return rows.mapInArrow(partial(_read_slices, kernel, column, slice_bytes), schema)
 
 
 def map_groups(
@@ -110,7 +116,13 @@ def counting_up(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
+def _read_slices(kernel: Kernel, column: str, slice_bytes: int, batches: Batches) -> Batches:
+    release_memory()
+    return gathered(map(kernel, slices(batches, column, slice_bytes)))
+
+
 def _read_groups(keys: Sequence[str], reader: GroupReader, batches: Batches) -> Batches:
+    release_memory()
     groups = groupby(_runs(keys, batches), key=itemgetter(0))
     return gathered(result for _, runs in groups for result in reader(map(itemgetter(1), runs)))
 
