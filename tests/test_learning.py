@@ -14,6 +14,7 @@ from stackroom.learning.topics import topic_mixes, unreviewed_books_for
 from stackroom.sources.archive import Archive
 from tests.comparison import assert_same_rows, current_reviews
 from tests.rows import frame, versions
+from tests.work import work_done
 
 
 @pytest.fixture(scope="module")
@@ -171,6 +172,17 @@ def test_unreviewed_books_follow_the_whole_mix_and_every_list_is_full(spark):
     assert lists[7][0].score == pytest.approx(0.51 / np.linalg.norm(weights[1]) / np.linalg.norm(weights[10]))
 
 
+def test_a_readers_topics_are_summed_in_one_row(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    mixes = spark.range(3 * 40).selectExpr("id DIV 40 AS book_id", "int(id % 40) AS topic", "1 / 40 AS weight")
+    read = spark.range(2000, numPartitions=1).selectExpr("id DIV 2 AS user_id", "id % 2 AS book_id")
+    mixes = mixes.selectExpr("book_id", "topic", "IF(book_id = 2 AND topic = 0, 1D, weight) AS weight")
+    with work_done(spark) as work:
+        assert len(unreviewed_books_for(read, mixes).collect()) == 1000
+    shelves_per_reader = 41
+    assert work["shuffled_rows"] < 1000 * (shelves_per_reader + 20)
+
+
 def test_every_reader_gets_five_books_that_have_no_reviews(spark, medium_archive, reviews):
     result = queries.recommend_unreviewed_books(spark, medium_archive).toPandas()
     assert not set(result.book_id) & set(reviews.book_id)
