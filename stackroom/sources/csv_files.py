@@ -57,7 +57,7 @@ class CsvTable(Table):
     def _scan(self, paths: list[str]) -> DataFrame:
         return read_csv(self.spark, paths, self.schema)
 
-    def _write(self, rows: DataFrame, path: str, buckets: int | None, files: int | None) -> None:
+    def _write(self, rows: DataFrame, path: str, buckets: int | None, files: int | None, rebalance: bool) -> None:
         write_csv(rows, path, **self._write_options)
 
 

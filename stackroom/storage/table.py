@@ -125,11 +125,13 @@ class Table(VersionedFolder):
         sequence: int | None = None,
         notes: Mapping[str, Any] | None = None,
         files: int | None = None,
+        rebalance: bool = True,
     ) -> Snapshot:
         """Write `rows` out of sight and return the snapshot that `commit` would make current.
 
         `into` names the partition where the layout derives none from the rows. With `files`, the rows
-        are cut into that many even parts, and further only where a partition or bucket ends.
+        are cut into that many even parts, and further only where a partition or bucket ends. With neither
+        that nor `rebalance`, each task writes the rows that it has.
         """
         replaced = set(replaced)
         folders = {part: list(names) for part, names in self.snapshot.folders.items() if part not in replaced}
@@ -137,7 +139,7 @@ class Table(VersionedFolder):
         if self.layout.bucket_by:
             buckets = self.snapshot.buckets if folders or files else self.layout.buckets
         folder = self.new_folder()
-        self._write(self._conform(rows), self.root.child(folder), buckets, files)
+        self._write(self._conform(rows), self.root.child(folder), buckets, files, rebalance)
         written = self._written_partitions(folder, into)
         if not written:
             Folder(self.spark, self.root.child(folder)).discard()
@@ -163,7 +165,7 @@ class Table(VersionedFolder):
     def _scan(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.file_schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, path: str, buckets: int | None, files: int | None) -> None:
+    def _write(self, rows: DataFrame, path: str, buckets: int | None, files: int | None, rebalance: bool) -> None:
         partitioning = [PARTITION] if self.layout.partition_by else []
         placement = [] if self.layout.even else list(partitioning)
         if partitioning:
@@ -173,10 +175,10 @@ class Table(VersionedFolder):
             placement.append("_bucket")
         if files:
             rows = rows.repartitionByRange(files, *placement, rows.columns[0]) if placement else rows.repartition(files)
-        elif placement or self.layout.even:
+        elif rebalance and (placement or self.layout.even):
             # Rebalancing gathers the rows of each file, yet splits a hot partition or bucket by size.
-            rows = rows.hint("rebalance", *placement).drop("_bucket")
-        writer = rows.write.format("parquet").partitionBy(*partitioning)
+            rows = rows.hint("rebalance", *placement)
+        writer = rows.drop("_bucket").write.format("parquet").partitionBy(*partitioning)
         if buckets:
             catalog.write_bucketed(self.spark, writer.bucketBy(buckets, self.layout.bucket_by), self.name, path)
         else:

@@ -29,7 +29,10 @@ _LOAD_PREFIX = "load-"
 
 
 class KeyedTable(Table):
-    """Readers see a row unless some load has its `key` with a greater `precedence`, by default the load's number."""
+    """Readers see a row unless some load has its `key` with a greater `precedence`, by default the load's number.
+
+    A load must bring no row that is outranked on arrival, so the last load is read without a join.
+    """
 
     def __init__(
         self,
@@ -53,10 +56,17 @@ class KeyedTable(Table):
         return [partition for partition in self.partitions if partition.startswith(_LOAD_PREFIX)]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        rows = super().read(partitions)
-        return (self._against_loads(rows, "anti") if self.loads else rows).drop(_LOAD)
+        if not self.loads:
+            return self.read_with_replaced(partitions)
+        wanted, last = set(self.partitions if partitions is None else partitions), {f"{_LOAD_PREFIX}{self._last_load}"}
+        earlier = self._against_loads(super().read(wanted - last), "anti")
+        return earlier.unionByName(super().read(wanted & last)).drop(_LOAD)
 
-    def upsert(self, staged: DataFrame, sequence: int | None = None) -> None:
+    def read_with_replaced(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows in the table's files, also those that a load hides from readers."""
+        return super().read(partitions).drop(_LOAD)
+
+    def upsert(self, staged: DataFrame, sequence: int | None = None, rebalance: bool = True) -> None:
         """Replace the stored rows whose key is staged with all staged rows, all or nothing.
 
         The staged rows win even if they are older, repeats are inserted as they are, and a null key replaces
@@ -65,13 +75,17 @@ class KeyedTable(Table):
         if self.has_applied(sequence):
             self.publish()
         else:
-            self.commit(self.prepare_load(staged, sequence))
+            self.commit(self.prepare_load(staged, sequence, rebalance))
 
-    def prepare_load(self, staged: DataFrame, sequence: int | None = None) -> Snapshot:
-        """Write a load out of sight, reading nothing of the table. The first has nothing to replace, and is folded."""
-        number = 1 + max((int(load.removeprefix(_LOAD_PREFIX)) for load in self.loads), default=0)
-        rows = staged.withColumn(_LOAD, F.lit(number)) if self.partitions else staged
-        return self.prepare(rows, [], sequence=sequence, notes=self.snapshot.notes)
+    def prepare_load(self, staged: DataFrame, sequence: int | None = None, rebalance: bool = True) -> Snapshot:
+        """Write a load out of sight, reading nothing of the table. The first has nothing to replace, and is folded.
+
+        Any later load is a single partition, so rows that are evenly spread already need no `rebalance`.
+        """
+        if not self.partitions:
+            return self.prepare(staged, [], sequence=sequence, notes=self.snapshot.notes)
+        rows = staged.withColumn(_LOAD, F.lit(self._last_load + 1))
+        return self.prepare(rows, [], sequence=sequence, notes=self.snapshot.notes, rebalance=rebalance)
 
     def append_loads(self, staged: DataFrame, number: Column) -> None:
         """Store many loads in one pass. Their `number`s must exceed those of the loads already there."""
@@ -94,6 +108,10 @@ class KeyedTable(Table):
                 view += f" ANTI JOIN ({self._leading_keys(loads)}) ON {self._is_replaced}"
             catalog.publish(self, self.name, self.file_schema, self.layout.bucket_by, view)
 
+    @property
+    def _last_load(self) -> int:
+        return max((int(load.removeprefix(_LOAD_PREFIX)) for load in self.loads), default=0)
+
     @property
     def _is_replaced(self) -> str:
         """Null-safe equality keeps the join one that adaptive execution can split, as in `spread_join`."""

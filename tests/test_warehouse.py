@@ -21,6 +21,7 @@ from stackroom.warehouse.totals import ReviewTotals, upsert_with_totals
 from stackroom.warehouse.upsert import upsert
 from tests.comparison import assert_same_rows
 from tests.rows import may, may_day, versions
+from tests.work import work_done
 
 
 @pytest.fixture
@@ -98,6 +99,21 @@ def test_late_and_replayed_rows_rewrite_no_file(spark, merged_table):
     assert merged_table.read().inputFiles() == files
 
 
+def test_a_merge_shuffles_the_texts_of_a_load_once(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    text = "array_join(transform(sequence(1, 16), part -> sha2(concat(id, '-', part), 512)), '') AS text"
+    first, second = (
+        spark.range(900 * day, 900 * day + 1000).selectExpr("id", text, f"TIMESTAMP_NTZ '{may(day)}' AS {RECORD_TIME}")
+        for day in (1, 2)
+    )
+    table = newest_wins_table(spark, str(tmp_path), first.schema, "id")
+    merge_newest(table, first)
+    with work_done(spark) as work:
+        merge_newest(table, second)
+    assert work["shuffled_bytes"] < 1.5 * 1000 * 16 * 128
+    assert_same_rows(table.read(), first.where("id < 1800").union(second))
+
+
 def test_merges_fold_their_loads_in_once_many_have_gathered(spark, merged_table, monkeypatch):
     monkeypatch.setattr(merge, "MOST_LOADS", 2)
     for day, text in ((1, "old"), (2, "tie a"), (2, "tie b")):
