@@ -31,7 +31,6 @@ from stackroom.streaming.landing import LandingIngest
 from stackroom.transform.feed import FeedFiles
 from stackroom.transform.processed import ProcessedZone
 from stackroom.warehouse.batches import catch_up
-from stackroom.warehouse.keyed import FILE_BYTES
 from stackroom.warehouse.staging import Staging
 from stackroom.warehouse.tables import Warehouse
 from stackroom.zones import Zones
@@ -220,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, zones)
     command("catch-up", _catch_up, zones, layout, archive)
     command("rebuild", _rebuild, zones, layout, archive)
-    command("compact", _compact, zones).add_argument("--file-bytes", type=int, default=FILE_BYTES)
+    command("compact", _compact, zones).add_argument("--file-bytes", type=int)
     command("publish", _publish, zones).add_argument("--database", required=True, **database)
     command("retired", _retired, zones).add_argument("--keep", type=int, default=2, help="versions to keep per table")
 

@@ -22,7 +22,7 @@ from stackroom.operators.joins import spread_join
 from stackroom.operators.versions import usable_versions
 from stackroom.scratch import materialize
 from stackroom.transform.cleaning import current_records
-from stackroom.warehouse.keyed import FILE_BYTES, KeyedTable
+from stackroom.warehouse.keyed import KeyedTable
 
 FILE_SCHEMA = schema_of(entity=STRING, batch_date=DATE, path=STRING, size_bytes=BIGINT, written_at=BIGINT)
 
@@ -92,7 +92,7 @@ class LoadHistory:
             self._attach(_FILES, files.where(F.col(BATCH_DATE).isin(*batches)))
         table.commit(replace(draft, notes={_BATCHES: sorted(map(str, batches))}, attached=self._attached))
 
-    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+    def compact(self, file_bytes: int | None = None) -> None:
         """Fold the table's loads in, and the entries of all runs into one folder each."""
         self.table.compact(file_bytes)
         for name, rows in ((_LINEAGE, self.lineage()), (_FILES, self.files())):

@@ -22,6 +22,7 @@ from stackroom.storage.snapshots import Snapshot
 from stackroom.storage.table import Layout, Table
 
 FILE_BYTES = 512 * 2**20
+LEAST_FILE_BYTES = 32 * 2**20
 MOST_LOADS = 32
 
 _LOAD = "_load"
@@ -91,13 +92,19 @@ class KeyedTable(Table):
         """Store many loads in one pass. Their `number`s must exceed those of the loads already there."""
         self.append(staged.withColumn(_LOAD, number), notes=self.snapshot.notes)
 
-    def compact(self, file_bytes: int = FILE_BYTES) -> None:
-        """Rewrite the loads and the partitions that lose rows to them as files of about `file_bytes`."""
+    def compact(self, file_bytes: int | None = None) -> None:
+        """Rewrite the loads and the partitions that lose rows to them as files of about `file_bytes`.
+
+        One task writes each file. So by default each core gets one, within `LEAST_FILE_BYTES` and `FILE_BYTES`.
+        """
         if not self.loads:
             return
         folded = super().read(set(self.partitions) - set(self.loads))
         rewritten = [*self.partitions_of(self._against_loads(folded, "semi")), *self.loads]
         size = sum(self.root.size_in_bytes(name) for part in rewritten for name in self.snapshot.folders[part])
+        if file_bytes is None:
+            per_core = math.ceil(size / self.spark.sparkContext.defaultParallelism)
+            file_bytes = min(max(per_core, LEAST_FILE_BYTES), FILE_BYTES)
         self.replace(self.read(rewritten), rewritten, notes=self.snapshot.notes, files=math.ceil(size / file_bytes))
 
     def publish(self) -> None:

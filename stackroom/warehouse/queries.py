@@ -22,7 +22,7 @@ from stackroom.transform.cleaning import current_records
 from stackroom.transform.processed import ProcessedZone
 from stackroom.warehouse.batches import catch_up, stored_ids
 from stackroom.warehouse.by_author import AuthorStore
-from stackroom.warehouse.keyed import FILE_BYTES, KeyedTable
+from stackroom.warehouse.keyed import KeyedTable
 from stackroom.warehouse.loads import Loader
 from stackroom.warehouse.merge import merge_newest, newest_wins_table
 from stackroom.warehouse.staging import Staging
@@ -118,7 +118,7 @@ def merge_reviews_newest_wins(spark: SparkSession, data_dir: str, second_from: d
     return table.read()
 
 
-def compact_review_table(spark: SparkSession, data_dir: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+def compact_review_table(spark: SparkSession, data_dir: str, file_bytes: int | None = None) -> DataFrame:
     """Store each daily batch of reviews as a load, fold them all into even files, and read those."""
     raw, path = Archive(spark, data_dir).raw(REVIEWS), scratch_path(spark, "reviews")
     in_batches = usable_versions(raw, REVIEWS.key).withColumn("id_in_batch", F.struct(REVIEWS.key, BATCH_DATE))

@@ -12,7 +12,7 @@ from stackroom.functions.dates import ReportWindow
 from stackroom.storage.catalog import Namespace
 from stackroom.storage.table import MIN_BUCKETS, Layout, by_month, month_of
 from stackroom.warehouse.history import LoadHistory
-from stackroom.warehouse.keyed import FILE_BYTES, KeyedTable
+from stackroom.warehouse.keyed import KeyedTable
 
 
 class Warehouse:
@@ -64,7 +64,7 @@ class Warehouse:
         """Recreate tables from all versions ever delivered. Readers see the old table until the new one is whole."""
         side_by_side(self.spark, lambda entity: self.history(entity).rebuild(deliveries[entity]), list(deliveries))
 
-    def compact(self, file_bytes: int = FILE_BYTES, from_loads: int = 1) -> None:
+    def compact(self, file_bytes: int | None = None, from_loads: int = 1) -> None:
         """Fold in the loads of each table that has gathered at least `from_loads`. Readers notice nothing."""
         due = [history for history in map(self.history, ENTITIES) if len(history.table.loads) >= from_loads]
         side_by_side(self.spark, lambda history: history.compact(file_bytes), due)

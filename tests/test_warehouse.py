@@ -10,7 +10,7 @@ from stackroom.storage.snapshots import VersionedFolder
 from stackroom.storage.table import Layout, Table, by_day
 from stackroom.transform.cleaning import clean
 from stackroom.transform.processed import ProcessedZone
-from stackroom.warehouse import merge
+from stackroom.warehouse import keyed, merge
 from stackroom.warehouse.batches import catch_up
 from stackroom.warehouse.keyed import KeyedTable
 from stackroom.warehouse.loads import Loader
@@ -150,6 +150,17 @@ def test_compaction_cuts_files_of_about_the_wanted_size(spark, tmp_path):
     assert len(sizes) in (3, 4) and sum(sizes) == 4000 and max(sizes) < 1.05 * min(sizes)
 
 
+def test_compaction_gives_each_core_a_file_unless_a_size_is_wanted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "LEAST_FILE_BYTES", 1)
+    rows = spark.range(4000, numPartitions=1).selectExpr("id", "sha2(CAST(id AS STRING), 256) AS text")
+    for wanted, files in ((None, spark.sparkContext.defaultParallelism), (keyed.FILE_BYTES, 1)):
+        table = KeyedTable(spark, f"{tmp_path}/{wanted}", rows.schema, "id", Layout(even=True))
+        table.append_loads(rows, rows.id % 4)
+        table.compact(wanted)
+        assert len(table.read().inputFiles()) == files
+        assert_same_rows(table.read(), rows)
+
+
 def test_a_stopped_load_shows_no_half_and_resumes(spark, zones, staging, warehouse):
     def load(*rows):
         return {entity: versions(spark, entity, f"{entity.key} time", rows) for entity in ENTITIES}
