@@ -32,6 +32,9 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": "250000",
 }
 
+# The fastest level already saves most of the bytes. A gzip file cannot be split, so these are smaller still.
+GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "25000"}
+
 
 def write_csv(rows: DataFrame, path: str, append: bool = False, **options: str) -> None:
     """Write `rows` as CSV files to a new folder, or with `append` to one that may exist."""

@@ -7,7 +7,7 @@ ordinary ones as they are.
 A supplier may leave out either folder, down to a plain `reviews.csv` at the top of the landing zone.
 The day is then the one on which the file was written, and the number is derived from its path.
 `<name>` may also be a folder of `part-*.csv` files, as Spark writes them, or of numbered deliveries of
-such files. Working copies always have the full path.
+such files. Parts may be compressed, as `part-*.csv.gz`. Working copies always have the full path.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stackroom.entities import BATCH_DATE, ENTITIES, STRING, Entity, extended
 from stackroom.scratch import Workspace
 from stackroom.sources import file_tasks
-from stackroom.sources.csv_files import write_csv
+from stackroom.sources.csv_files import GZIP_OPTIONS, write_csv
 from stackroom.storage.files import Folder
 from stackroom.storage.snapshots import VersionedFolder
 
@@ -32,7 +32,8 @@ log = logging.getLogger(__name__)
 # Ship the task code with each job, so that executors do not need this package installed.
 cloudpickle.register_pickle_by_value(file_tasks)
 
-_FILE_PATH = r"(?s)\A(?:batch_date=([^/]+)/)?(?:file_id=([^/]+)/)?(.+?)((?:/delivery=\d+)?/part-[^/]+\.csv)?\z"
+_PART = r"(?:/delivery=\d+)?/part-[^/]+\.csv(?:\.gz)?"
+_FILE_PATH = rf"(?s)\A(?:batch_date=([^/]+)/)?(?:file_id=([^/]+)/)?(.+?)({_PART})?\z"
 _DAY_MILLISECONDS = 86_400_000
 
 
@@ -56,9 +57,9 @@ class FileZone:
         return contents.mapInArrow(partial(file_tasks.write_files, self.folder.uri), "path string").count()
 
     def deliver(self, rows: DataFrame, entity: Entity, batch_date: date) -> None:
-        """Add `rows` to a day's delivery, as headed CSV files of the entity."""
+        """Add `rows` to a day's delivery, as headed gzip CSV files of the entity."""
         path = self.folder.child(f"{BATCH_DATE}={batch_date}/{entity.file_name}")
-        write_csv(rows.select(*entity.columns), path, append=True)
+        write_csv(rows.select(*entity.columns), path, append=True, **GZIP_OPTIONS)
 
     def deliver_plain(self, rows: DataFrame, entity: Entity) -> None:
         """Put `rows` at the top of the zone as the entity's one headed file. Many tasks format it, and one joins it."""

@@ -9,14 +9,18 @@ from __future__ import annotations
 import codecs
 import io
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 
 from stackroom.sources.file_tasks import Batches, connect
 
 # A quote opens a field only at the field's start. Anywhere else it is text.
 _RECORD = re.compile(rb'(?:[^"\n]+|(?<![^,\n])(?:"[^"]*"?)+|")+')
 _BATCH_BYTES = 4 * 2**20
+# No UTF-8 text starts like this, so a working copy needs no extension to be known as compressed.
+_GZIP_START = b"\x1f\x8b\x08"
 
 
 def follow_quotes(zone: str, range_bytes: int, batches: Batches) -> Batches:
@@ -30,6 +34,9 @@ def follow_quotes(zone: str, range_bytes: int, batches: Batches) -> Batches:
         if size_bytes <= range_bytes:
             return [(None, False)] * 2
         with io.BufferedReader(system.open_input_file(f"{root}/{path}")) as file:
+            if file.read(len(_GZIP_START)) == _GZIP_START:
+                return [(None, False)] * 2
+            file.seek(0)
             start, lines = _whole_lines(file, cut, cut + range_bytes)
         return [_follow(lines, start), _follow(b'"' + lines, start - 1)]
 
@@ -46,20 +53,50 @@ def read_pieces(zone: str, kept: list[str], batches: Batches) -> Batches:
     for batch in batches:
         owners, records, size = [], [], 0
         for number, piece in enumerate(batch.to_pylist()):
-            with system.open_input_file(f"{root}/{piece['path']}") as file:
-                data = file.read_at(piece["end"] - piece["start"], piece["start"])
-            found = _records(data) if piece["start"] else _records(data.removeprefix(codecs.BOM_UTF8))[1:]
-            owners += [number] * len(found)
-            records += found
-            size += len(data)
-            if size >= _BATCH_BYTES or number == batch.num_rows - 1:
-                origins = batch.select(kept).take(pa.array(owners, pa.int32()))
-                yield origins.append_column("record", pa.array(records, pa.binary()))
-                owners, records, size = [], [], 0
+            for found in _records_of_piece(system, f"{root}/{piece['path']}", piece["start"], piece["end"]):
+                owners += [number] * len(found)
+                records += found
+                size += sum(map(len, found))
+                if size >= _BATCH_BYTES:
+                    yield _with_records(batch.select(kept), owners, records)
+                    owners, records, size = [], [], 0
+        yield _with_records(batch.select(kept), owners, records)
+
+
+def _with_records(origins: pa.RecordBatch, owners: list[int], records: list[bytes]) -> pa.RecordBatch:
+    return origins.take(pa.array(owners, pa.int32())).append_column("record", pa.array(records, pa.binary()))
+
+
+def _records_of_piece(system: fs.FileSystem, path: str, start: int, end: int) -> Iterator[list[bytes]]:
+    with system.open_input_file(path) as file:
+        if start:
+            yield _records(file.read_at(end - start, start))
+        elif file.read_at(len(_GZIP_START), 0) != _GZIP_START:
+            yield _records(file.read_at(end, 0).removeprefix(codecs.BOM_UTF8))[1:]
+        else:
+            with system.open_input_stream(path, compression="gzip") as text:
+                yield from _streamed_records(text)
+
+
+def _streamed_records(text: pa.NativeFile) -> Iterator[list[bytes]]:
+    """A file's records after the header, a batch at a time. The last of a batch may be unfinished, so it waits."""
+    waiting, headers = text.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8), 1
+    while more := text.read(max(_BATCH_BYTES, len(waiting))):
+        data = waiting + more
+        *whole, last = _RECORD.findall(data) or [b""]
+        waiting = data[data.rindex(last) :]
+        if records := _trimmed(whole):
+            yield records[headers:]
+            headers = 0
+    yield _records(waiting)[headers:]
 
 
 def _records(data: bytes) -> list[bytes]:
-    return [record.removesuffix(b"\r") for record in _RECORD.findall(data) if record != b"\r"]
+    return _trimmed(_RECORD.findall(data))
+
+
+def _trimmed(records: list[bytes]) -> list[bytes]:
+    return [record.removesuffix(b"\r") for record in records if record != b"\r"]
 
 
 def _whole_lines(file: io.BufferedReader, low: int, high: int) -> tuple[int, bytes]:

@@ -2,7 +2,7 @@
 
 Spark's CSV source would read a file whose fields span lines in one task, fail on a very wide record, and accept
 more than the format allows (`+1`, `1f`, a date without a time). So every file, whatever its size, is cut into
-records by byte range, and built-in functions split and type the fields.
+records by byte range, and built-in functions split and type the fields. Only a gzip file is streamed by one task.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The processed zone: each entity's clean, current records as CSV, ready for a bulk load."""
+"""The processed zone: each entity's clean, current records as gzip CSV, ready for a bulk load."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stackroom.entities import Entity
 from stackroom.operators.versions import newest_versions
 from stackroom.scratch import Workspace
-from stackroom.sources.csv_files import CsvTable, read_csv
+from stackroom.sources.csv_files import GZIP_OPTIONS, CsvTable, read_csv
 from stackroom.transform.cleaning import cleaned_columns
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ class ProcessedZone:
         self.path = path
 
     def table(self, entity: Entity) -> CsvTable:
-        return CsvTable(self.spark, f"{self.path}/{entity.name}", entity.stored_schema)
+        return CsvTable(self.spark, f"{self.path}/{entity.name}", entity.stored_schema, **GZIP_OPTIONS)
 
     def read(self, entity: Entity) -> DataFrame:
         """The entity's output as a bulk load reads it. A missing output is an error, not an empty one."""

@@ -13,12 +13,13 @@ from stackroom.plans.retention import free_own_copies, retired_paths
 from stackroom.quality.gate import EmptyTableError
 from stackroom.sources.intake import BadDeliveryError, quarantine_table
 from stackroom.sources.landing import FileZone
+from stackroom.storage.files import Folder
 from stackroom.storage.snapshots import VersionedFolder
 from stackroom.warehouse.history import LoadHistory
 from stackroom.warehouse.tables import Warehouse
 from tests.comparison import assert_same_rows
 from tests.landed import author_line, drop, land, land_one_of_each
-from tests.rows import may, may_day
+from tests.rows import may, may_day, versions
 
 MAY = ReportWindow(may(1), may(31))
 
@@ -33,6 +34,16 @@ def test_a_run_fills_ten_tables_and_a_rerun_leaves_them_the_same(spark, zones):
     assert_same_rows(dates, [(datetime(2024, 3, 4, 9, 15), None)])
 
 
+def test_the_csv_zones_take_a_fraction_of_their_texts_size(spark, zones):
+    rows = [(number, may(1), f"made-up review {number}, " * 50) for number in range(500)]
+    delivery = versions(spark, REVIEWS, "review_id time review_text", rows)
+    FileZone(spark, zones.landing).deliver(delivery, REVIEWS, may_day(1))
+    stored = load_warehouse(spark, zones).read(REVIEWS)
+    assert_same_rows(stored.select("review_id", "review_text"), delivery.select("review_id", "review_text"))
+    for zone in (zones.landing, zones.working, zones.processed):
+        assert Folder(spark, zone).size_in_bytes() < sum(len(text) for *_, text in rows) / 3
+
+
 def test_an_empty_warehouse_table_stops_the_run_before_the_analytics(spark, zones):
     land(zones.landing, 1, 1, "author.csv", "header", author_line(1, "Ann", may(1)))
     with pytest.raises(EmptyTableError, match="warehouse.reviews"):

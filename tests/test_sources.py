@@ -6,11 +6,13 @@ import io
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from stackroom.entities import AUTHORS, BOOKS, ENTITIES, USERS
+from stackroom.sources import record_tasks
 from stackroom.sources.archive import Archive
 from stackroom.sources.csv_files import export_gzip, read_csv, write_csv
 from stackroom.sources.intake import quarantine_table, take_in
@@ -75,6 +77,23 @@ def test_delivered_rows_read_back(spark, zones):
     assert_same_rows(read.where("batch_date = '2024-05-03'").select(*USERS.columns), rows.drop("batch_date"))
 
 
+def test_a_compressed_part_gives_the_records_of_a_plain_one(spark, tmp_path):
+    text = b"\xef\xbb\xbfheader\r\n" + bytes(Random(1).choices(b'ab,,""\r\n\n', k=5000))
+    for zone, name, content in (("plain", "part-0.csv", text), ("packed", "part-0.csv.gz", gzip.compress(text))):
+        (tmp_path / zone / "user.csv").mkdir(parents=True)
+        (tmp_path / zone / "user.csv" / name).write_bytes(content)
+    packed, plain = (read_records(spark, f"{tmp_path}/{zone}", USERS, range_bytes=300) for zone in ("packed", "plain"))
+    assert_same_rows(packed.select("record"), plain.select("record"))
+
+
+def test_streamed_records_do_not_depend_on_where_batches_end(monkeypatch):
+    chance = Random(2)
+    for _ in range(3000):
+        text = bytes(chance.choices(b'a,""\r\n\n', k=chance.randrange(60)))
+        monkeypatch.setattr(record_tasks, "_BATCH_BYTES", chance.randrange(1, 20))
+        assert sum(record_tasks._streamed_records(pa.BufferReader(text)), []) == record_tasks._records(text)[1:]
+
+
 def test_a_plain_file_counts_as_delivered_on_the_day_it_was_written(spark, zones):
     strays = {"notes.txt": 3, "backup/author.csv": 3, "reviews.csv/_SUCCESS": 2}
     known = {"author.csv": 3, "user.csv": 2, "batch_date=2024-05-01/book.csv": 9, "reviews.csv/part-0.csv": 2}
