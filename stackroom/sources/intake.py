@@ -45,7 +45,7 @@ def take_in(
     """
     files, counts = zone.listing() if files is None else files, Observation()
     judged = check_records(read_records(zone.spark, zone.path, entity, files=files), entity, allow_non_finite)
-    checked = materialize(judged.observe(counts, F.count("*"), F.count("reason")), checked_path)
+    checked = materialize(judged.observe(counts, F.count("*"), F.count("reason")), checked_path, compression="zstd")
     own_files = files.where(F.col("entity") == entity.name).select(*ORIGIN)
     _replace_files(quarantine_table(zone.spark, quarantine, entity), rejected(checked), own_files)
 

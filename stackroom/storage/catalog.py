@@ -38,11 +38,12 @@ class Namespace:
         return f"{self.path}/{table}"
 
 
-def recreate_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
+def recreate_table(spark: SparkSession, name: str, schema: StructType, path: str, compression: str) -> None:
     """Drop the table and define it again over `path`."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     location = _quoted(Folder(spark, path).path)
-    spark.sql(f"CREATE TABLE {name} ({_column_list(schema)}) USING parquet LOCATION {location}")
+    options = f"OPTIONS (compression {_quoted(compression)})"
+    spark.sql(f"CREATE TABLE {name} ({_column_list(schema)}) USING parquet {options} LOCATION {location}")
 
 
 def write_bucketed(spark: SparkSession, writer: DataFrameWriter, name: str, path: str) -> None:

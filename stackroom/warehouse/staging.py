@@ -25,7 +25,7 @@ class Staging:
         """Drop and recreate the entity's typed table, and fill it with `rows` by position."""
         name = self.namespace.name_of(entity.name)
         with VersionedFolder(self.spark, self.namespace.path_of(entity.name)).refilling() as folder:
-            recreate_table(self.spark, name, entity.stored_schema, folder)
+            recreate_table(self.spark, name, entity.stored_schema, folder, compression="zstd")
             rows.write.insertInto(name)
         return self.read(entity)
 

@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stackroom.entities import AUTHORS, REVIEWS
@@ -11,11 +12,12 @@ from stackroom.plans.daily import run_daily
 from stackroom.plans.load import LoadOptions, load_warehouse
 from stackroom.plans.retention import free_own_copies, retired_paths
 from stackroom.quality.gate import EmptyTableError
-from stackroom.sources.intake import BadDeliveryError, quarantine_table
+from stackroom.sources.intake import BadDeliveryError, quarantine_table, take_in
 from stackroom.sources.landing import FileZone
 from stackroom.storage.files import Folder
 from stackroom.storage.snapshots import VersionedFolder
 from stackroom.warehouse.history import LoadHistory
+from stackroom.warehouse.staging import Staging
 from stackroom.warehouse.tables import Warehouse
 from tests.comparison import assert_same_rows
 from tests.landed import author_line, drop, land, land_one_of_each
@@ -44,6 +46,16 @@ def test_the_csv_zones_take_a_fraction_of_their_texts_size(spark, zones):
         assert Folder(spark, zone).size_in_bytes() < sum(len(text) for *_, text in rows) / 3
 
 
+def test_the_checked_and_staged_copies_of_a_load_are_packed_tightly(spark, zones, tmp_path):
+    land(zones.landing, 1, 1, "author.csv", "header", author_line(1, "Ann", may(1)))
+    checked = take_in(FileZone(spark, zones.landing), AUTHORS, zones.quarantine, checked_path=f"{tmp_path}/checked")
+    staged = Staging(spark, zones.staging).load(AUTHORS, checked.select(*AUTHORS.columns))
+    for rows in (checked, staged):
+        assert_same_rows(rows.select("name"), [("Ann",)])
+        files = [file for file in map(pq.read_metadata, rows.inputFiles()) if file.num_rows]
+        assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_an_empty_warehouse_table_stops_the_run_before_the_analytics(spark, zones):
     land(zones.landing, 1, 1, "author.csv", "header", author_line(1, "Ann", may(1)))
     with pytest.raises(EmptyTableError, match="warehouse.reviews"):
