@@ -5,8 +5,9 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -20,7 +21,13 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs, stages = tracker.getJobIdsForGroup(group), []
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # A long session forgets its skipped stages first, however recent. They did no work.
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(number))
+    completed = sum(stage.status().name() == "COMPLETE" for stage in stages)
+    assert completed == sum(store.job(job).numCompletedStages() for job in jobs), "Spark forgot a stage that ran"
+    for stage in stages:
         work.update(shuffled_bytes=stage.shuffleWriteBytes(), shuffled_rows=stage.shuffleWriteRecords())
