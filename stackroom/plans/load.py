@@ -70,7 +70,8 @@ def load_warehouse(spark: SparkSession, zones: Zones, options: LoadOptions = Loa
                 checked_path=workspace.new_path(),
             )
             continued = [day[BATCH_DATE] for day in own_days if day.continues]
-            processed.write(entity, *history.claim(accepted(checked), continued))
+            first_day = min((day[BATCH_DATE] for day in own_days if day[BATCH_DATE]), default=None)
+            processed.write(entity, *history.claim(accepted(checked), continued, first_day))
             history.commit(staging.bulk_load(entity, processed), files=files)
 
         side_by_side(spark, load_entity, histories)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from stackroom.storage.snapshots import VersionedFolder
 from stackroom.warehouse.tables import Warehouse
 from stackroom.zones import Zones
 
+_COUNTED_ZONES = ["landing", "working", "processed", "staging", "warehouse"]
+
 
 def retired_paths(spark: SparkSession, zones: Zones, keep_versions: int = 2) -> list[str]:
     """The folders, in all zones, that none of their table's last `keep_versions` versions reads."""
@@ -30,25 +34,28 @@ def free_own_copies(spark: SparkSession, zones: Zones) -> None:
 
 def stored_records(spark: SparkSession, zones: Zones) -> DataFrame:
     """Per `zone` and `entity`, the `row_count` of all files on storage, hidden ones too, or of the warehouse table."""
+    warehouse = Warehouse(spark, zones.warehouse)
 
     def copies(path: str) -> list[str]:
         return VersionedFolder(spark, path).stored_paths()
 
-    def counts(entity: Entity) -> DataFrame:
+    def marks_of(entity: Entity) -> Iterator[DataFrame]:
         schema, name = entity.stored_schema, entity.name
         contents = {
-            "landing": [read_records(spark, zones.landing, entity)],
-            "working": [read_records(spark, path, entity) for path in copies(zones.working)],
             "processed": [read_csv(spark, path, schema) for path in copies(f"{zones.processed}/{name}")],
             "staging": [spark.read.schema(schema).parquet(path) for path in copies(zones.staging.path_of(name))],
-            "warehouse": [Warehouse(spark, zones.warehouse).read(entity)],
+            "warehouse": [warehouse.read(entity)],
         }
-        zero = spark.range(1, numPartitions=1).toDF("rows")
-        marks = {zone: [zero, *(rows.selectExpr("1L AS rows") for rows in held)] for zone, held in contents.items()}
-        return stack({zone: union_all(frames) for zone, frames in marks.items()}, "zone")
-
-    marks = stack({entity.name: counts(entity) for entity in ENTITIES}, "entity")
-    return marks.groupBy("zone", "entity").agg(F.sum("rows").alias("row_count"))
+        return (rows.select(F.lit(zone).alias("zone")) for zone, held in contents.items() for rows in held)
+
+    marks = [stack({entity.name: union_all(marks_of(entity)) for entity in ENTITIES}, "entity")]
+    # The entities share these zones' folders, so each folder is listed and read once for all of them.
+    for zone, paths in (("landing", [zones.landing]), ("working", copies(zones.working))):
+        marks += [read_records(spark, path).select("entity", F.lit(zone).alias("zone")) for path in paths]
+    all_zones = spark.range(1, numPartitions=1).select(F.explode(F.lit(_COUNTED_ZONES)).alias("zone"))
+    listed = all_zones.withColumn("entity", F.explode(F.lit([entity.name for entity in ENTITIES])))
+    counted = listed.selectExpr("*", "0L AS rows").unionByName(union_all(marks).selectExpr("*", "1L AS rows"))
+    return counted.groupBy("zone", "entity").agg(F.sum("rows").alias("row_count"))
 
 
 def _passing(spark: SparkSession, zones: Zones) -> list[VersionedFolder]:

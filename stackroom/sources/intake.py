@@ -46,10 +46,12 @@ def take_in(
     files, counts = zone.listing() if files is None else files, Observation()
     judged = check_records(read_records(zone.spark, zone.path, entity, files=files), entity, allow_non_finite)
     checked = materialize(judged.observe(counts, F.count("*"), F.count("reason")), checked_path, compression="zstd")
+    total, bad = counts.get.values()
     own_files = files.where(F.col("entity") == entity.name).select(*ORIGIN)
-    _replace_files(quarantine_table(zone.spark, quarantine, entity), rejected(checked), own_files)
+    # A delivery that is known to have no bad records is not searched for them again.
+    bad_records = rejected(checked if bad else checked.limit(0))
+    _replace_files(quarantine_table(zone.spark, quarantine, entity), bad_records, own_files)
 
-    total, bad = counts.get.values()
     outcome = f"{bad} of {total} records of {entity.name} went to {quarantine}"
     if bad > max_rejected_share * total:
         raise BadDeliveryError(outcome)

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StructField
 
 from stackroom.entities import (
     BATCH_DATE,
@@ -40,6 +40,7 @@ QUARANTINE_SCHEMA = schema_of(file_id=BIGINT, batch_date=DATE, reason=STRING, ba
 ORIGIN = [BATCH_DATE, "file_id"]
 RANGE_BYTES = 4 * 2**20
 
+_ORIGIN_SCHEMA = schema_of(batch_date=DATE, file_id=BIGINT)
 _FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
 
 # How a value of each type must be written.
@@ -56,19 +57,26 @@ _NON_FINITE = "NaN|-?Infinity"
 
 
 def read_records(
-    spark: SparkSession, zone: str, entity: Entity, range_bytes: int = RANGE_BYTES, files: DataFrame | None = None
+    spark: SparkSession,
+    zone: str,
+    entity: Entity | None = None,
+    range_bytes: int = RANGE_BYTES,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """The text of each `record` of an entity's files in a zone, with `batch_date` and `file_id`.
 
+    Without an entity, the files of all are read in one pass, and each record also names its `entity`.
     `files` is a part of the zone's listing to read instead of all. A task reads about `range_bytes` at a time.
     """
     source = FileZone(spark, zone)
-    files = (source.listing() if files is None else files).where(F.col("entity") == entity.name)
+    origin = _ORIGIN_SCHEMA if entity else extended(_ORIGIN_SCHEMA, entity=STRING)
+    is_wanted = F.col("entity") == entity.name if entity else F.col("entity").isNotNull()
+    files = (source.listing() if files is None else files).where(is_wanted).where("size_bytes > 0")
     in_order = Window.partitionBy("path").orderBy("start")
-    starts = _record_starts(source, files.where("size_bytes > 0").select(*ORIGIN, "path", "size_bytes"), range_bytes)
+    starts = _record_starts(source, files.select(*origin.names, "path", "size_bytes"), range_bytes)
     pieces = starts.withColumn("end", F.coalesce(F.lead("start").over(in_order), "size_bytes"))
-    read = partial(record_tasks.read_pieces, source.folder.uri, ORIGIN)
-    records = for_heavy_work(pieces).mapInArrow(read, f"{BATCH_DATE} date, file_id bigint, record binary")
+    read = partial(record_tasks.read_pieces, source.folder.uri, origin.names)
+    records = for_heavy_work(pieces).mapInArrow(read, extended(origin, record=BinaryType()))
     return records.withColumn("record", F.make_valid_utf8(F.col("record").cast("string")))
 
 

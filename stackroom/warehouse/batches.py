@@ -29,7 +29,7 @@ def catch_up(
         history = warehouse.history(entity)
         pending = sorted(delivered_batches(deliveries[entity]) - history.batches)
         if pending:
-            rows, _ = history.claim(deliveries[entity].where(F.col(BATCH_DATE).isin(pending)))
+            rows, _ = history.claim(deliveries[entity].where(F.col(BATCH_DATE).isin(pending)), first_day=pending[0])
             history.commit(staging.load(entity, clean(rows, entity)), batches=pending)
         else:
             history.table.publish()

@@ -50,20 +50,27 @@ class LoadHistory:
         """Per id, the `first_batch` and the `last_batch` that staged it, and the record time of its stored rows."""
         return self._spans(self._entries())
 
-    def claim(self, delivered: DataFrame, continued: Collection[date] = ()) -> tuple[DataFrame, DataFrame]:
+    def claim(
+        self, delivered: DataFrame, continued: Collection[date] = (), first_day: date | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """Enter delivered rows. Returns those that are the newest of their id's last batch, and stored rows to keep.
 
         A batch that turns up after a later one changes only what it would have changed in its turn. Rows of the
         `continued` days add to batches that were loaded in part, so the stored rows that they tie with stay.
+
+        Entries from before the delivery's `first_day` can neither outrank its rows nor tie with them, so the scan
+        skips them. A delivery that comes in its turn reads none.
         """
         key, position = self.entity.key, [self.entity.key, "last_batch", RECORD_TIME]
-        seen = self._spans(self._seen(delivered))
-        known = self._entries().join(seen.select(key), key, "semi")
-        entered = self._attach(_LINEAGE, self._spans(known.unionByName(seen)))
-        last = entered.withColumnRenamed("last_batch", BATCH_DATE)
+        known = self._entries().where(F.col("last_batch") >= first_day) if first_day else self._entries()
+        entered = self._attach(_LINEAGE, self._spans(self._seen(delivered)))
+        place = F.struct("last_batch", RECORD_TIME)
+        rivals = known.select(F.col(key).alias("_key"), place.alias("_place"))
+        leading = entered.join(rivals, (F.col(key) == F.col("_key")) & (place < F.col("_place")), "anti")
+        last = leading.withColumnRenamed("last_batch", BATCH_DATE)
         winners = spread_join(delivered, last, [key, BATCH_DATE, RECORD_TIME], "semi")
-        tied = entered.where(F.col("last_batch").isin(*continued)).join(seen, position, "semi")
-        return winners, spread_join(self.table.read(), tied.join(known, position, "semi"), key, "semi")
+        tied = leading.where(F.col("last_batch").isin(*continued)).join(known, position, "semi")
+        return winners, spread_join(self.table.read(), tied, key, "semi")
 
     def commit(self, staged: DataFrame, batches: Collection[date] = (), files: DataFrame | None = None) -> None:
         """Upsert the staged rows, and record the `batches` or the listed `files` that they came from."""

@@ -6,12 +6,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from stackroom.entities import AUTHORS, REVIEWS
+from stackroom.entities import AUTHORS, ENTITIES, REVIEWS
 from stackroom.functions.dates import ReportWindow
 from stackroom.plans.daily import run_daily
 from stackroom.plans.load import LoadOptions, load_warehouse
-from stackroom.plans.retention import free_own_copies, retired_paths
+from stackroom.plans.retention import free_own_copies, retired_paths, stored_records
 from stackroom.quality.gate import EmptyTableError
+from stackroom.scratch import materialize
 from stackroom.sources.intake import BadDeliveryError, quarantine_table, take_in
 from stackroom.sources.landing import FileZone
 from stackroom.storage.files import Folder
@@ -22,6 +23,7 @@ from stackroom.warehouse.tables import Warehouse
 from tests.comparison import assert_same_rows
 from tests.landed import author_line, drop, land, land_one_of_each
 from tests.rows import may, may_day, versions
+from tests.work import work_done
 
 MAY = ReportWindow(may(1), may(31))
 
@@ -122,3 +124,59 @@ def test_a_cleanup_frees_only_the_copies_that_this_run_made(spark, zones):
         free_own_copies(spark, zones)
         assert retired_paths(spark, zones, keep_versions=1) == [f"file:{foreign}"]
     assert warehouse.read(AUTHORS).count() == FileZone(spark, zones.landing).listing().count() == 2
+
+
+def test_each_zone_is_listed_once_to_count_all_its_records(spark, zones, capsys):
+    # Made-up files: a repeated record, one without an id, a damaged one, and files that hold none.
+    ann = author_line(1, "Ann", may(1))
+    land(zones.landing, 1, 1, "author.csv", "header", ann, ann, ann.removeprefix("1"), "bad")
+    land(zones.landing, 1, 2, "user.csv", "header", f'1,reader,,"1 Road\nNorth",,,,,,{may(1)}')
+    land(zones.landing, 1, 3, "book.csv", "header")
+    land(zones.landing, 1, 4, "reviews.csv")
+    land(zones.landing, 1, 5, "notes.csv", "header", "of no entity")
+    load_warehouse(spark, zones)
+    counts = stored_records(spark, zones)
+    counts.explain()
+    assert capsys.readouterr().out.count("MapInArrow partial(entry") == 2
+    authors = {"landing": 4, "working": 4, "processed": 2, "staging": 2, "warehouse": 2}
+    held = {zone: {"authors": count, "users": 1} for zone, count in authors.items()}
+    assert_same_rows(counts, [(zone, e.name, held[zone].get(e.name, 0)) for zone in held for e in ENTITIES])
+
+
+def test_a_delivery_in_its_turn_reads_none_of_the_earlier_lineage(spark, zones):
+    land(zones.landing, 1, 1, "author.csv", "header", *(author_line(n, "first", may(9)) for n in range(1000)))
+    history = load_warehouse(spark, zones).history(AUTHORS)
+    rows = [(number, may(1), may_day(2)) for number in range(100)]
+    delivered = materialize(versions(spark, AUTHORS, "author_id time batch_date", rows))
+    with work_done(spark) as work:
+        winners, _ = history.claim(delivered, first_day=may_day(2))
+        assert winners.count() == len(rows)
+    # The delivered ids, their new entries, and the delivered rows.
+    assert work["read_rows"] == 3 * len(rows)
+
+
+def test_loads_out_of_turn_keep_repeats_drop_nulls_and_extend_the_lineage(spark, zones):
+    # Made-up records, two of them without an id or a time.
+    unusable = [f",no id,,,,,,{may(9)}", "1,no time,,,,,,"]
+    deliveries = [
+        {3: [(1, "third", may(5)), (2, "third", may(5))]},
+        {5: [(2, "fifth", may(1))] * 2},
+        {2: [(1, "second", may(9)), (3, "second", may(1))], 4: [(2, "fourth", may(9))], 6: [(4, "sixth", may(1))]},
+    ]
+    for delivery in deliveries:
+        for day, lines in delivery.items():
+            land(zones.landing, day, day, "author.csv", "header", *(author_line(*line) for line in lines), *unusable)
+        warehouse = load_warehouse(spark, zones)
+    expected = [(1, "third"), (2, "fifth"), (2, "fifth"), (3, "second"), (4, "sixth")]
+    assert_same_rows(warehouse.read(AUTHORS).select("author_id", "name"), expected)
+    spans = [(1, 2, 3, 5), (2, 3, 5, 1), (3, 2, 2, 1), (4, 6, 6, 1)]
+    lineage = [(author, may_day(first), may_day(last), may(time)) for author, first, last, time in spans]
+    assert_same_rows(warehouse.history(AUTHORS).lineage(), lineage)
+
+
+def test_a_mended_file_leaves_the_quarantine(spark, zones):
+    # The first line is a made-up damaged record.
+    for line, quarantined in (("bad", 1), (author_line(1, "Ann", may(1)), 0)):
+        drop(zones.landing, 1, "author.csv", "header", line)
+        take_in(FileZone(spark, zones.landing), AUTHORS, zones.quarantine)
+        assert quarantine_table(spark, zones.quarantine, AUTHORS).read().count() == quarantined

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block ends, holds the `shuffled_bytes` and `shuffled_rows` of the jobs that it ran."""
+    """Once the block ends, holds the `read_rows`, `shuffled_bytes` and `shuffled_rows` of the jobs that it ran."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -31,3 +31,4 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     assert completed == sum(store.job(job).numCompletedStages() for job in jobs), "Spark forgot a stage that ran"
     for stage in stages:
         work.update(shuffled_bytes=stage.shuffleWriteBytes(), shuffled_rows=stage.shuffleWriteRecords())
+        work.update(read_rows=stage.inputRecords())
