Shuffle links, not votes, in recommend_from_co_readers

Symptom: recommend_from_co_readers shuffled 284 MB for 70 MB of input.
Evidence: Votes were expanded before they were shuffled, 75 MB to add them up and 34 MB to rank them. Each reader's books were gathered twice and joined (31 MB), then sent on as arrays of structs (54 MB).
Fix: A reader's links go to one task and are expanded there, both to form the basket and to cast, add up and rank the votes. Readers with over 10,000 books are still spread over tasks, and no broadcast is forced.
Effect: at 1 GB of input CPU 912 -> 635 s, shuffle 4.03 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.54 GB, longest task 13 -> 3 s, peak JVM execution memory of a task 830 -> 279 MB; at 6 GB of input CPU 4249 -> 2803 s, shuffle 24.88 -> 14.21 GB, spill 5.67 -> 0.00 GB, read 3.32 -> 3.13 GB, longest task 103 -> 9 s, peak JVM execution memory of a task 2785 -> 1040 MB; with hot keys, at 1 GB of input CPU 880 -> 658 s, shuffle 3.44 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.51 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 1166 -> 208 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackroom.frames import for_heavy_work
 from stackroom.functions.ratings import comparable
 from stackroom.operators.joins import spread_join
 from stackroom.operators.ranking import top_per_group
@@ -34,36 +35,63 @@ def nearest_items(
     member with more than `huge` links is treated apart.
     """
     links = links.select(F.col(member).alias("member"), F.col(item).alias("item"), weight.alias("weight"))
-    for end, degree in (("item", "members"), ("member", "items")):
-        links = spread_join(links, links.groupBy(end).agg(F.count("*").alias(degree)), end)
-        links = links.where(F.col("members") >= min_shared)
-    links = materialize(links)
-    of_huge_members = links.where(F.col("items") > huge)
-    if of_huge_members.isEmpty():
-        counted = _count_in_buckets(links, links.withColumn("has_aside", F.lit(False)), min_shared, size, huge)
+    viable = links.groupBy("item").agg(F.count("*").alias("members")).where(F.col("members") >= min_shared)
+    links = materialize(spread_join(links, viable, "item"))
+    huge_members = materialize(links.groupBy("member").agg(F.count("*").alias("items")).where(F.col("items") > huge))
+    buckets = shuffle_partitions(links.sparkSession)
+    if huge_members.isEmpty():
+        parcels = _whole_parcels(_dealt(links.withColumn("has_aside", F.lit(False)), buckets, huge))
+        counted = _count_in_buckets(parcels, buckets, min_shared, size)
     else:
+        of_huge_members = materialize(spread_join(links, huge_members, "member"))
         aside = top_per_group(of_huge_members, "item", [F.desc("items"), "member"], min_shared - 1)
-        marked = spread_join(links, aside.selectExpr("item", "true AS has_aside").distinct(), "item", "left")
-        proposed = _count_in_buckets(links, marked.join(aside, ["item", "member"], "anti"), min_shared, size, huge)
-        counted = _with_lookups(proposed, aside, of_huge_members)
+        marks = aside.selectExpr("item", "true AS has_aside").distinct()
+        ordinary = spread_join(spread_join(links, huge_members, "member", "anti"), marks, "item", "left")
+        proposing = spread_join(of_huge_members.join(aside, ["item", "member"], "anti"), marks, "item", "left")
+        parcels = _whole_parcels(_dealt(ordinary, buckets, huge))
+        parcels = parcels.unionByName(_chunked_parcels(of_huge_members, _dealt(proposing, buckets, huge), buckets))
+        counted = _with_lookups(_count_in_buckets(parcels, buckets, min_shared, size), aside, of_huge_members)
     return top_per_group(counted.where(F.col("shared") >= min_shared), "item", _best_first(), size)
 
 
-def _count_in_buckets(links: DataFrame, proposing: DataFrame, min_shared: int, size: int, huge: int) -> DataFrame:
-    buckets = shuffle_partitions(links.sparkSession)
+def _dealt(links: DataFrame, buckets: int, huge: int) -> DataFrame:
+    """Add the `bucket` that counts a link's partners, and whether its item's count `is_open` after that."""
+    return links.selectExpr(
+        "*",
+        f"pmod(hash(IF(members > {huge}, member, item)), {buckets}) AS bucket",
+        f"members > {huge} OR has_aside IS TRUE AS is_open",
+    )
+
+
+def _whole_parcels(links: DataFrame) -> DataFrame:
+    """For members whose basket fits one row. Each bucket's `owners` are picked out of it, so this takes no join."""
+    entries = F.expr("sort_array(collect_list(struct(item, weight, is_open, bucket))) AS basket")
+    baskets = for_heavy_work(links, "member").groupBy("member").agg(entries)
+    copies = baskets.selectExpr("basket", "explode(array_distinct(basket.bucket)) AS bucket")
+    owners = F.filter("basket", lambda entry: entry["bucket"] == F.col("bucket"))
+    return _as_parcels(copies.withColumn("owners", F.transform(owners, lambda entry: entry.dropFields("bucket"))))
+
+
+def _chunked_parcels(links: DataFrame, proposing: DataFrame, buckets: int) -> DataFrame:
+    """For members with any number of `items`. Each chunk of a basket is joined to each part of a bucket's `owners`."""
     baskets = links.groupBy("member", F.expr(f"pmod(xxhash64(item), ceil(items / {_CHUNK_SIZE})) AS chunk")).agg(
-        F.expr("collect_list(struct(item AS other, weight AS other_weight)) AS basket")
+        F.expr("collect_list(struct(item, weight)) AS basket")
     )
     owners = proposing.groupBy(
-        "member",
-        F.expr(f"pmod(hash(IF(members > {huge}, member, item)), {buckets}) AS bucket"),
-        F.expr(f"pmod(xxhash64(item), ceil(items / {_CHUNK_SIZE * buckets})) AS part"),
-    ).agg(F.expr(f"collect_list(struct(item, weight, members > {huge} OR has_aside IS TRUE AS is_open)) AS owners"))
-
-    parcels = spread_join(owners, baskets, "member").select("bucket", "owners", "basket")
-    pairs = parcels.repartitionById(buckets, "bucket").selectExpr("bucket", "basket", "inline(owners)")
-    pairs = pairs.selectExpr("*", "inline(basket)").where("item != other")
-    counts = pairs.groupBy("bucket", "item", "is_open", "other").agg(
+        "member", "bucket", F.expr(f"pmod(xxhash64(item), ceil(items / {_CHUNK_SIZE * buckets})) AS part")
+    ).agg(F.expr("collect_list(struct(item, weight, is_open)) AS owners"))
+    return _as_parcels(spread_join(owners, baskets, "member"))
+
+
+def _as_parcels(rows: DataFrame) -> DataFrame:
+    """A basket is shuffled as two flat arrays, which take fewer bytes than one of structs."""
+    return rows.selectExpr("bucket", "owners", "basket.item AS others", "basket.weight AS other_weights")
+
+
+def _count_in_buckets(parcels: DataFrame, buckets: int, min_shared: int, size: int) -> DataFrame:
+    pairs = parcels.repartitionById(buckets, "bucket").selectExpr("*", "inline(owners)")
+    pairs = pairs.selectExpr("*", "inline(arrays_zip(others, other_weights)) AS (other, other_weight)")
+    counts = pairs.where("item != other").groupBy("bucket", "item", "is_open", "other").agg(
         F.count("*").alias("shared"), F.expr("sum(weight * other_weight) AS product")
     )
     rank = F.row_number().over(Window.partitionBy("bucket", "item").orderBy(*_best_first()))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stackroom.frames import for_heavy_work
 from stackroom.functions.ratings import is_valid_rating
 from stackroom.graph.links import BOOK, USER, reading_links
 from stackroom.operators.cooccurrence import shared_members
 from stackroom.operators.itemsets import frequent_sets
 from stackroom.operators.joins import spread_join
-from stackroom.operators.neighbours import nearest_items
+from stackroom.operators.neighbours import HUGE_FROM_LINKS, nearest_items
 from stackroom.operators.ranking import top_per_group
 from stackroom.scratch import materialize, self_contained
 
@@ -43,12 +44,22 @@ def similar_books(reviews: DataFrame, size: int = 10, min_shared: int = 3) -> Da
 
 @self_contained
 def from_co_readers(reviews: DataFrame, size: int = 10, neighbours: int = 20, min_shared: int = 2) -> DataFrame:
-    """Item-based recommendations: each read book votes for its nearest neighbours with their shared readers."""
+    """Item-based recommendations: each read book votes for its nearest neighbours with their shared readers.
+
+    A link travels to its reader's task with its book's short list of neighbours, and the votes are cast, added up
+    and ranked there. Only a reader with too many books for one task has the votes themselves shuffled.
+    """
     links = materialize(reading_links(reviews))
     nearest = nearest_items(links, USER, BOOK, min_shared, neighbours, F.lit(1)).withColumnRenamed("item", BOOK)
-    votes = spread_join(links, nearest, BOOK).groupBy(USER, F.col("other").alias(BOOK))
-    unread = votes.agg(F.sum("shared").alias("score")).join(links, [USER, BOOK], "anti")
-    return top_per_group(unread, USER, [F.desc("score"), BOOK], size)
+    lists = nearest.groupBy(BOOK).agg(F.collect_list(F.struct("other", "shared")).alias("list"))
+    lists = lists.selectExpr(BOOK, "list.other AS candidates", "list.shared AS votes")
+    huge_readers = materialize(links.groupBy(USER).count().where(F.col("count") > HUGE_FROM_LINKS))
+    if huge_readers.isEmpty():
+        return _best_unread(for_heavy_work(spread_join(links, lists, BOOK, "left"), USER), size)
+    lists = materialize(lists)
+    ordinary = spread_join(spread_join(links, huge_readers, USER, "anti"), lists, BOOK, "left")
+    huge = spread_join(spread_join(links, huge_readers, USER, "semi"), lists, BOOK, "left")
+    return _best_unread(for_heavy_work(ordinary, USER), size).unionByName(_best_unread(huge, size))
 
 
 @self_contained
@@ -65,6 +76,15 @@ def author_sets(reviews: DataFrame, max_size: int = 4, min_readers: int = 5, one
     )
 
 
+def _best_unread(links: DataFrame, size: int) -> DataFrame:
+    """Each reader's best `candidates` by their `votes`. A link adds its own book without a vote, to mark it as read."""
+    named = F.array_append(F.coalesce("candidates", F.array()), F.col(BOOK))
+    places = links.select(USER, "votes", F.posexplode(named).alias("place", BOOK))
+    votes = places.select(USER, BOOK, F.get("votes", F.col("place")).alias("vote"))
+    scores = votes.groupBy(USER, BOOK).agg(F.sum("vote").alias("score"), F.expr("bool_or(vote IS NULL) AS is_read"))
+    return top_per_group(scores.where("NOT is_read").drop("is_read"), USER, [F.desc("score"), BOOK], size)
+
+
 def _with_both_books(pairs: DataFrame, measure: DataFrame) -> DataFrame:
     """Add a per-book measure for each end of a pair, as `of_a` and `of_b`."""
     for end in "ab":
