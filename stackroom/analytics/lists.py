@@ -15,8 +15,8 @@ LIST_SIZE = 10
 # Book columns that the lists leave out.
 _NOT_SHOWN = ("publication_day", "publication_year", "publication_month", "published")
 
-_BY_COUNT = "review_count DESC"
-_BY_RATING = f"round(mean_rating, {COMPARED_DECIMALS}) DESC NULLS FIRST"
+_BY_COUNT, _BY_RATING = "count", "rating"
+_ORDERS = {_BY_COUNT: "review_count DESC", _BY_RATING: f"round(mean_rating, {COMPARED_DECIMALS}) DESC NULLS FIRST"}
 
 
 @dataclass(frozen=True)
@@ -31,28 +31,42 @@ class ListTable:
     reads: tuple[ListTable, ...] = ()
 
 
-def totals_statement(subject: Entity) -> Statement:
-    """The one pass over the window's reviews that both lists of a subject start from."""
+def totals_statement(*subjects: Entity) -> Statement:
+    """The one pass over the window's reviews that all lists start from. It gives a row per `subject` and `id`."""
+    keys = ", ".join(subject.key for subject in subjects)
+    names = " ".join(f"WHEN grouping({subject.key}) = 0 THEN '{subject.name}'" for subject in subjects)
+    subject = f"CASE {names} END" if len(subjects) > 1 else f"'{subjects[0].name}'"
+    groups = f"GROUPING SETS ({keys})" if len(subjects) > 1 else keys
     return Statement(
-        f"{subject.name}_totals",
+        "totals",
         f"""
-        SELECT {subject.key}, count(review_id) AS review_count, avg(nanvl(review_rating, NULL)) AS mean_rating
+        SELECT {subject} AS subject, coalesce({keys}) AS id,
+               count(review_id) AS review_count, avg(nanvl(review_rating, NULL)) AS mean_rating
         FROM {{reviews}}
         WHERE {RECORD_TIME} > CAST(:window_start AS TIMESTAMP_NTZ)
           AND {RECORD_TIME} < CAST(:window_end AS TIMESTAMP_NTZ)
-        GROUP BY {subject.key}
+        GROUP BY {groups}
         """,
     )
 
 
+def leaders_statement(*subjects: Entity) -> Statement:
+    """Cuts each subject's totals to the first ids of each `ranking`, once for all the statements after it."""
+    cuts = (f"({_first_ids(subject, ranking)})" for subject in subjects for ranking in _ORDERS)
+    return Statement("leaders", " UNION ALL ".join(cuts))
+
+
 def shortlist_statement(subject: Entity) -> Statement:
     """Narrows a subject's records to the ids on either list, so that the whole table is scanned only once."""
-    leaders = " UNION ALL ".join(f"({_first_ids(subject, order)})" for order in (_BY_COUNT, _BY_RATING))
+    leaders = f"SELECT id AS {subject.key} FROM {{leaders}} WHERE subject = '{subject.name}'"
     return Statement(subject.name, f"SELECT * FROM {{{subject.name}}} SEMI JOIN ({leaders}) USING ({subject.key})")
 
 
-def _first_ids(subject: Entity, order: str) -> str:
-    return f"SELECT * FROM {{{subject.name}_totals}} ORDER BY {order}, {subject.key} NULLS LAST LIMIT :list_size"
+def _first_ids(subject: Entity, ranking: str) -> str:
+    return f"""
+        SELECT *, '{ranking}' AS ranking FROM {{totals}} WHERE subject = '{subject.name}'
+        ORDER BY {_ORDERS[ranking]}, id NULLS LAST LIMIT :list_size
+        """
 
 
 def _schema(subject: Entity, **measures: DataType) -> StructType:
@@ -60,12 +74,13 @@ def _schema(subject: Entity, **measures: DataType) -> StructType:
     return schema_of(**{subject.key: BIGINT}, **measures, **details)
 
 
-def _leaders(subject: Entity, measure: str, order: str) -> str:
+def _leaders(subject: Entity, measure: str, ranking: str) -> str:
     """The list is cut before the details are joined, so a missing record leaves a gap and ties each appear."""
     return f"""
         SELECT details.*, {measure}
-        FROM ({_first_ids(subject, order)}) AS leaders
-        JOIN {{{subject.name}}} AS details ON leaders.{subject.key} = details.{subject.key}
+        FROM {{leaders}} AS leaders
+        JOIN {{{subject.name}}} AS details ON leaders.id = details.{subject.key}
+        WHERE leaders.subject = '{subject.name}' AND leaders.ranking = '{ranking}'
         """
 
 

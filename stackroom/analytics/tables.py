@@ -8,7 +8,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackroom.analytics.lists import ALL_LISTS, LIST_SIZE, ListTable, shortlist_statement, totals_statement
+from stackroom.analytics.lists import (
+    ALL_LISTS,
+    LIST_SIZE,
+    ListTable,
+    leaders_statement,
+    shortlist_statement,
+    totals_statement,
+)
 from stackroom.analytics.statements import Statement, run_statements
 from stackroom.concurrency import side_by_side
 from stackroom.entities import REVIEWS, TIMESTAMP, Entity, extended
@@ -76,23 +83,29 @@ class Analytics:
             self.table(lists[name]).replace(stamped, [window.label], into=window.label)
             return self.read(lists[name], window)
 
+        subjects = list(dict.fromkeys(definition.subject for definition in self.lists))
+        given = {entity.name: sources[entity] for entity in (REVIEWS, *subjects)}
         with Workspace(self.spark) as workspace:
 
-            def inputs_of(subject: Entity) -> dict[str, DataFrame]:
-                """What the subject's lists read. This changes no table, and is written down only if they share it."""
-                is_shared = sum(definition.subject == subject for definition in self.lists) > 1
-                steps = [totals_statement(subject), *([shortlist_statement(subject)] if is_shared else [])]
-                given = {entity.name: sources[entity] for entity in (REVIEWS, subject)}
-                keep = (lambda _name, rows: workspace.table(rows)) if is_shared else None
-                inputs = run_statements(self.spark, steps, parameters, given, keep)
-                if raw_details:
-                    inputs[subject.name] = current_records(inputs[subject.name], subject)
-                return inputs
-
-            subjects = list({definition.subject for definition in self.lists})
-            inputs = ChainMap(*side_by_side(self.spark, inputs_of, subjects))
+            def keep(name: str, rows: DataFrame) -> DataFrame:
+                """A ranking has at most `list_size` leaders, too few to be worth a file."""
+                if name == "leaders":
+                    return self.spark.createDataFrame(rows.toArrow(), rows.schema).coalesce(1)
+                return workspace.table(rows)
+
+            # What the lists read changes no table, and is computed ahead only if they share it.
+            steps = [totals_statement(*subjects), leaders_statement(*subjects)]
+            inputs = run_statements(self.spark, steps, parameters, given, keep if len(self.lists) > 1 else None)
+
+            def details_of(subject: Entity) -> dict[str, DataFrame]:
+                readers = sum(definition.subject == subject for definition in self.lists)
+                narrowing = [shortlist_statement(subject)] if readers > 1 else []
+                details = run_statements(self.spark, narrowing, parameters, inputs, keep)[subject.name]
+                return {subject.name: current_records(details, subject) if raw_details else details}
+
+            prepared = ChainMap(*side_by_side(self.spark, details_of, subjects), inputs)
             statements = [Statement(name, table.sql) for name, table in lists.items()]
-            run_statements(self.spark, statements, parameters, inputs, store)
+            run_statements(self.spark, statements, parameters, prepared, store)
 
     def empty_tables(self) -> list[str]:
         return empty_tables(self.spark, self.names_of(self.lists))

@@ -12,8 +12,10 @@ from stackroom.analytics.tables import Analytics
 from stackroom.entities import AUTHORS, BOOKS, REVIEWS
 from stackroom.functions.dates import ReportWindow
 from stackroom.quality.gate import EmptyTableError, require_rows, row_count_report
+from stackroom.scratch import materialize
 from tests.comparison import assert_same_rows
 from tests.rows import may, versions
+from tests.work import work_done
 
 MAY = ReportWindow(may(1), may(31))
 
@@ -47,6 +49,38 @@ def test_best_books_round_halves_to_even_and_multiply_tied_rows(spark, zones):
     assert_same_rows(result.select("book_id", "average_reviews_rating"), expected)
 
 
+def test_one_pass_over_the_reviews_fills_all_lists(spark, zones):
+    rows = [(number, number % 30, number % 40, number % 7 / 2, may(2)) for number in range(5000)]
+    sources = {
+        REVIEWS: materialize(versions(spark, REVIEWS, "review_id author_id book_id review_rating time", rows)),
+        **{subject: versions(spark, subject, subject.key, zip(range(40))) for subject in (AUTHORS, BOOKS)},
+    }
+    with work_done(spark) as work:
+        Analytics(spark, zones.analytics).refresh(MAY, sources)
+    assert len(rows) <= work["read_rows"] < 1.2 * len(rows)
+
+
+def test_lists_filled_together_keep_their_ids_and_their_null_groups_apart(spark, zones):
+    ratings = [(None, 1, 5.0)] * 3 + [(1, None, 1.0)] * 2 + [(2, 2, math.nan), (3, 3, 4.0), (1, 3, None)]
+    rows = [(*rating, 1, may(2)) for rating in ratings]
+    sources = {
+        REVIEWS: versions(spark, REVIEWS, "author_id book_id review_rating review_id time", rows),
+        **{subject: versions(spark, subject, subject.key, zip([None, 1, 1, 2, 3])) for subject in (AUTHORS, BOOKS)},
+    }
+    analytics = Analytics(spark, zones.analytics)
+    analytics.refresh(MAY, sources, list_size=2)
+    expected = {
+        lists.MOST_REVIEWED_AUTHORS: [(1, 3)] * 2,
+        lists.BEST_RATED_AUTHORS: [(2, None)],
+        lists.BEST_AUTHORS: [],
+        lists.MOST_REVIEWED_BOOKS: [(1, 3), (1, 3), (3, 2)],
+        lists.BEST_RATED_BOOKS: [(2, None), (1, 5.0), (1, 5.0)],
+        lists.BEST_BOOKS: [(1, 5)] * 4,
+    }
+    for table, listed in expected.items():
+        assert_same_rows(analytics.read(table, MAY).select(table.schema.names[:2]), listed)
+
+
 def test_book_lists_come_in_ascending_order(spark, small_archive):
     counts = [row.review_count for row in queries.popular_books_review_count(spark, small_archive).collect()]
     means = [row.average_reviews_rating for row in queries.popular_books_average_rating(spark, small_archive).collect()]
